@@ -1,0 +1,30 @@
+"""Look values up in a short, sorted list without a join."""
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def array_literal(values: Sequence, data_type: T.DataType) -> Column:
+    """A constant array; structs are given as dicts.
+
+    It travels as one JSON text, which Catalyst folds, so the plan is small for any length.
+    """
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), T.ArrayType(data_type))
+
+
+def bounds_reached(value: Column, bounds: Sequence, data_type: T.DataType) -> Column:
+    """How many of the ascending `bounds` are at most `value`, by binary search; 0 for null."""
+    if not bounds:
+        return F.lit(0)
+    array = array_literal(bounds, data_type)
+    strides = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
+
+    def advance(reached: Column, stride: Column) -> Column:
+        further = reached + stride
+        return F.when(F.get(array, further - 1) <= value, further).otherwise(reached)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)

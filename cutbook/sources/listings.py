@@ -1,0 +1,31 @@
+"""Move listings between Spark and Python: one row per load, file or check, never per movement."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# More than two centuries of daily loads, and still only a few megabytes.
+MAX_LISTING_ROWS = 100_000
+
+
+def collect_listing(listing: DataFrame) -> list[dict]:
+    """The rows as dicts, with zone-aware times. Fails rather than fetch a large table."""
+    rows = listing.limit(MAX_LISTING_ROWS + 1).toArrow()
+    _check_size(rows.num_rows)
+    return rows.to_pylist()
+
+
+def listing_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of the tuples, checked to be small enough to broadcast."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    _check_size(len(records))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _check_size(rows: int) -> None:
+    if rows > MAX_LISTING_ROWS:
+        raise ValueError(f"a listing of loads or files has over {MAX_LISTING_ROWS} rows")
