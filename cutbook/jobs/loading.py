@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cutbook.plans.cuts import Cut
@@ -40,14 +39,15 @@ def load_file(landing: Landing, warehouse: Warehouse, filename: str, clock: Cloc
     The ledger entry is what makes the rows count. An attempt that stops before it leaves rows
     under a batch id that no job reads, and the file stays pending.
     """
-    load, written = Cut(clock(filename), str(uuid.uuid4()), filename), Observation()
+    load = Cut(clock(filename), str(uuid.uuid4()), filename)
     lineage = {"_source_file": filename, "_batch_id": load.batch_id, "_loaded_at": load.at}
-    rows = conform(landing.read(filename)).observe(written, F.count("*").alias("rows"))
+    rows = conform(landing.read(filename))
     warehouse.raw.append(rows.withColumns({name: F.lit(lineage[name]) for name in lineage}))
 
-    entry = (filename, load.batch_id, load.at, written.get["rows"])
+    row_count = rows.count()
+    entry = (filename, load.batch_id, load.at, row_count)
     warehouse.ledger.append(listing_frame(warehouse.spark, [entry], LEDGER_SCHEMA))
-    log.info("loaded %s: %d rows", filename, written.get["rows"])
+    log.info("loaded %s: %d rows", filename, row_count)
     return load
 
 

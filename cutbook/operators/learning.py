@@ -3,10 +3,13 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+from cutbook.functions.search import array_literal
+from cutbook.sources.scratch import materialize
 
 # Hashing fixes the size of a model, however many products and words there are.
 HASHED_FEATURES = 1 << 14
@@ -60,27 +63,26 @@ def refine_centres(
     return earlier
 
 
-def with_probability(
-    rows: DataFrame, training: DataFrame, features: Mapping[str, Column], label: Column, name: str
-) -> DataFrame:
-    """Add to `rows` the probability of the boolean `label`, learnt from `training` alone.
+def fit_probability(training: DataFrame, features: Mapping[str, Column], label: Column) -> Column:
+    """Learn the probability of a boolean `label`, as an expression on the same features.
 
-    Every feature is taken as a category, with null as one of its values.
+    Every feature is a category, with null as one of its values. Equal rows are counted first, so
+    the optimizer's many passes read the combinations that occur instead of the table.
     """
-    count, positives = training.agg(F.count("*"), F.count_if(label)).first()
-    if positives in (0, count):
-        return rows.withColumn(name, F.lit(positives / count if count else 0.5))
-
-    categories = {
-        f"_{feature}": F.coalesce(value.cast("string"), F.lit("(null)"))
-        for feature, value in features.items()
-    }
-    hasher = FeatureHasher(
-        inputCols=list(categories), outputCol="features", numFeatures=HASHED_FEATURES
+    terms = [F.hash(F.lit(name), value) for name, value in features.items()]
+    cases = materialize(
+        training.groupBy(F.array(*terms).alias("terms"), label.cast("int").alias("label")).count()
     )
-    examples = training.withColumns({**categories, "label": label.cast("double")})
+    rows, positives = cases.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
+    if not rows or positives in (0, rows):
+        return F.lit(positives / rows if rows else 0.5)
+
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
     model = LogisticRegression(
-        regParam=PRIOR_ROWS / count, standardization=False, maxIter=25, tol=1e-3
-    ).fit(hasher.transform(examples).select("features", "label"))
-    scored = model.transform(hasher.transform(rows.withColumns(categories)))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+        weightCol="count", regParam=PRIOR_ROWS / rows, standardization=False, maxIter=25, tol=1e-3
+    ).fit(hasher.transform(cases))
+
+    # HashingTF places an integer by Spark's own hash function, so scoring needs no vectors.
+    weights = array_literal(model.coefficients.toArray().tolist(), DoubleType())
+    effects = [F.get(weights, F.pmod(F.hash(term), HASHED_FEATURES)) for term in terms]
+    return 1 / (1 + F.exp(-sum(effects, F.lit(model.intercept))))

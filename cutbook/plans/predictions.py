@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutbook.functions.instants import utc_date
-from cutbook.operators.learning import with_probability
+from cutbook.operators.learning import fit_probability
 from cutbook.plans.events import VERSION_ORDER
 from cutbook.schemas import INFLOW, OUTFLOW
 from cutbook.sources.scratch import materialize
@@ -22,13 +22,8 @@ def predict_types(live: DataFrame) -> DataFrame:
         "product": F.col("product"),
         "magnitude": F.floor(F.log1p(F.abs("amount"))),
     }
-    scored = with_probability(
-        movements.where(~in_training),
-        movements.where(in_training),
-        features,
-        F.col("type") == INFLOW,
-        "p_entrada",
-    )
+    p_inflow = fit_probability(movements.where(in_training), features, F.col("type") == INFLOW)
+    scored = movements.where(~in_training).withColumn("p_entrada", p_inflow)
     predicted = F.when(F.col("p_entrada") >= 0.5, INFLOW).otherwise(OUTFLOW).alias("predicted_type")
     return scored.select("version_id", "role", "type", "p_entrada", predicted)
 
@@ -51,8 +46,8 @@ def correction_risk(history: DataFrame) -> DataFrame:
     )
     features = {name: F.col("first")[name] for name in transactions.schema["first"].dataType.names}
     training = transactions.where(F.col("role") == TRAIN)
-    scored = with_probability(transactions, training, features, F.col("was_corrected"), "risk")
-    return scored.select("transaction_id", "role", "was_corrected", "risk")
+    risk = fit_probability(training, features, F.col("was_corrected"))
+    return transactions.select("transaction_id", "role", "was_corrected", risk.alias("risk"))
 
 
 def _train_or_test() -> Column:
