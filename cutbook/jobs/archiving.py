@@ -1,25 +1,36 @@
 """Keep the raw layer short by moving whole load months to the archive."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutbook.sources.warehouse import Warehouse
+from cutbook.functions.instants import load_month
+from cutbook.sources.listings import collect_listing
+from cutbook.sources.warehouse import RawLayer, Warehouse
+
+
+def import_raw(warehouse: Warehouse, rows: DataFrame) -> None:
+    """Store raw rows that were kept elsewhere by month, except for loads already held.
+
+    They are written aside and then moved in, so a load that is held is always complete.
+    """
+    partition = F.concat_ws("/", load_month(F.col("_loaded_at")), "_batch_id")
+    held = collect_listing(warehouse.all_rows().select(partition.alias("name")).distinct())
+    aside = RawLayer(warehouse.spark, (warehouse.location / "imports" / uuid.uuid4().hex).path)
+    aside.append(rows.where(~partition.isin([load["name"] for load in held])))
+    aside.move_months(aside.months(), warehouse.raw)
 
 
 def archive_old_months(warehouse: Warehouse, keep_months: int = 1) -> list[str]:
     """Archive all but the newest months, and return those archived.
 
-    No row is read or rewritten: each load's folder is renamed. A load is thus in exactly one of
-    the two layers at any time, and a second run moves whatever a stopped one left.
+    A second run moves whatever a stopped one left.
     """
     if keep_months < 1:
         raise ValueError("the newest month must stay in raw")
     old_months = warehouse.raw.months()[:-keep_months]
-    for month in old_months:
-        source, target = warehouse.raw.month_folder(month), warehouse.archive.month_folder(month)
-        target.make_folder()
-        for load in source.names():
-            (source / load).rename(target / load)
+    warehouse.raw.move_months(old_months, warehouse.archive)
     return old_months
 
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from cutbook.jobs import publishing
-from cutbook.jobs.history import catch_up
+from cutbook.jobs.history import merge_loads, outstanding_loads
 from cutbook.jobs.loading import Clock, load_file, wall_clock
 from cutbook.plans.quality import check_layers
 from cutbook.sources.landing import Landing
@@ -35,11 +35,9 @@ def run_daily(
 
 def ingest(landing: Landing, warehouse: Warehouse, filenames: Iterable[str], clock: Clock) -> None:
     """Load and merge the files one at a time, after any load that an earlier run left unmerged."""
-
-    def merge_outstanding() -> None:
-        catch_up(warehouse.history, warehouse.raw.read(), warehouse.ledger.read())
-
-    merge_outstanding()
+    history = warehouse.history
+    if left_over := outstanding_loads(history, warehouse.ledger.read()):
+        merge_loads(history, warehouse.all_rows(), left_over)
     for filename in filenames:
-        load_file(landing, warehouse, filename, clock)
-        merge_outstanding()
+        load = load_file(landing, warehouse, filename, clock)
+        merge_loads(history, warehouse.raw.read(), [load])

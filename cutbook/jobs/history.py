@@ -13,23 +13,31 @@ from cutbook.sources.listings import collect_listing
 from cutbook.sources.warehouse import VersionTable
 
 
-def catch_up(history: VersionTable, raw: DataFrame, ledger: DataFrame) -> None:
-    """Merge, in load order, every finished load that the history has not taken in.
+def outstanding_loads(history: VersionTable, ledger: DataFrame) -> list[Cut]:
+    """The finished loads that the history has not taken in, in load order.
 
-    Rows whose load is not in the ledger are ignored. An adopted history has no record of its
-    loads yet; it is taken to hold all those up to its newest version.
+    An adopted history has no record of its loads yet. It is taken to hold all those up to its
+    newest version, and that is recorded.
     """
     loads = list_loads(ledger)
     if not has_progress(history.stored):
         (newest,) = collect_listing(history.read().selectExpr("max(valid_from) AS at"))
         held = [load for load in loads if newest["at"] and load.at <= newest["at"]]
         history.stored.annotate(progress(held))
+    known = {(cut.batch_id, cut.filename) for cut in applied_cuts(history.stored)}
+    return [load for load in loads if (load.batch_id, load.filename) not in known]
+
+
+def merge_loads(history: VersionTable, raw: DataFrame, loads: list[Cut]) -> None:
+    """Merge the loads in the given order. One without usable rows changes no version."""
+    if loads:
+        notes = progress(applied_cuts(history.stored) + loads)
+        _merge(history, raw, usable_loads(raw, loads), notes)
 
-    applied = applied_cuts(history.stored)
-    known = {(cut.batch_id, cut.filename) for cut in applied}
-    outstanding = [load for load in loads if (load.batch_id, load.filename) not in known]
-    if outstanding:
-        _merge(history, raw, usable_loads(raw, outstanding), progress(applied + outstanding))
+
+def catch_up(history: VersionTable, raw: DataFrame, ledger: DataFrame) -> None:
+    """Merge every outstanding load. Rows whose load is not in the ledger are ignored."""
+    merge_loads(history, raw, outstanding_loads(history, ledger))
 
 
 def merge_latest(history: VersionTable, raw: DataFrame) -> None:

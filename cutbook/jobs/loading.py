@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cutbook.plans.cuts import Cut
@@ -33,20 +34,27 @@ def night_after(filename: str) -> datetime:
     return datetime.strptime(day.group(), "%Y%m%d").replace(tzinfo=UTC) + timedelta(days=1, hours=2)
 
 
+def stamp(rows: DataFrame, load: Cut) -> DataFrame:
+    """Add the lineage of a load, which is the same on all its rows."""
+    lineage = {"_source_file": load.filename, "_batch_id": load.batch_id, "_loaded_at": load.at}
+    return rows.withColumns({name: F.lit(value) for name, value in lineage.items()})
+
+
 def load_file(landing: Landing, warehouse: Warehouse, filename: str, clock: Clock) -> Cut:
     """Append one file to raw as text with its lineage, then enter it in the ledger.
 
     The ledger entry is what makes the rows count. An attempt that stops before it leaves rows
     under a batch id that no job reads, and the file stays pending.
     """
-    load = Cut(clock(filename), str(uuid.uuid4()), filename)
-    lineage = {"_source_file": filename, "_batch_id": load.batch_id, "_loaded_at": load.at}
-    rows = conform(landing.read(filename))
-    warehouse.raw.append(rows.withColumns({name: F.lit(lineage[name]) for name in lineage}))
+    load, written = Cut(clock(filename), str(uuid.uuid4()), filename), Observation()
+    rows = stamp(conform(landing.read(filename)), load)
+    warehouse.raw.append(rows.observe(written, F.count("*").alias("rows")))
 
-    row_count = rows.count()
+    row_count = written.get["rows"]
     entry = (filename, load.batch_id, load.at, row_count)
-    warehouse.ledger.append(listing_frame(warehouse.spark, [entry], LEDGER_SCHEMA))
+    entries = warehouse.ledger.read().union(listing_frame(warehouse.spark, [entry], LEDGER_SCHEMA))
+    # With one row per load, the ledger is best kept as a single file.
+    warehouse.ledger.replace(entries.coalesce(1))
     log.info("loaded %s: %d rows", filename, row_count)
     return load
 

@@ -1,7 +1,9 @@
 """Publish staging and the marts under names that SQL users can query."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from cutbook.plans.events import label_by_transaction
 from cutbook.plans.lookups import chronological
 from cutbook.plans.staging import stage
 from cutbook.schemas import STAGED_COLUMNS
+from cutbook.sources.tables import HISTORY, LEDGER, RAW
 from cutbook.sources.warehouse import Warehouse
 
 STAGING_VIEW = "stg_transactions"
@@ -36,19 +39,22 @@ def publish_staging(raw: DataFrame) -> DataFrame:
 
 
 def publish_marts(warehouse: Warehouse, namespace: str = NAMESPACE) -> None:
-    """Rebuild the four marts from the stored history. Readers see each old or new, never half."""
-    current, labelled = warehouse.mart(CURRENT), warehouse.mart(LABELLED_HISTORY)
-    live = marts.current_transactions(warehouse.history.open_versions(), "_source_file")
-    # Sorted by client, so that Parquet statistics let a lookup skip most of each file.
-    current.replace(live.sortWithinPartitions("id_cliente"))
-    warehouse.mart(PRODUCT_SUMMARY).replace(marts.ranked_product_summary(current.read()))
-    labelled.replace(label_by_transaction(warehouse.history.read(), warehouse.ledger.read()))
-    warehouse.mart(CHANGE_SUMMARY).replace(marts.change_summary(labelled.read()))
+    """Rebuild the four marts from the stored history. Readers see each old or new, never half.
+
+    The marts on the present and those on the past do not depend on each other, so their jobs are
+    submitted together.
+    """
+    steps = (_build_current_marts, _build_history_marts)
+    in_session = inheritable_thread_target(warehouse.spark)
+    with ThreadPoolExecutor() as pool:
+        builds = [pool.submit(in_session(step), warehouse) for step in steps]
+    for build in builds:
+        build.result()
     register_marts(warehouse, namespace)
 
 
 def register_marts(warehouse: Warehouse, namespace: str = NAMESPACE) -> None:
-    """Point the catalog's tables at the marts as they were last published."""
+    """Point the catalog's tables at the marts as they were last published, if ever."""
     spark = warehouse.spark
     spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
@@ -56,6 +62,8 @@ def register_marts(warehouse: Warehouse, namespace: str = NAMESPACE) -> None:
     )
     for mart in MARTS:
         stored, table = warehouse.mart(mart), f"{namespace}.{mart}"
+        if not stored.folders():
+            continue
         (folder,) = stored.folders()
         if spark.catalog.tableExists(table):
             spark.sql(
@@ -66,6 +74,16 @@ def register_marts(warehouse: Warehouse, namespace: str = NAMESPACE) -> None:
             spark.catalog.createTable(table, folder.uri(), "parquet", stored.read().schema)
 
 
+def register_layers(warehouse: Warehouse, namespace: str = NAMESPACE) -> None:
+    """Make every layer of a warehouse readable by name in this session."""
+    raw = warehouse.loaded_rows()
+    views = {RAW: raw, LEDGER: warehouse.ledger.read(), HISTORY: warehouse.history.read()}
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    publish_staging(raw)
+    register_marts(warehouse, namespace)
+
+
 def control_totals(spark: SparkSession, namespace: str = NAMESPACE) -> DataFrame:
     """Each mart's row count and control total; a summary's total must match its source mart's."""
     totals = [
@@ -84,3 +102,17 @@ def export_by_date(live: DataFrame, path: str) -> DataFrame:
     rows = chronological(live)
     rows.orderBy("position").write.parquet(path)
     return live.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _build_current_marts(warehouse: Warehouse) -> None:
+    current = warehouse.mart(CURRENT)
+    live = marts.current_transactions(warehouse.history.open_versions(), "_source_file")
+    # Sorted by client, so that Parquet statistics let a lookup skip most of each file.
+    current.replace(live.sortWithinPartitions("id_cliente"))
+    warehouse.mart(PRODUCT_SUMMARY).replace(marts.ranked_product_summary(current.read()))
+
+
+def _build_history_marts(warehouse: Warehouse) -> None:
+    labelled = warehouse.mart(LABELLED_HISTORY)
+    labelled.replace(label_by_transaction(warehouse.history.read(), warehouse.ledger.read()))
+    warehouse.mart(CHANGE_SUMMARY).replace(marts.change_summary(labelled.read()))

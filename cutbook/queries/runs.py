@@ -98,6 +98,6 @@ def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
 def archive_raw_months(spark: SparkSession, folder: str, keep_months: int = 1) -> DataFrame:
     """Where each load month ends up when raw is stored by month and its old months archived."""
     warehouse = tables.empty_warehouse(spark)
-    warehouse.raw.append(tables.raw(spark, folder))
+    archiving.import_raw(warehouse, tables.raw(spark, folder))
     archiving.archive_old_months(warehouse, keep_months)
     return archiving.month_inventory(warehouse)

@@ -1,5 +1,7 @@
 """The layers of a warehouse, all under one folder."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +38,20 @@ class RawLayer:
         """The load months that hold any load, oldest first."""
         names = [name for name in self.location.names() if name.startswith(_MONTH_PREFIX)]
         months = [name.removeprefix(_MONTH_PREFIX) for name in names]
-        return [month for month in months if self.month_folder(month).names()]
+        return [month for month in months if self._month_folder(month).names()]
+
+    def move_months(self, months: Iterable[str], target: "RawLayer") -> None:
+        """Hand whole months over to another layer by renaming the folder of each load.
 
-    def month_folder(self, month: str) -> Location:
-        """The partition folder of a load month."""
+        No row is read or rewritten, and a load is in exactly one of the layers at any time.
+        """
+        for month in months:
+            source, destination = self._month_folder(month), target._month_folder(month)
+            destination.make_folder()
+            for load in source.names():
+                (source / load).rename(destination / load)
+
+    def _month_folder(self, month: str) -> Location:
         return self.location / f"{_MONTH_PREFIX}{month}"
 
 
@@ -104,10 +116,12 @@ class Warehouse:
         """A published mart."""
         return StoredTable(self.spark, (self.marts / name).path)
 
+    def all_rows(self) -> DataFrame:
+        """The rows of raw and of the archive together."""
+        return self.raw.read().unionByName(self.archive.read())
+
     def loaded_rows(self, with_archive: bool = False) -> DataFrame:
         """The raw rows that count: those of loads that reached the ledger."""
-        rows = self.raw.read()
-        if with_archive:
-            rows = rows.unionByName(self.archive.read())
+        rows = self.all_rows() if with_archive else self.raw.read()
         finished = collect_listing(self.ledger.read().select("batch_id"))
         return rows.where(F.col("_batch_id").isin([load["batch_id"] for load in finished]))
