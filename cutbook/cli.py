@@ -14,9 +14,20 @@ from cutbook.jobs.loading import night_after, wall_clock
 from cutbook.operators.checks import ChecksFailed
 from cutbook.queries.catalog import named_queries
 from cutbook.session import build_session
+from cutbook.sources import tables
 from cutbook.sources.landing import Landing
 from cutbook.sources.warehouse import Warehouse
+from cutbook.streaming.cuts import ChangeFeed, NetFlowDashboard
 from cutbook.streaming.landing import watch_landing
+from cutbook.streaming.rows import FaultMonitor, StagedTable
+from cutbook.streaming.runner import raw_stream
+
+STREAMED_TABLES = {
+    "staged": StagedTable,
+    "faults": FaultMonitor,
+    "changes": ChangeFeed,
+    "net-flow": NetFlowDashboard,
+}
 
 log = logging.getLogger(__name__)
 
@@ -53,8 +64,21 @@ def _watch(args: argparse.Namespace) -> None:
     """Load and merge cuts as they arrive."""
     spark = build_session()
     landing, warehouse = Landing(spark, args.landing), Warehouse(spark, args.warehouse)
-    checkpoint = warehouse.location / "checkpoints" / "landing"
-    watch_landing(landing, warehouse, checkpoint.path, args.clock, args.every).awaitTermination()
+    watch_landing(landing, warehouse, args.clock, args.every).awaitTermination()
+
+
+def _follow(args: argparse.Namespace) -> None:
+    """Keep a table in the target folder up to date from raw rows that arrive in the source."""
+    spark = build_session()
+    table = STREAMED_TABLES[args.table](spark, args.target)
+    table.follow(raw_stream(spark, args.source), args.every).awaitTermination()
+
+
+def _adopt(args: argparse.Namespace) -> None:
+    """Start a warehouse from an export. Its history is read in place, and so must stay there."""
+    warehouse = Warehouse(build_session(), args.warehouse)
+    tables.continue_export(warehouse, args.export)
+    archiving.import_raw(warehouse, tables.raw(warehouse.spark, args.export))
 
 
 def _rebuild(args: argparse.Namespace) -> None:
@@ -87,7 +111,8 @@ def _unused(args: argparse.Namespace) -> None:
     """List the folders of superseded and failed writes. Nothing is deleted."""
     warehouse = _existing_warehouse(args)
     marts = [warehouse.mart(name) for name in publishing.MARTS]
-    for table in (warehouse.ledger, warehouse.history.stored, warehouse.trail.stored, *marts):
+    histories = [warehouse.history.stored, warehouse.trail.stored]
+    for table in (warehouse.ledger, warehouse.suspects, *histories, *marts):
         for folder in table.unused_folders():
             print(folder.path)
 
@@ -145,7 +170,7 @@ def _parameter(query: Callable, setting: str) -> tuple[str, object]:
     kind = _options(query).get(name)
     if kind is None:
         raise UsageError(f"{query.__name__} has no parameter {name!r}")
-    readers = {datetime: _instant, Sequence[str]: lambda items: items.split(",")}
+    readers = {datetime: _instant, Sequence[str]: lambda items: items.split(","), str | None: str}
     try:
         return name, readers.get(kind, kind)(text)
     except ValueError as problem:
@@ -165,7 +190,12 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("run", _run, "landing", "warehouse")
     watch = add("watch", _watch, "landing", "warehouse")
-    watch.add_argument("--every", help='keep running and look this often, e.g. "5 minutes"')
+    follow = add("follow", _follow)
+    follow.add_argument("table", choices=STREAMED_TABLES)
+    follow.add_argument("source")
+    follow.add_argument("target")
+    for stream in (watch, follow):
+        stream.add_argument("--every", help='keep running and look this often, e.g. "5 minutes"')
     for loader in (run, watch):
         loader.add_argument(
             "--backfill",
@@ -176,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
             help="date each load by the YYYYMMDD in its file name instead of by the present",
         )
 
+    add("adopt", _adopt, "export", "warehouse")
     add("rebuild", _rebuild, "warehouse")
     add("rollback", _rollback, "warehouse").add_argument("instant", type=_instant)
     add("trail", _trail, "warehouse")

@@ -1,6 +1,8 @@
 """Turn the feed's text into typed values. A value that cannot be read becomes null."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}"
 DAY_FIRST_DATE = r"\A\d{2}/\d{2}/(?!0000)\d{4}\z"
 PLAIN_AMOUNT = r"\A-?\d+(\.\d+)?\z"
 
+# Any run of ASCII white space other than a single space contains one of these.
+_ODD_SPACING = ("  ", "\t", "\n", "\v", "\f", "\r")
+
 
 def is_blank(text: Column) -> Column:
     """True for null, empty text and text of nothing but spaces."""
@@ -30,7 +35,9 @@ def normalize_name(text: Column) -> Column:
 
 def normalize_label(text: Column) -> Column:
     """A trimmed, lower-case label with single spaces between its words."""
-    return normalize_name(F.regexp_replace(text, r"\s+", " "))
+    # Few labels need the regular expression, which costs more than the search for those that do.
+    oddly_spaced = reduce(or_, map(text.contains, _ODD_SPACING))
+    return normalize_name(F.when(oddly_spaced, F.regexp_replace(text, r"\s+", " ")).otherwise(text))
 
 
 def map_synonyms(text: Column, synonyms: Mapping[str, Sequence[str]]) -> Column:

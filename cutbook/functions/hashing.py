@@ -1,10 +1,12 @@
-"""The hashes that say which movement a row is, and whether its values changed."""
+"""The hashes that say which movement a cleaned row is, and whether its values changed."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cutbook.schemas import KEY_COLUMNS, VALUE_COLUMNS
+
 # The hash input format. Stored histories depend on it, so it must never change.
 SEPARATOR = "|"
 NULL_MARK = "~"
@@ -16,10 +18,22 @@ def hash_of(columns: Sequence[str]) -> Column:
     return F.md5(F.concat_ws(SEPARATOR, *fields))
 
 
-def hashes_ambiguously(text: Column) -> Column:
-    """True if other values could give the same hash input as this one.
+def transaction_id() -> Column:
+    """The identity of a movement: its client, date, product, fund and type."""
+    return hash_of(KEY_COLUMNS)
+
+
+def row_hash() -> Column:
+    """The state of a movement: its amount, description and merchant."""
+    return hash_of(VALUE_COLUMNS)
+
+
+def may_hash_ambiguously(raw_text: Column) -> Column:
+    """False only if, once cleaned, this text gives a hash input that no other value gives.
 
     The format has no escaping: the null mark reads like null, and a separator inside a value
-    reads like the end of the value.
+    reads like the end of the value. Text that cleans to null is all white space, which sorts
+    before "!".
     """
-    return text.isNull() | (text == NULL_MARK) | text.contains(SEPARATOR)
+    may_be_null = raw_text.isNull() | (F.trim(raw_text) < "!")
+    return may_be_null | raw_text.contains(NULL_MARK) | raw_text.contains(SEPARATOR)

@@ -5,9 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from cutbook.jobs import publishing
+from cutbook.jobs.checking import check_warehouse
 from cutbook.jobs.history import merge_loads, outstanding_loads
 from cutbook.jobs.loading import Clock, load_file, wall_clock
-from cutbook.plans.quality import check_layers
 from cutbook.sources.landing import Landing
 from cutbook.sources.warehouse import Warehouse
 
@@ -25,12 +25,9 @@ def run_daily(
     """
     warehouse.create()
     ingest(landing, warehouse, landing.pending(warehouse.ledger.read()), clock)
+    publishing.publish_staging(warehouse.loaded_rows())
     publishing.publish_marts(warehouse, namespace)
-    return check_layers(
-        publishing.publish_staging(warehouse.loaded_rows()),
-        warehouse.mart(publishing.CURRENT).read(),
-        warehouse.mart(publishing.LABELLED_HISTORY).read(),
-    )
+    return check_warehouse(warehouse)
 
 
 def ingest(landing: Landing, warehouse: Warehouse, filenames: Iterable[str], clock: Clock) -> None:
@@ -40,4 +37,4 @@ def ingest(landing: Landing, warehouse: Warehouse, filenames: Iterable[str], clo
         merge_loads(history, warehouse.all_rows(), left_over)
     for filename in filenames:
         load = load_file(landing, warehouse, filename, clock)
-        merge_loads(history, warehouse.raw.read(), [load])
+        merge_loads(history, warehouse.raw.read_load(load.batch_id, load.at), [load])

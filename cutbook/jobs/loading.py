@@ -47,8 +47,8 @@ def load_file(landing: Landing, warehouse: Warehouse, filename: str, clock: Cloc
     under a batch id that no job reads, and the file stays pending.
     """
     load, written = Cut(clock(filename), str(uuid.uuid4()), filename), Observation()
-    rows = stamp(conform(landing.read(filename)), load)
-    warehouse.raw.append(rows.observe(written, F.count("*").alias("rows")))
+    rows = stamp(conform(landing.read(filename)), load).observe(written, F.count("*").alias("rows"))
+    warehouse.raw.append_load(rows, load.batch_id, load.at)
 
     row_count = written.get["rows"]
     entry = (filename, load.batch_id, load.at, row_count)

@@ -100,7 +100,7 @@ def control_totals(spark: SparkSession, namespace: str = NAMESPACE) -> DataFrame
 def export_by_date(live: DataFrame, path: str) -> DataFrame:
     """Write the current transactions to a new folder whose files, by name, are in date order."""
     rows = chronological(live)
-    rows.orderBy("position").write.parquet(path)
+    rows.write.parquet(path)
     return live.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -12,22 +12,29 @@ from pyspark.sql import functions as F
 from cutbook.operators.joins import broadcast_if_small
 from cutbook.operators.rows import with_copy
 from cutbook.schemas import CORRECTED, DELETED, NEW, UNCHANGED
-from cutbook.sources.scratch import materialize
+from cutbook.sources.scratch import materialize_measured
 
 
 def diff(
-    before: DataFrame, after: DataFrame, key: str, digest: str, carried: Sequence[str] = ()
+    before: DataFrame,
+    after: DataFrame,
+    keys: Sequence[str],
+    digest: str,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key of either cut: its `outcome`, and its values as structs `old` and `new`."""
     values = F.struct(digest, *carried)
-    old, new = before.select(key, values.alias("old")), after.select(key, values.alias("new"))
-    return old.join(new, key, "full").withColumn("outcome", _outcome(digest))
+    old, new = before.select(*keys, values.alias("old")), after.select(*keys, values.alias("new"))
+    return old.join(new, list(keys), "full").withColumn("outcome", _outcome(digest))
 
 
 def diff_consecutive(
     rows: DataFrame, key: str, digest: str, last_cut: int, carried: Sequence[str] = ()
 ) -> DataFrame:
-    """`diff` of every cut against the one before it, with `cut_no`, in a single pass."""
+    """`diff` of every cut against the one before it, with `cut_no`, in a single pass.
+
+    A deleted key has no row in the cut that shows the deletion, so its last row is copied there.
+    """
     cut, values, gone = F.col("cut_no"), F.struct(digest, *carried), F.col("_gone")
     by_cut = Window.partitionBy(key).orderBy(cut)
     compared = rows.select(
@@ -49,10 +56,17 @@ def diff_consecutive(
     )
 
 
+def old_and_new(*names: str) -> list[Column]:
+    """Flatten the `old` and `new` structs of a diff into old_NAME and new_NAME columns."""
+    sides = ("old", "new")
+    return [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in names for side in sides]
+
+
 def version_runs(rows: DataFrame, key: str, digest: str) -> DataFrame:
     """The first row of each stretch of consecutive cuts in which a key keeps its digest.
 
-    `end_cut` is the number of the cut after the stretch, which need not exist yet.
+    `end_cut` is the number of the cut after the stretch, which need not exist yet. A stretch lasts
+    until the row before the next one's first, or else until the key's final row.
     """
     cut = F.col("cut_no")
     by_cut = Window.partitionBy(key).orderBy(cut)
@@ -77,21 +91,40 @@ def merge_versions(
     opens each version. One that cut 1 opens is not added if it is already open; the stored version
     stays instead, and ends when the incoming one ends. Other stored versions end at cut 1.
 
-    Only distinct pairs of key and digest enter the full join, which Spark cannot split for skew.
-    What comes out of it is the small share that changed.
+    Spark cannot split a full join for skew, so the history enters it as one narrow row per key.
+    Only the small share of keys that changed is joined back to the stored rows, which are not
+    shuffled at all as long as that share can be broadcast.
     """
-    open_pairs = open_versions.select(F.col(key).alias("_key"), F.col(digest).alias("_digest"))
-    same_pair = (F.col(key) == F.col("_key")) & (F.col(digest) == F.col("_digest"))
+    sole_digest = F.when(F.min(digest) == F.max(digest), F.min(digest))
+    open_keys = open_versions.groupBy(F.col(key).alias("_key")).agg(sole_digest.alias("_digest"))
     was_open, arrived = F.col("_key").isNotNull(), F.col(key).isNotNull()
-    changes = materialize(
-        incoming.join(open_pairs.distinct(), same_pair & (F.col("cut_no") == 1), "full")
-        .withColumn("valid_to", F.when(arrived, F.col("valid_to")).otherwise(first_cut_at))
-        .where(~was_open | F.col("valid_to").isNotNull())
+    already_open = arrived & F.col(digest).eqNullSafe(F.col("_digest"))
+    changes, undecided = materialize_measured(
+        incoming.join(open_keys, (F.col(key) == F.col("_key")) & (F.col("cut_no") == 1), "full")
+        .where(~already_open | F.col("valid_to").isNotNull()),
+        F.count_if(was_open & arrived & F.col("_digest").isNull()),
+    )
+
+    added = changes.where(arrived & ~already_open)
+    if undecided:
+        # Only a damaged history has keys that are open with several digests.
+        open_pairs = open_versions.select(F.col(key).alias("_key"), digest).distinct()
+        added = added.join(open_pairs, ["_key", digest], "left_anti")
+    stored = _close_versions(open_versions, changes.where(was_open), key, digest, first_cut_at)
+    return stored.unionByName(added.select(*stored.columns))
+
+
+def _close_versions(
+    open_versions: DataFrame, changed_keys: DataFrame, key: str, digest: str, first_cut_at: Column
+) -> DataFrame:
+    """Set `valid_to` of the stored versions from what cut 1 holds for each changed key."""
+    in_first_cut = changed_keys.select("_key", digest, "valid_to").toDF("_key", "_digest", "_until")
+    ends_at = F.when(F.col(digest) == F.col("_digest"), F.col("_until")).otherwise(first_cut_at)
+    return (
+        open_versions.join(broadcast_if_small(in_first_cut), F.col(key) == F.col("_key"), "left")
+        .withColumn("valid_to", F.when(F.col("_key").isNotNull(), ends_at))
+        .select(*open_versions.columns)
     )
-    closings = broadcast_if_small(changes.where(was_open).select("_key", "_digest", "valid_to"))
-    stored = open_versions.drop("valid_to").join(closings, same_pair, "left")
-    columns = open_versions.columns
-    return stored.select(*columns).unionByName(changes.where(~was_open).select(*columns))
 
 
 def _outcome(digest: str) -> Column:

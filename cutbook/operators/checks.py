@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Check:
-    """A rule: the aggregate that counts its failures, and a way to list what breaks it."""
+    """A rule for one table.
+
+    `suspect` is true for every row that can count against it, and `failures` is the aggregate
+    that does the counting. `offenders` lists what breaks it, given the table.
+    """
 
     name: str
     severity: str
+    suspect: Column
     failures: Column
     offenders: Callable[[DataFrame], DataFrame]
 
@@ -35,7 +41,8 @@ class ChecksFailed(Exception):
 
 def forbid(name: str, condition: Column, severity: str = ERROR) -> Check:
     """Fails once for each row that meets the condition."""
-    return Check(name, severity, F.count_if(condition), lambda rows: rows.where(condition))
+    failures = F.count_if(condition)
+    return Check(name, severity, condition, failures, lambda rows: rows.where(condition))
 
 
 def not_null(column: str, severity: str = ERROR) -> Check:
@@ -49,6 +56,7 @@ def accepted_values(column: str, values: Sequence[str], severity: str = ERROR) -
     return Check(
         f"{column}_accepted",
         severity,
+        outside,
         F.count_distinct(F.when(outside, F.col(column))),
         lambda rows: rows.where(outside).groupBy(column).agg(F.count("*").alias("row_count")),
     )
@@ -62,7 +70,12 @@ def unique(columns: Sequence[str], severity: str = ERROR) -> Check:
         return counts.where(F.col("row_count") > 1)
 
     surplus = F.count("*") - F.count_distinct(F.struct(*columns))
-    return Check(f"{'_'.join(columns)}_unique", severity, surplus, repeated_keys)
+    return Check(f"{'_'.join(columns)}_unique", severity, F.lit(True), surplus, repeated_keys)
+
+
+def suspects(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The rows that matter to the checks, which give the same counts on these as on all."""
+    return rows.where(reduce(or_, [check.suspect for check in checks]))
 
 
 def evaluate(layers: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Check]]) -> DataFrame:

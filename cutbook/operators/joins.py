@@ -5,19 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 << 20
-_BYTES_PER_FIELD = 24
+from cutbook.sources.scratch import materialize_measured
+
+MAX_BROADCAST_BYTES = 32 << 20
+_BYTES_PER_FIELD = 16
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure a flat, materialized table and mark it for broadcast only if it is small.
+    """Materialize and measure a flat table, and mark it for broadcast only if it is small.
 
     Left to itself Spark would find that out too, but only after shuffling the other side.
     """
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)))
-    size = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    stored, size = materialize_measured(rows, F.sum(row_bytes))
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
 def lookup(

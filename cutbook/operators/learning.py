@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from cutbook.functions.search import array_literal
+from cutbook.functions.literals import array_literal
 from cutbook.sources.scratch import materialize
 
 # Hashing fixes the size of a model, however many products and words there are.
@@ -63,15 +63,25 @@ def refine_centres(
     return earlier
 
 
-def fit_probability(training: DataFrame, features: Mapping[str, Column], label: Column) -> Column:
-    """Learn the probability of a boolean `label`, as an expression on the same features.
+def category_terms(features: Mapping[str, Column]) -> Column:
+    """An array with a term for each feature's value, null being a value like any other."""
+    return F.array(*[F.hash(F.lit(name), value) for name, value in features.items()])
 
-    Every feature is a category, with null as one of its values. Equal rows are counted first, so
-    the optimizer's many passes read the combinations that occur instead of the table.
+
+def word_terms(text: Column) -> Column:
+    """An array with a term for each distinct word of a text; numbers and signs are no words."""
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
+    return F.transform(F.array_distinct(words), lambda word: F.hash(word))
+
+
+def fit_probability(training: DataFrame, terms: Column, label: Column) -> Column:
+    """Learn the probability of a boolean `label` from an array of terms, as an expression on it.
+
+    Equal rows are counted first, so the optimizer's many passes read the combinations that occur
+    instead of the table.
     """
-    terms = [F.hash(F.lit(name), value) for name, value in features.items()]
     cases = materialize(
-        training.groupBy(F.array(*terms).alias("terms"), label.cast("int").alias("label")).count()
+        training.groupBy(terms.alias("terms"), label.cast("int").alias("label")).count()
     )
     rows, positives = cases.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
     if not rows or positives in (0, rows):
@@ -84,5 +94,9 @@ def fit_probability(training: DataFrame, features: Mapping[str, Column], label:
 
     # HashingTF places an integer by Spark's own hash function, so scoring needs no vectors.
     weights = array_literal(model.coefficients.toArray().tolist(), DoubleType())
-    effects = [F.get(weights, F.pmod(F.hash(term), HASHED_FEATURES)) for term in terms]
-    return 1 / (1 + F.exp(-sum(effects, F.lit(model.intercept))))
+    log_odds = F.aggregate(
+        terms,
+        F.lit(model.intercept),
+        lambda so_far, term: so_far + F.get(weights, F.pmod(F.hash(term), HASHED_FEATURES)),
+    )
+    return 1 / (1 + F.exp(-log_odds))

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutbook.operators.joins import broadcast_if_small, lookup
-from cutbook.sources.scratch import materialize
 
 # A pass settles this many bits, so a group's histogram has at most 2**DIGIT_BITS rows.
 DIGIT_BITS = 20
@@ -40,6 +39,6 @@ def lower_median(
             .drop("_count")
         )
         if shift:
-            narrowed = lookup(values, broadcast_if_small(materialize(found)), keys, "inner")
+            narrowed = lookup(values, broadcast_if_small(found), keys, "inner")
             candidates = narrowed.where(digits == F.col("median"))
     return found.drop("_place")

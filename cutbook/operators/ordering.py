@@ -9,42 +9,41 @@ The input is scanned more than once, so materialize it if it is costly. `order`
 nulls first, and must not tie within a group.
 """
 
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cutbook.functions.search import bounds_reached
 from cutbook.operators.joins import lookup
+from cutbook.operators.ranges import with_bounds_reached
 
+# A group of up to this many rows is not worth splitting.
 MIN_SLICE_ROWS = 5_000
-SLICES_PER_TASK = 4
-SAMPLES_PER_SLICE = 8
+SLICES_PER_TASK = 2
+SAMPLES_PER_SLICE = 20
 # Bounds the sample and the broadcast summary, whatever the size of the input.
-MAX_SLICES = 50_000
+MAX_SLICES = 20_000
 
 _SLICE = "_slice"
 
 Order = Sequence[Column | str]
 
 
-class Slicing(NamedTuple):
-    """How to spread oversized groups: which rows belong to one, and each row's slice."""
-
-    is_hot: Column
-    number: Column
-
-
 def nulls_last(*names: str) -> list[Column]:
     """Sort keys for these columns that put nulls after all values."""
     return [key for name in names for key in (F.col(name).isNull(), F.col(name))]
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number each group's rows from 1, as a bigint. Without keys the table is one group."""
+    """Number each group's rows from 1, as a bigint.
+
+    Without keys the table is one group. The result is then sorted as by `orderBy`, within and
+    across its partitions.
+    """
     return with_running_totals(rows, keys, order, {name: F.lit(1)})
 
 
@@ -53,28 +52,25 @@ def with_running_totals(
 ) -> DataFrame:
     """Add each of `totals`: the sum of a non-null value over the group up to and with this row."""
 
-    def run(source: DataFrame, partition: Sequence[str]) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return source.withColumns({name: F.sum(totals[name]).over(so_far) for name in totals})
+    def sums(partition: WindowSpec) -> dict[str, Column]:
+        so_far = partition.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: F.sum(value).over(so_far) for name, value in totals.items()}
 
-    slicing = plan_slices(rows, keys, order)
-    if slicing is None:
-        return run(rows, keys)
+    slices = _cut_into_slices(rows, keys, order)
+    if slices is None:
+        return rows.withColumns(sums(Window.partitionBy(*keys)))
 
-    sliced, slice_keys = rows.withColumn(_SLICE, slicing.number), [*keys, _SLICE]
-    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = slices.in_order().rowsBetween(Window.unboundedPreceding, -1)
     brought_forward = F.struct(*[F.sum(name).over(earlier).alias(name) for name in totals])
     summary = (
-        sliced.where(slicing.is_hot)
-        .groupBy(*slice_keys)
+        slices.of_split_groups()
         .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-        .select(*slice_keys, brought_forward.alias("_earlier"))
+        .select(*slices.keys, brought_forward.alias("_earlier"))
     )
     return (
-        lookup(run(sliced, slice_keys), F.broadcast(summary), slice_keys)
+        slices.extended(sums(slices.each()), summary)
         .withColumns({name: F.col(name) + F.zeroifnull(f"_earlier.{name}") for name in totals})
-        .drop(_SLICE, "_earlier")
+        .drop("_earlier")
     )
 
 
@@ -82,39 +78,67 @@ def with_neighbours(
     rows: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str]
 ) -> DataFrame:
     """Add the structs `previous` and `next`: `columns` of the adjacent rows, null at the ends."""
-    values = F.struct(*columns)
+    values, place = F.struct(*columns), F.struct(*order)
 
-    def run(source: DataFrame, partition: Sequence[str]) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        return source.withColumns(
-            {"previous": F.lag(values).over(window), "next": F.lead(values).over(window)}
-        )
+    def neighbours(partition: WindowSpec) -> dict[str, Column]:
+        window = partition.orderBy(*order)
+        return {"previous": F.lag(values).over(window), "next": F.lead(values).over(window)}
 
-    slicing = plan_slices(rows, keys, order)
-    if slicing is None:
-        return run(rows, keys)
+    slices = _cut_into_slices(rows, keys, order)
+    if slices is None:
+        return rows.withColumns(neighbours(Window.partitionBy(*keys)))
 
-    sliced, slice_keys = rows.withColumn(_SLICE, slicing.number), [*keys, _SLICE]
-    slices, place = Window.partitionBy(*keys).orderBy(_SLICE), F.struct(*order)
     summary = (
-        sliced.where(slicing.is_hot)
-        .groupBy(*slice_keys)
+        slices.of_split_groups()
         .agg(F.min_by(values, place).alias("_first"), F.max_by(values, place).alias("_last"))
         .select(
-            *slice_keys,
-            F.lag("_last").over(slices).alias("_previous"),
-            F.lead("_first").over(slices).alias("_next"),
+            *slices.keys,
+            F.lag("_last").over(slices.in_order()).alias("_previous"),
+            F.lead("_first").over(slices.in_order()).alias("_next"),
         )
     )
     return (
-        lookup(run(sliced, slice_keys), F.broadcast(summary), slice_keys)
+        slices.extended(neighbours(slices.each()), summary)
         .withColumns({side: F.coalesce(side, f"_{side}") for side in ("previous", "next")})
-        .drop(_SLICE, "_previous", "_next")
+        .drop("_previous", "_next")
     )
 
 
-def plan_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> Slicing | None:
-    """Choose where to cut the groups that exceed a task's share; None if there is none.
+@dataclass(frozen=True)
+class _Slices:
+    """Rows with the number of their slice. A group that is not split is a single slice."""
+
+    rows: DataFrame
+    group: Sequence[str]
+    is_split: Column
+    partitions: int
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns that identify a slice."""
+        return [*self.group, _SLICE]
+
+    def each(self) -> WindowSpec:
+        """A window over the rows of one slice."""
+        return Window.partitionBy(*self.keys)
+
+    def in_order(self) -> WindowSpec:
+        """A window over the summary rows of one group."""
+        return Window.partitionBy(*self.group).orderBy(_SLICE)
+
+    def of_split_groups(self) -> GroupedData:
+        """The slices that need a summary row."""
+        return self.rows.where(self.is_split).groupBy(*self.keys)
+
+    def extended(self, within_slice: Mapping[str, Column], summary: DataFrame) -> DataFrame:
+        """The rows with window columns over their slice, and with the summary of that slice."""
+        # Hashing so few slices would give some tasks several of them and others none.
+        placed = self.rows.repartitionById(self.partitions, _SLICE)
+        return lookup(placed.withColumns(within_slice), F.broadcast(summary), self.keys).drop(_SLICE)
+
+
+def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> _Slices | None:
+    """Split the groups that exceed a slice's share of the rows; None if there is no such group.
 
     The bounds become literals, so a retried task puts every row in the same slice again.
     """
@@ -131,17 +155,26 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> Slicing |
         .select(group, *keys, *order)
         .toDF("group", *fields)
     )
+    bounds = _bounds_within_groups(sample, fields)
+    if not bounds:
+        return None
+
+    point_type = sample.drop("group").schema.toNullable()
+    is_split = group.isin(sorted({bound["group"] for bound in bounds}))
+    point = F.struct(*keys, *order).cast(point_type)
+    numbered = with_bounds_reached(rows, _SLICE, point, bounds, point_type).withColumn(
+        _SLICE, F.when(is_split, F.col(_SLICE)).otherwise(F.hash(group))
+    )
+    partitions = max(len(bounds) + 1, math.ceil(row_count / slice_rows))
+    return _Slices(numbered, keys, is_split, partitions)
+
+
+def _bounds_within_groups(sample: DataFrame, fields: Sequence[str]) -> list[dict]:
+    """The sampled points at which a new slice starts, in order; small groups have none."""
     ascending = [(name, "ascending") for name in fields]
     points = sample.toArrow().sort_by(ascending, null_placement="at_start").to_pylist()
-    bounds = [
+    return [
         point
         for _, members in groupby(points, itemgetter("group"))
         for point in list(members)[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
     ]
-    if not bounds:
-        return None
-
-    point_type = sample.drop("group").schema.toNullable()
-    is_hot = group.isin(sorted({point["group"] for point in bounds}))
-    number = bounds_reached(F.struct(*keys, *order).cast(point_type), bounds, point_type)
-    return Slicing(is_hot, F.when(is_hot, number).otherwise(0))

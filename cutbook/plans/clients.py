@@ -8,7 +8,6 @@ from cutbook.operators.joins import broadcast_if_small, lookup
 from cutbook.operators.medians import lower_median
 from cutbook.operators.ordering import nulls_last, with_running_totals
 from cutbook.schemas import INFLOW, OUTFLOW, TOTAL_TYPE
-from cutbook.sources.scratch import materialize
 
 # Eighteen decimal digits of cents fit in this many bits.
 _AMOUNT_BITS = 60
@@ -89,7 +88,7 @@ def amount_outliers(live: DataFrame, factor: int = 100) -> DataFrame:
     group, size, typical = ["product", "type"], F.abs("amount"), F.col("typical_amount")
     movements = live.select("version_id", "id_cliente", *group, "amount").where(size > 0)
     medians = lower_median(movements, group, to_cents(size), _AMOUNT_BITS)
-    sizes = materialize(medians.select(*group, from_cents(F.col("median")).alias("typical_amount")))
+    sizes = medians.select(*group, from_cents(F.col("median")).alias("typical_amount"))
     direction = F.when(size >= typical * factor, "high").when(size * factor <= typical, "low")
     return (
         lookup(movements, broadcast_if_small(sizes), group, "inner")

@@ -6,10 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutbook.functions.money import signed_amount, total
-from cutbook.operators.changes import diff, diff_consecutive
-from cutbook.plans.cuts import batch_of, list_cuts, number_cuts, stage_cuts
-from cutbook.plans.staging import identify, stage_load
+from cutbook.operators.changes import diff, diff_consecutive, old_and_new
+from cutbook.plans.cuts import (
+    batch_of,
+    file_of,
+    list_cuts,
+    list_loads,
+    number_cuts,
+    stage_cuts,
+    usable_loads,
+)
+from cutbook.plans.staging import identify, keep_last, stage_load
 from cutbook.schemas import CORRECTED, DELETED, NEW, UNCHANGED
+from cutbook.sources.landing import Landing, union_cuts
 from cutbook.sources.listings import collect_listing, listing_frame
 from cutbook.sources.scratch import materialize
 
@@ -29,7 +38,7 @@ def diff_latest_cuts(raw: DataFrame) -> DataFrame:
     """The outcome of every transaction between the two newest cuts; only those are staged."""
     *_, before, after = [None, None, *(cut.batch_id for cut in list_cuts(raw))]
     old, new = stage_load(raw, before), stage_load(raw, after)
-    return diff(old, new, "transaction_id", "row_hash", ["id_cliente", "amount"]).select(
+    return diff(old, new, ["transaction_id"], "row_hash", ["id_cliente", "amount"]).select(
         "transaction_id",
         F.coalesce("new.id_cliente", "old.id_cliente").alias("id_cliente"),
         "outcome",
@@ -37,10 +46,28 @@ def diff_latest_cuts(raw: DataFrame) -> DataFrame:
     )
 
 
-def old_and_new(*names: str) -> list[Column]:
-    """Flatten the `old` and `new` structs of a diff into old_NAME and new_NAME columns."""
-    sides = ("old", "new")
-    return [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in names for side in sides]
+def resent_changes(landing: Landing, ledger: DataFrame, raw: DataFrame) -> DataFrame:
+    """How landing files differ from what was loaded under their names.
+
+    A file is compared only if raw still has staged rows of its load.
+    """
+    delivered = set(landing.names())
+    loads = usable_loads(raw, [load for load in list_loads(ledger) if load.filename in delivered])
+    files = {load.filename: landing.read(load.filename) for load in loads}
+    loaded = stage_cuts(raw, loads).withColumn("_source_file", file_of(loads, F.col("cut_no")))
+    resent = keep_last(identify(union_cuts(landing.spark, files)), "_source_file")
+    keys = ["transaction_id", "_source_file"]
+    return (
+        diff(loaded, resent, keys, "row_hash", ["id_cliente", "amount"])
+        .where(F.col("outcome") != UNCHANGED)
+        .select(
+            F.col("_source_file").alias("filename"),
+            "transaction_id",
+            F.coalesce("new.id_cliente", "old.id_cliente").alias("id_cliente"),
+            "outcome",
+            *old_and_new("amount"),
+        )
+    )
 
 
 def rollforward(raw: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def movement_lineage(history: DataFrame) -> DataFrame:
     transactions = (
         history.groupBy("transaction_id")
         .agg(F.bool_or(is_open()).alias("is_open"))
-        .join(broadcast_if_small(materialize(linked.distinct())), "transaction_id", "left")
+        .join(broadcast_if_small(linked.distinct()), "transaction_id", "left")
     )
     chains = (
         transactions.where(F.col("movement_id").isNotNull())

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
-from cutbook.functions.search import array_literal
-from cutbook.operators.rows import dedupe
-from cutbook.plans.staging import has_client, identify, stage
+from cutbook.functions.literals import array_literal
+from cutbook.plans.staging import has_client, identify, keep_last, stage
 from cutbook.sources.listings import collect_listing, listing_frame
 
 
@@ -32,11 +31,10 @@ def list_cuts(raw: DataFrame) -> list[Cut]:
     A load's time and file name are the greatest among its staged rows. They are normally the
     same on all its rows, so only a load in which they vary has to be staged to find them.
     """
-    loads = _describe_loads(raw.where(has_client()))
-    varied = [batch_id for batch_id, load in loads.items() if load["varies"]]
+    cuts, varied = _describe_loads(raw.where(has_client()))
     if varied:
-        loads |= _describe_loads(stage(raw.where(F.col("_batch_id").isin(varied))))
-    return sorted(Cut(load["at"], batch_id, load["filename"]) for batch_id, load in loads.items())
+        cuts |= _describe_loads(stage(raw.where(F.col("_batch_id").isin(varied))))[0]
+    return sorted(cuts.values())
 
 
 def list_loads(ledger: DataFrame) -> list[Cut]:
@@ -46,26 +44,32 @@ def list_loads(ledger: DataFrame) -> list[Cut]:
     return sorted(loads, key=lambda load: (load.at, load.filename))
 
 
+def rows_of(raw: DataFrame, loads: Sequence[Cut]) -> DataFrame:
+    """The raw rows of these loads."""
+    return raw.where(F.col("_batch_id").isin([load.batch_id for load in loads]))
+
+
 def usable_loads(raw: DataFrame, loads: Sequence[Cut]) -> list[Cut]:
     """Those of the loads that have staged rows."""
-    rows = raw.where(F.col("_batch_id").isin([load.batch_id for load in loads]) & has_client())
-    usable = {row["_batch_id"] for row in collect_listing(rows.select("_batch_id").distinct())}
+    batch_ids = rows_of(raw, loads).where(has_client()).select("_batch_id")
+    found = batch_ids.take(1) if len(loads) == 1 else collect_listing(batch_ids.distinct())
+    usable = {row["_batch_id"] for row in found}
     return [load for load in loads if load.batch_id in usable]
 
 
 def number_cuts(raw: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
     """The raw rows of these cuts, with `cut_no`: the cut's place in the list, from 1."""
-    batch_ids = [cut.batch_id for cut in cuts]
-    numbers = listing_frame(
-        raw.sparkSession, enumerate(batch_ids, start=1), "cut_no int, _batch_id string"
-    )
-    return raw.where(F.col("_batch_id").isin(batch_ids)).join(F.broadcast(numbers), "_batch_id")
+    rows = rows_of(raw, cuts)
+    if len(cuts) == 1:
+        return rows.withColumn("cut_no", F.lit(1))
+    places = [(number, cut.batch_id) for number, cut in enumerate(cuts, start=1)]
+    numbers = listing_frame(raw.sparkSession, places, "cut_no int, _batch_id string")
+    return rows.join(F.broadcast(numbers), "_batch_id")
 
 
 def stage_cuts(raw: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
     """The staged rows of these cuts, with `cut_no`."""
-    rows = identify(number_cuts(raw, cuts))
-    return dedupe(rows, ["transaction_id", "cut_no"], [F.desc("_row_index")])
+    return keep_last(identify(number_cuts(raw, cuts)), "cut_no")
 
 
 def time_of(cuts: Sequence[Cut], cut_no: Column) -> Column:
@@ -83,11 +87,14 @@ def file_of(cuts: Sequence[Cut], cut_no: Column) -> Column:
     return F.get(array_literal([cut.filename for cut in cuts], StringType()), cut_no - 1)
 
 
-def _describe_loads(rows: DataFrame) -> dict[str, dict]:
-    lineages = rows.select("_batch_id", "_loaded_at", "_source_file").distinct()
-    loads = lineages.groupBy("_batch_id").agg(
-        F.max("_loaded_at").alias("at"),
-        F.max("_source_file").alias("filename"),
-        (F.count("*") > 1).alias("varies"),
-    )
-    return {load["_batch_id"]: load for load in collect_listing(loads)}
+def _describe_loads(rows: DataFrame) -> tuple[dict[str, Cut], set[str]]:
+    """Each load by batch id, and the ids of those whose rows differ in time or file name."""
+    files = rows.groupBy("_batch_id", "_source_file").agg(F.min("_loaded_at"), F.max("_loaded_at"))
+    loads, varied = {}, set()
+    for file in collect_listing(files):
+        batch_id, filename, earliest, latest = file.values()
+        if earliest != latest or batch_id in loads:
+            varied.add(batch_id)
+        known = loads.get(batch_id, Cut(latest, batch_id, filename))
+        loads[batch_id] = Cut(max(known.at, latest), batch_id, max(known.filename, filename))
+    return loads, varied

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from cutbook.functions.search import bounds_reached
 from cutbook.operators.changes import version_runs
 from cutbook.operators.ordering import with_neighbours
+from cutbook.operators.ranges import with_bounds_reached
 from cutbook.operators.rows import dedupe, with_copy
 from cutbook.plans.cuts import Cut, batch_of, file_of, list_loads, stage_cuts, time_of
 from cutbook.schemas import CORRECTED, DELETED, EVENT_COLUMNS, NEW, VALIDITY_COLUMNS
@@ -52,7 +52,7 @@ def label_by_transaction(history: DataFrame, ledger: DataFrame) -> DataFrame:
     the latest load before the deletion. A return counts as new.
     """
     loads, deleted = list_loads(ledger), F.col("is_deleted")
-    noticed_by = bounds_reached(F.col("valid_to"), [load.at for load in loads], TimestampType())
+    load_times = [load.at for load in loads]
     rows = with_copy(with_succession(history), F.col("ends_deleted"), "is_deleted")
     on_tombstones = {
         "_source_file": file_of(loads, F.col("load_no")),
@@ -61,7 +61,7 @@ def label_by_transaction(history: DataFrame, ledger: DataFrame) -> DataFrame:
         "valid_to": F.col("next.valid_from"),
     }
     return (
-        rows.withColumn("load_no", F.when(deleted, noticed_by))
+        with_bounds_reached(rows, "load_no", F.col("valid_to"), load_times, TimestampType())
         .withColumns(_only_where(deleted, on_tombstones))
         .withColumn("event_type", _event_type(deleted, F.col("starts_new")))
         .select("version_id", *EVENT_COLUMNS)

@@ -1,18 +1,20 @@
 """Where money moves and when."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from cutbook.functions.instants import is_open, valid_at
 from cutbook.functions.money import amount_if, signed_amount, signed_or_null, total
-from cutbook.functions.search import bounds_reached
 from cutbook.operators.ordering import nulls_last, with_row_number
 from cutbook.operators.paging import page
-from cutbook.operators.rows import top_per_key, with_copy
-from cutbook.plans.cuts import file_of, list_loads, time_of
+from cutbook.operators.ranges import with_bounds_reached
+from cutbook.operators.rows import top_per_key
+from cutbook.plans.cuts import Cut, file_of, list_loads, time_of
+from cutbook.plans.history import entries_and_exits, stepped
 from cutbook.schemas import INFLOW, OUTFLOW, TOTAL_TYPE
 from cutbook.sources.scratch import materialize
 
@@ -44,15 +46,21 @@ def net_flow_preview(live: DataFrame, rows: int = 10) -> DataFrame:
     return top.withColumn("position", F.col("position").cast("int"))
 
 
-def product_series(live: DataFrame) -> DataFrame:
+def flow_products(movements: DataFrame) -> DataFrame:
+    """The products that have a net flow, numbered in name order as `series_no`."""
+    products = _dated(movements).select("product").dropna().distinct()
+    numbered = with_row_number(materialize(products), [], ["product"], "series_no")
+    return numbered.select(F.col("series_no").cast("int"), "product")
+
+
+def product_series(live: DataFrame, product: str | None = None) -> DataFrame:
     """The net flow as chart data: a numbered series per product, a numbered point per day."""
-    points = live.where(F.col("product").isNotNull())
-    flow = materialize(net_flow(points).select("product", "movement_date", "net_flow"))
-    series = with_row_number(flow.select("product").distinct(), [], ["product"], "series_no")
+    shown = live if product is None else live.where(F.col("product") == product)
     return (
-        flow.withColumn("point_no", F.row_number().over(_days_of_product()))
-        .join(series, "product")
-        .select(F.col("series_no").cast("int"), "product", "point_no", "movement_date", "net_flow")
+        net_flow(shown)
+        .withColumn("point_no", F.row_number().over(_days_of_product()))
+        .join(flow_products(live), "product")
+        .select("series_no", "product", "point_no", "movement_date", "net_flow")
     )
 
 
@@ -134,30 +142,17 @@ def totals_at_each_load(history: DataFrame, ledger: DataFrame) -> DataFrame:
     such load and is taken out after the last, and a client counts while their total is above 0.
     """
     loads = list_loads(ledger)
-    after_loads = [load.at + timedelta(microseconds=1) for load in loads]
-    beyond = len(loads) + 1
-
-    def next_load(instant: str) -> Column:
-        return bounds_reached(F.col(instant), after_loads, TimestampType()) + 1
-
-    spans = history.where(is_open() | (F.col("valid_to") > F.col("valid_from"))).select(
-        "product",
-        "id_cliente",
-        signed_amount().alias("net"),
-        next_load("valid_from").alias("enters"),
-        F.when(is_open(), beyond).otherwise(next_load("valid_to")).alias("leaves"),
-    )
     by_load = Window.partitionBy("product").orderBy("load_no")
-    totals = _changes_per_load(spans, beyond).select(
+    totals = _changes_per_load(history, loads).select(
         "product",
         "load_no",
-        F.lead("load_no", default=beyond).over(by_load).alias("next_change"),
+        F.lead("load_no", default=len(loads) + 1).over(by_load).alias("next_change"),
         F.sum("movements").over(by_load).alias("transaction_count"),
         F.sum("clients").over(by_load).alias("client_count"),
         F.sum("net").over(by_load).cast(TOTAL_TYPE).alias("net_amount"),
     )
     return (
-        totals.where(F.col("transaction_count") > 0)
+        totals.where((F.col("transaction_count") > 0) & (F.col("load_no") <= len(loads)))
         .withColumn("load_no", F.explode(F.sequence("load_no", F.col("next_change") - 1)))
         .select(
             file_of(loads, F.col("load_no")).alias("filename"),
@@ -170,17 +165,15 @@ def totals_at_each_load(history: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def _changes_per_load(spans: DataFrame, beyond: int) -> DataFrame:
+def _changes_per_load(history: DataFrame, loads: Sequence[Cut]) -> DataFrame:
     """By how much each product's movements, clients and net money change at each load."""
-    leaving = F.col("leaving")
-    load_no = F.when(leaving, F.col("leaves")).otherwise(F.col("enters"))
-    per_client = (
-        with_copy(spans, F.col("leaves") < beyond, "leaving")
-        .groupBy("id_cliente", "product", load_no.alias("load_no"))
-        .agg(
-            F.sum(F.when(leaving, -1).otherwise(1)).alias("movements"),
-            F.sum(F.when(leaving, -F.col("net")).otherwise(F.col("net"))).alias("net"),
-        )
+    just_after = [load.at + timedelta(microseconds=1) for load in loads]
+    steps = with_bounds_reached(
+        entries_and_exits(history), "loads_before", F.col("at"), just_after, TimestampType()
+    )
+    first_seen_by = (F.col("loads_before") + 1).alias("load_no")
+    per_client = steps.groupBy("id_cliente", "product", first_seen_by).agg(
+        F.sum("step").alias("movements"), F.sum(stepped(signed_amount())).alias("net")
     )
     held = F.sum("movements").over(Window.partitionBy("id_cliente", "product").orderBy("load_no"))
     joins_or_leaves = (held > 0).cast("int") - (held > F.col("movements")).cast("int")

@@ -6,15 +6,15 @@ Any number of cuts is handled in one pass, with the same result as merging them
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutbook.functions.hashing import hashes_ambiguously
+from cutbook.functions.hashing import may_hash_ambiguously
 from cutbook.functions.instants import is_open, valid_at
 from cutbook.operators.changes import diff, merge_versions, version_runs
-from cutbook.operators.rows import dedupe
+from cutbook.operators.rows import dedupe, with_copy
 from cutbook.plans.cuts import Cut, file_of, list_cuts, stage_cuts, time_of
-from cutbook.plans.staging import cleaned_values, stage_load
+from cutbook.plans.staging import stage_load
 from cutbook.schemas import BUSINESS_COLUMNS, HISTORY_COLUMNS, VALIDITY_COLUMNS
 
 
@@ -34,7 +34,7 @@ def merge_cuts(open_versions: DataFrame, raw: DataFrame, cuts: Sequence[Cut]) ->
 def preview_merge(open_versions: DataFrame, cut_rows: DataFrame) -> DataFrame:
     """What merging a staged cut would do to each transaction, judged by its newest open version."""
     stored = _newest_versions(open_versions)
-    compared = diff(stored, cut_rows, "transaction_id", "row_hash", ["id_cliente", "amount"])
+    compared = diff(stored, cut_rows, ["transaction_id"], "row_hash", ["id_cliente", "amount"])
     return compared.select(
         "transaction_id",
         F.coalesce("new.id_cliente", "old.id_cliente").alias("id_cliente"),
@@ -51,15 +51,15 @@ def live_positions(raw: DataFrame) -> DataFrame:
     four, so the last cut can stand in for that one, unless the key hashes ambiguously. Only such
     transactions are followed through the earlier cuts.
     """
-    cuts, values = list_cuts(raw), cleaned_values()
+    cuts = list_cuts(raw)
     needed = F.col("_batch_id").isin([cut.batch_id for cut in cuts[-1:]])
     for name in ("id_cliente", "product", "fund"):
-        needed |= hashes_ambiguously(values[name])
+        needed |= may_hash_ambiguously(F.col(name))
     live = _versions(raw.where(needed), cuts).where(is_open())
     return live.select("product", "fund", "type", "amount")
 
 
-def replay_in_name_order(raw: DataFrame) -> DataFrame:
+def history_by_file_name(raw: DataFrame) -> DataFrame:
     """The history as if every file had been loaded once and on time.
 
     The last load of each file counts. Validity is given in file names, as load times no longer
@@ -90,6 +90,26 @@ def state_as_of(history: DataFrame, instant: datetime) -> DataFrame:
     return known.select("transaction_id", "version_id", *BUSINESS_COLUMNS, *VALIDITY_COLUMNS)
 
 
+def entries_and_exits(history: DataFrame) -> DataFrame:
+    """Each version with `step` 1 `at` its start and, if it is closed, again with -1 at its end.
+
+    The steps up to an instant add up to the versions valid then, so any number of instants can be
+    answered by one running total. A version that never was valid takes no step.
+    """
+    exits = F.col("_exits")
+    ever_valid = history.where(is_open() | (F.col("valid_to") > F.col("valid_from")))
+    steps = {
+        "at": F.when(exits, F.col("valid_to")).otherwise(F.col("valid_from")),
+        "step": F.when(exits, -1).otherwise(1),
+    }
+    return with_copy(ever_valid, ~is_open(), "_exits").withColumns(steps).drop("_exits")
+
+
+def stepped(value: Column) -> Column:
+    """What a row of `entries_and_exits` adds to a running total of this value."""
+    return F.when(F.col("step") < 0, -value).otherwise(value)
+
+
 def _newest_versions(versions: DataFrame) -> DataFrame:
     return dedupe(versions, ["transaction_id"], [F.desc("valid_from"), F.desc("version_id")])
 

@@ -5,10 +5,9 @@ import warnings
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutbook.functions.instants import is_open
 from cutbook.operators.ordering import nulls_last, with_row_number, with_running_totals
 from cutbook.operators.paging import page
-from cutbook.operators.rows import with_copy
+from cutbook.plans.history import entries_and_exits, stepped
 from cutbook.plans.marts import current_transactions
 from cutbook.schemas import AMOUNT_TYPE, BUSINESS_COLUMNS, TOTAL_TYPE
 
@@ -41,7 +40,7 @@ def transactions_of(live: DataFrame, client: str, required: bool = False) -> Dat
 
 
 def chronological(live: DataFrame) -> DataFrame:
-    """The current transactions numbered by business date, undated ones last."""
+    """The current transactions sorted and numbered by business date, undated ones last."""
     rows = live.select("version_id", "transaction_id", *BUSINESS_COLUMNS)
     order = [*nulls_last("movement_date"), "transaction_id", "version_id"]
     return with_row_number(rows, [], order, "position").select("position", *rows.columns)
@@ -81,15 +80,13 @@ def answer_client_lookups(requests: DataFrame, history: DataFrame) -> DataFrame:
     Instead versions enter and leave a running total per client, which the calls read off, each
     after the changes of its own instant.
     """
-    leaves, amount = F.col("leaves"), F.zeroifnull("amount").cast(AMOUNT_TYPE)
-    ever_valid = history.where(is_open() | (F.col("valid_to") > F.col("valid_from")))
-    changes = with_copy(ever_valid, ~is_open(), "leaves").select(
+    changes = entries_and_exits(history).select(
         "id_cliente",
-        F.when(leaves, F.col("valid_to")).otherwise(F.col("valid_from")).alias("at"),
+        "at",
         F.lit(False).alias("is_call"),
         F.col("version_id").alias("entry_id"),
-        F.when(leaves, -1).otherwise(1).alias("count_change"),
-        F.when(leaves, -amount).otherwise(amount).alias("amount_change"),
+        F.col("step").alias("count_change"),
+        stepped(F.zeroifnull("amount").cast(AMOUNT_TYPE)).alias("amount_change"),
     )
     calls = requests.where(F.col("endpoint") == CLIENT_ENDPOINT).select(
         "id_cliente",

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutbook.functions.instants import utc_date
-from cutbook.operators.learning import fit_probability
+from cutbook.operators.learning import category_terms, fit_probability, word_terms
 from cutbook.plans.events import VERSION_ORDER
 from cutbook.schemas import INFLOW, OUTFLOW
 from cutbook.sources.scratch import materialize
@@ -16,13 +16,13 @@ def predict_types(live: DataFrame) -> DataFrame:
     """The likely direction of movements without one, and of the held-out typed movements."""
     role = F.when(F.col("type").isin(INFLOW, OUTFLOW), _train_or_test()).otherwise(UNKNOWN)
     movements, in_training = live.withColumn("role", role), F.col("role") == TRAIN
-    features = {
-        "first_word": _opening_words(1),
-        "first_words": _opening_words(2),
+    categories = {
+        "operation": _operation(),
         "product": F.col("product"),
         "magnitude": F.floor(F.log1p(F.abs("amount"))),
     }
-    p_inflow = fit_probability(movements.where(in_training), features, F.col("type") == INFLOW)
+    terms = F.concat(category_terms(categories), word_terms(F.col("description")))
+    p_inflow = fit_probability(movements.where(in_training), terms, F.col("type") == INFLOW)
     scored = movements.where(~in_training).withColumn("p_entrada", p_inflow)
     predicted = F.when(F.col("p_entrada") >= 0.5, INFLOW).otherwise(OUTFLOW).alias("predicted_type")
     return scored.select("version_id", "role", "type", "p_entrada", predicted)
@@ -30,23 +30,22 @@ def predict_types(live: DataFrame) -> DataFrame:
 
 def correction_risk(history: DataFrame) -> DataFrame:
     """Each transaction's chance of being corrected, from what was known when it first came."""
-    at_first_sight = F.struct(
-        F.isnull("amount").alias("no_amount"),
-        _opening_words(1).alias("first_word"),
-        "product",
-        F.trunc(utc_date(F.col("valid_from")), "week").alias("week"),
-    )
+    categories = {
+        "no_amount": F.isnull("amount"),
+        "product": F.col("product"),
+        "week": F.trunc(utc_date(F.col("valid_from")), "week"),
+    }
+    terms = F.concat(category_terms(categories), word_terms(F.col("description")))
     transactions = materialize(
         history.groupBy("transaction_id")
         .agg(
-            F.min_by(at_first_sight, F.struct(*VERSION_ORDER)).alias("first"),
+            F.min_by(terms, F.struct(*VERSION_ORDER)).alias("first_terms"),
             (F.min("row_hash") != F.max("row_hash")).alias("was_corrected"),
         )
         .withColumn("role", _train_or_test())
     )
-    features = {name: F.col("first")[name] for name in transactions.schema["first"].dataType.names}
     training = transactions.where(F.col("role") == TRAIN)
-    risk = fit_probability(training, features, F.col("was_corrected"))
+    risk = fit_probability(training, F.col("first_terms"), F.col("was_corrected"))
     return transactions.select("transaction_id", "role", "was_corrected", risk.alias("risk"))
 
 
@@ -55,6 +54,6 @@ def _train_or_test() -> Column:
     return F.when(F.col("transaction_id").substr(1, 1).isin("0", "1", "2"), TEST).otherwise(TRAIN)
 
 
-def _opening_words(count: int) -> Column:
-    """A description starts with the kind of operation; the rest is mostly a serial number."""
-    return F.lower(F.substring_index("description", " ", count))
+def _operation() -> Column:
+    """A description opens with the kind of operation, so that word also counts by its place."""
+    return F.lower(F.substring_index("description", " ", 1))

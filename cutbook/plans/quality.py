@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutbook.functions.cleaning import is_blank, normalize_name
-from cutbook.functions.hashing import hash_of
+from cutbook.functions.hashing import hash_of, row_hash, transaction_id
 from cutbook.functions.instants import is_open, utc_date
 from cutbook.operators import checks
 from cutbook.operators.checks import WARN
@@ -29,16 +29,21 @@ from cutbook.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 
+def staging_checks() -> list[checks.Check]:
+    """What is expected of staged rows. Dirt that cleaning lets through is only a warning."""
+    return [
+        checks.not_null("id_cliente"),
+        checks.not_null("row_hash"),
+        checks.not_null("amount", WARN),
+        checks.accepted_values("type", [INFLOW, OUTFLOW], WARN),
+        checks.forbid("amount_not_zero_when_typed", _is_typed_zero(), WARN),
+    ]
+
+
 def check_layers(staged: DataFrame, current: DataFrame, labelled: DataFrame) -> DataFrame:
     """Run the standard checks and return their report; raises ChecksFailed on an error."""
     suite = {
-        "staging": [
-            checks.not_null("id_cliente"),
-            checks.not_null("row_hash"),
-            checks.not_null("amount", WARN),
-            checks.accepted_values("type", [INFLOW, OUTFLOW], WARN),
-            checks.forbid("amount_not_zero_when_typed", _is_typed_zero(), WARN),
-        ],
+        "staging": staging_checks(),
         "current": [checks.not_null("id_cliente")],
         "history": [
             checks.not_null("id_cliente"),
@@ -160,9 +165,9 @@ def hash_audit(history: DataFrame) -> DataFrame:
     versions = history.select(
         "version_id",
         "transaction_id",
-        hash_of(KEY_COLUMNS).alias("expected_transaction_id"),
+        transaction_id().alias("expected_transaction_id"),
         "row_hash",
-        hash_of(VALUE_COLUMNS).alias("expected_row_hash"),
+        row_hash().alias("expected_row_hash"),
     )
     return versions.where(
         (F.col("transaction_id") != F.col("expected_transaction_id"))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from cutbook.functions.search import bounds_reached
 from cutbook.operators.learning import Centres, nearest_centre, refine_centres
 from cutbook.operators.ordering import with_row_number
+from cutbook.operators.ranges import with_bounds_reached
 from cutbook.schemas import INFLOW
 from cutbook.sources.scratch import materialize
 
@@ -45,7 +45,7 @@ def _starting_centres(points: DataFrame, count: int, segments: int) -> Centres:
     size, larger = divmod(count, segments)
     band_starts = [band * size + min(band, larger) + 1 for band in range(1, segments)]
     bands = (
-        ranked.withColumn("band", bounds_reached(F.col("place"), band_starts, LongType()))
+        with_bounds_reached(ranked, "band", F.col("place"), band_starts, LongType())
         .groupBy("measure", "band")
         .agg(
             F.array(*map(F.avg, _SCALED)).alias("centre"),

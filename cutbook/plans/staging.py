@@ -1,12 +1,17 @@
-"""Staging: type the raw text, identify each movement and keep one row for it per load."""
+"""Staging: type the raw text, identify each movement and keep one row for it per load.
+
+The feed has no transaction id. `transaction_id` is therefore a hash of the values that identify a
+movement, and `row_hash` a hash of those that a later cut may correct. Both are taken after
+cleaning, so a mere respelling changes neither.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutbook.functions import cleaning
-from cutbook.functions.hashing import hash_of
+from cutbook.functions.hashing import row_hash, transaction_id
 from cutbook.operators.rows import dedupe
-from cutbook.schemas import INFLOW, KEY_COLUMNS, OUTFLOW, VALUE_COLUMNS
+from cutbook.schemas import INFLOW, OUTFLOW
 
 # How the feed spells the two directions of a movement.
 TYPE_SPELLINGS = {INFLOW: ("entrada", "in"), OUTFLOW: ("salida", "out")}
@@ -38,18 +43,18 @@ def clean(raw: DataFrame) -> DataFrame:
 
 def identify(raw: DataFrame) -> DataFrame:
     """The cleaned rows that have a client, duplicates included, with both hashes."""
-    hashes = {"transaction_id": hash_of(KEY_COLUMNS), "row_hash": hash_of(VALUE_COLUMNS)}
+    hashes = {"transaction_id": transaction_id(), "row_hash": row_hash()}
     return clean(raw.where(has_client())).withColumns(hashes)
 
 
-def keep_last(identified: DataFrame) -> DataFrame:
-    """Of a transaction's rows in one load, the one that came last in the file."""
-    return dedupe(identified, ["transaction_id", "_batch_id"], [F.desc("_row_index")])
+def keep_last(identified: DataFrame, *within: str) -> DataFrame:
+    """Of a transaction's rows that agree on `within`, the one that came last in its file."""
+    return dedupe(identified, ["transaction_id", *within], [F.desc("_row_index")])
 
 
 def stage(raw: DataFrame) -> DataFrame:
     """One cleaned, hashed row per transaction and load."""
-    return keep_last(identify(raw))
+    return keep_last(identify(raw), "_batch_id")
 
 
 def stage_load(raw: DataFrame, batch_id: str | None) -> DataFrame:
@@ -57,5 +62,4 @@ def stage_load(raw: DataFrame, batch_id: str | None) -> DataFrame:
 
     They come out partitioned by `transaction_id`, so a join on it needs no further shuffle.
     """
-    rows = identify(raw.where(F.col("_batch_id") == F.lit(batch_id)))
-    return dedupe(rows, ["transaction_id"], [F.desc("_row_index")])
+    return keep_last(identify(raw.where(F.col("_batch_id") == F.lit(batch_id))))

@@ -7,35 +7,50 @@ from cutbook.sources import tables
 
 
 def correction_details(spark: SparkSession, folder: str) -> DataFrame:
-    """Every corrected value, before and after."""
+    """Every corrected amount, description and merchant, before and after.
+
+    A transaction that returns after a gap corrects nothing, whatever its values.
+    """
     return corrections.correction_details(tables.history(spark, folder))
 
 
 def reverted_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """Corrections that were taken back."""
+    """Corrections that were taken back, and for how long readers saw the wrong values."""
     return corrections.reverted_corrections(tables.history(spark, folder))
 
 
 def rekeyed_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Corrections of a date, product, fund or type, which look like a deletion and an insertion."""
+    """Corrections of a date, product, fund or type, which look like a deletion and an insertion.
+
+    Only matches that are beyond doubt are reported.
+    """
     return corrections.rekeyed_transactions(tables.history(spark, folder))
 
 
 def movement_lineage(spark: SparkSession, folder: str) -> DataFrame:
-    """One lasting id per real movement."""
+    """One lasting id per real movement, given to every transaction id that it has had.
+
+    Transaction ids belong together if any chain of `rekeyed_transactions` connects them.
+    """
     return corrections.movement_lineage(tables.history(spark, folder))
 
 
 def late_movements(spark: SparkSession, folder: str) -> DataFrame:
-    """How many days movements take to reach the history."""
+    """How many days each product's movements take to reach the history.
+
+    The cumulative share tells how long to wait before trusting a day's figures.
+    """
     return corrections.arrival_delays(tables.history(spark, folder))
 
 
 def version_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
-    """How long each product's versions stand, and what ends them."""
+    """How long each product's versions stand, and whether a correction or deletion ends them."""
     return corrections.version_lifetimes(tables.history(spark, folder))
 
 
 def merchant_name_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each spelling of a merchant with its usual one."""
+    """Each spelling of a merchant with its usual one, so that typing errors do not split totals.
+
+    Spellings belong together if a chain of one-character edits connects them.
+    """
     return merchants.merchant_name_groups(tables.raw(spark, folder))

@@ -1,4 +1,7 @@
-"""The health of the feed: its files, its loads and how one cut differs from another."""
+"""The health of the feed: its files, its loads and how one cut differs from another.
+
+Queries on cut files look in `landing` if it is given, and otherwise in the export itself.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,29 +10,53 @@ from cutbook.schemas import STAGED_COLUMNS
 from cutbook.sources import tables
 
 
-def profile_cut_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The size and columns of each landing file, and whether it is pending."""
-    return profiling.profile_files(tables.landing(spark, folder), tables.ledger(spark, folder))
+def profile_cut_files(spark: SparkSession, folder: str, landing: str | None = None) -> DataFrame:
+    """The rows, clients and columns of each landing file, and whether it is pending.
+
+    Nothing is cleaned first. One more row, named `all`, covers the files together.
+    """
+    files = tables.landing(spark, folder, landing)
+    return profiling.profile_files(files, tables.ledger(spark, folder))
+
+
+def schema_drift_report(spark: SparkSession, folder: str, landing: str | None = None) -> DataFrame:
+    """The missing, extra and retyped columns of each landing file.
 
+    Loading tolerates all three in silence, although a missing column changes every transaction.
+    """
+    return profiling.schema_drift(tables.landing(spark, folder, landing))
 
-def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The missing, extra and retyped columns of each landing file."""
-    return profiling.schema_drift(tables.landing(spark, folder))
+
+def resent_file_changes(spark: SparkSession, folder: str, landing: str | None = None) -> DataFrame:
+    """The transactions in which a landing file differs from what was loaded under its name.
+
+    A name is loaded only once, so these are the changes that the warehouse has passed over.
+    """
+    files, ledger = tables.landing(spark, folder, landing), tables.ledger(spark, folder)
+    return comparisons.resent_changes(files, ledger, tables.raw(spark, folder))
 
 
 def cut_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """A profile of every raw column in every load."""
+    """Nulls, blanks, distinct values and greatest length of every raw column in every load.
+
+    A jump from one load to the next points to a change in the system that writes the feed.
+    """
     return profiling.column_profile(tables.raw(spark, folder))
 
 
 def files_processed(spark: SparkSession, folder: str) -> DataFrame:
-    """The loaded files and the raw rows held for each."""
+    """The loaded files and the raw rows held for each, which is 0 once a load is archived."""
     return profiling.files_processed(tables.ledger(spark, folder), tables.raw(spark, folder))
 
 
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Where the ledger and raw agree and disagree."""
-    return profiling.reconcile_ledger(tables.ledger(spark, folder), tables.raw(spark, folder))
+    """Every load that the ledger or raw knows of, and whether both do.
+
+    Rows without a ledger entry are left by a load that did not finish. An entry without rows
+    stands for an empty or an archived file.
+    """
+    held = tables.raw(spark, folder, with_unfinished=True)
+    return profiling.reconcile_ledger(tables.ledger(spark, folder), held)
 
 
 def latest_cut(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,32 +65,51 @@ def latest_cut(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """What merging the newest cut would do to each transaction of the stored history."""
+    """What merging the newest cut would do to each transaction of the stored history.
+
+    Each is new, corrected, deleted or unchanged. Nothing is written.
+    """
     return history.preview_merge(tables.live(spark, folder), latest_cut(spark, folder))
 
 
 def diff_latest_cuts(spark: SparkSession, folder: str) -> DataFrame:
-    """What happened to each transaction between the two newest cuts."""
+    """What happened to each transaction between the two newest cuts.
+
+    Each is new, corrected, deleted or unchanged, and has its amount and hash from both sides.
+    """
     return comparisons.diff_latest_cuts(tables.raw(spark, folder))
 
 
 def cut_rollforward(spark: SparkSession, folder: str) -> DataFrame:
-    """How each cut's net money follows from that of the cut before."""
+    """How each cut's net money follows from that of the cut before.
+
+    Opening net + added + adjusted - removed = closing net, so every change is accounted for.
+    """
     return comparisons.rollforward(tables.raw(spark, folder))
 
 
 def returning_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Transactions that left the feed and came back."""
+    """Each time that a transaction left the feed and came back.
+
+    Many returns at once suggest that the cut in between was incomplete, and deleted nothing.
+    """
     return comparisons.returns(tables.raw(spark, folder))
 
 
 def identical_cuts(spark: SparkSession, folder: str) -> DataFrame:
-    """Which cuts only repeat an earlier one."""
+    """Which cuts only repeat an earlier one, as they do when the source has stopped updating.
+
+    Cuts are compared by their staged content, whatever their names, spelling and row order.
+    """
     return comparisons.identical_cuts(tables.raw(spark, folder))
 
 
 def cut_deletion_guard(
     spark: SparkSession, folder: str, max_missing_percent: float = 10
 ) -> DataFrame:
-    """Which cuts look truncated and should not be merged."""
+    """Which cuts look truncated and should not be merged.
+
+    A merge takes every missing row for a deletion. Each cut is held against the last one that
+    was accepted, so that two bad files in a row do not vouch for each other.
+    """
     return comparisons.deletion_guard(tables.raw(spark, folder), max_missing_percent)

@@ -16,43 +16,61 @@ AUDIT_INSTANT = datetime(2025, 2, 10, 12, tzinfo=UTC)
 def transactions_page(
     spark: SparkSession, folder: str, limit: int = lookups.DEFAULT_PAGE_SIZE, offset: int = 0
 ) -> DataFrame:
-    """One page of the current transactions, by client."""
+    """One page of the current transactions, by client.
+
+    Each row has its position in the whole table, and consecutive pages fit together exactly.
+    """
     return lookups.transactions_page(tables.live(spark, folder), limit, offset)
 
 
 def transactions_by_client(
     spark: SparkSession, folder: str, client: str = OMNIBUS_ACCOUNT
 ) -> DataFrame:
-    """One client's current transactions; warns with ClientNotFound if there are none."""
+    """One client's current transactions; warns with ClientNotFound if there are none.
+
+    The id must match exactly, in case and in white space.
+    """
     return lookups.transactions_of(tables.live(spark, folder), client)
 
 
 def current_by_date_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The current transactions as exported to files in date order."""
+    """The current transactions as exported in date order, undated ones last.
+
+    A consumer that reads the exported files by name gets the rows in the order of `position`.
+    """
     return export_by_date(tables.live(spark, folder), scratch_path(spark, "export"))
 
 
 def state_as_of(spark: SparkSession, folder: str, instant: datetime = AUDIT_INSTANT) -> DataFrame:
-    """The transactions as they were known at an instant."""
+    """The transactions as they were known at an instant, to reproduce what a report showed then.
+
+    The instant is one of the warehouse's knowledge, not a business date.
+    """
     return history.state_as_of(tables.history(spark, folder), instant)
 
 
 def page_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """What each logged page request would get today."""
+    """What each logged page request would get today: its size and its first and last row.
+
+    A request with a negative limit or offset is not accepted and gets nothing.
+    """
     return lookups.answer_page_requests(tables.requests(spark, folder), tables.live(spark, folder))
 
 
 def client_lookups_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """What each logged client lookup got at the time."""
+    """What each logged client lookup got at the time: how many transactions, and their total.
+
+    The log keeps no responses, so this is how to learn what a client was shown.
+    """
     requests = tables.requests(spark, folder)
     return lookups.answer_client_lookups(requests, tables.history(spark, folder))
 
 
 def trace_client(spark: SparkSession, folder: str, client: str = OMNIBUS_ACCOUNT) -> DataFrame:
-    """One client's rows in every layer."""
+    """One client's rows in every layer, by date, to show an auditor what each step did to them."""
     return tracing.trace_client(tables.raw(spark, folder), tables.history(spark, folder), client)
 
 
 def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every client's row count in every layer."""
+    """Every client's row count in every layer, which shows the step that lost or doubled rows."""
     return tracing.layer_counts(tables.raw(spark, folder), tables.history(spark, folder))

@@ -24,53 +24,83 @@ FUNDS = (
 
 
 def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """The staging view: one cleaned, hashed row per transaction and load."""
+    """The staging view: one cleaned, hashed row per transaction and load.
+
+    An unreadable value becomes null and its row stays. Only rows without a client are dropped,
+    and all but the last of a transaction's rows in one load.
+    """
     return publish_staging(tables.raw(spark, folder))
 
 
 def current_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version that is in force."""
+    """Every version that is in force: the table behind dashboards and lookups.
+
+    A transaction that a damaged history leaves open twice appears twice.
+    """
     return marts.current_transactions(tables.live(spark, folder))
 
 
 def history_by_client(spark: SparkSession, folder: str) -> DataFrame:
-    """All versions, labelled new only where they are a client's first."""
+    """All versions, labelled new only where they are a client's first, and otherwise corrected.
+
+    Older reports count events this way. Prefer `history_by_transaction` for anything else.
+    """
     labelled = events.label_by_client(tables.history(spark, folder))
     return labelled.select("version_id", *EVENT_COLUMNS)
 
 
 def history_by_transaction(spark: SparkSession, folder: str) -> DataFrame:
-    """All versions labelled new or corrected, and a tombstone for each deletion."""
+    """All versions labelled new or corrected, and a tombstone for each deletion.
+
+    The stored history only closes a deleted version. The tombstone makes that an event which
+    auditors can see, and names the load that noticed it.
+    """
     return events.label_by_transaction(tables.history(spark, folder), tables.ledger(spark, folder))
 
 
 def insights_by_product(spark: SparkSession, folder: str) -> DataFrame:
-    """The current business by product, fund and type, ranked by total."""
+    """The current business by product, fund and type, ranked by total amount.
+
+    Movements without an amount are counted, but are left out of the total and the average.
+    """
     return marts.ranked_product_summary(tables.live(spark, folder))
 
 
 def insights_by_change(spark: SparkSession, folder: str) -> DataFrame:
-    """How many transactions each load added, corrected and deleted."""
+    """How many transactions each load added, corrected and deleted, in file order.
+
+    A transaction that returns after a deletion counts as added.
+    """
     return marts.change_summary(history_by_transaction(spark, folder))
 
 
 def insights_by_change_as_coded(spark: SparkSession, folder: str) -> DataFrame:
-    """Events per load under the per-client labelling, for comparison with older reports."""
+    """Events per load under the labelling of `history_by_client`, to match older reports.
+
+    It counts one new event per client and no deletions.
+    """
     return marts.change_summary_by_client(tables.history(spark, folder))
 
 
 def business_today(spark: SparkSession, folder: str) -> DataFrame:
-    """The product summary straight from the raw cuts, with no stored history."""
+    """The product summary straight from the raw cuts, with no stored history.
+
+    It covers the versions that are open once all cuts have been cleaned and applied, which makes
+    it an independent check on the published summary.
+    """
     return marts.product_summary(live_positions(tables.raw(spark, folder)))
 
 
 def product_fund_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """Current movement counts by product and fund."""
+    """Current movement counts by product and fund, to see where the activity is."""
     return marts.fund_volume(tables.live(spark, folder))
 
 
 def product_fund_matrix(
     spark: SparkSession, folder: str, funds: Sequence[str] = FUNDS
 ) -> DataFrame:
-    """Current movement counts as a product by fund heat map."""
+    """Current movement counts as a product by fund heat map.
+
+    Unlisted and missing funds have a column each, so the cells cover every movement.
+    """
     return marts.fund_matrix(tables.live(spark, folder), funds)

@@ -8,45 +8,70 @@ from cutbook.sources import tables
 
 
 def approx_active_clients(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many clients were active, by month and product."""
+    """About how many clients were active, by month, by product, by both and overall.
+
+    A total counts each client once. Estimates are typically within 1% of the true number.
+    """
     return estimates.active_clients(tables.live(spark, folder))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate quantiles of the amounts, by load and type."""
+    """The approximate median, 90th and 99th percentile of the amounts, by load and type.
+
+    A change of currency or unit in the feed moves them all at once.
+    """
     return estimates.amount_quantiles(stage(tables.raw(spark, folder)))
 
 
 def approx_heavy_clients(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
-    """The clients that dominate each load."""
+    """The clients that have at least a given share of a load's rows, and about how many.
+
+    Clients with over half that share may also appear. No count per client is shuffled.
+    """
     return estimates.heavy_clients(tables.raw(spark, folder), share)
 
 
 def approx_cut_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """About how similar each cut is to each earlier one."""
+    """About how similar each cut is to each earlier one, from 0 to 1.
+
+    A cut should be closest to the one just before it. If not, a file was late, short or stale.
+    """
     return estimates.cut_overlap(tables.raw(spark, folder))
 
 
 def predict_missing_type(spark: SparkSession, folder: str) -> DataFrame:
-    """The likely direction of untyped movements."""
+    """The likely direction of untyped movements, which the net flow has to leave out.
+
+    Typed movements that were held out of training are scored too, to show how good the guess is.
+    """
     return predictions.predict_types(tables.live(spark, folder))
 
 
 def correction_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each transaction was, at first sight, to be corrected."""
+    """How likely each transaction was, at first sight, to be corrected, and whether it has been.
+
+    Checking by hand can start with the riskiest.
+    """
     return predictions.correction_risk(tables.history(spark, folder))
 
 
 def client_segments(spark: SparkSession, folder: str, count: int = 4) -> DataFrame:
-    """Clients grouped by how often, how much and in which direction they move money."""
+    """Clients grouped by their number of movements, their usual amount and their inflow share."""
     return segments.client_segments(tables.live(spark, folder), count)
 
 
 def net_flow_forecast(spark: SparkSession, folder: str, weeks: int = 2) -> DataFrame:
-    """Each product's expected daily net flow for the coming weeks."""
+    """Each product's expected daily net flow for the coming weeks, to plan liquidity.
+
+    The model is a straight trend plus a level per weekday. It needs two weeks of history.
+    """
     return forecast.net_flow_forecast(tables.history(spark, folder), weeks)
 
 
 def unusual_movement_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """All current movements, ranked by how unlike their client they are."""
+    """All current movements, ranked by how unlike their client they are.
+
+    The score adds up a part each for amount, date, fund and merchant, and the largest part is
+    named as the reason.
+    """
     return anomalies.unusual_movements(tables.live(spark, folder))

@@ -11,62 +11,89 @@ MONTH_END_CLOSE = datetime(2025, 2, 1, tzinfo=UTC)
 
 
 def net_flow(spark: SparkSession, folder: str) -> DataFrame:
-    """Inflows, outflows and net flow per day and product."""
+    """Inflows, outflows and net flow of the current movements, by day and product.
+
+    Undated movements are left out, and untyped ones add nothing.
+    """
     return flows.net_flow_report(tables.live(spark, folder))
 
 
 def net_flow_preview(spark: SparkSession, folder: str, rows: int = 10) -> DataFrame:
-    """The top of the net flow report."""
+    """The numbered top of the net flow report, for a first look."""
     return flows.net_flow_preview(tables.live(spark, folder), rows)
 
 
-def product_flow_series(spark: SparkSession, folder: str) -> DataFrame:
-    """The net flow as one chart line per product."""
-    return flows.product_series(tables.live(spark, folder))
+def flow_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The legend of the net flow chart: its products in name order, with their series numbers."""
+    return flows.flow_products(tables.live(spark, folder))
+
+
+def product_flow_series(spark: SparkSession, folder: str, product: str | None = None) -> DataFrame:
+    """The net flow as one chart line per product, or that of a single product.
+
+    A line has a point for each day with movements; `net_flow_trend` fills in the other days.
+    """
+    return flows.product_series(tables.live(spark, folder), product)
 
 
 def net_flow_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily, weekly and cumulative net flow per product, with quiet days filled in."""
+    """Daily, seven-day and cumulative net flow per product.
+
+    Quiet days are filled in with 0, so that seven rows are always seven days.
+    """
     return flows.net_flow_trend(tables.live(spark, folder))
 
 
 def monthly_flow_subtotals(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly cash flow report with its subtotals."""
+    """The monthly cash flow by product and fund, with subtotals at every level above that."""
     return flows.monthly_subtotals(tables.live(spark, folder))
 
 
 def top_merchants(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
-    """The largest receivers of each product's outflows."""
+    """The largest receivers of each product's outflows, and how many clients paid each."""
     return flows.top_merchants(tables.live(spark, folder), count)
 
 
 def restated_net_flow(
     spark: SparkSession, folder: str, close: datetime = MONTH_END_CLOSE
 ) -> DataFrame:
-    """The daily net flows that have changed since a close."""
+    """The daily net flows that have changed since a close, as reported then and as they are now.
+
+    Cuts go on correcting, deleting and backdating movements after the books are closed.
+    """
     return flows.restatements(tables.history(spark, folder), close)
 
 
 def product_totals_over_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product's totals at the time of every load."""
+    """Each product's movements, clients and net money as they stood at the time of every load."""
     return flows.totals_at_each_load(tables.history(spark, folder), tables.ledger(spark, folder))
 
 
 def client_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every client's balance per product and fund."""
+    """Every client's inflows, outflows and balance per product and fund."""
     return clients.positions(tables.live(spark, folder))
 
 
 def client_running_balance(spark: SparkSession, folder: str) -> DataFrame:
-    """Every client's account statement."""
+    """Every client's account statement: their movements by date, with a running balance.
+
+    A statement spans all products, and undated movements come at its end.
+    """
     return clients.statements(tables.live(spark, folder))
 
 
 def quick_reversals(spark: SparkSession, folder: str, within_days: int = 7) -> DataFrame:
-    """Movements that undo a recent one."""
+    """Movements that undo a recent one: same position and amount, opposite direction.
+
+    Such pairs cancel in the net flow, but overstate both inflows and outflows.
+    """
     return clients.quick_reversals(tables.live(spark, folder), within_days)
 
 
 def amount_outliers(spark: SparkSession, folder: str, factor: int = 100) -> DataFrame:
-    """Amounts that look like unit errors."""
+    """Amounts that look like unit errors.
+
+    They are measured against the median of their product and type, which they cannot distort as
+    they would a mean.
+    """
     return clients.amount_outliers(tables.live(spark, folder), factor)

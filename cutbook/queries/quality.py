@@ -12,7 +12,11 @@ from cutbook.sources.stored import StoredTable
 
 
 def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """The report of the standard checks; raises ChecksFailed if one ends in an error."""
+    """The report of the standard checks on staging, the current state and the history.
+
+    All checks are evaluated. Warnings are logged, and an error raises ChecksFailed, which
+    carries the report.
+    """
     return quality.check_layers(
         stage(tables.raw(spark, folder)),
         current_transactions(tables.live(spark, folder)),
@@ -21,42 +25,63 @@ def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zero_amount_movements(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged inflows and outflows of zero."""
+    """Staged inflows and outflows of zero, in every load that has them.
+
+    They may be genuine, so they are listed for review with a warning and fail nothing.
+    """
     return quality.zero_amount_movements(stage(tables.raw(spark, folder)))
 
 
 def unaccepted_types(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw movement types that staging does not recognise."""
+    """Raw movement types that staging does not recognise, and since when each occurs.
+
+    Staging makes them null, which no later check objects to, and the net flow then omits them.
+    """
     return quality.unaccepted_types(tables.raw(spark, folder))
 
 
 def rejected_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The audit table of the raw values that cleaning could not use."""
+    """The audit table of the raw clients, dates, amounts and types that cleaning could not use.
+
+    Each has its original text, whether it was missing or invalid, and whether its row was dropped.
+    """
     audit = StoredTable(spark, scratch_path(spark, "rejected-values"))
     audit.replace(quality.rejected_values(tables.raw(spark, folder)))
     return audit.read()
 
 
 def duplicate_business_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Business keys that a load holds more than once."""
+    """Business keys that a load holds more than once, and the money in the rows set aside.
+
+    Where the values differ, the key may have folded two real movements into one.
+    """
     return quality.duplicate_keys(tables.raw(spark, folder))
 
 
 def duplicate_current_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Transactions that the current mart holds more than once."""
+    """Transactions that the current mart holds more than once, and every total counts as often."""
     return quality.repeated_transactions(tables.live(spark, folder))
 
 
 def hash_ambiguities(spark: SparkSession, folder: str) -> DataFrame:
-    """Hashes that different values share."""
+    """Hashes that different values share, because the hash input has no escaping.
+
+    A shared transaction id joins two movements, and a shared row hash hides a correction.
+    """
     return quality.hash_ambiguities(tables.raw(spark, folder))
 
 
 def snapshot_hash_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored versions that were edited after they were hashed."""
+    """Stored versions that were edited after they were hashed.
+
+    Merges compare only the hashes, so they would never notice or repair such an edit.
+    """
     return quality.hash_audit(tables.history(spark, folder))
 
 
 def history_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored versions that overlap, are open twice or never were valid."""
+    """Stored versions that overlap the next, are open beside another, or never were valid.
+
+    Any of these makes counts and totals wrong for some instant.
+    """
     return quality.history_violations(tables.history(spark, folder))

@@ -1,4 +1,8 @@
-"""Rehearsals of the batch jobs on an export, each in a warehouse of its own."""
+"""Rehearsals of the batch jobs on an export, each in a warehouse of its own.
+
+To run a job on a real warehouse, call it from `cutbook.jobs` or use the command line. Rehearsals
+date each load by its file name, so that their results can be repeated.
+"""
 
 from datetime import UTC, datetime
 
@@ -7,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cutbook.jobs import archiving, history, publishing
 from cutbook.jobs.daily import run_daily
 from cutbook.jobs.loading import load_pending, night_after
-from cutbook.plans.history import replay_in_name_order as replayed
+from cutbook.plans.history import history_by_file_name
 from cutbook.schemas import CUT_COLUMNS, HISTORY_SCHEMA
 from cutbook.sources import tables
 from cutbook.sources.scratch import scratch_path
@@ -20,14 +24,21 @@ ROLLBACK_INSTANT = datetime(2025, 2, 15, tzinfo=UTC)
 
 
 def daily_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The current mart after a daily run that continues the export's ledger and history."""
+    """The current mart after a daily run that continues the export's ledger and history.
+
+    Each file that the ledger lacks is loaded and merged in its turn. Then the marts are rebuilt
+    and the checks are run.
+    """
     warehouse = tables.continued_warehouse(spark, folder)
     run_daily(tables.landing(spark, folder), warehouse, night_after, NAMESPACE)
     return warehouse.mart(publishing.CURRENT).read().drop("version_id")
 
 
 def initial_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The change summary after a first run over all cut files."""
+    """The change summary after a first run, which starts from nothing and takes in every file.
+
+    It shows how many transactions each file added, corrected and deleted.
+    """
     warehouse = tables.empty_warehouse(spark)
     run_daily(tables.landing(spark, folder), warehouse, night_after, NAMESPACE)
     summary = warehouse.mart(publishing.CHANGE_SUMMARY).read()
@@ -35,7 +46,11 @@ def initial_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_pending_cuts(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw rows that loading the pending cut files adds."""
+    """The raw rows that loading the pending cut files adds.
+
+    Every value is kept as text and no row is dropped, so neither dirt nor a changed column type
+    can fail a load, and raw can always be reprocessed.
+    """
     warehouse = tables.continued_warehouse(spark, folder)
     load_pending(tables.landing(spark, folder), warehouse, night_after)
     return warehouse.loaded_rows().select(
@@ -44,44 +59,66 @@ def load_pending_cuts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The history after merging only the newest cut into it."""
+    """The history after merging only the newest cut into it.
+
+    Open versions that the cut no longer holds are closed, and rows of the cut that are not open
+    become versions. A version that the cut confirms keeps the lineage that it has.
+    """
     stored = tables.continued_warehouse(spark, folder).history
     history.merge_latest(stored, tables.raw(spark, folder))
     return stored.read().drop("version_id")
 
 
 def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """The history after it has caught up with every finished load."""
+    """The history after it has caught up with every finished load.
+
+    This repairs runs that stopped between loading and merging. Loads count in the order in which
+    they were made, and one that never reached the ledger does not count.
+    """
     warehouse = tables.continued_warehouse(spark, folder)
     history.catch_up(warehouse.history, tables.raw(spark, folder), warehouse.ledger.read())
     return warehouse.history.read().drop("version_id")
 
 
 def rebuild_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The history after it has been replaced by one built from raw alone."""
+    """The history after it has been replaced by one built from raw alone.
+
+    This is how to reprocess after a change of the cleaning rules. One pass over all cuts gives
+    the versions that merging them one by one would.
+    """
     stored = tables.empty_warehouse(spark).history
     history.rebuild(stored, tables.raw(spark, folder))
     return stored.read().drop("version_id")
 
 
 def history_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """The incrementally kept audit trail, with tombstones, once it has taken in all of raw."""
+    """The incrementally kept audit trail, once it has taken in all of raw.
+
+    It has a labelled row for every change, and a deletion is a tombstone with the last values.
+    Every transaction therefore has exactly one open row, which says how it stands.
+    """
     trail = tables.empty_warehouse(spark).trail
     history.update_trail(trail, tables.raw(spark, folder))
     return trail.read().drop("row_hash")
 
 
 def replay_in_name_order(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored repair of a history that late and reloaded files have put out of order."""
+    """The stored repair of a history that late and reloaded files have put out of order.
+
+    Versions run from one file name to another, and of a file's several loads the last counts.
+    """
     repaired = StoredTable(spark, scratch_path(spark, "replay"))
-    repaired.replace(replayed(tables.raw(spark, folder)))
+    repaired.replace(history_by_file_name(tables.raw(spark, folder)))
     return repaired.read()
 
 
 def rollback_snapshot(
     spark: SparkSession, folder: str, instant: datetime = ROLLBACK_INSTANT
 ) -> DataFrame:
-    """The history after a rollback, with the versions that it reopened marked."""
+    """The history after the merges since an instant have been undone.
+
+    Later versions are gone, and those that they had closed are open again and marked `reopened`.
+    """
     schema = f"{HISTORY_SCHEMA}, reopened boolean"
     stored = VersionTable(spark, scratch_path(spark, "rollback"), schema)
     stored.adopt(tables.export_path(folder, tables.HISTORY))
@@ -90,13 +127,19 @@ def rollback_snapshot(
 
 
 def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """The control totals of the four marts, read back by name after publishing."""
+    """The row counts and control totals of the four marts, read back by name after publishing.
+
+    Each summary's control total must equal that of the mart which it summarises.
+    """
     publishing.publish_marts(tables.continued_warehouse(spark, folder), NAMESPACE)
     return publishing.control_totals(spark, NAMESPACE)
 
 
 def archive_raw_months(spark: SparkSession, folder: str, keep_months: int = 1) -> DataFrame:
-    """Where each load month ends up when raw is stored by month and its old months archived."""
+    """Where each load month ends up when raw is stored by month and its old months archived.
+
+    Months go by load time, which is always valid, and not by the business date, which is not.
+    """
     warehouse = tables.empty_warehouse(spark)
     archiving.import_raw(warehouse, tables.raw(spark, folder))
     archiving.archive_old_months(warehouse, keep_months)

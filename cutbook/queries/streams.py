@@ -3,54 +3,60 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cutbook.jobs.loading import night_after
-from cutbook.schemas import STAGED_COLUMNS, STAGED_SCHEMA
+from cutbook.schemas import STAGED_COLUMNS
 from cutbook.sources import tables
 from cutbook.sources.scratch import scratch_path
-from cutbook.sources.stored import StoredTable
-from cutbook.streaming.cuts import NET_FLOW_SCHEMA, ChangeFeed, maintain_net_flow
+from cutbook.streaming.cuts import ChangeFeed, NetFlowDashboard
 from cutbook.streaming.landing import watch_landing
-from cutbook.streaming.rows import FAULTS_SCHEMA, maintain_staged, monitor_faults
-from cutbook.streaming.runner import raw_stream
+from cutbook.streaming.rows import FaultMonitor, StagedTable
+from cutbook.streaming.runner import StreamedTable, raw_stream
 
 
 def stream_ingest_cuts(spark: SparkSession, folder: str) -> DataFrame:
-    """The history after the landing folder has been watched until no cut is left."""
+    """The history after the landing folder has been watched until no cut is left.
+
+    Each new file is loaded and merged alone, since two cuts taken together would hide the
+    deletions between them. The daily run leaves the same history.
+    """
     landing, warehouse = tables.landing(spark, folder), tables.continued_warehouse(spark, folder)
-    watch_landing(landing, warehouse, _checkpoint(spark), night_after).awaitTermination()
+    watch_landing(landing, warehouse, night_after).awaitTermination()
     return warehouse.history.read().drop("version_id", "_batch_id", "_loaded_at")
 
 
 def stream_stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged table that streaming upserts of the raw rows leave."""
-    staged = StoredTable(spark, scratch_path(spark, "staged"), STAGED_SCHEMA)
-    maintain_staged(_raw(spark, folder), staged, _checkpoint(spark)).awaitTermination()
-    return staged.read().select(*STAGED_COLUMNS)
+    """The staged table that streaming upserts of the raw rows leave.
+
+    It equals the staging view, in whatever order and portions the rows arrive.
+    """
+    return _work_off(StagedTable, spark, folder).select(*STAGED_COLUMNS)
 
 
 def stream_change_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """All events that the change feed publishes for the cuts in raw."""
-    feed = ChangeFeed(spark, scratch_path(spark, "feed"))
-    feed.follow(_raw(spark, folder), _checkpoint(spark)).awaitTermination()
-    return feed.events.read()
+    """All events that the change feed publishes for the cuts in raw.
+
+    Consumers get only what each cut changed, with the amount and hash before and after, and
+    need not compare full cuts themselves.
+    """
+    return _work_off(ChangeFeed, spark, folder)
 
 
 def stream_net_flow(spark: SparkSession, folder: str) -> DataFrame:
-    """The net flow dashboard once all cuts in raw have streamed past."""
-    dashboard = StoredTable(spark, scratch_path(spark, "net-flow"), NET_FLOW_SCHEMA)
-    maintain_net_flow(_raw(spark, folder), dashboard, _checkpoint(spark)).awaitTermination()
-    return dashboard.read()
+    """The net flow dashboard once all cuts in raw have streamed past.
 
+    It shows the newest cut alone, so nothing remains of corrected or deleted movements.
+    """
+    return _work_off(NetFlowDashboard, spark, folder)
 
-def stream_load_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """The fault monitor's counts per load day once all raw rows have streamed past."""
-    faults = StoredTable(spark, scratch_path(spark, "faults"), FAULTS_SCHEMA)
-    monitor_faults(_raw(spark, folder), faults, _checkpoint(spark)).awaitTermination()
-    return faults.read()
 
+def stream_load_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The fault monitor's counts per load day once all raw rows have streamed past.
 
-def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_stream(spark, tables.export_path(folder, tables.RAW))
+    Rows are counted before any is dropped, so a feed that goes bad shows at once.
+    """
+    return _work_off(FaultMonitor, spark, folder)
 
 
-def _checkpoint(spark: SparkSession) -> str:
-    return scratch_path(spark, "stream")
+def _work_off(kind: type[StreamedTable], spark: SparkSession, folder: str) -> DataFrame:
+    table = kind(spark, scratch_path(spark, "stream"))
+    table.follow(raw_stream(spark, tables.export_path(folder, tables.RAW))).awaitTermination()
+    return table.read()

@@ -66,6 +66,10 @@ TRAIL_SCHEMA = (
     f"transaction_id string, {_BUSINESS}, _source_file string, _batch_id string, {_VALIDITY}, "
     "is_deleted boolean, event_type string, row_hash string"
 )
+SUSPECT_SCHEMA = (
+    "_load_month string, _batch_id string, _row_index bigint, transaction_id string, "
+    f"id_cliente string, type string, amount {AMOUNT_TYPE}, row_hash string"
+)
 REQUEST_SCHEMA = (
     "request_id bigint, requested_at timestamp, endpoint string, id_cliente string, "
     "page_limit bigint, page_offset bigint"

@@ -13,6 +13,10 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A write touches few partitions, so its rows need not be sorted by partition first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A run compiles more than the default 100 classes, and the same ones again for each cut.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No code is shipped to executors, so tasks can share the classes compiled during planning.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

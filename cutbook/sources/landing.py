@@ -5,12 +5,12 @@ from fnmatch import fnmatchcase
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cutbook.functions.search import bounds_reached
 from cutbook.functions.text import as_text
+from cutbook.operators.ranges import with_bounds_reached
 from cutbook.schemas import CUT_COLUMNS, RAW_SCHEMA
 from cutbook.sources.files import Location
 from cutbook.sources.listings import collect_listing, listing_frame
@@ -62,14 +62,23 @@ class Landing:
 def conform(cut: DataFrame) -> DataFrame:
     """Give a cut file the raw layout: `_row_index` and the business columns as text.
 
-    Names match exactly; a missing column is null and extra columns are left out.
+    Names match exactly; a missing column is null and extra columns are left out. `_row_index`
+    decides among duplicates. Unless the cut brings its own, it grows with the row's place there.
     """
     types = {field.name: field.dataType for field in cut.schema}
-    columns = [
-        as_text(cut[name], types[name]) if name in types else F.lit(None).cast("string")
+    missing = F.lit(None).cast("string")
+    texts = [
+        (as_text(cut[name], types[name]) if name in types else missing).alias(name)
         for name in CUT_COLUMNS
     ]
-    return cut.select(_row_index(cut), *columns).toDF("_row_index", *CUT_COLUMNS)
+    if "_row_index" in types:
+        return cut.select(cut["_row_index"].cast("bigint"), *texts)
+
+    parts = sorted(path.rsplit("/", 1)[-1] for path in cut.inputFiles())
+    rows = cut.select("_metadata.file_name", "_metadata.row_index", *texts)
+    placed = with_bounds_reached(rows, "part_no", F.col("file_name"), parts[1:], StringType())
+    row_index = F.col("part_no") * _ROWS_PER_PART + F.col("row_index")
+    return placed.select(row_index.alias("_row_index"), *CUT_COLUMNS)
 
 
 def union_cuts(spark: SparkSession, cuts: dict[str, DataFrame]) -> DataFrame:
@@ -78,12 +87,3 @@ def union_cuts(spark: SparkSession, cuts: dict[str, DataFrame]) -> DataFrame:
         return listing_frame(spark, [], RAW_SCHEMA).drop("_batch_id", "_loaded_at")
     named = [conform(cut).withColumn("_source_file", F.lit(name)) for name, cut in cuts.items()]
     return reduce(DataFrame.unionByName, named)
-
-
-def _row_index(cut: DataFrame) -> Column:
-    """A number that grows with the row's place in the cut, and so decides among duplicates."""
-    if "_row_index" in cut.columns:
-        return cut["_row_index"].cast("bigint")
-    parts = sorted(path.rsplit("/", 1)[-1] for path in cut.inputFiles())
-    part_no = bounds_reached(F.col("_metadata.file_name"), parts[1:], StringType())
-    return part_no * _ROWS_PER_PART + F.col("_metadata.row_index")

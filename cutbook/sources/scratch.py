@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -30,3 +30,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    """`materialize`, and the value of a count or sum over the rows, from the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("value")))
+    return stored, observation.get["value"] or 0

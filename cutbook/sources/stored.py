@@ -7,6 +7,7 @@ make up the table. Nothing is changed in place or deleted. One job writes to a t
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
@@ -39,7 +40,6 @@ class StoredTable:
         self.spark = spark
         self.location = Location(spark, path)
         self._schema = schema
-        self._commits = self.location / "commits"
 
     def notes(self) -> dict:
         """What the latest write recorded."""
@@ -116,14 +116,21 @@ class StoredTable:
         self._commit(base, base.schema, base.parts, notes)
 
     def _latest(self) -> _Commit:
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        if not names:
-            return _Commit()
-        return _Commit(**json.loads((self._commits / names[-1]).read_text()))
+        """Commits are numbered without gaps, so the last is found without listing them all."""
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        number = beyond // 2 + bisect_left(
+            range(beyond // 2 + 1, beyond), True, key=lambda n: not self._commit_file(n).exists()
+        )
+        return _Commit(**json.loads(self._commit_file(number).read_text())) if number else _Commit()
 
     def _commit(self, base: _Commit, schema: str | None, parts: dict, notes: dict | None) -> None:
         commit = _Commit(base.number + 1, schema, parts, base.notes if notes is None else notes)
-        (self._commits / f"{commit.number:08d}.json").create_text(json.dumps(asdict(commit)))
+        self._commit_file(commit.number).create_text(json.dumps(asdict(commit)))
+
+    def _commit_file(self, number: int) -> Location:
+        return self.location / "commits" / f"{number:08d}.json"
 
     def _folders(self, commit: _Commit, parts: Collection[str] | None) -> list[Location]:
         return [

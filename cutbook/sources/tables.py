@@ -25,16 +25,16 @@ def export_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.parquet"
 
 
-def landing(spark: SparkSession, folder: str) -> Landing:
-    """The cut files of an export."""
-    return Landing(spark, folder, CUT_FILES)
+def landing(spark: SparkSession, folder: str, elsewhere: str | None = None) -> Landing:
+    """The cut files of an export, or those in a landing folder `elsewhere`."""
+    return Landing(spark, elsewhere) if elsewhere else Landing(spark, folder, CUT_FILES)
 
 
-def raw(spark: SparkSession, folder: str) -> DataFrame:
-    """The uncleaned rows of all loads."""
+def raw(spark: SparkSession, folder: str, with_unfinished: bool = False) -> DataFrame:
+    """The uncleaned rows of all loads. A warehouse hides unfinished ones unless asked for them."""
     warehouse = Warehouse(spark, folder)
     if warehouse.exists():
-        return warehouse.raw.read()
+        return warehouse.raw.read() if with_unfinished else warehouse.loaded_rows()
     return _read_export(spark, folder, RAW, RAW_SCHEMA)
 
 
@@ -76,10 +76,16 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 
 def continued_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """A new warehouse in scratch space that starts from an export's ledger and history."""
-    warehouse = empty_warehouse(spark)
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    continue_export(warehouse, folder)
+    return warehouse
+
+
+def continue_export(warehouse: Warehouse, folder: str) -> None:
+    """Start a new warehouse from an export's ledger and history, without copying them."""
+    warehouse.create()
     warehouse.ledger.adopt(export_path(folder, LEDGER))
     warehouse.history.adopt(export_path(folder, HISTORY))
-    return warehouse
 
 
 def _read_export(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """The layers of a warehouse, all under one folder."""
 
 from collections.abc import Iterable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutbook.functions.instants import is_open, load_month
-from cutbook.schemas import HISTORY_SCHEMA, LEDGER_SCHEMA, RAW_SCHEMA, TRAIL_SCHEMA
+from cutbook.schemas import HISTORY_SCHEMA, LEDGER_SCHEMA, RAW_SCHEMA, SUSPECT_SCHEMA, TRAIL_SCHEMA
 from cutbook.sources.files import Location
 from cutbook.sources.listings import collect_listing
 from cutbook.sources.stored import StoredTable
@@ -29,10 +30,17 @@ class RawLayer:
             self.location.path, mode="append", partitionBy=["_load_month", "_batch_id"]
         )
 
+    def append_load(self, rows: DataFrame, batch_id: str, loaded_at: datetime) -> None:
+        """Add the rows of one load, which are written straight into its folder."""
+        rows.drop("_batch_id").write.parquet(self._load_folder(batch_id, loaded_at).path)
+
     def read(self) -> DataFrame:
         """Every row held, those of unfinished loads included."""
-        reader = self.spark.read.schema(f"{RAW_SCHEMA}, _load_month string")
-        return reader.parquet(self.location.literal)
+        return self._read(self.location)
+
+    def read_load(self, batch_id: str, loaded_at: datetime) -> DataFrame:
+        """The rows of one load, found without listing the files of the others."""
+        return self._read(self._load_folder(batch_id, loaded_at))
 
     def months(self) -> list[str]:
         """The load months that hold any load, oldest first."""
@@ -54,6 +62,13 @@ class RawLayer:
     def _month_folder(self, month: str) -> Location:
         return self.location / f"{_MONTH_PREFIX}{month}"
 
+    def _load_folder(self, batch_id: str, loaded_at: datetime) -> Location:
+        return self._month_folder(f"{loaded_at.astimezone(UTC):%Y_%m}") / f"_batch_id={batch_id}"
+
+    def _read(self, folder: Location) -> DataFrame:
+        reader = self.spark.read.schema(f"{RAW_SCHEMA}, _load_month string")
+        return reader.option("basePath", self.location.path).parquet(folder.literal)
+
 
 class VersionTable:
     """A type 2 table that stores its open and closed versions apart.
@@ -90,7 +105,15 @@ class VersionTable:
 
 
 class Warehouse:
-    """Raw rows, their archive, the ledger of finished loads, the histories and the marts."""
+    """The tables that the jobs keep.
+
+    raw, archive  rows as they were delivered, of recent and of old load months
+    ledger        one row per finished load; only the loads in it count
+    history       every version of every transaction
+    trail         the same as labelled events with tombstones, if that job is run
+    suspects      the staged rows that break a data check
+    marts         what readers query, rebuilt by every run
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -100,6 +123,7 @@ class Warehouse:
         self.ledger = StoredTable(spark, f"{self.location.path}/ledger", LEDGER_SCHEMA)
         self.history = VersionTable(spark, f"{self.location.path}/history")
         self.trail = VersionTable(spark, f"{self.location.path}/trail", TRAIL_SCHEMA)
+        self.suspects = StoredTable(spark, f"{self.location.path}/suspects", SUSPECT_SCHEMA)
         self.marts = self.location / "marts"
 
     def exists(self) -> bool:

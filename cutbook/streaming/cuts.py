@@ -2,41 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cutbook.jobs.progress import applied_cuts, cuts_after, progress
-from cutbook.operators.changes import diff_consecutive
-from cutbook.plans.comparisons import old_and_new
+from cutbook.operators.changes import diff_consecutive, old_and_new
 from cutbook.plans.cuts import Cut, batch_of, list_cuts, stage_cuts, time_of
 from cutbook.plans.flows import net_flow
 from cutbook.plans.staging import stage_load
 from cutbook.schemas import AMOUNT_TYPE, TOTAL_TYPE, UNCHANGED
 from cutbook.sources.stored import StoredTable
-from cutbook.streaming.runner import start
-
-NET_FLOW_SCHEMA = (
-    f"movement_date date, product string, total_entradas {TOTAL_TYPE}, "
-    f"total_salidas {TOTAL_TYPE}, net_flow {TOTAL_TYPE}"
-)
-_EVENT_SCHEMA = (
-    "_batch_id string, transaction_id string, event_type string, changed_at timestamp, "
-    f"old_amount {AMOUNT_TYPE}, new_amount {AMOUNT_TYPE}, old_row_hash string, new_row_hash string"
-)
+from cutbook.streaming.runner import StreamedTable
+
 _BASELINE_SCHEMA = f"transaction_id string, row_hash string, amount {AMOUNT_TYPE}"
 
 
-class ChangeFeed:
-    """An append-only table of `events`, and the last cut, against which the next is compared."""
+class ChangeFeed(StreamedTable):
+    """An append-only table of new, corrected and deleted transactions. Cuts must come in order.
+
+    The last cut is kept beside it as the baseline for the next. That is as large as a cut, so it
+    is a table and not state of the stream.
+    """
+
+    schema = (
+        "_batch_id string, transaction_id string, event_type string, changed_at timestamp, "
+        f"old_amount {AMOUNT_TYPE}, new_amount {AMOUNT_TYPE}, "
+        "old_row_hash string, new_row_hash string"
+    )
 
     def __init__(self, spark: SparkSession, path: str):
-        self.events = StoredTable(spark, f"{path}/events", _EVENT_SCHEMA)
+        super().__init__(spark, path)
         self.baseline = StoredTable(spark, f"{path}/baseline", _BASELINE_SCHEMA)
 
-    def follow(self, raw: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Publish the changes of each cut of a stream. The cuts must arrive in order."""
-        return start(raw, self.publish, checkpoint, every)
-
-    def publish(self, arrival: DataFrame) -> None:
+    def take_in(self, arrival: DataFrame) -> None:
         """Append the events of the new cuts, and then move the baseline on.
 
         Both tables record their own progress, so a replay after a stop between the two writes
@@ -47,28 +43,30 @@ class ChangeFeed:
         if not cuts:
             return
         notes, baseline = progress(compared + cuts), self.baseline.read()
-        if unpublished := cuts_after(applied_cuts(self.events), cuts):
+        if unpublished := cuts_after(applied_cuts(self.table), cuts):
             events = _events(baseline, arrival, cuts, skip=len(cuts) - len(unpublished))
-            self.events.append(events, notes)
+            self.table.append(events, notes)
         newest = stage_load(arrival, cuts[-1].batch_id)
         self.baseline.replace(newest.select(*baseline.columns), notes)
 
 
-def maintain_net_flow(
-    raw: DataFrame, dashboard: StoredTable, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep a net flow table at the state of the newest cut, in whatever order cuts arrive.
+class NetFlowDashboard(StreamedTable):
+    """The net flow per day and product in the newest cut, in whatever order cuts arrive."""
 
-    A cut is complete, so aggregating it alone takes back all corrected and deleted movements.
-    """
+    schema = (
+        f"movement_date date, product string, total_entradas {TOTAL_TYPE}, "
+        f"total_salidas {TOTAL_TYPE}, net_flow {TOTAL_TYPE}"
+    )
+
+    def take_in(self, arrival: DataFrame) -> None:
+        """Replace the table if the arrival holds a newer cut than the one shown.
 
-    def refresh(arrival: DataFrame) -> None:
-        shown = applied_cuts(dashboard)
+        A cut is complete, so aggregating it alone takes back all corrected and deleted movements.
+        """
+        shown = applied_cuts(self.table)
         newest = max(shown + list_cuts(arrival), default=None)
         if newest and newest not in shown:
-            dashboard.replace(net_flow(stage_load(arrival, newest.batch_id)), progress([newest]))
-
-    return start(raw, refresh, checkpoint, every)
+            self.table.replace(net_flow(stage_load(arrival, newest.batch_id)), progress([newest]))
 
 
 def _events(baseline: DataFrame, arrival: DataFrame, cuts: list[Cut], skip: int) -> DataFrame:

@@ -17,7 +17,6 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 def watch_landing(
     landing: Landing,
     warehouse: Warehouse,
-    checkpoint: str,
     clock: Clock = wall_clock,
     every: str | None = None,
     files_per_batch: int | None = None,
@@ -26,7 +25,7 @@ def watch_landing(
 
     Only paths are streamed, since each cut has its own schema. Spark reports files in order of
     modification time, so an arrival also brings in the pending cuts that sort before it. The
-    ledger then skips those, as it does a replayed batch.
+    ledger then skips those, as it does a replayed batch. The checkpoint is kept in the warehouse.
     """
     warehouse.create()
 
@@ -45,4 +44,4 @@ def watch_landing(
         .load(f"{landing.location.literal}/{landing.pattern}")
         .select(F.substring_index(below_landing, "/", 1).alias("name"))
     )
-    return start(names, take_in, checkpoint, every)
+    return start(names, take_in, (warehouse.location / "checkpoint").path, every)

@@ -6,45 +6,44 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cutbook.plans.quality import daily_faults
 from cutbook.plans.staging import identify, keep_last
+from cutbook.schemas import STAGED_SCHEMA
 from cutbook.sources.listings import collect_listing
-from cutbook.sources.stored import StoredTable
-from cutbook.streaming.runner import start
+from cutbook.streaming.runner import StreamedTable, start
 
-FAULTS_SCHEMA = (
-    "load_date date, row_count bigint, no_client bigint, no_date bigint, no_amount bigint, "
-    "no_type bigint, zero_typed bigint"
-)
 
+class StagedTable(StreamedTable):
+    """Staging as a stored table with one part per load, into which arriving rows are upserted."""
 
-def maintain_staged(
-    raw: DataFrame, staged: StoredTable, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Upsert arriving rows into a staged table, which has one part per load.
+    schema = STAGED_SCHEMA
 
-    An arrival rewrites only the loads that it touches. The stored rows keep their place in the
-    file, so the last duplicate wins whenever it comes, and a replay changes nothing.
-    """
-    part = F.md5("_batch_id")
+    def take_in(self, arrival: DataFrame) -> None:
+        """Rewrite the loads that the arrival touches, and no others.
 
-    def upsert(arrival: DataFrame) -> None:
+        The stored rows keep their place in the file, so the last duplicate wins whenever it comes.
+        """
+        part = F.md5("_batch_id")
         loads = arrival.select("_batch_id").distinct().select(part.alias("part"))
         touched = [load["part"] for load in collect_listing(loads)]
-        stored = staged.read(touched)
-        rows = keep_last(stored.unionByName(identify(arrival).select(*stored.columns)))
-        staged.write(rows, part, replacing=touched)
-
-    return start(raw, upsert, checkpoint, every)
+        stored = self.table.read(touched)
+        rows = stored.unionByName(identify(arrival).select(*stored.columns))
+        self.table.write(keep_last(rows, "_batch_id"), part, replacing=touched)
 
 
-def monitor_faults(
-    raw: DataFrame, faults: StoredTable, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep a table of fault counts per load day up to date.
+class FaultMonitor(StreamedTable):
+    """Running counts of each kind of unusable value, per load day.
 
     The state is one row per day, so no watermark is needed and no row is ever too late.
     """
 
-    def publish(counts: DataFrame) -> None:
-        faults.replace(counts.repartition(1))
+    schema = (
+        "load_date date, row_count bigint, no_client bigint, no_date bigint, no_amount bigint, "
+        "no_type bigint, zero_typed bigint"
+    )
+
+    def follow(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start counting. Spark keeps the counts as the state of the stream."""
+        return start(daily_faults(raw), self.take_in, self.checkpoint, every, "complete")
 
-    return start(daily_faults(raw), publish, checkpoint, every, output_mode="complete")
+    def take_in(self, arrival: DataFrame) -> None:
+        """Publish the counts of all days so far."""
+        self.table.replace(arrival.repartition(1))

@@ -1,12 +1,15 @@
 """Open file streams and run a handler on each of their micro-batches."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from cutbook.schemas import RAW_SCHEMA
 from cutbook.sources.files import Location
+from cutbook.sources.stored import StoredTable
 
 # By default Spark ignores a new file that is dated a week before others, such as a restored cut.
 _ANY_AGE = "36500d"
@@ -19,7 +22,7 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 
 
 def raw_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Raw rows as they appear in a folder of Parquet files, or those of a single file."""
+    """Raw rows as they appear in a flat folder of Parquet files, or those of a single file."""
     source = Location(spark, path)
     # A stream takes a single file only in the form of a pattern.
     pattern = source.literal if source.is_folder() else f"{source.literal}{{}}"
@@ -46,3 +49,29 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+class StreamedTable(ABC):
+    """A stored table that follows a stream of raw rows, and can be read while it does.
+
+    The table and the stream's checkpoint share a folder, so a job that is started again on the
+    same path goes on where it stopped.
+    """
+
+    schema: ClassVar[str]
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = StoredTable(spark, f"{path}/table", self.schema)
+        self.checkpoint = f"{path}/checkpoint"
+
+    def follow(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start taking in the stream; `every` is as for `start`."""
+        return start(raw, self.take_in, self.checkpoint, every)
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished micro-batch."""
+        return self.table.read()
+
+    @abstractmethod
+    def take_in(self, arrival: DataFrame) -> None:
+        """Apply one micro-batch. Applying it a second time must change nothing."""
