@@ -8,6 +8,8 @@ from cutbook.functions.instants import utc_clock_time
 
 # What a plain decimal can do without: the sign of zero, a zero fraction, trailing zeros.
 _NEEDLESS_DIGITS = r"^-(?=0\.0*$)|\.0*$|(\.\d*[1-9])0+$"
+# For each floating-point type: the digits that it always preserves, and the most that it can need.
+_SIGNIFICANT_DIGITS = {T.FloatType(): (6, 9), T.DoubleType(): (15, 17)}
 
 
 def as_text(value: Column, data_type: T.DataType) -> Column:
@@ -34,20 +36,18 @@ def _number_text(number: Column, data_type: T.DataType) -> Column:
     """
     text = number.cast("string")
     plain = F.when(text.contains("E"), _without_exponent(text)).otherwise(text)
-    if isinstance(data_type, T.DoubleType):
-        shortest = _without_exponent(_fewest_digits(number))
-        plain = F.when(F.length(text) > 17, shortest).otherwise(plain)
+    if data_type in _SIGNIFICANT_DIGITS:
+        may_shrink = F.length(text) > _SIGNIFICANT_DIGITS[data_type][1]
+        shortest = _without_exponent(_fewest_digits(number, data_type))
+        plain = F.when(may_shrink, shortest).otherwise(plain)
     return F.regexp_replace(plain, _NEEDLESS_DIGITS, "$1")
 
 
-def _fewest_digits(number: Column) -> Column:
+def _fewest_digits(number: Column, data_type: T.DataType) -> Column:
     """Scientific notation that reads back equal. Java 17 prints 2e23 as 1.9999999999999998E23."""
-    short, longer, longest = (F.format_string(f"%.{places}E", number) for places in (14, 15, 16))
-    return (
-        F.when(short.cast("double") == number, short)
-        .when(longer.cast("double") == number, longer)
-        .otherwise(longest)
-    )
+    fewest, most = _SIGNIFICANT_DIGITS[data_type]
+    attempts = [F.format_string(f"%.{digits - 1}E", number) for digits in range(fewest, most + 1)]
+    return F.coalesce(*[F.when(text.cast(data_type) == number, text) for text in attempts])
 
 
 def _without_exponent(scientific: Column) -> Column:

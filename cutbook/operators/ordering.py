@@ -133,8 +133,8 @@ class _Slices:
     def extended(self, within_slice: Mapping[str, Column], summary: DataFrame) -> DataFrame:
         """The rows with window columns over their slice, and with the summary of that slice."""
         # Hashing so few slices would give some tasks several of them and others none.
-        placed = self.rows.repartitionById(self.partitions, _SLICE)
-        return lookup(placed.withColumns(within_slice), F.broadcast(summary), self.keys).drop(_SLICE)
+        rows = self.rows.repartitionById(self.partitions, _SLICE).withColumns(within_slice)
+        return lookup(rows, F.broadcast(summary), self.keys).drop(_SLICE)
 
 
 def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> _Slices | None:

@@ -1,7 +1,8 @@
 """Rehearsals of the batch jobs on an export, each in a warehouse of its own.
 
 To run a job on a real warehouse, call it from `cutbook.jobs` or use the command line. Rehearsals
-date each load by its file name, so that their results can be repeated.
+date each load by its file name, so that their results can be repeated. Each publishes in a
+namespace of its own, so that it never takes over the names of the real marts.
 """
 
 from datetime import UTC, datetime
@@ -18,8 +19,6 @@ from cutbook.sources.scratch import scratch_path
 from cutbook.sources.stored import StoredTable
 from cutbook.sources.warehouse import VersionTable
 
-# Rehearsals publish here, so that they never take over the names of the real marts.
-NAMESPACE = "rehearsal_marts"
 ROLLBACK_INSTANT = datetime(2025, 2, 15, tzinfo=UTC)
 
 
@@ -30,7 +29,7 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     and the checks are run.
     """
     warehouse = tables.continued_warehouse(spark, folder)
-    run_daily(tables.landing(spark, folder), warehouse, night_after, NAMESPACE)
+    run_daily(tables.landing(spark, folder), warehouse, night_after, "daily_run_marts")
     return warehouse.mart(publishing.CURRENT).read().drop("version_id")
 
 
@@ -40,7 +39,7 @@ def initial_run(spark: SparkSession, folder: str) -> DataFrame:
     It shows how many transactions each file added, corrected and deleted.
     """
     warehouse = tables.empty_warehouse(spark)
-    run_daily(tables.landing(spark, folder), warehouse, night_after, NAMESPACE)
+    run_daily(tables.landing(spark, folder), warehouse, night_after, "initial_run_marts")
     summary = warehouse.mart(publishing.CHANGE_SUMMARY).read()
     return summary.select("_source_file", "_batch_id", "event_type", "event_count")
 
@@ -126,13 +125,13 @@ def rollback_snapshot(
     return stored.read()
 
 
-def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
+def publish_marts(spark: SparkSession, folder: str, namespace: str = "export_marts") -> DataFrame:
     """The row counts and control totals of the four marts, read back by name after publishing.
 
     Each summary's control total must equal that of the mart which it summarises.
     """
-    publishing.publish_marts(tables.continued_warehouse(spark, folder), NAMESPACE)
-    return publishing.control_totals(spark, NAMESPACE)
+    publishing.publish_marts(tables.continued_warehouse(spark, folder), namespace)
+    return publishing.control_totals(spark, namespace)
 
 
 def archive_raw_months(spark: SparkSession, folder: str, keep_months: int = 1) -> DataFrame:
