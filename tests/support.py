@@ -1,11 +1,17 @@
 """Helpers to build small tables and to compare results."""
 
 from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cutbook.sources.files import Location
+from cutbook.sources.listings import listing_frame
 
 TABLES = (
     "raw_transactions",
@@ -19,6 +25,23 @@ TABLES = (
 )
 
 
+class Stopped(Exception):
+    """Stands for a crash in the middle of a job."""
+
+
+def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of the tuples."""
+    return listing_frame(spark, rows, schema)
+
+
+def applied(
+    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind="string"
+) -> list:
+    """What a column function makes of each of the values."""
+    inputs = table(spark, [(value,) for value in values], f"value {kind}")
+    return [result for (result,) in tuples(inputs.select(function(F.col("value"))))]
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement on the tables of an export."""
     with duckdb.connect() as database:
@@ -28,19 +51,19 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def records(table: DataFrame | pa.Table) -> list[dict]:
+def records(rows: DataFrame | pa.Table) -> list[dict]:
     """The rows as dicts, with zone-aware times."""
-    return (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
+    return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
 
 
-def tuples(table: DataFrame | pa.Table) -> list[tuple]:
+def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows in the order in which they were delivered."""
-    return [tuple(row.values()) for row in records(table)]
+    return [tuple(row.values()) for row in records(rows)]
 
 
-def bag(table: DataFrame | pa.Table) -> Counter:
+def bag(rows: DataFrame | pa.Table) -> Counter:
     """The rows without their order, repeats included."""
-    return Counter(tuples(table))
+    return Counter(tuples(rows))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -51,10 +74,35 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert (surplus[:3], missing[:3]) == ([], [])
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as it stands; Spark adapts it while the query runs."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run the query and describe the plan that it ended up with."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    rows.toArrow()
+    return plan_of(rows)
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The fraction of the rows that the busiest of the last tasks delivers."""
+    sizes = Counter(tuples(rows.select(F.spark_partition_id(), F.hash(*rows.columns) * 0)))
+    return max(sizes.values()) / sizes.total()
+
+
+@contextmanager
+def failing_commits(should_fail: Callable[[str], bool]):
+    """Raise Stopped in place of the commits picked by path, when their data is already written."""
+    create_text = Location.create_text
+
+    def create_or_fail(location: Location, text: str) -> None:
+        if should_fail(location.path):
+            raise Stopped(location.path)
+        create_text(location, text)
+
+    with mock.patch.object(Location, "create_text", create_or_fail):
+        yield
 
 
 @contextmanager

@@ -4,7 +4,10 @@ import pytest
 
 from cutbook.queries import sql
 from cutbook.queries.catalog import named_queries
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, plan_of, run_sql
+
+# Steps that pair every row with every other, or that hand rows to Python.
+SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python")
 
 
 @pytest.mark.parametrize("export", ["sample", "awkward"])
@@ -17,3 +20,5 @@ def test_query_equals_its_statement(spark, request, name, export):
         actual = actual.drop("_batch_id")
         expected = expected.select(actual.columns)
     assert_same_table(actual.toArrow(), expected)
+    plan = plan_of(actual)
+    assert [step for step in SLOW_STEPS if step in plan] == []
