@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from cutbook.jobs import archiving, history, publishing
 from cutbook.jobs.daily import run_daily
-from cutbook.jobs.loading import night_after, wall_clock
+from cutbook.jobs.loading import forget_loads, night_after, wall_clock
 from cutbook.operators.checks import ChecksFailed
 from cutbook.queries.catalog import named_queries
 from cutbook.session import build_session
@@ -92,9 +92,25 @@ def _rollback(args: argparse.Namespace) -> None:
     """Put the history and the marts back to an instant; the next run merges later loads again."""
     warehouse = _existing_warehouse(args)
     history.roll_back(warehouse.history, args.instant)
+    if args.forget:
+        forget_loads(warehouse, args.instant)
     publishing.publish_marts(warehouse)
 
 
+def _repair(args: argparse.Namespace) -> None:
+    """Rid the history of overlapping and empty versions, and publish the marts anew."""
+    warehouse = _existing_warehouse(args)
+    history.repair(warehouse.history)
+    publishing.publish_marts(warehouse)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Gather the small files of closed versions into larger ones."""
+    warehouse = _existing_warehouse(args)
+    for table in (warehouse.history, warehouse.trail):
+        table.compact()
+
+
 def _trail(args: argparse.Namespace) -> None:
     """Add the events of new loads to the audit trail."""
     warehouse = _existing_warehouse(args)
@@ -208,7 +224,15 @@ def _parser() -> argparse.ArgumentParser:
 
     add("adopt", _adopt, "export", "warehouse")
     add("rebuild", _rebuild, "warehouse")
-    add("rollback", _rollback, "warehouse").add_argument("instant", type=_instant)
+    rollback = add("rollback", _rollback, "warehouse")
+    rollback.add_argument("instant", type=_instant)
+    rollback.add_argument(
+        "--forget",
+        action="store_true",
+        help="also strike later loads from the ledger, so that their files are loaded afresh",
+    )
+    add("repair", _repair, "warehouse")
+    add("compact", _compact, "warehouse")
     add("trail", _trail, "warehouse")
     add("archive", _archive, "warehouse").add_argument("--keep-months", type=int, default=1)
     add("unused", _unused, "warehouse")

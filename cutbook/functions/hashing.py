@@ -1,11 +1,13 @@
 """The hashes that say which movement a cleaned row is, and whether its values changed."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cutbook.schemas import KEY_COLUMNS, VALUE_COLUMNS
+from cutbook.schemas import FREE_TEXT_COLUMNS, KEY_COLUMNS, VALUE_COLUMNS
 
 # The hash input format. Stored histories depend on it, so it must never change.
 SEPARATOR = "|"
@@ -28,12 +30,15 @@ def row_hash() -> Column:
     return hash_of(VALUE_COLUMNS)
 
 
-def may_hash_ambiguously(raw_text: Column) -> Column:
-    """False only if, once cleaned, this text gives a hash input that no other value gives.
+def may_share_hash(columns: Sequence[str]) -> Column:
+    """False for a raw row whose hash of these columns no other cleaned values can have.
 
-    The format has no escaping: the null mark reads like null, and a separator inside a value
-    reads like the end of the value. Text that cleans to null is all white space, which sorts
-    before "!".
+    The format has no escaping: in free text the null mark reads like null, and a separator like
+    the end of the value. Text that cleans to null is all white space, which sorts before "!".
     """
-    may_be_null = raw_text.isNull() | (F.trim(raw_text) < "!")
-    return may_be_null | raw_text.contains(NULL_MARK) | raw_text.contains(SEPARATOR)
+    texts = [F.col(name) for name in columns if name in FREE_TEXT_COLUMNS]
+    blurs = [
+        text.isNull() | (F.trim(text) < "!") | text.contains(NULL_MARK) | text.contains(SEPARATOR)
+        for text in texts
+    ]
+    return reduce(or_, blurs)

@@ -32,6 +32,11 @@ def is_open() -> Column:
     return F.col("valid_to").isNull()
 
 
+def ever_valid() -> Column:
+    """False for a damaged version that ends at or before its start."""
+    return is_open() | (F.col("valid_to") > F.col("valid_from"))
+
+
 def valid_at(instant: datetime) -> Column:
     """True for a version whose interval [valid_from, valid_to) holds the instant."""
     return (F.col("valid_from") <= instant) & (is_open() | (F.col("valid_to") > instant))

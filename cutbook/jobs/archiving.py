@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutbook.functions.instants import load_month
-from cutbook.sources.listings import collect_listing
+from cutbook.listings import collect_listing
 from cutbook.sources.warehouse import RawLayer, Warehouse
 
 

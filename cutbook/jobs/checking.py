@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cutbook.jobs.progress import applied_cuts, progress
 from cutbook.jobs.publishing import CURRENT, LABELLED_HISTORY
 from cutbook.operators.checks import suspects
-from cutbook.plans.cuts import list_loads, rows_of
-from cutbook.plans.quality import check_layers, staging_checks
+from cutbook.plans import quality
+from cutbook.plans.cuts import Cut, list_loads, rows_of
 from cutbook.plans.staging import stage
 from cutbook.sources.warehouse import Warehouse
 
@@ -18,17 +18,22 @@ def check_warehouse(warehouse: Warehouse) -> DataFrame:
     Staging spans all loads in raw, but a load never changes. Each is therefore staged only once,
     its suspect rows are kept, and the checks count those.
     """
-    _note_suspects(warehouse)
+    loads = list_loads(warehouse.ledger.read())
+    _note_suspects(warehouse, loads)
     still_in_raw = F.col("_load_month").isin(warehouse.raw.months())
-    return check_layers(
-        warehouse.suspects.read().where(still_in_raw),
+    return quality.check_layers(
+        rows_of(warehouse.suspects.read(), loads).where(still_in_raw),
         warehouse.mart(CURRENT).read(),
         warehouse.mart(LABELLED_HISTORY).read(),
     )
 
 
-def _note_suspects(warehouse: Warehouse) -> None:
-    table, loads = warehouse.suspects, list_loads(warehouse.ledger.read())
-    if unchecked := sorted(set(loads) - set(applied_cuts(table))):
-        found = suspects(stage(rows_of(warehouse.raw.read(), unchecked)), staging_checks())
-        table.append(found.select(*table.read().columns), progress(loads))
+def _note_suspects(warehouse: Warehouse, loads: list[Cut]) -> None:
+    """Examine the new loads, or all of them if the list of checks has changed."""
+    table, checks = warehouse.suspects, quality.staging_checks()
+    names = [check.name for check in checks]
+    examined = applied_cuts(table) if table.notes().get("checks") == names else []
+    if due := sorted(set(loads) - set(examined)):
+        found = suspects(stage(rows_of(warehouse.raw.read(), due)), checks)
+        store = table.append if examined else table.replace
+        store(found.select(*table.read().columns), progress(loads) | {"checks": names})

@@ -6,10 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from cutbook.jobs.progress import applied_cuts, cuts_after, has_progress, progress
+from cutbook.listings import collect_listing
 from cutbook.plans.cuts import Cut, list_cuts, list_loads, usable_loads
 from cutbook.plans.events import extend_trail
-from cutbook.plans.history import build_history, merge_cuts, rolled_back
-from cutbook.sources.listings import collect_listing
+from cutbook.plans.history import build_history, merge_cuts, repaired, rolled_back
 from cutbook.sources.warehouse import VersionTable
 
 
@@ -58,6 +58,11 @@ def roll_back(history: VersionTable, instant: datetime) -> None:
     history.replace_all(rolled_back(history.read(), instant), _if_recorded(history, kept))
 
 
+def repair(history: VersionTable) -> None:
+    """Remove the overlaps and empty versions that an adopted history may have."""
+    history.replace_all(repaired(history.read()), history.stored.notes())
+
+
 def update_trail(trail: VersionTable, raw: DataFrame) -> None:
     """Add the events of the cuts that the labelled history lacks. Earlier cuts are not read."""
     applied = applied_cuts(trail.stored)

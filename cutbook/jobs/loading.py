@@ -9,10 +9,11 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cutbook.listings import listing_frame
+from cutbook.plans.conforming import conform
 from cutbook.plans.cuts import Cut
 from cutbook.schemas import LEDGER_SCHEMA
-from cutbook.sources.landing import Landing, conform
-from cutbook.sources.listings import listing_frame
+from cutbook.sources.landing import Landing
 from cutbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -53,8 +54,7 @@ def load_file(landing: Landing, warehouse: Warehouse, filename: str, clock: Cloc
     row_count = written.get["rows"]
     entry = (filename, load.batch_id, load.at, row_count)
     entries = warehouse.ledger.read().union(listing_frame(warehouse.spark, [entry], LEDGER_SCHEMA))
-    # With one row per load, the ledger is best kept as a single file.
-    warehouse.ledger.replace(entries.coalesce(1))
+    _store_ledger(warehouse, entries)
     log.info("loaded %s: %d rows", filename, row_count)
     return load
 
@@ -64,3 +64,16 @@ def load_pending(landing: Landing, warehouse: Warehouse, clock: Clock = wall_clo
     warehouse.create()
     pending = landing.pending(warehouse.ledger.read())
     return [load_file(landing, warehouse, filename, clock) for filename in pending]
+
+
+def forget_loads(warehouse: Warehouse, after: datetime) -> None:
+    """Strike the loads after an instant from the ledger, so that their files are pending again.
+
+    Their rows stay in raw, like those of an unfinished load, and no longer count.
+    """
+    _store_ledger(warehouse, warehouse.ledger.read().where(F.col("processed_at") <= after))
+
+
+def _store_ledger(warehouse: Warehouse, entries: DataFrame) -> None:
+    """With one row per load, the ledger is best kept as a single file."""
+    warehouse.ledger.replace(entries.coalesce(1))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cutbook.operators.joins import broadcast_if_small
 from cutbook.operators.rows import with_copy
 from cutbook.schemas import CORRECTED, DELETED, NEW, UNCHANGED
-from cutbook.sources.scratch import materialize_measured
+from cutbook.scratch import materialize_measured
 
 
 def diff(

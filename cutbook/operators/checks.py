@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutbook.sources.listings import collect_listing, listing_frame
+from cutbook.listings import collect_listing, listing_frame
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutbook.operators.joins import lookup
-from cutbook.sources.scratch import materialize
+from cutbook.scratch import materialize
 
 
 def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutbook.sources.scratch import materialize_measured
+from cutbook.scratch import materialize_measured
 
 MAX_BROADCAST_BYTES = 32 << 20
 _BYTES_PER_FIELD = 16

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from cutbook.functions.literals import array_literal
-from cutbook.sources.scratch import materialize
+from cutbook.scratch import materialize
 
 # Hashing fixes the size of a model, however many products and words there are.
 HASHED_FEATURES = 1 << 14

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cutbook.operators.joins import lookup
 from cutbook.operators.ordering import with_row_number
-from cutbook.sources.scratch import materialize
+from cutbook.scratch import materialize
 
 # The habits of all clients weigh as much as this many of a client's own movements.
 PRIOR_MOVEMENTS = 5.0

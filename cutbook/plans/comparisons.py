@@ -1,12 +1,16 @@
-"""Compare cuts with each other, to explain changes and to catch a bad file before it is merged."""
+"""Compare cuts and states, to explain changes and to catch a bad file before it is merged."""
 
+from collections.abc import Mapping
+from datetime import datetime
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutbook.functions.money import signed_amount, total
+from cutbook.listings import collect_listing, listing_frame
 from cutbook.operators.changes import diff, diff_consecutive, old_and_new
+from cutbook.plans.conforming import union_cuts
 from cutbook.plans.cuts import (
     batch_of,
     file_of,
@@ -16,11 +20,10 @@ from cutbook.plans.cuts import (
     stage_cuts,
     usable_loads,
 )
+from cutbook.plans.history import newest_versions, state_as_of
 from cutbook.plans.staging import identify, keep_last, stage_load
 from cutbook.schemas import CORRECTED, DELETED, NEW, UNCHANGED
-from cutbook.sources.landing import Landing, union_cuts
-from cutbook.sources.listings import collect_listing, listing_frame
-from cutbook.sources.scratch import materialize
+from cutbook.scratch import materialize
 
 _GUARD_SCHEMA = (
     "_batch_id string, staged_rows bigint, baseline_batch_id string, missing_rows bigint, "
@@ -37,37 +40,31 @@ def latest_cut(raw: DataFrame) -> DataFrame:
 def diff_latest_cuts(raw: DataFrame) -> DataFrame:
     """The outcome of every transaction between the two newest cuts; only those are staged."""
     *_, before, after = [None, None, *(cut.batch_id for cut in list_cuts(raw))]
-    old, new = stage_load(raw, before), stage_load(raw, after)
-    return diff(old, new, ["transaction_id"], "row_hash", ["id_cliente", "amount"]).select(
-        "transaction_id",
-        F.coalesce("new.id_cliente", "old.id_cliente").alias("id_cliente"),
-        "outcome",
-        *old_and_new("amount", "row_hash"),
-    )
+    return _compare(stage_load(raw, before), stage_load(raw, after), ["amount", "row_hash"])
+
+
+def preview_merge(open_versions: DataFrame, cut_rows: DataFrame) -> DataFrame:
+    """What merging a staged cut would do to each transaction, judged by its newest open version."""
+    compared = _compare(newest_versions(open_versions), cut_rows, ["amount"])
+    return compared.withColumnsRenamed({"old_amount": "stored_amount", "new_amount": "cut_amount"})
+
 
+def changes_between(history: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The transactions that stood differently at two instants, whatever happened in between."""
+    states = state_as_of(history, start), state_as_of(history, end)
+    return _compare(*states, ["version_id", "amount"]).where(F.col("outcome") != UNCHANGED)
 
-def resent_changes(landing: Landing, ledger: DataFrame, raw: DataFrame) -> DataFrame:
-    """How landing files differ from what was loaded under their names.
+
+def resent_changes(files: Mapping[str, DataFrame], ledger: DataFrame, raw: DataFrame) -> DataFrame:
+    """How the named cut files differ from what was loaded under their names.
 
     A file is compared only if raw still has staged rows of its load.
     """
-    delivered = set(landing.names())
-    loads = usable_loads(raw, [load for load in list_loads(ledger) if load.filename in delivered])
-    files = {load.filename: landing.read(load.filename) for load in loads}
-    loaded = stage_cuts(raw, loads).withColumn("_source_file", file_of(loads, F.col("cut_no")))
-    resent = keep_last(identify(union_cuts(landing.spark, files)), "_source_file")
-    keys = ["transaction_id", "_source_file"]
-    return (
-        diff(loaded, resent, keys, "row_hash", ["id_cliente", "amount"])
-        .where(F.col("outcome") != UNCHANGED)
-        .select(
-            F.col("_source_file").alias("filename"),
-            "transaction_id",
-            F.coalesce("new.id_cliente", "old.id_cliente").alias("id_cliente"),
-            "outcome",
-            *old_and_new("amount"),
-        )
-    )
+    loads = usable_loads(raw, [load for load in list_loads(ledger) if load.filename in files])
+    loaded = stage_cuts(raw, loads).withColumn("filename", file_of(loads, F.col("cut_no")))
+    rows = union_cuts(raw.sparkSession, {load.filename: files[load.filename] for load in loads})
+    resent = keep_last(identify(rows.withColumnRenamed("_source_file", "filename")), "filename")
+    return _compare(loaded, resent, ["amount"], "filename").where(F.col("outcome") != UNCHANGED)
 
 
 def rollforward(raw: DataFrame) -> DataFrame:
@@ -162,6 +159,15 @@ def deletion_guard(raw: DataFrame, max_missing_percent: float = 10) -> DataFrame
     return listing_frame(raw.sparkSession, verdicts, _GUARD_SCHEMA)
 
 
+def _compare(old: DataFrame, new: DataFrame, shown: list[str], *within: str) -> DataFrame:
+    """Each transaction's client and outcome, and the `shown` columns of both sides."""
+    keys = [*within, "transaction_id"]
+    carried = ["id_cliente", *(name for name in shown if name != "row_hash")]
+    client = F.coalesce("new.id_cliente", "old.id_cliente").alias("id_cliente")
+    compared = diff(old, new, keys, "row_hash", carried)
+    return compared.select(*keys, client, "outcome", *old_and_new(*shown))
+
+
 def _shared_with(presence: DataFrame, other_cut: Column) -> dict[int, int]:
     """By cut number, how many of its transactions are also in the other cut."""
     counts = (

@@ -10,7 +10,7 @@ from cutbook.operators.medians import lower_median
 from cutbook.operators.rows import with_copy
 from cutbook.plans.events import first_versions, with_succession
 from cutbook.schemas import CORRECTED, DELETED, KEY_COLUMNS, VALUE_COLUMNS
-from cutbook.sources.scratch import materialize
+from cutbook.scratch import materialize
 
 # Any span between two timestamps with four-digit years, in seconds, fits in this many bits.
 _LIFETIME_BITS = 40

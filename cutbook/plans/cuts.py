@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
 from cutbook.functions.literals import array_literal
+from cutbook.listings import collect_listing, listing_frame
 from cutbook.plans.staging import has_client, identify, keep_last, stage
-from cutbook.sources.listings import collect_listing, listing_frame
 
 
 class Cut(NamedTuple):

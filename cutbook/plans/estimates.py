@@ -1,14 +1,18 @@
-"""Estimates from mergeable sketches, whose size does not depend on the number of rows."""
+"""Estimates from mergeable sketches, whose size does not depend on the number of rows.
+
+Every task makes a sketch of each group that it sees. Where a group is a whole load, those would
+be too many for one task to merge, so they are merged in bundles first.
+"""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutbook.functions.money import from_cents, to_cents
 from cutbook.plans.cuts import batch_of, list_cuts, stage_cuts
 from cutbook.plans.staging import has_client
-from cutbook.sources.scratch import materialize
+from cutbook.scratch import materialize
 
 # Standard error 0.8% of a distinct count.
 HLL_LG_K = 14
@@ -16,6 +20,7 @@ HLL_LG_K = 14
 KLL_K = 4096
 # Standard error at most 0.004 of a similarity.
 THETA_LG_K = 14
+TASKS_PER_BUNDLE = 500
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -50,8 +55,13 @@ def amount_quantiles(staged: DataFrame) -> DataFrame:
     ]
     return (
         staged.where(F.col("amount").isNotNull())
+        .groupBy("_batch_id", "type", _bundle())
+        .agg(F.count("*").alias("rows"), sketch.alias("part"))
         .groupBy("_batch_id", "type")
-        .agg(F.count("*").alias("amount_count"), sketch.alias("sketch"))
+        .agg(
+            F.sum("rows").alias("amount_count"),
+            F.kll_merge_agg_bigint("part", KLL_K).alias("sketch"),
+        )
         .select("_batch_id", "type", "amount_count", *estimates)
     )
 
@@ -62,13 +72,17 @@ def heavy_clients(raw: DataFrame, share: float = 0.01) -> DataFrame:
     The frequent-items sketch is never off by more than 3% of that share, so a threshold halfway
     between the two limits meets both.
     """
-    candidates, tracked = math.ceil(2 / share), math.ceil(100 / share)
-    top = F.call_function("approx_top_k", F.trim("id_cliente"), F.lit(candidates), F.lit(tracked))
+    candidates, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(100 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.trim("id_cliente"), tracked)
+    merged = F.call_function("approx_top_k_combine", "part", tracked)
+    top = F.call_function("approx_top_k_estimate", "sketch", candidates)
     return (
         raw.where(has_client())
+        .groupBy("_batch_id", _bundle())
+        .agg(F.count("*").alias("rows"), sketch.alias("part"))
         .groupBy("_batch_id")
-        .agg(F.count("*").alias("batch_rows"), top.alias("top"))
-        .select("_batch_id", "batch_rows", F.inline("top").alias("id_cliente", "row_estimate"))
+        .agg(F.sum("rows").alias("batch_rows"), merged.alias("sketch"))
+        .select("_batch_id", "batch_rows", F.inline(top).alias("id_cliente", "row_estimate"))
         .where(F.col("row_estimate") >= F.col("batch_rows") * (0.75 * share))
         .select("_batch_id", "id_cliente", "batch_rows", "row_estimate")
     )
@@ -81,7 +95,13 @@ def cut_overlap(raw: DataFrame) -> DataFrame:
     """
     cuts = list_cuts(raw)
     content = F.theta_sketch_agg(F.xxhash64("transaction_id", "row_hash"), THETA_LG_K)
-    sketches = materialize(stage_cuts(raw, cuts).groupBy("cut_no").agg(F.count("*"), content))
+    sketches = materialize(
+        stage_cuts(raw, cuts)
+        .groupBy("cut_no", _bundle())
+        .agg(F.count("*").alias("rows"), content.alias("part"))
+        .groupBy("cut_no")
+        .agg(F.sum("rows"), F.theta_union_agg("part", THETA_LG_K))
+    )
     later = sketches.toDF("later_no", "later_rows", "later").where(F.col("later_no") > 1)
     earlier = sketches.toDF("earlier_no", "earlier_rows", "earlier")
     # Taking the shared part out of the union's own sample makes equal contents score exactly 1.
@@ -98,3 +118,7 @@ def cut_overlap(raw: DataFrame) -> DataFrame:
             (F.theta_sketch_estimate(both) / F.theta_sketch_estimate("either")).alias("similarity"),
         )
     )
+
+
+def _bundle() -> Column:
+    return F.floor(F.spark_partition_id() / TASKS_PER_BUNDLE).alias("bundle")

@@ -11,9 +11,7 @@ from cutbook.operators.ordering import with_neighbours
 from cutbook.operators.ranges import with_bounds_reached
 from cutbook.operators.rows import dedupe, with_copy
 from cutbook.plans.cuts import Cut, batch_of, file_of, list_loads, stage_cuts, time_of
-from cutbook.schemas import CORRECTED, DELETED, EVENT_COLUMNS, NEW, VALIDITY_COLUMNS
-
-VERSION_ORDER = ("valid_from", "version_id")
+from cutbook.schemas import CORRECTED, DELETED, EVENT_COLUMNS, NEW, VALIDITY_COLUMNS, VERSION_ORDER
 
 
 def with_succession(history: DataFrame, *carried: str) -> DataFrame:

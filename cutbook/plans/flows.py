@@ -16,7 +16,7 @@ from cutbook.operators.rows import top_per_key
 from cutbook.plans.cuts import Cut, file_of, list_loads, time_of
 from cutbook.plans.history import entries_and_exits, stepped
 from cutbook.schemas import INFLOW, OUTFLOW, TOTAL_TYPE
-from cutbook.sources.scratch import materialize
+from cutbook.scratch import materialize
 
 
 def net_flow(movements: DataFrame) -> DataFrame:

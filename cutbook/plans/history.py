@@ -9,13 +9,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutbook.functions.hashing import may_hash_ambiguously
-from cutbook.functions.instants import is_open, valid_at
-from cutbook.operators.changes import diff, merge_versions, version_runs
+from cutbook.functions.hashing import may_share_hash
+from cutbook.functions.instants import ever_valid, is_open, valid_at
+from cutbook.operators.changes import merge_versions, version_runs
+from cutbook.operators.ordering import with_neighbours
 from cutbook.operators.rows import dedupe, with_copy
 from cutbook.plans.cuts import Cut, file_of, list_cuts, stage_cuts, time_of
 from cutbook.plans.staging import stage_load
-from cutbook.schemas import BUSINESS_COLUMNS, HISTORY_COLUMNS, VALIDITY_COLUMNS
+from cutbook.schemas import BUSINESS_COLUMNS, HISTORY_COLUMNS, KEY_COLUMNS, VERSION_ORDER
 
 
 def build_history(raw: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
@@ -31,19 +32,6 @@ def merge_cuts(open_versions: DataFrame, raw: DataFrame, cuts: Sequence[Cut]) ->
     return merge_versions(open_versions, incoming, "transaction_id", "row_hash", F.lit(cuts[0].at))
 
 
-def preview_merge(open_versions: DataFrame, cut_rows: DataFrame) -> DataFrame:
-    """What merging a staged cut would do to each transaction, judged by its newest open version."""
-    stored = _newest_versions(open_versions)
-    compared = diff(stored, cut_rows, ["transaction_id"], "row_hash", ["id_cliente", "amount"])
-    return compared.select(
-        "transaction_id",
-        F.coalesce("new.id_cliente", "old.id_cliente").alias("id_cliente"),
-        "outcome",
-        F.col("old.amount").alias("stored_amount"),
-        F.col("new.amount").alias("cut_amount"),
-    )
-
-
 def live_positions(raw: DataFrame) -> DataFrame:
     """Product, fund, type and amount of the versions that are open after all cuts.
 
@@ -52,11 +40,9 @@ def live_positions(raw: DataFrame) -> DataFrame:
     transactions are followed through the earlier cuts.
     """
     cuts = list_cuts(raw)
-    needed = F.col("_batch_id").isin([cut.batch_id for cut in cuts[-1:]])
-    for name in ("id_cliente", "product", "fund"):
-        needed |= may_hash_ambiguously(F.col(name))
-    live = _versions(raw.where(needed), cuts).where(is_open())
-    return live.select("product", "fund", "type", "amount")
+    in_last_cut = F.col("_batch_id").isin([cut.batch_id for cut in cuts[-1:]])
+    versions = build_history(raw.where(in_last_cut | may_share_hash(KEY_COLUMNS)), cuts)
+    return versions.where(is_open()).select("product", "fund", "type", "amount")
 
 
 def history_by_file_name(raw: DataFrame) -> DataFrame:
@@ -84,10 +70,21 @@ def rolled_back(history: DataFrame, instant: datetime) -> DataFrame:
     )
 
 
+def repaired(history: DataFrame) -> DataFrame:
+    """The history without overlaps: a version ends at the latest when the next one starts.
+
+    Versions that never were valid are left out, as are those that this leaves no time.
+    """
+    versions = with_neighbours(
+        history.where(ever_valid()), ["transaction_id"], VERSION_ORDER, ["valid_from"]
+    )
+    shortened = versions.withColumn("valid_to", F.least("valid_to", "next.valid_from"))
+    return shortened.where(ever_valid()).select(*history.columns)
+
+
 def state_as_of(history: DataFrame, instant: datetime) -> DataFrame:
     """Each transaction as it was known at the instant; of overlapping versions, the newest."""
-    known = _newest_versions(history.where(valid_at(instant)))
-    return known.select("transaction_id", "version_id", *BUSINESS_COLUMNS, *VALIDITY_COLUMNS)
+    return newest_versions(history.where(valid_at(instant)))
 
 
 def entries_and_exits(history: DataFrame) -> DataFrame:
@@ -97,12 +94,12 @@ def entries_and_exits(history: DataFrame) -> DataFrame:
     answered by one running total. A version that never was valid takes no step.
     """
     exits = F.col("_exits")
-    ever_valid = history.where(is_open() | (F.col("valid_to") > F.col("valid_from")))
     steps = {
         "at": F.when(exits, F.col("valid_to")).otherwise(F.col("valid_from")),
         "step": F.when(exits, -1).otherwise(1),
     }
-    return with_copy(ever_valid, ~is_open(), "_exits").withColumns(steps).drop("_exits")
+    versions = with_copy(history.where(ever_valid()), ~is_open(), "_exits")
+    return versions.withColumns(steps).drop("_exits")
 
 
 def stepped(value: Column) -> Column:
@@ -110,7 +107,8 @@ def stepped(value: Column) -> Column:
     return F.when(F.col("step") < 0, -value).otherwise(value)
 
 
-def _newest_versions(versions: DataFrame) -> DataFrame:
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Of each transaction's versions, the one that started last."""
     return dedupe(versions, ["transaction_id"], [F.desc("valid_from"), F.desc("version_id")])
 
 

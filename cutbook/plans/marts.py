@@ -11,7 +11,7 @@ from cutbook.functions.money import exact_average
 from cutbook.operators.ordering import nulls_last, with_row_number
 from cutbook.plans.events import first_of_each_client
 from cutbook.schemas import BUSINESS_COLUMNS, CORRECTED, NEW
-from cutbook.sources.scratch import materialize
+from cutbook.scratch import materialize
 
 OTHER_FUND, NO_FUND = "other_fund", "no_fund"
 

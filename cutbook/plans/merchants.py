@@ -7,7 +7,7 @@ from cutbook.functions.cleaning import normalize_name
 from cutbook.operators.components import component_roots
 from cutbook.operators.joins import lookup
 from cutbook.operators.spelling import one_edit_links
-from cutbook.sources.scratch import materialize
+from cutbook.scratch import materialize
 
 
 def merchant_name_groups(raw: DataFrame) -> DataFrame:

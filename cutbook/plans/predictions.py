@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from cutbook.functions.instants import utc_date
 from cutbook.operators.learning import category_terms, fit_probability, word_terms
-from cutbook.plans.events import VERSION_ORDER
-from cutbook.schemas import INFLOW, OUTFLOW
-from cutbook.sources.scratch import materialize
+from cutbook.schemas import INFLOW, OUTFLOW, VERSION_ORDER
+from cutbook.scratch import materialize
 
 TRAIN, TEST, UNKNOWN = "train", "test", "unknown"
 

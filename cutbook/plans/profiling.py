@@ -1,14 +1,16 @@
 """Describe landing files and loads as they are, before any cleaning."""
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cutbook.listings import listing_frame
+from cutbook.plans.conforming import union_cuts
+from cutbook.plans.cuts import list_loads
 from cutbook.schemas import CUT_COLUMNS
-from cutbook.sources.landing import Landing, union_cuts
-from cutbook.sources.listings import listing_frame
 
 ALL_FILES = "all"
 
@@ -20,20 +22,20 @@ _KINDS = {
 }
 
 
-def profile_files(landing: Landing, ledger: DataFrame) -> DataFrame:
+def profile_files(cuts: Mapping[str, DataFrame], ledger: DataFrame) -> DataFrame:
     """Rows, distinct clients and column names of each landing file, and of all together."""
-    cuts, pending = landing.read_each(), landing.pending(ledger)
+    spark, loaded = ledger.sparkSession, {load.filename for load in list_loads(ledger)}
     columns = {name: list(_kinds_by_column(cut)) for name, cut in cuts.items()}
-    files = [(name, ",".join(names), name in pending) for name, names in columns.items()]
+    files = [(name, ",".join(names), name not in loaded) for name, names in columns.items()]
     files.append((ALL_FILES, ",".join(sorted(set().union(*columns.values()))), None))
     counts = (
-        union_cuts(landing.spark, cuts)
+        union_cuts(spark, cuts)
         .rollup("_source_file")
         .agg(F.count("*").alias("rows"), F.count_distinct(F.struct("id_cliente")).alias("clients"))
         .withColumn("filename", F.coalesce("_source_file", F.lit(ALL_FILES)))
     )
     return (
-        listing_frame(landing.spark, files, "filename string, column_names string, pending boolean")
+        listing_frame(spark, files, "filename string, column_names string, pending boolean")
         .join(counts, "filename", "left")
         .select(
             "filename",
@@ -45,9 +47,8 @@ def profile_files(landing: Landing, ledger: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift(landing: Landing) -> DataFrame:
+def schema_drift(spark: SparkSession, cuts: Mapping[str, DataFrame]) -> DataFrame:
     """Each landing file's columns against those expected and those of the file before it."""
-    cuts = landing.read_each()
     findings, earlier = [], None
     for name, cut in cuts.items():
         kinds = _kinds_by_column(cut)
@@ -57,13 +58,11 @@ def schema_drift(landing: Landing) -> DataFrame:
         earlier = kinds
 
     key = "filename string, column_name string"
-    report = listing_frame(
-        landing.spark, findings, f"{key}, status string, kind string, drifted boolean"
-    )
+    report = listing_frame(spark, findings, f"{key}, status string, kind string, drifted boolean")
     counts = reduce(
         DataFrame.union,
         [_filled_counts(name, cut) for name, cut in cuts.items()],
-        listing_frame(landing.spark, [], f"{key}, filled bigint"),
+        listing_frame(spark, [], f"{key}, filled bigint"),
     )
     return report.join(counts, ["filename", "column_name"], "left").select(
         *report.columns[:-1], F.zeroifnull("filled").alias("filled_count"), "drifted"

@@ -1,12 +1,13 @@
 """The checks that end every run, and the audits that list what is wrong with a layer."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutbook.functions.cleaning import is_blank, normalize_name
-from cutbook.functions.hashing import hash_of, row_hash, transaction_id
+from cutbook.functions.hashing import hash_of, may_share_hash, row_hash, transaction_id
 from cutbook.functions.instants import is_open, utc_date
 from cutbook.operators import checks
 from cutbook.operators.checks import WARN
@@ -24,7 +25,7 @@ from cutbook.schemas import (
     VALIDITY_COLUMNS,
     VALUE_COLUMNS,
 )
-from cutbook.sources.scratch import materialize
+from cutbook.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -145,12 +146,15 @@ def duplicate_keys(raw: DataFrame) -> DataFrame:
 
 
 def hash_ambiguities(raw: DataFrame) -> DataFrame:
-    """Hashes that stand for more than one combination of values."""
-    rows = clean(raw.where(has_client()))
+    """Hashes whose input text stands for more than one combination of values.
 
-    def shared(kind: str, columns: tuple[str, ...]) -> DataFrame:
+    Only free text can blur that input, so rows whose free text is harmless are not even cleaned.
+    """
+
+    def shared(kind: str, columns: Sequence[str]) -> DataFrame:
         return (
-            rows.groupBy(*columns)
+            clean(raw.where(has_client() & may_share_hash(columns)))
+            .groupBy(*columns)
             .count()
             .groupBy(F.lit(kind).alias("hash_kind"), hash_of(columns).alias("hash_value"))
             .agg(F.count("*").alias("combination_count"), F.sum("count").alias("row_count"))

@@ -8,7 +8,7 @@ from cutbook.operators.learning import Centres, nearest_centre, refine_centres
 from cutbook.operators.ordering import with_row_number
 from cutbook.operators.ranges import with_bounds_reached
 from cutbook.schemas import INFLOW
-from cutbook.sources.scratch import materialize
+from cutbook.scratch import materialize
 
 MEASURES = ("activity", "amount_level", "inflow_share")
 _SCALED = tuple(f"scaled_{name}" for name in MEASURES)

@@ -10,7 +10,7 @@ from cutbook.functions.instants import is_open
 from cutbook.operators.ordering import nulls_last, with_row_number
 from cutbook.plans.events import label_by_client
 from cutbook.plans.staging import stage
-from cutbook.sources.scratch import materialize
+from cutbook.scratch import materialize
 
 _DETAILS = ("product", "fund", "type", "description", "commercial_name", "_source_file")
 

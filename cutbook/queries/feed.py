@@ -5,7 +5,7 @@ Queries on cut files look in `landing` if it is given, and otherwise in the expo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cutbook.plans import comparisons, history, profiling
+from cutbook.plans import comparisons, profiling
 from cutbook.schemas import STAGED_COLUMNS
 from cutbook.sources import tables
 
@@ -15,7 +15,7 @@ def profile_cut_files(spark: SparkSession, folder: str, landing: str | None = No
 
     Nothing is cleaned first. One more row, named `all`, covers the files together.
     """
-    files = tables.landing(spark, folder, landing)
+    files = tables.landing(spark, folder, landing).read_each()
     return profiling.profile_files(files, tables.ledger(spark, folder))
 
 
@@ -24,7 +24,7 @@ def schema_drift_report(spark: SparkSession, folder: str, landing: str | None =
 
     Loading tolerates all three in silence, although a missing column changes every transaction.
     """
-    return profiling.schema_drift(tables.landing(spark, folder, landing))
+    return profiling.schema_drift(spark, tables.landing(spark, folder, landing).read_each())
 
 
 def resent_file_changes(spark: SparkSession, folder: str, landing: str | None = None) -> DataFrame:
@@ -32,8 +32,9 @@ def resent_file_changes(spark: SparkSession, folder: str, landing: str | None =
 
     A name is loaded only once, so these are the changes that the warehouse has passed over.
     """
-    files, ledger = tables.landing(spark, folder, landing), tables.ledger(spark, folder)
-    return comparisons.resent_changes(files, ledger, tables.raw(spark, folder))
+    files = tables.landing(spark, folder, landing).read_each()
+    ledger, raw = tables.ledger(spark, folder), tables.raw(spark, folder)
+    return comparisons.resent_changes(files, ledger, raw)
 
 
 def cut_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +70,7 @@ def merge_preview(spark: SparkSession, folder: str) -> DataFrame:
 
     Each is new, corrected, deleted or unchanged. Nothing is written.
     """
-    return history.preview_merge(tables.live(spark, folder), latest_cut(spark, folder))
+    return comparisons.preview_merge(tables.live(spark, folder), latest_cut(spark, folder))
 
 
 def diff_latest_cuts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Pages, clients and past states, as the read service and auditors ask for them."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cutbook.jobs.publishing import export_by_date
-from cutbook.plans import history, lookups, tracing
+from cutbook.plans import comparisons, history, lookups, tracing
+from cutbook.schemas import BUSINESS_COLUMNS, VALIDITY_COLUMNS
+from cutbook.scratch import scratch_path
 from cutbook.sources import tables
-from cutbook.sources.scratch import scratch_path
 
 OMNIBUS_ACCOUNT = "CLI0000007"
 AUDIT_INSTANT = datetime(2025, 2, 10, 12, tzinfo=UTC)
@@ -46,7 +47,20 @@ def state_as_of(spark: SparkSession, folder: str, instant: datetime = AUDIT_INST
 
     The instant is one of the warehouse's knowledge, not a business date.
     """
-    return history.state_as_of(tables.history(spark, folder), instant)
+    known = history.state_as_of(tables.history(spark, folder), instant)
+    return known.select("transaction_id", "version_id", *BUSINESS_COLUMNS, *VALIDITY_COLUMNS)
+
+
+def changes_between(
+    spark: SparkSession, folder: str, start: datetime = AUDIT_INSTANT, days: float = 7
+) -> DataFrame:
+    """The transactions that were added, corrected or deleted in the days after an instant.
+
+    Only the two ends are compared, so changes that cancelled out do not appear. That is what it
+    takes to explain why two copies of a report differ.
+    """
+    end = start + timedelta(days=days)
+    return comparisons.changes_between(tables.history(spark, folder), start, end)
 
 
 def page_requests(spark: SparkSession, folder: str) -> DataFrame:

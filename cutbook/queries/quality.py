@@ -6,8 +6,8 @@ from cutbook.plans import quality
 from cutbook.plans.events import label_by_client
 from cutbook.plans.marts import current_transactions
 from cutbook.plans.staging import stage
+from cutbook.scratch import scratch_path
 from cutbook.sources import tables
-from cutbook.sources.scratch import scratch_path
 from cutbook.sources.stored import StoredTable
 
 

@@ -14,8 +14,8 @@ from cutbook.jobs.daily import run_daily
 from cutbook.jobs.loading import load_pending, night_after
 from cutbook.plans.history import history_by_file_name
 from cutbook.schemas import CUT_COLUMNS, HISTORY_SCHEMA
+from cutbook.scratch import scratch_path
 from cutbook.sources import tables
-from cutbook.sources.scratch import scratch_path
 from cutbook.sources.stored import StoredTable
 from cutbook.sources.warehouse import VersionTable
 
@@ -125,6 +125,16 @@ def rollback_snapshot(
     return stored.read()
 
 
+def repair_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history after everything that `history_violations` reports has been put right.
+
+    Where versions overlap the newer one prevails, so no transaction counts twice any more.
+    """
+    stored = tables.continued_warehouse(spark, folder).history
+    history.repair(stored)
+    return stored.read()
+
+
 def publish_marts(spark: SparkSession, folder: str, namespace: str = "export_marts") -> DataFrame:
     """The row counts and control totals of the four marts, read back by name after publishing.
 

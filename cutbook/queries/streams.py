@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cutbook.jobs.loading import night_after
 from cutbook.schemas import STAGED_COLUMNS
+from cutbook.scratch import scratch_path
 from cutbook.sources import tables
-from cutbook.sources.scratch import scratch_path
 from cutbook.streaming.cuts import ChangeFeed, NetFlowDashboard
 from cutbook.streaming.landing import watch_landing
 from cutbook.streaming.rows import FaultMonitor, StagedTable

@@ -17,8 +17,12 @@ BUSINESS_COLUMNS = tuple("movement_date" if name == "date" else name for name in
 KEY_COLUMNS = ("id_cliente", "movement_date", "product", "fund", "type")
 # The values that a later cut may correct, in hash order.
 VALUE_COLUMNS = ("amount", "description", "commercial_name")
+# The values that can still be any text after cleaning.
+FREE_TEXT_COLUMNS = ("id_cliente", "product", "description", "fund", "commercial_name")
 LINEAGE_COLUMNS = ("_source_file", "_batch_id", "_loaded_at")
 VALIDITY_COLUMNS = ("valid_from", "valid_to")
+# Puts the versions of one transaction in order, even those of a damaged history.
+VERSION_ORDER = ("valid_from", "version_id")
 
 STAGED_COLUMNS = ("transaction_id", *BUSINESS_COLUMNS, *LINEAGE_COLUMNS, "row_hash")
 HISTORY_COLUMNS = (

@@ -1 +1 @@
-"""Where data is read from and written to: landing files, warehouse tables, scratch space."""
+"""Where data is read from and written to: landing files, warehouse tables and exports."""

@@ -13,8 +13,8 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from cutbook.listings import listing_frame
 from cutbook.sources.files import Location
-from cutbook.sources.listings import listing_frame
 
 _WHOLE = "all"
 _PART_COLUMN = "part"

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cutbook.functions.instants import is_open
 from cutbook.schemas import HISTORY_SCHEMA, LEDGER_SCHEMA, RAW_SCHEMA, REQUEST_SCHEMA
+from cutbook.scratch import scratch_path
 from cutbook.sources.files import Location
 from cutbook.sources.landing import Landing
-from cutbook.sources.scratch import scratch_path
 from cutbook.sources.warehouse import Warehouse
 
 RAW = "raw_transactions"

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutbook.functions.instants import is_open, load_month
+from cutbook.listings import collect_listing
 from cutbook.schemas import HISTORY_SCHEMA, LEDGER_SCHEMA, RAW_SCHEMA, SUSPECT_SCHEMA, TRAIL_SCHEMA
 from cutbook.sources.files import Location
-from cutbook.sources.listings import collect_listing
 from cutbook.sources.stored import StoredTable
 
 _OPEN, _CLOSED = "open", "closed"
@@ -100,6 +100,11 @@ class VersionTable:
         """Put `versions` in the place of the whole history."""
         self._write(versions, [_OPEN, _CLOSED], notes)
 
+    def compact(self) -> None:
+        """Rewrite the closed versions, of which every update adds small files, into larger ones."""
+        closed = self.stored.read([_CLOSED]).where(~is_open())
+        self._write(closed.hint("rebalance"), [_CLOSED], self.stored.notes())
+
     def _write(self, versions: DataFrame, replacing: list[str], notes: dict) -> None:
         self.stored.write(versions, F.when(is_open(), _OPEN).otherwise(_CLOSED), replacing, notes)
 

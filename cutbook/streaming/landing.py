@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cutbook.jobs.daily import ingest
 from cutbook.jobs.loading import Clock, wall_clock
+from cutbook.listings import collect_listing
 from cutbook.sources.landing import Landing
-from cutbook.sources.listings import collect_listing
 from cutbook.sources.warehouse import Warehouse
 from cutbook.streaming.runner import file_stream, start
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cutbook.listings import collect_listing
 from cutbook.plans.quality import daily_faults
 from cutbook.plans.staging import identify, keep_last
 from cutbook.schemas import STAGED_SCHEMA
-from cutbook.sources.listings import collect_listing
 from cutbook.streaming.runner import StreamedTable, start
 
 

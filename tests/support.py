@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutbook.listings import listing_frame
 from cutbook.sources.files import Location
-from cutbook.sources.listings import listing_frame
 
 TABLES = (
     "raw_transactions",

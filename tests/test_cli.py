@@ -5,10 +5,12 @@ import pytest
 from cutbook import cli
 from cutbook.operators.checks import ChecksFailed
 from cutbook.queries.catalog import named_queries
+from cutbook.queries.quality import history_violations
 from cutbook.sources import tables
 from cutbook.sources.warehouse import Warehouse
 from cutbook.streaming.cuts import NetFlowDashboard
 from tests.scenario import FIRST, SECOND, deliver, raw_rows
+from tests.support import bag
 
 
 @pytest.fixture
@@ -49,13 +51,18 @@ def test_the_life_of_a_warehouse(spark, cutbook, tmp_path):
     assert unused and not unused & in_use
 
 
-def test_an_export_can_be_adopted(spark, cutbook, tmp_path, awkward):
+def test_an_export_can_be_adopted_and_repaired(spark, cutbook, tmp_path, awkward):
     cutbook("adopt", awkward, tmp_path)
     adopted = str(tmp_path)
     assert tables.history(spark, adopted).count() == tables.history(spark, awkward).count()
     held = tables.raw(spark, adopted, with_unfinished=True).count()
     assert tables.raw(spark, adopted).count() < held == tables.raw(spark, awkward).count()
 
+    cutbook("compact", tmp_path)
+    assert bag(history_violations(spark, adopted)) == bag(history_violations(spark, awkward))
+    cutbook("repair", tmp_path)
+    assert history_violations(spark, adopted).isEmpty()
+
 
 def test_a_table_can_follow_raw_rows(spark, cutbook, tmp_path):
     raw_rows(spark).write.parquet(str(tmp_path / "source"))

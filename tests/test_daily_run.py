@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
-from cutbook.jobs import archiving, checking, publishing
+from cutbook.jobs import archiving, checking, history, publishing
 from cutbook.jobs.daily import run_daily
-from cutbook.jobs.loading import load_pending, night_after
+from cutbook.jobs.loading import forget_loads, load_pending, night_after
 from cutbook.operators import checks
 from cutbook.plans import quality
 from cutbook.plans.flows import net_flow_report
@@ -163,12 +164,25 @@ def test_an_unreadable_file_stops_the_run_before_later_files(spark, tmp_path):
 
 
 def test_a_failed_check_fails_the_run_after_publishing(spark, tmp_path, monkeypatch):
-    for module in (quality, checking):
-        monkeypatch.setattr(module, "staging_checks", lambda: [checks.not_null("amount")])
-    site = Site(spark, tmp_path, SECOND)
-    with pytest.raises(checks.ChecksFailed, match="staging.amount_not_null"):
+    site, strict = Site(spark, tmp_path, FIRST), checks.forbid("small", F.col("amount") > 50)
+    with monkeypatch.context() as patch, pytest.raises(checks.ChecksFailed, match="staging.small"):
+        patch.setattr(quality, "staging_checks", lambda: [strict])
         site.run()
     assert site.mart(publishing.CURRENT).count() == 4
+    # With other checks the load is examined anew.
+    assert failures(checking.check_warehouse(site.warehouse)) == {"amount_not_zero_when_typed": 1}
+
+
+def test_a_truncated_file_can_be_undone_and_loaded_afresh(spark, tmp_path):
+    site = Site(spark, tmp_path, FIRST)
+    deliver(site.folder, SECOND, FILES[SECOND][:3])
+    site.run()
+    history.roll_back(site.warehouse.history, CUTS[0].at)
+    forget_loads(site.warehouse, CUTS[0].at)
+    deliver(site.folder, SECOND)
+    assert failures(site.run()) == {"amount_not_null": 1, "amount_not_zero_when_typed": 1}
+    summary = site.mart(publishing.CHANGE_SUMMARY).drop("_batch_id")
+    assert sorted(tuples(summary)) == EVENT_COUNTS[:4]
 
 
 def test_archived_loads_are_still_merged_but_no_longer_checked(spark, tmp_path):

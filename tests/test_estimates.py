@@ -14,6 +14,11 @@ from cutbook.sources import tables
 from tests.support import records, run_sql, tuples
 
 
+@pytest.fixture(autouse=True)
+def several_bundles(monkeypatch):
+    monkeypatch.setattr(estimates, "TASKS_PER_BUNDLE", 2)
+
+
 @pytest.fixture(scope="module", params=["large_sample", "awkward"])
 def folder(request):
     return request.getfixturevalue(request.param)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cutbook.functions import cleaning
-from cutbook.functions.hashing import may_hash_ambiguously, row_hash, transaction_id
+from cutbook.functions.hashing import may_share_hash, row_hash, transaction_id
 from cutbook.functions.instants import load_month, utc_date
 from cutbook.functions.money import exact_average
 from cutbook.functions.text import as_text
@@ -75,9 +75,10 @@ def test_hashes_keep_their_stored_format(spark):
     assert hashes[2] == (md5("C3|2024-03-04|FIC|~|entrada"), md5("~|~|~"))
 
 
-def test_everything_that_cleans_to_null_may_hash_ambiguously(spark):
-    assert all(applied(spark, may_hash_ambiguously, [None, "", " ", " \t\n", " ~ ", "a|b"]))
-    assert not any(applied(spark, may_hash_ambiguously, ["CDT", " a b ", "ñ"]))
+def test_null_marks_separators_and_all_that_cleans_to_null_may_share_a_hash(spark):
+    blurring, harmless = [None, "", " ", " \t\n", " ~ ", "a|b"], ["CDT", " a b ", "ñ"]
+    rows = table(spark, [(text,) for text in blurring + harmless], "fund string")
+    assert tuples(rows.where(may_share_hash(["fund", "type"]))) == [(text,) for text in blurring]
 
 
 def test_doubles_become_their_shortest_plain_decimal(spark):

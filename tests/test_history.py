@@ -111,6 +111,15 @@ def test_a_rollback_makes_later_loads_outstanding_again(spark, raw, staged, stor
     assert bag(stored.read()) == complete
 
 
+def test_compacting_keeps_rows_and_progress(spark, raw, stored):
+    for count in (2, 4):
+        history.catch_up(stored, raw, ledger_of(spark, CUTS[:count]))
+    before, notes = stored.read(), stored.stored.notes()
+    stored.compact()
+    assert (bag(stored.read()), stored.stored.notes()) == (bag(before), notes)
+    assert len(stored.read().inputFiles()) < len(before.inputFiles())
+
+
 def test_the_trail_kept_in_steps_equals_the_labelled_history(spark, raw, tmp_path):
     trail = VersionTable(spark, str(tmp_path), TRAIL_SCHEMA)
     for held in (CUTS[:1], CUTS[:3], CUTS[2:3], CUTS[3:4], CUTS[4:]):

@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cutbook.sources import listings
-from cutbook.sources.landing import Landing, conform, union_cuts
-from cutbook.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, shared_folder
+from cutbook import listings
+from cutbook.plans.conforming import conform, union_cuts
+from cutbook.scratch import CHECKPOINT_SETTING, materialize, scratch_path, shared_folder
+from cutbook.sources.landing import Landing
 from cutbook.sources.stored import StoredTable
 from tests.scenario import deliver
 from tests.support import Stopped, failing_commits, records, table, tuples
