@@ -67,8 +67,11 @@ TYPED_CUT_VALUES = {
 }
 
 
-def write_awkward_export(folder: Path, like: str, seed: int = 7) -> str:
-    """Write every table, with the schema that it has in the export `like`."""
+def write_awkward_export(folder: Path, like: str, seed: int = 7, hot: bool = False) -> str:
+    """Write every table, with the schema that it has in the export `like`.
+
+    If `hot`, a single transaction has half of all versions.
+    """
     rng = random.Random(seed)
 
     def draw(count: int, id_column: str, values: dict) -> list[dict]:
@@ -93,6 +96,8 @@ def write_awkward_export(folder: Path, like: str, seed: int = 7) -> str:
     ledger += [(f"h{n}", f"old{n}", at) for n, at in enumerate(INSTANTS[2:] * 2)]
     ledger += [("cut_20250304.parquet", "b9", start + timedelta(days=1))]
     transaction_ids = [f"{number:03x}"[::-1] for number in range(150)]
+    if hot:
+        transaction_ids += transaction_ids[:1] * len(transaction_ids)
     tables = {
         "raw_transactions": raw,
         "processed_files": [dict(zip(("filename", "batch_id", "processed_at"), e)) for e in ledger],

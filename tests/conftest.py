@@ -49,3 +49,9 @@ def large_sample(data_root) -> str:
 def awkward(tmp_path_factory, sample) -> str:
     """An export in which ties, nulls and ambiguous hashes are the rule."""
     return write_awkward_export(tmp_path_factory.mktemp("awkward"), sample)
+
+
+@pytest.fixture(scope="session")
+def lopsided(tmp_path_factory, sample) -> str:
+    """An awkward export whose history is dominated by one transaction."""
+    return write_awkward_export(tmp_path_factory.mktemp("lopsided"), sample, seed=8, hot=True)

@@ -2,23 +2,52 @@
 
 import pytest
 
+from cutbook.operators import joins, ordering
 from cutbook.queries import sql
 from cutbook.queries.catalog import named_queries
-from tests.support import assert_same_table, plan_of, run_sql
+from tests.support import assert_same_table, plan_of, run_sql, settings
 
 # Steps that pair every row with every other, or that hand rows to Python.
 SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python")
+# The queries whose plan is another once groups are too large for a task or tables for a broadcast.
+SIZE_DEPENDENT = (
+    "amount_outliers",
+    "client_lookups_as_of",
+    "client_running_balance",
+    "correction_details",
+    "current_by_date_export",
+    "history_by_transaction",
+    "history_violations",
+    "insights_by_product",
+    "movement_lineage",
+    "page_requests",
+    "repair_history",
+    "resume_after_stop",
+    "reverted_corrections",
+    "trace_client",
+    "version_lifetimes",
+)
 
 
-@pytest.mark.parametrize("export", ["sample", "awkward"])
-@pytest.mark.parametrize("name", sql.names())
-def test_query_equals_its_statement(spark, request, name, export):
-    folder = request.getfixturevalue(export)
+def assert_equals_statement(spark, name: str, folder: str) -> None:
     expected = run_sql(folder, sql.statement(name))
     actual = named_queries()[name](spark, folder)
-    if name in ("initial_run", "load_pending_cuts"):
+    if name in sql.WITHOUT_BATCH_ID:
         actual = actual.drop("_batch_id")
-        expected = expected.select(actual.columns)
     assert_same_table(actual.toArrow(), expected)
     plan = plan_of(actual)
     assert [step for step in SLOW_STEPS if step in plan] == []
+
+
+@pytest.mark.parametrize("export", ["sample", "awkward"])
+@pytest.mark.parametrize("name", sql.names())
+def test_query_equals_its_statement(spark, request, name, export):
+    assert_equals_statement(spark, name, request.getfixturevalue(export))
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_the_plan_for_large_data_gives_the_same_rows(spark, monkeypatch, lopsided, name):
+    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_equals_statement(spark, name, lopsided)
