@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from cutbook.jobs import archiving, history, publishing
@@ -46,6 +47,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.command(args)
     except UsageError as problem:
         parser.error(str(problem))
+    except AnalysisException as problem:
+        # A missing table or column, which the first line names.
+        parser.error(str(problem).strip().splitlines()[0])
     except ChecksFailed as failure:
         failure.report.show(truncate=False)
         log.error("%s", failure)

@@ -1,5 +1,6 @@
 """The daily run: from new files in the landing folder to checked marts."""
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from cutbook.jobs.loading import Clock, load_file, wall_clock
 from cutbook.sources.landing import Landing
 from cutbook.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def run_daily(
     landing: Landing,
@@ -24,7 +27,10 @@ def run_daily(
     severity error raises ChecksFailed, after the marts have been published.
     """
     warehouse.create()
-    ingest(landing, warehouse, landing.pending(warehouse.ledger.read()), clock)
+    pending = landing.pending(warehouse.ledger.read())
+    if not pending:
+        log.warning("no new cut files in %s", landing.location.path)
+    ingest(landing, warehouse, pending, clock)
     publishing.publish_staging(warehouse.loaded_rows())
     publishing.publish_marts(warehouse, namespace)
     return check_warehouse(warehouse)
@@ -34,7 +40,9 @@ def ingest(landing: Landing, warehouse: Warehouse, filenames: Iterable[str], clo
     """Load and merge the files one at a time, after any load that an earlier run left unmerged."""
     history = warehouse.history
     if left_over := outstanding_loads(history, warehouse.ledger.read()):
+        log.info("catching up on %d loads that an earlier run did not merge", len(left_over))
         merge_loads(history, warehouse.all_rows(), left_over)
     for filename in filenames:
         load = load_file(landing, warehouse, filename, clock)
         merge_loads(history, warehouse.raw.read_load(load.batch_id, load.at), [load])
+        log.info("merged %s", filename)

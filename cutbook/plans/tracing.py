@@ -20,14 +20,15 @@ def trace_client(raw: DataFrame, history: DataFrame, client: str) -> DataFrame:
     is_client = F.col("id_cliente") == client
     # A row can only be displaced in staging by one whose hash input starts the same way.
     rivals = raw.where(F.col("id_cliente").contains(client.split(SEPARATOR)[0]))
-    staged, versions = stage(rivals).where(is_client), history.where(is_client)
-    stored = _layer("raw", raw.where(is_client), "_row_index", "date").unionByName(
-        _layer("snapshot", versions, "version_id", "movement_date")
-    )
-    derived = _layer("staging", staged, "_row_index", "movement_date").unionByName(
-        _layer("history", label_by_client(versions), "version_id", "movement_date")
-    )
-    rows = stored.unionByName(materialize(derived))
+    versions = history.where(is_client)
+    layers = [
+        _layer("raw", raw.where(is_client), "_row_index", "date"),
+        _layer("staging", stage(rivals).where(is_client), "_row_index", "movement_date"),
+        _layer("snapshot", versions, "version_id", "movement_date"),
+        _layer("history", label_by_client(versions), "version_id", "movement_date"),
+    ]
+    # Numbering reads its input several times, which must not mean searching raw each time.
+    rows = materialize(reduce(DataFrame.unionByName, layers))
     order = [*nulls_last("date_text"), "_loaded_at", "record_id"]
     return with_row_number(rows, ["layer"], order, "position").select(
         "layer", "record_id", "position", "date_text", "amount_text", *_DETAILS, "event_type"

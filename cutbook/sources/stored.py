@@ -7,7 +7,6 @@ make up the table. Nothing is changed in place or deleted. One job writes to a t
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
@@ -117,12 +116,12 @@ class StoredTable:
 
     def _latest(self) -> _Commit:
         """Commits are numbered without gaps, so the last is found without listing them all."""
-        beyond = 1
-        while self._commit_file(beyond).exists():
-            beyond *= 2
-        number = beyond // 2 + bisect_left(
-            range(beyond // 2 + 1, beyond), True, key=lambda n: not self._commit_file(n).exists()
-        )
+        number, stride = 0, 1
+        while stride:
+            if self._commit_file(number + stride).exists():
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
         return _Commit(**json.loads(self._commit_file(number).read_text())) if number else _Commit()
 
     def _commit(self, base: _Commit, schema: str | None, parts: dict, notes: dict | None) -> None:

@@ -89,6 +89,7 @@ def test_a_failed_check_sets_the_exit_status(spark, cutbook, monkeypatch, tmp_pa
     [
         ["query", "net_flow", ".", "--set", "colour=red"],
         ["query", "transactions_page", ".", "--set", "limit=many"],
+        ["query", "net_flow", "no-such-folder"],
         ["rebuild", "no-such-warehouse"],
     ],
 )

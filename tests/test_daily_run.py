@@ -139,9 +139,10 @@ def test_a_run_that_stops_before_each_commit_ends_with_the_same_tables(spark, tm
     assert bag(loads.select("status")) == {("matched",): 3, ("not_in_ledger",): 3}
 
 
-def test_an_empty_landing_folder_is_a_success(spark, tmp_path):
+def test_an_empty_landing_folder_is_a_success_with_a_warning(spark, tmp_path, caplog):
     site = Site(spark, tmp_path)
     assert failures(site.run()) == {}
+    assert "no new cut files" in caplog.text
     assert not any(site.contents())
 
 
