@@ -1,3 +1,7 @@
-"""Change tracking and reporting for financial movements that arrive as full daily cuts."""
+"""Change tracking and reporting for financial movements that arrive as full daily cuts.
+
+Start with `cutbook.jobs.daily.run_daily` to keep a warehouse, and with `cutbook.queries` to ask
+questions of it. The README explains the input and the layers.
+"""
 
 __version__ = "0.1.0"

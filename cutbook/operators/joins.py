@@ -12,14 +12,15 @@ _BYTES_PER_FIELD = 16
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialize and measure a flat table, and mark it for broadcast only if it is small.
+    """Materialize and measure a flat table, and mark it for a broadcast or a shuffled join.
 
-    Left to itself Spark would find that out too, but only after shuffling the other side.
+    Left to itself Spark goes by an estimate, which for a filtered or checkpointed table can be far
+    off either way.
     """
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)))
     stored, size = materialize_measured(rows, F.sum(row_bytes))
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored.hint("merge")
 
 
 def lookup(

@@ -20,7 +20,9 @@ HLL_LG_K = 14
 KLL_K = 4096
 # Standard error at most 0.004 of a similarity.
 THETA_LG_K = 14
+
 TASKS_PER_BUNDLE = 500
+CUTS_PER_BLOCK = 32
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -91,7 +93,8 @@ def heavy_clients(raw: DataFrame, share: float = 0.01) -> DataFrame:
 def cut_overlap(raw: DataFrame) -> DataFrame:
     """The Jaccard similarity of each cut's content with that of every earlier cut.
 
-    Rows are read once, into one sketch per cut; only sketches are compared.
+    Rows are read once, into one sketch per cut; only sketches are compared. Each is sent to whole
+    blocks of earlier cuts, so that it is not shuffled once for every pair.
     """
     cuts = list_cuts(raw)
     content = F.theta_sketch_agg(F.xxhash64("transaction_id", "row_hash"), THETA_LG_K)
@@ -102,13 +105,15 @@ def cut_overlap(raw: DataFrame) -> DataFrame:
         .groupBy("cut_no")
         .agg(F.sum("rows"), F.theta_union_agg("part", THETA_LG_K))
     )
-    later = sketches.toDF("later_no", "later_rows", "later").where(F.col("later_no") > 1)
-    earlier = sketches.toDF("earlier_no", "earlier_rows", "earlier")
+    own_block = F.floor(F.col("cut_no") / CUTS_PER_BLOCK)
+    earlier = sketches.withColumn("block", own_block)
+    later = sketches.withColumn("block", F.explode(F.sequence(F.lit(0), own_block)))
     # Taking the shared part out of the union's own sample makes equal contents score exactly 1.
     both = F.theta_intersection(F.theta_intersection("earlier", "later"), "either")
     return (
-        later.withColumn("earlier_no", F.explode(F.sequence(F.lit(1), F.col("later_no") - 1)))
-        .join(earlier, "earlier_no")
+        later.toDF("later_no", "later_rows", "later", "block")
+        .join(earlier.toDF("earlier_no", "earlier_rows", "earlier", "block"), "block")
+        .where(F.col("earlier_no") < F.col("later_no"))
         .withColumn("either", F.theta_union("earlier", "later", THETA_LG_K))
         .select(
             batch_of(cuts, F.col("earlier_no")).alias("earlier_batch_id"),

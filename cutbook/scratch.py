@@ -37,3 +37,15 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, i
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("value")))
     return stored, observation.get["value"] or 0
+
+
+def write_through(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but by way of a Parquet table, whose true size Spark then knows.
+
+    Loops need this. A checkpoint keeps the size estimate of its plan, and as every join multiplies
+    estimates, these soon have so many digits that planning never ends.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "pass")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -15,7 +15,8 @@ from tests.support import records, run_sql, tuples
 
 
 @pytest.fixture(autouse=True)
-def several_bundles(monkeypatch):
+def several_bundles_and_blocks(monkeypatch):
+    monkeypatch.setattr(estimates, "CUTS_PER_BLOCK", 4)
     monkeypatch.setattr(estimates, "TASKS_PER_BUNDLE", 2)
 
 

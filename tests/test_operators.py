@@ -59,6 +59,11 @@ def test_components_of_chains_stars_and_cycles(spark):
     assert sorted(tuples(roots)) == sorted(lowest_connected(edges).items())
 
 
+def test_a_chain_that_takes_many_passes(spark):
+    chain = spark.range(20_000).withColumn("next", F.col("id") + 1)
+    assert tuples(component_roots(chain, "id", "next").groupBy("root").count()) == [(0, 20_000)]
+
+
 def test_no_edges_give_no_components(spark):
     assert component_roots(table(spark, [], "a int, b int"), "a", "b").isEmpty()
 
