@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from cutbook.jobs import archiving, history, publishing
+from cutbook.jobs.checking import check_warehouse
 from cutbook.jobs.daily import run_daily
 from cutbook.jobs.loading import forget_loads, night_after, wall_clock
 from cutbook.operators.checks import ChecksFailed
@@ -71,6 +72,13 @@ def _watch(args: argparse.Namespace) -> None:
     watch_landing(landing, warehouse, args.clock, args.every).awaitTermination()
 
 
+def _publish(args: argparse.Namespace) -> None:
+    """Publish the marts and run the checks. This may go on beside `watch`."""
+    warehouse = _existing_warehouse(args)
+    publishing.publish_marts(warehouse)
+    check_warehouse(warehouse).show(truncate=False)
+
+
 def _follow(args: argparse.Namespace) -> None:
     """Keep a table in the target folder up to date from raw rows that arrive in the source."""
     spark = build_session()
@@ -227,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
         )
 
     add("adopt", _adopt, "export", "warehouse")
+    add("publish", _publish, "warehouse")
     add("rebuild", _rebuild, "warehouse")
     rollback = add("rollback", _rollback, "warehouse")
     rollback.add_argument("instant", type=_instant)

@@ -99,15 +99,16 @@ def merge_versions(
     open_keys = open_versions.groupBy(F.col(key).alias("_key")).agg(sole_digest.alias("_digest"))
     was_open, arrived = F.col("_key").isNotNull(), F.col(key).isNotNull()
     already_open = arrived & F.col(digest).eqNullSafe(F.col("_digest"))
+    same_key = (F.col(key) == F.col("_key")) & (F.col("cut_no") == 1)
+    untouched = already_open & F.col("valid_to").isNull()
     changes, undecided = materialize_measured(
-        incoming.join(open_keys, (F.col(key) == F.col("_key")) & (F.col("cut_no") == 1), "full")
-        .where(~already_open | F.col("valid_to").isNotNull()),
+        incoming.join(open_keys, same_key, "full").where(~untouched),
         F.count_if(was_open & arrived & F.col("_digest").isNull()),
     )
 
     added = changes.where(arrived & ~already_open)
     if undecided:
-        # Only a damaged history has keys that are open with several digests.
+        # A damaged history has keys that are open with several digests. Those need a closer look.
         open_pairs = open_versions.select(F.col(key).alias("_key"), digest).distinct()
         added = added.join(open_pairs, ["_key", digest], "left_anti")
     stored = _close_versions(open_versions, changes.where(was_open), key, digest, first_cut_at)

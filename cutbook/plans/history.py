@@ -25,9 +25,7 @@ def build_history(raw: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
 
 
 def merge_cuts(open_versions: DataFrame, raw: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
-    """The open versions after these cuts, closed where due, and the versions that they add."""
-    if not cuts:
-        return open_versions
+    """The open versions after one or more cuts, closed where due, and the versions added."""
     incoming = _versions(raw, cuts).select(*HISTORY_COLUMNS, "cut_no")
     return merge_versions(open_versions, incoming, "transaction_id", "row_hash", F.lit(cuts[0].at))
 
@@ -113,6 +111,7 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 
 
 def _runs(raw: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
+    """The staged rows that open a version, with the numbers of its first and its ending cut."""
     if len(cuts) == 1:
         numbers = {"cut_no": F.lit(1), "end_cut": F.lit(2)}
         return stage_load(raw, cuts[0].batch_id).withColumns(numbers)

@@ -36,8 +36,6 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "512k",
-            # A query on one load needs only a stretch of a file, which should still span tasks.
-            "spark.sql.files.minPartitionNum": str(4 * cores),
             **(settings or {}),
         }
     )

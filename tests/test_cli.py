@@ -33,6 +33,8 @@ def test_the_life_of_a_warehouse(spark, cutbook, tmp_path):
     deliver(landing, SECOND)
     assert SECOND in cutbook("query", "profile_cut_files", folder, "--set", f"landing={landing}")
     cutbook("watch", landing, folder, "--backfill")
+    assert "amount_not_null" in cutbook("publish", folder)
+    assert spark.table("marts.fct_historical_transactions").count() == 9
     cutbook("query", "transactions_by_client", folder, "--set", "client=C1", "--output", saved)
     assert spark.read.parquet(str(saved)).count() == 3
 
