@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from cutbook.jobs import archiving, history, publishing
 from cutbook.jobs.checking import check_warehouse
 from cutbook.jobs.daily import run_daily
-from cutbook.jobs.loading import forget_loads, night_after, wall_clock
+from cutbook.jobs.loading import forget_loads, load_pending, night_after, wall_clock
 from cutbook.operators.checks import ChecksFailed
 from cutbook.queries.catalog import named_queries
 from cutbook.session import build_session
@@ -48,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.command(args)
     except UsageError as problem:
         parser.error(str(problem))
-    except AnalysisException as problem:
+    except (AnalysisException, FileNotFoundError) as problem:
         # A missing table or column, which the first line names.
         parser.error(str(problem).strip().splitlines()[0])
     except ChecksFailed as failure:
@@ -65,6 +65,12 @@ def _run(args: argparse.Namespace) -> None:
     report.show(truncate=False)
 
 
+def _load(args: argparse.Namespace) -> None:
+    """Only load the pending cuts, so that they can be inspected before the next run merges them."""
+    spark = build_session()
+    load_pending(Landing(spark, args.landing), Warehouse(spark, args.warehouse), args.clock)
+
+
 def _watch(args: argparse.Namespace) -> None:
     """Load and merge cuts as they arrive."""
     spark = build_session()
@@ -217,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     run = add("run", _run, "landing", "warehouse")
+    load = add("load", _load, "landing", "warehouse")
     watch = add("watch", _watch, "landing", "warehouse")
     follow = add("follow", _follow)
     follow.add_argument("table", choices=STREAMED_TABLES)
@@ -224,7 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("target")
     for stream in (watch, follow):
         stream.add_argument("--every", help='keep running and look this often, e.g. "5 minutes"')
-    for loader in (run, watch):
+    for loader in (run, load, watch):
         loader.add_argument(
             "--backfill",
             dest="clock",

@@ -2,13 +2,14 @@
 
 Spark's overwrite mode deletes before it writes, so a failed job would lose the table. Here each
 write goes to a new folder, and only then does a small JSON commit file name the folders that
-make up the table. Nothing is changed in place or deleted. One job writes to a table at a time.
+make up the table. Nothing is changed in place or deleted.
 """
 
 import json
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -19,6 +20,10 @@ _WHOLE = "all"
 _PART_COLUMN = "part"
 
 
+class ConcurrentWrite(Exception):
+    """Another job wrote to a table after this one had started from it."""
+
+
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
@@ -30,6 +35,9 @@ class _Commit:
 class StoredTable:
     """A table made of named parts, each of which can be extended or replaced by itself.
 
+    An instance sees the table as it was at first use, plus its own writes. If another job has
+    written since, a write raises ConcurrentWrite instead of undoing that job's work.
+
     A job's `notes` on its own progress are committed together with the rows, so the two
     cannot disagree after a stop. A table with a declared `schema` reads as empty before its
     first write.
@@ -42,11 +50,16 @@ class StoredTable:
 
     def notes(self) -> dict:
         """What the latest write recorded."""
-        return self._latest().notes
+        return self._head.notes
 
-    def folders(self) -> list[Location]:
-        """Where the table's rows are now."""
-        return self._folders(self._latest(), None)
+    def folders(self, parts: Collection[str] | None = None) -> list[Location]:
+        """Where the table's rows are, those of all parts by default."""
+        return [
+            self.location / path if path.startswith("data/") else Location(self.spark, path)
+            for name, paths in self._head.parts.items()
+            if parts is None or name in parts
+            for path in paths
+        ]
 
     def unused_folders(self) -> list[Location]:
         """Superseded and failed writes, for a retention job to clear while nothing runs."""
@@ -61,11 +74,10 @@ class StoredTable:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The committed rows, of all parts by default. Later writes do not affect the result."""
-        commit = self._latest()
-        schema = self._schema or commit.schema
+        schema = self._schema or self._head.schema
         if schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.location.path}")
-        folders = self._folders(commit, parts)
+        folders = self.folders(parts)
         if not folders:
             return listing_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*[folder.literal for folder in folders])
@@ -86,36 +98,36 @@ class StoredTable:
         notes: dict | None = None,
     ) -> None:
         """Empty the parts in `replacing` and add each row to its `part`, an alphanumeric name."""
-        base = self._latest()
-        target = self.location / "data" / f"{base.number + 1:08d}-{uuid.uuid4().hex}"
+        target = self.location / "data" / f"{self._head.number + 1:08d}-{uuid.uuid4().hex}"
         if part is None:
             rows.write.parquet(target.path)
             added = {_WHOLE: target}
         else:
             rows.withColumn(_PART_COLUMN, part).write.parquet(target.path, partitionBy=_PART_COLUMN)
             added = _part_folders(target)
-        parts = {name: kept for name, kept in base.parts.items() if name not in replacing}
+        parts = {name: kept for name, kept in self._head.parts.items() if name not in replacing}
         for name, folder in added.items():
             parts[name] = [*parts.get(name, []), folder.path.removeprefix(f"{self.location.path}/")]
-        self._commit(base, rows.schema.toDDL(), parts, notes)
+        self._commit(rows.schema.toDDL(), parts, notes)
 
     def adopt(self, path: str, parts: Collection[str] = (_WHOLE,)) -> None:
         """Start from existing Parquet data, which is read in place and so must stay there.
 
         A table that has already been started is left as it is.
         """
-        base = self._latest()
-        if not base.number:
-            source = Location(self.spark, path).uri()
-            self._commit(base, self._schema, {name: [source] for name in parts}, None)
+        if not self._head.number:
+            source = Location(self.spark, path)
+            if not source.exists():
+                raise FileNotFoundError(f"there is no table at {path}")
+            self._commit(self._schema, {name: [source.uri()] for name in parts}, None)
 
     def annotate(self, notes: dict) -> None:
         """Record progress that changed no row."""
-        base = self._latest()
-        self._commit(base, base.schema, base.parts, notes)
+        self._commit(self._head.schema, self._head.parts, notes)
 
-    def _latest(self) -> _Commit:
-        """Commits are numbered without gaps, so the last is found without listing them all."""
+    @cached_property
+    def _head(self) -> _Commit:
+        """The last commit. They are numbered without gaps, so it is found without listing all."""
         number, stride = 0, 1
         while stride:
             if self._commit_file(number + stride).exists():
@@ -124,21 +136,18 @@ class StoredTable:
                 stride //= 2
         return _Commit(**json.loads(self._commit_file(number).read_text())) if number else _Commit()
 
-    def _commit(self, base: _Commit, schema: str | None, parts: dict, notes: dict | None) -> None:
-        commit = _Commit(base.number + 1, schema, parts, base.notes if notes is None else notes)
-        self._commit_file(commit.number).create_text(json.dumps(asdict(commit)))
+    def _commit(self, schema: str | None, parts: dict, notes: dict | None) -> None:
+        notes = self._head.notes if notes is None else notes
+        commit = _Commit(self._head.number + 1, schema, parts, notes)
+        try:
+            self._commit_file(commit.number).create_text(json.dumps(asdict(commit)))
+        except FileExistsError as taken:
+            raise ConcurrentWrite(f"another job has written to {self.location.path}") from taken
+        self._head = commit
 
     def _commit_file(self, number: int) -> Location:
         return self.location / "commits" / f"{number:08d}.json"
 
-    def _folders(self, commit: _Commit, parts: Collection[str] | None) -> list[Location]:
-        return [
-            self.location / path if path.startswith("data/") else Location(self.spark, path)
-            for name, paths in commit.parts.items()
-            if parts is None or name in parts
-            for path in paths
-        ]
-
 
 def _part_folders(write: Location) -> dict[str, Location]:
     prefix = f"{_PART_COLUMN}="

@@ -118,6 +118,8 @@ class Warehouse:
     trail         the same as labelled events with tombstones, if that job is run
     suspects      the staged rows that break a data check
     marts         what readers query, rebuilt by every run
+
+    Open the warehouse anew to see what other processes have written in the meantime.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -69,8 +69,8 @@ class StreamedTable(ABC):
         return start(raw, self.take_in, self.checkpoint, every)
 
     def read(self) -> DataFrame:
-        """The table as of the last finished micro-batch."""
-        return self.table.read()
+        """The table as of the last finished micro-batch, in whichever process the stream runs."""
+        return StoredTable(self.table.spark, self.table.location.path, self.schema).read()
 
     @abstractmethod
     def take_in(self, arrival: DataFrame) -> None:

@@ -29,6 +29,8 @@ def test_the_life_of_a_warehouse(spark, cutbook, tmp_path):
     landing, folder, saved = tmp_path / "landing", tmp_path / "warehouse", tmp_path / "saved"
     warehouse = Warehouse(spark, str(folder))
     deliver(landing, FIRST)
+    cutbook("load", landing, folder, "--backfill")
+    assert cutbook("query", "merge_preview", folder).count("|new") == 4
     assert "amount_not_zero_when_typed" in cutbook("run", landing, folder, "--backfill")
     deliver(landing, SECOND)
     assert SECOND in cutbook("query", "profile_cut_files", folder, "--set", f"landing={landing}")

@@ -17,6 +17,7 @@ from cutbook.plans.flows import net_flow_report
 from cutbook.queries.feed import ledger_reconciliation
 from cutbook.sources.files import Location
 from cutbook.sources.landing import Landing
+from cutbook.sources.stored import ConcurrentWrite
 from cutbook.sources.warehouse import Warehouse
 from tests.scenario import CUTS, EVENT_COUNTS, FILES, FIRST, SECOND, THIRD, deliver, raw_rows
 from tests.support import Stopped, bag, failing_commits, tuples
@@ -31,7 +32,11 @@ class Site:
         for name in names:
             deliver(self.folder, name)
         self.landing = Landing(spark, str(self.folder))
-        self.warehouse = Warehouse(spark, str(folder / "warehouse"))
+
+    @property
+    def warehouse(self) -> Warehouse:
+        """Opened anew each time, so that only what was stored carries over."""
+        return Warehouse(self.landing.spark, str(self.folder.parent / "warehouse"))
 
     def run(self):
         return run_daily(self.landing, self.warehouse, night_after, "daily_marts")
@@ -139,6 +144,18 @@ def test_a_run_that_stops_before_each_commit_ends_with_the_same_tables(spark, tm
     assert bag(loads.select("status")) == {("matched",): 3, ("not_in_ledger",): 3}
 
 
+def test_a_run_that_overlaps_another_fails_instead_of_loading_a_file_twice(spark, tmp_path):
+    site = Site(spark, tmp_path, FIRST)
+
+    def overtaken(filename: str):
+        load_pending(site.landing, site.warehouse, night_after)
+        return night_after(filename)
+
+    with pytest.raises(ConcurrentWrite):
+        run_daily(site.landing, site.warehouse, overtaken)
+    assert site.warehouse.loaded_rows().count() == len(FILES[FIRST])
+
+
 def test_an_empty_landing_folder_is_a_success_with_a_warning(spark, tmp_path, caplog):
     site = Site(spark, tmp_path)
     assert failures(site.run()) == {}

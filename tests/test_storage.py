@@ -12,7 +12,7 @@ from cutbook import listings
 from cutbook.plans.conforming import conform, union_cuts
 from cutbook.scratch import CHECKPOINT_SETTING, materialize, scratch_path, shared_folder
 from cutbook.sources.landing import Landing
-from cutbook.sources.stored import StoredTable
+from cutbook.sources.stored import ConcurrentWrite, StoredTable
 from tests.scenario import deliver
 from tests.support import Stopped, failing_commits, records, table, tuples
 
@@ -22,6 +22,11 @@ def stored(spark, tmp_path):
     return StoredTable(spark, str(tmp_path / "a [table] with {odd} name*"), "id bigint")
 
 
+def reopened(stored: StoredTable) -> StoredTable:
+    """The table as another process finds it."""
+    return StoredTable(stored.spark, stored.location.path, "id bigint")
+
+
 def ids(rows) -> list[int]:
     return sorted(row_id for (row_id,) in tuples(rows))
 
@@ -43,7 +48,17 @@ def test_a_failed_write_changes_neither_rows_nor_notes(spark, stored):
         stored.replace(failing, {"step": 2})
     with failing_commits(lambda path: True), pytest.raises(Stopped):
         stored.replace(spark.range(5), {"step": 3})
-    assert (ids(stored.read()), stored.notes()) == ([0, 1, 2], {"step": 1})
+    for view in (stored, reopened(stored)):
+        assert (ids(view.read()), view.notes()) == ([0, 1, 2], {"step": 1})
+
+
+def test_of_two_jobs_that_start_from_one_state_only_the_first_may_write(spark, stored):
+    rival = reopened(stored)
+    rows = rival.read()
+    stored.append(spark.range(2))
+    with pytest.raises(ConcurrentWrite):
+        rival.replace(rows.union(spark.range(5)))
+    assert ids(reopened(stored).read()) == [0, 1]
 
 
 def test_parts_are_replaced_one_by_one(spark, stored):
@@ -56,7 +71,7 @@ def test_parts_are_replaced_one_by_one(spark, stored):
 def test_the_latest_of_any_number_of_commits_is_found(stored):
     for number in range(20):
         stored.annotate({"number": number})
-        assert stored.notes() == {"number": number}
+        assert reopened(stored).notes() == {"number": number}
 
 
 def test_adopted_data_is_read_in_place_and_never_written_to(spark, stored, tmp_path):
@@ -70,6 +85,12 @@ def test_adopted_data_is_read_in_place_and_never_written_to(spark, stored, tmp_p
     assert (ids(stored.read()), source.read_bytes(), stored.unused_folders()) == ([0], content, [])
 
 
+def test_a_missing_table_is_not_adopted(stored, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stored.adopt(str(tmp_path / "mistyped.parquet"))
+    assert ids(reopened(stored).read()) == []
+
+
 def test_scratch_space_is_in_the_folder_that_the_session_names(spark):
     folder = spark.conf.get(CHECKPOINT_SETTING)
     assert scratch_path(spark, "trial").startswith(folder)

@@ -27,12 +27,18 @@ class Feed:
     """A folder in which raw rows arrive, and a table that follows it."""
 
     def __init__(self, spark, folder: Path, kind):
-        self.spark, self.source = spark, folder / "source"
+        self.spark, self.source, self.kind = spark, folder / "source", kind
         self.source.mkdir()
-        self.table = kind(spark, str(folder / "target"))
+
+    @property
+    def table(self):
+        """Opened anew each time, so that only what was stored carries over."""
+        return self.kind(self.spark, str(self.source.parent / "target"))
 
     def send(self, rows) -> None:
-        pq.write_table(rows.toArrow(), self.source / f"{uuid.uuid4().hex}.parquet")
+        draft = self.source / "_draft"
+        pq.write_table(rows.toArrow(), draft)
+        draft.rename(self.source / f"{uuid.uuid4().hex}.parquet")
 
     def work_off(self) -> None:
         self.table.follow(raw_stream(self.spark, str(self.source))).awaitTermination()
@@ -68,6 +74,19 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path, kind):
     assert once and bag(table.read()) == once
 
 
+def test_fault_counts_can_be_read_while_the_stream_runs(spark, tmp_path):
+    feed = Feed(spark, tmp_path, FaultMonitor)
+    reader = feed.table
+    query = feed.table.follow(raw_stream(spark, str(feed.source)), every="100 milliseconds")
+    try:
+        for days, cut in enumerate(CUTS[:2], start=1):
+            feed.send(raw_rows(spark, [cut]))
+            query.processAllAvailable()
+            assert query.isActive and reader.read().count() == days
+    finally:
+        query.stop()
+
+
 def test_the_change_feed_publishes_each_event_once_and_rewrites_none(spark, tmp_path):
     feed = Feed(spark, tmp_path, ChangeFeed)
     feed.send(raw_rows(spark, CUTS[:1]))
@@ -93,10 +112,12 @@ def test_the_dashboard_ignores_a_cut_older_than_the_one_shown(spark, tmp_path):
 
 def test_watched_files_are_merged_once_each_and_in_name_order(spark, tmp_path):
     folder = tmp_path / "landing zone"
-    landing, warehouse = Landing(spark, str(folder)), Warehouse(spark, str(tmp_path / "warehouse"))
+    landing = Landing(spark, str(folder))
 
-    def watch():
+    def watch() -> Warehouse:
+        warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
         watch_landing(landing, warehouse, night_after, files_per_batch=1).awaitTermination()
+        return warehouse
 
     deliver(folder, FIRST)
     deliver(folder, SECOND)
@@ -106,7 +127,7 @@ def test_watched_files_are_merged_once_each_and_in_name_order(spark, tmp_path):
             watch()
     watch()
     deliver(folder / THIRD, "part-0.parquet", FILES[THIRD])
-    watch()
+    warehouse = watch()
 
     expected = build_history(raw_rows(spark), CUTS)
     assert bag(warehouse.history.read().drop("_batch_id")) == bag(expected.drop("_batch_id"))
