@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cutbook.operators.joins import lookup
 from cutbook.operators.ranges import with_bounds_reached
+from cutbook.operators.skew import shuffle_tasks
 
 # A group of up to this many rows is not worth splitting.
 MIN_SLICE_ROWS = 5_000
@@ -142,8 +143,7 @@ def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> _Sli
 
     The bounds become literals, so a retried task puts every row in the same slice again.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    row_count = rows.count()
+    tasks, row_count = shuffle_tasks(rows), rows.count()
     slice_rows = max(MIN_SLICE_ROWS, row_count / min(MAX_SLICES, SLICES_PER_TASK * tasks))
     if row_count <= slice_rows:
         return None

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
+from cutbook.functions.hashing import row_hash
 from cutbook.functions.literals import array_literal
 from cutbook.listings import collect_listing, listing_frame
+from cutbook.operators.skew import key_sample, shows_hot_key
 from cutbook.plans.staging import has_client, identify, keep_last, stage
 
 
@@ -72,6 +74,24 @@ def stage_cuts(raw: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
     return keep_last(identify(number_cuts(raw, cuts)), "cut_no")
 
 
+def stage_by_transaction(
+    raw: DataFrame, cuts: Sequence[Cut], earlier: DataFrame | None = None
+) -> DataFrame:
+    """`stage_cuts` for jobs that go on to follow whole rows of each transaction through the cuts.
+
+    One shuffle by transaction normally serves both steps. If one transaction has too many copies
+    for that, duplicates are left to a shuffle of their own, which thins them out before sending.
+    `earlier` adds cleaned rows from before the first cut, with a `cut_no` below 1.
+    """
+    # Hashes do not compress, so `row_hash` is worked out only after the shuffle.
+    rows = identify(number_cuts(raw, cuts)).drop("row_hash")
+    if earlier is not None:
+        rows = rows.unionByName(earlier, allowMissingColumns=True)
+    if not shows_hot_key(identify(key_sample(rows_of(raw, cuts))), "transaction_id"):
+        rows = rows.repartition("transaction_id")
+    return keep_last(rows, "cut_no").withColumn("row_hash", row_hash())
+
+
 def time_of(cuts: Sequence[Cut], cut_no: Column) -> Column:
     """The load time of the cut with this number; null if there is no such cut."""
     return F.get(array_literal([cut.at for cut in cuts], TimestampType()), cut_no - 1)

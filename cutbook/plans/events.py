@@ -10,7 +10,7 @@ from cutbook.operators.changes import version_runs
 from cutbook.operators.ordering import with_neighbours
 from cutbook.operators.ranges import with_bounds_reached
 from cutbook.operators.rows import dedupe, with_copy
-from cutbook.plans.cuts import Cut, batch_of, file_of, list_loads, stage_cuts, time_of
+from cutbook.plans.cuts import Cut, batch_of, file_of, list_loads, stage_by_transaction, time_of
 from cutbook.schemas import CORRECTED, DELETED, EVENT_COLUMNS, NEW, VALIDITY_COLUMNS, VERSION_ORDER
 
 
@@ -90,7 +90,7 @@ def extend_trail(open_rows: DataFrame, raw: DataFrame, cuts: Sequence[Cut]) -> D
     """
     cut, end, deleted = F.col("cut_no"), F.col("end_cut"), F.col("is_tombstone")
     stored = open_rows.withColumn("cut_no", F.when(F.col("is_deleted"), -1).otherwise(0))
-    rows = stored.unionByName(stage_cuts(raw, cuts), allowMissingColumns=True)
+    rows = stage_by_transaction(raw, cuts, earlier=stored)
     by_cut = Window.partitionBy("transaction_id").orderBy(cut)
     runs = version_runs(rows, "transaction_id", "row_hash").withColumns(
         {
@@ -112,7 +112,7 @@ def extend_trail(open_rows: DataFrame, raw: DataFrame, cuts: Sequence[Cut]) -> D
         with_copy(runs, vanishes, "is_tombstone")
         .withColumns(_only_where(opened_by > 0, on_added_rows))
         .withColumn("valid_to", time_of(cuts, closed_by))
-        .select(*EVENT_COLUMNS, "row_hash")
+        .select(*EVENT_COLUMNS)
     )
 
 

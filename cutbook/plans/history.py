@@ -14,7 +14,7 @@ from cutbook.functions.instants import ever_valid, is_open, valid_at
 from cutbook.operators.changes import merge_versions, version_runs
 from cutbook.operators.ordering import with_neighbours
 from cutbook.operators.rows import dedupe, with_copy
-from cutbook.plans.cuts import Cut, file_of, list_cuts, stage_cuts, time_of
+from cutbook.plans.cuts import Cut, file_of, list_cuts, stage_by_transaction, stage_cuts, time_of
 from cutbook.plans.staging import stage_load
 from cutbook.schemas import BUSINESS_COLUMNS, HISTORY_COLUMNS, KEY_COLUMNS, VERSION_ORDER
 
@@ -39,8 +39,9 @@ def live_positions(raw: DataFrame) -> DataFrame:
     """
     cuts = list_cuts(raw)
     in_last_cut = F.col("_batch_id").isin([cut.batch_id for cut in cuts[-1:]])
-    versions = build_history(raw.where(in_last_cut | may_share_hash(KEY_COLUMNS)), cuts)
-    return versions.where(is_open()).select("product", "fund", "type", "amount")
+    staged = stage_cuts(raw.where(in_last_cut | may_share_hash(KEY_COLUMNS)), cuts)
+    live = version_runs(staged, "transaction_id", "row_hash").where(F.col("end_cut") > len(cuts))
+    return live.select("product", "fund", "type", "amount")
 
 
 def history_by_file_name(raw: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def _runs(raw: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
     if len(cuts) == 1:
         numbers = {"cut_no": F.lit(1), "end_cut": F.lit(2)}
         return stage_load(raw, cuts[0].batch_id).withColumns(numbers)
-    return version_runs(stage_cuts(raw, cuts), "transaction_id", "row_hash")
+    return version_runs(stage_by_transaction(raw, cuts), "transaction_id", "row_hash")
 
 
 def _versions(raw: DataFrame, cuts: Sequence[Cut]) -> DataFrame:

@@ -98,7 +98,7 @@ def history_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """
     trail = tables.empty_warehouse(spark).trail
     history.update_trail(trail, tables.raw(spark, folder))
-    return trail.read().drop("row_hash")
+    return trail.read()
 
 
 def replay_in_name_order(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,7 +68,7 @@ HISTORY_SCHEMA = (
 )
 TRAIL_SCHEMA = (
     f"transaction_id string, {_BUSINESS}, _source_file string, _batch_id string, {_VALIDITY}, "
-    "is_deleted boolean, event_type string, row_hash string"
+    "is_deleted boolean, event_type string"
 )
 SUSPECT_SCHEMA = (
     "_load_month string, _batch_id string, _row_index bigint, transaction_id string, "

@@ -3,6 +3,7 @@
 import pytest
 
 from cutbook.operators import joins, ordering
+from cutbook.plans import cuts
 from cutbook.queries import sql
 from cutbook.queries.catalog import named_queries
 from tests.support import assert_same_table, plan_of, run_sql, settings
@@ -17,6 +18,7 @@ SIZE_DEPENDENT = (
     "correction_details",
     "current_by_date_export",
     "history_by_transaction",
+    "history_incremental",
     "history_violations",
     "insights_by_product",
     "movement_lineage",
@@ -48,6 +50,7 @@ def test_query_equals_its_statement(spark, request, name, export):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_the_plan_for_large_data_gives_the_same_rows(spark, monkeypatch, lopsided, name):
     monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 1)
+    monkeypatch.setattr(cuts, "shows_hot_key", lambda sample, key: True)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_equals_statement(spark, name, lopsided)

@@ -1,13 +1,16 @@
 """The shape of the plans on which the cost of a large run depends."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cutbook.jobs.history import merge_loads
 from cutbook.operators import changes
 from cutbook.plans.cuts import list_cuts
+from cutbook.plans.history import build_history
 from cutbook.queries import feed, lookups, marts, money
 from cutbook.sources import tables
-from tests.support import Stopped, final_plan, settings
+from tests.scenario import CUTS, raw_rows
+from tests.support import Stopped, bag, final_plan, settings
 
 SHUFFLE = "Exchange hashpartitioning"
 
@@ -36,6 +39,17 @@ def test_a_merge_shuffles_the_cut_once_and_only_stored_hashes(spark, sample, mon
     assert "ReadSchema: struct<transaction_id:string,row_hash:string,valid_to:timestamp>" in plan
 
 
+def test_a_rebuild_shuffles_once_unless_copies_must_be_thinned_out_first(spark):
+    raw = raw_rows(spark)
+    # Copies of the first row that come before it in the file, and so change nothing.
+    places = F.explode(F.sequence(F.lit(-30_000), F.lit(-1)))
+    flooded = raw.union(raw.limit(1).withColumn("_row_index", places))
+    usual, guarded = build_history(raw, CUTS), build_history(flooded, CUTS)
+    assert final_plan(usual).count(SHUFFLE) == 1
+    assert "row_number(), 1, Partial" in final_plan(guarded).split(SHUFFLE)[2]
+    assert bag(usual) == bag(guarded)
+
+
 def test_a_diff_reads_only_its_two_cuts_and_joins_them_in_place(spark, sample):
     plan = final_plan(feed.diff_latest_cuts(spark, sample))
     assert plan.count("EqualTo(_batch_id,") == plan.count(SHUFFLE) == 2
