@@ -1,97 +1,116 @@
 """Rank movements by how badly they fit their client's habits.
 
-Amount, date, fund and merchant each get a surprise: the negative log likelihood of the value
-under a profile of the client. A profile is learnt from the client's other movements, so that an
-odd one cannot vouch for itself, and leans on the habits of all clients while it has few of them.
+Amount, date, fund and merchant each get a surprise: about the negative logarithm of the chance of
+something at least as odd. That puts them on one scale, so they can be added, and a client who
+keeps trying new merchants is not suspected for trying one more.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutbook.operators.joins import lookup
 from cutbook.operators.ordering import with_row_number
 from cutbook.scratch import materialize
 
-# The habits of all clients weigh as much as this many of a client's own movements.
+# The spread of amounts within all clients weighs as much as this many of a client's own movements.
 PRIOR_MOVEMENTS = 5.0
-# Of the Student t distribution for amounts and dates; few, since both have heavy tails.
-DEGREES_OF_FREEDOM = 8.0
+# Of the Student t distribution for the logarithm of amounts, which has heavy tails.
+DEGREES_OF_FREEDOM = 16.0
 
 _DETAILS = ("version_id", "id_cliente", "movement_date", "amount", "fund", "commercial_name")
-_TRAITS = ("amount", "date", "fund", "merchant")
+_CHOICES = ("date", "fund", "merchant")
+_TRAITS = ("amount", *_CHOICES)
 
 
 def unusual_movements(live: DataFrame) -> DataFrame:
     """Every movement with its four surprises, their sum, its rank and the largest part."""
-    measures = {
-        "amount": F.log1p(F.abs("amount")),
-        "date": F.unix_date("movement_date").cast("double"),
-    }
     movements = live.select(*_DETAILS)
-    overall = movements.agg(
-        F.count("*").alias("movements"),
-        *[_moments(value).alias(name) for name, value in measures.items()],
-    ).first()
-    profiles = movements.groupBy("id_cliente").agg(
-        F.count("*").alias("client_movements"),
-        *[_moments(value).alias(f"client_{name}") for name, value in measures.items()],
+    choices = (
+        movements.withColumn("date", F.trunc("movement_date", "month").cast("string"))
+        .withColumnRenamed("commercial_name", "merchant")
+        .unpivot(["version_id", "id_cliente"], list(_CHOICES), "trait", "choice")
+        .dropna()
+    )
+    choice_surprises = (
+        lookup(choices, _choice_surprises(choices), ["id_cliente", "trait", "choice"])
+        .groupBy("version_id")
+        .agg(*[_surprise_of(trait) for trait in _CHOICES])
     )
+    return _ranked(_with_amount_surprise(movements).join(choice_surprises, "version_id", "left"))
+
 
-    scored = lookup(movements, profiles, ["id_cliente"]).withColumns(
-        {
-            f"{name}_surprise": _distance_surprise(value, F.col(f"client_{name}"), overall[name])
-            for name, value in measures.items()
-        }
+def _with_amount_surprise(movements: DataFrame) -> DataFrame:
+    """How far the size of an amount lies from those of the client's other amounts.
+
+    Leaving the movement itself out keeps it from vouching for itself. Zero has no size.
+    """
+    size = F.log(F.nullif(F.abs("amount"), F.lit(0)))
+    n, mean, scatter = F.col("n"), F.col("mean"), F.col("scatter")
+    clients = movements.groupBy("id_cliente").agg(
+        F.count(size).alias("n"),
+        F.avg(size).alias("mean"),
+        (F.count(size) * F.var_pop(size)).alias("scatter"),
     )
-    for name, column in {"fund": "fund", "merchant": "commercial_name"}.items():
-        support = _choice_support(movements, column, overall["movements"])
-        chance = F.col("support") / (F.col("client_movements") - 1 + PRIOR_MOVEMENTS)
-        scored = (
-            lookup(scored, support, ["id_cliente", column])
-            .withColumn(f"{name}_surprise", -F.log(chance))
-            .drop("support")
-        )
-    return _ranked(scored)
-
-
-def _moments(value: Column) -> Column:
-    """Aggregate: the number, mean and variance of the non-null values."""
-    return F.struct(
-        F.count(value).alias("n"),
-        F.zeroifnull(F.avg(value)).alias("mean"),
-        F.zeroifnull(F.var_pop(value)).alias("variance"),
+    pooled = clients.where(n > 0).agg(F.avg(mean), F.try_divide(F.sum(scatter), F.sum(n - 1)))
+    usual_mean, usual_variance = pooled.first()
+
+    # The average client takes the place of the movement that is left out.
+    expected = (n * mean - size + (usual_mean or 0.0)) / n
+    own_scatter = n / F.greatest(n - 1, F.lit(1)) * (size - mean) ** 2
+    others_scatter = F.greatest(scatter - own_scatter, F.lit(0.0))
+    prior_scatter = PRIOR_MOVEMENTS * (usual_variance or 1.0)
+    variance = (others_scatter + prior_scatter) / (n - 1 + PRIOR_MOVEMENTS) * (1 + 1 / n)
+    distance = (size - expected) ** 2 / (variance * DEGREES_OF_FREEDOM)
+    surprise = F.when(size.isNotNull(), (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(distance))
+    return lookup(movements, clients, ["id_cliente"]).select(
+        *movements.columns, surprise.alias("amount_surprise")
     )
 
 
-def _distance_surprise(value: Column, client: Column, overall: Row) -> Column:
-    """How far a value lies from the client's other values; a missing value is no surprise."""
-    n, deviation = client["n"], value - client["mean"]
-    others_sum = n * client["mean"] - value
-    others_scatter = n * (client["variance"] - deviation**2 / F.greatest(n - 1, F.lit(1)))
-    weight = n - 1 + PRIOR_MOVEMENTS
-    mean = (others_sum + PRIOR_MOVEMENTS * overall["mean"]) / weight
-    prior_scatter = PRIOR_MOVEMENTS * (overall["variance"] or 1.0)
-    variance = (F.greatest(others_scatter, F.lit(0.0)) + prior_scatter) / weight
-    distance = (value - mean) ** 2 / (variance * DEGREES_OF_FREEDOM)
-    return F.zeroifnull((DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(distance))
-
-
-def _choice_support(movements: DataFrame, column: str, all_movements: int) -> DataFrame:
-    """Per client and value: their other movements with that value, plus its share of the prior."""
-    choices = movements.groupBy("id_cliente", column).agg(F.count("*").alias("by_client"))
-    popularity = movements.groupBy(column).agg(F.count("*").alias("by_all"))
-    support = F.col("by_client") - 1 + PRIOR_MOVEMENTS * F.col("by_all") / all_movements
-    return lookup(choices, popularity, [column]).select(
-        "id_cliente", column, support.alias("support")
+def _surprise_of(trait: str) -> Column:
+    return F.max(F.when(F.col("trait") == trait, F.col("surprise"))).alias(f"{trait}_surprise")
+
+
+def _choice_surprises(choices: DataFrame) -> DataFrame:
+    """The `surprise` of each `choice` that a client has made for each `trait`.
+
+    What counts is how rare it is for them. How rare it is among all clients counts too, but less
+    with every time that they have made it.
+    """
+    own = materialize(
+        choices.groupBy("id_cliente", "trait", "choice").agg(F.count("*").alias("uses"))
+    )
+    common = own.groupBy("trait", "choice").agg(F.sum("uses").alias("uses"))
+    rarities = lookup(
+        _with_rarity(own, ["id_cliente", "trait"], "own_rarity"),
+        _with_rarity(common, ["trait"], "common_rarity").drop("uses"),
+        ["trait", "choice"],
     )
+    surprise = F.col("own_rarity") + F.col("common_rarity") / F.col("uses")
+    return rarities.select("id_cliente", "trait", "choice", surprise.alias("surprise"))
+
+
+def _with_rarity(choices: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    """Add the negative log of the group's share of uses that go to choices no more used than this.
+
+    The window has a row per distinct number of uses, and n uses allow only √(2n) of those.
+    """
+    levels = choices.groupBy(*group, "uses").agg(F.sum("uses").alias("all_uses"))
+    whole, uses = Window.partitionBy(*group), F.sum("all_uses")
+    rarity = F.log(uses.over(whole) / uses.over(whole.orderBy("uses")))
+    return lookup(choices, levels.select(*group, "uses", rarity.alias(name)), [*group, "uses"])
 
 
 def _ranked(scored: DataFrame) -> DataFrame:
+    """A missing value is no surprise; the quality reports deal with those."""
     names = [f"{trait}_surprise" for trait in _TRAITS]
+    # Six places keep the order of floating-point sums from deciding between equal movements.
+    parts = [(F.rint(F.zeroifnull(name) * 1e6) / 1e6).alias(name) for name in names]
     largest = F.array_position(F.array(*names), F.greatest(*names)).cast("int")
     rows = materialize(
-        # Six places keep the order of floating-point sums from deciding between equal movements.
-        scored.select(*_DETAILS, *[(F.rint(F.col(name) * 1e6) / 1e6).alias(name) for name in names])
+        scored.select(*_DETAILS, *parts)
         .withColumn("score", sum(map(F.col, names)))
         .withColumn("main_reason", F.element_at(F.lit(list(_TRAITS)), largest))
     )

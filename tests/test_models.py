@@ -184,6 +184,18 @@ def test_a_movement_is_judged_by_the_habits_of_its_own_client(spark):
     assert dict(tuples(top.select("version_id", "main_reason"))) == planted
 
 
+def test_most_planted_unit_and_year_errors_rank_in_the_top_two_percent(spark, large_sample):
+    live = tables.live(spark, large_sample).where("amount <> 0 AND movement_date IS NOT NULL")
+    fault = F.col("version_id") % 1000
+    faults = {
+        "amount": F.col("amount") * F.when(fault == 0, 1000).otherwise(1),
+        "movement_date": F.add_months("movement_date", F.when(fault == 1, 24).otherwise(0)),
+    }
+    ranked = anomalies.unusual_movements(live.withColumns(faults)).where(fault < 2)
+    medians = tuples(ranked.groupBy(fault).agg(F.median("position")))
+    assert len(medians) == 2 and all(median < 0.02 * live.count() for _, median in medians)
+
+
 def test_every_current_movement_gets_a_finite_score_and_a_place(spark, folder):
     ranked = records(models.unusual_movement_scores(spark, folder))
     live_ids = [row["version_id"] for row in records(tables.live(spark, folder))]
