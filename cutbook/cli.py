@@ -95,8 +95,11 @@ def _follow(args: argparse.Namespace) -> None:
 def _adopt(args: argparse.Namespace) -> None:
     """Start a warehouse from an export. Its history is read in place, and so must stay there."""
     warehouse = Warehouse(build_session(), args.warehouse)
+    rows = tables.raw(warehouse.spark, args.export)
+    warehouse.create()
+    # As with any load, the rows must be in place before the ledger names them.
+    archiving.import_raw(warehouse, rows)
     tables.continue_export(warehouse, args.export)
-    archiving.import_raw(warehouse, tables.raw(warehouse.spark, args.export))
 
 
 def _rebuild(args: argparse.Namespace) -> None:

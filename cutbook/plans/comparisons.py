@@ -44,7 +44,7 @@ def diff_latest_cuts(raw: DataFrame) -> DataFrame:
 
 
 def preview_merge(open_versions: DataFrame, cut_rows: DataFrame) -> DataFrame:
-    """What merging a staged cut would do to each transaction, judged by its newest open version."""
+    """What merging a staged cut would do to each transaction, going by its newest open version."""
     compared = _compare(newest_versions(open_versions), cut_rows, ["amount"])
     return compared.withColumnsRenamed({"old_amount": "stored_amount", "new_amount": "cut_amount"})
 

@@ -27,7 +27,7 @@ def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
 def zero_amount_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Staged inflows and outflows of zero, in every load that has them.
 
-    They may be genuine, so they are listed for review with a warning and fail nothing.
+    They may be genuine, so finding any only causes a warning.
     """
     return quality.zero_amount_movements(stage(tables.raw(spark, folder)))
 

@@ -76,16 +76,15 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 
 def continued_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """A new warehouse in scratch space that starts from an export's ledger and history."""
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse = empty_warehouse(spark)
     continue_export(warehouse, folder)
     return warehouse
 
 
 def continue_export(warehouse: Warehouse, folder: str) -> None:
-    """Start a new warehouse from an export's ledger and history, without copying them."""
-    warehouse.create()
-    warehouse.ledger.adopt(export_path(folder, LEDGER))
+    """Start a new warehouse from an export's history and ledger, without copying them."""
     warehouse.history.adopt(export_path(folder, HISTORY))
+    warehouse.ledger.adopt(export_path(folder, LEDGER))
 
 
 def _read_export(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:

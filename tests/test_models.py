@@ -156,7 +156,7 @@ def test_the_forecast_is_the_least_squares_fit(spark, folder):
     assert expected and {row[:2]: row[2:] for row in found} == expected
 
 
-def test_a_movement_is_judged_by_the_habits_of_its_own_client(spark):
+def test_a_movement_is_measured_by_the_habits_of_its_own_client(spark):
     """Each planted movement has one trait that is usual for the other half of the clients."""
     rng = random.Random(4)
 
