@@ -30,6 +30,16 @@ def row_hash() -> Column:
     return hash_of(VALUE_COLUMNS)
 
 
+def packed(hex_hash: Column | str) -> Column:
+    """A hash as 16 bytes. Hashes do not compress, so this halves what they add to a shuffle."""
+    return F.unhex(hex_hash)
+
+
+def unpacked(packed_hash: Column | str) -> Column:
+    """A packed hash as the hex text that tables hold."""
+    return F.lower(F.hex(packed_hash))
+
+
 def may_share_hash(columns: Sequence[str]) -> Column:
     """False for a raw row whose hash of these columns no other cleaned values can have.
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cutbook.operators.joins import broadcast_if_small
+from cutbook.operators.joins import size_in_bytes, with_join_hint
 from cutbook.operators.rows import with_copy
 from cutbook.schemas import CORRECTED, DELETED, NEW, UNCHANGED
 from cutbook.scratch import materialize_measured
@@ -101,28 +101,32 @@ def merge_versions(
     already_open = arrived & F.col(digest).eqNullSafe(F.col("_digest"))
     same_key = (F.col(key) == F.col("_key")) & (F.col("cut_no") == 1)
     untouched = already_open & F.col("valid_to").isNull()
-    changes, undecided = materialize_measured(
-        incoming.join(open_keys, same_key, "full").where(~untouched),
-        F.count_if(was_open & arrived & F.col("_digest").isNull()),
-    )
+    compared = incoming.join(open_keys, same_key, "full")
+    closing = ["_key", digest, "valid_to"]
+    measures = {
+        "undecided": F.count_if(was_open & arrived & F.col("_digest").isNull()),
+        "closing_size": size_in_bytes(compared.select(*closing)),
+    }
+    changes, measured = materialize_measured(compared.where(~untouched), measures)
 
     added = changes.where(arrived & ~already_open)
-    if undecided:
+    if measured["undecided"]:
         # A damaged history has keys that are open with several digests. Those need a closer look.
         open_pairs = open_versions.select(F.col(key).alias("_key"), digest).distinct()
         added = added.join(open_pairs, ["_key", digest], "left_anti")
-    stored = _close_versions(open_versions, changes.where(was_open), key, digest, first_cut_at)
+    changed_keys = with_join_hint(changes.where(was_open).select(closing), measured["closing_size"])
+    stored = _close_versions(open_versions, changed_keys, key, digest, first_cut_at)
     return stored.unionByName(added.select(*stored.columns))
 
 
 def _close_versions(
     open_versions: DataFrame, changed_keys: DataFrame, key: str, digest: str, first_cut_at: Column
 ) -> DataFrame:
-    """Set `valid_to` of the stored versions from what cut 1 holds for each changed key."""
-    in_first_cut = changed_keys.select("_key", digest, "valid_to").toDF("_key", "_digest", "_until")
+    """Set `valid_to` of the stored versions from each changed key's digest and end in cut 1."""
+    in_first_cut = changed_keys.toDF("_key", "_digest", "_until")
     ends_at = F.when(F.col(digest) == F.col("_digest"), F.col("_until")).otherwise(first_cut_at)
     return (
-        open_versions.join(broadcast_if_small(in_first_cut), F.col(key) == F.col("_key"), "left")
+        open_versions.join(in_first_cut, F.col(key) == F.col("_key"), "left")
         .withColumn("valid_to", F.when(F.col("_key").isNotNull(), ends_at))
         .select(*open_versions.columns)
     )

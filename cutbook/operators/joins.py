@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutbook.scratch import materialize_measured
@@ -11,16 +11,25 @@ MAX_BROADCAST_BYTES = 32 << 20
 _BYTES_PER_FIELD = 16
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialize and measure a flat table, and mark it for a broadcast or a shuffled join.
+def size_in_bytes(rows: DataFrame) -> Column:
+    """Aggregate: about how much memory the columns of this flat table take."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    return F.sum(sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns))))
+
+
+def with_join_hint(rows: DataFrame, size: int) -> DataFrame:
+    """Mark a table of this measured size for a broadcast or a shuffled join.
 
     Left to itself Spark goes by an estimate, which for a filtered or checkpointed table can be far
     off either way.
     """
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)))
-    stored, size = materialize_measured(rows, F.sum(row_bytes))
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored.hint("merge")
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows.hint("merge")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize and measure a flat table, and give it the join hint for its size."""
+    stored, measured = materialize_measured(rows, {"size": size_in_bytes(rows)})
+    return with_join_hint(stored, measured["size"])
 
 
 def lookup(

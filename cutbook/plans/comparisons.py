@@ -7,6 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cutbook.functions.hashing import packed, unpacked
 from cutbook.functions.money import signed_amount, total
 from cutbook.listings import collect_listing, listing_frame
 from cutbook.operators.changes import diff, diff_consecutive, old_and_new
@@ -61,10 +62,11 @@ def resent_changes(files: Mapping[str, DataFrame], ledger: DataFrame, raw: DataF
     A file is compared only if raw still has staged rows of its load.
     """
     loads = usable_loads(raw, [load for load in list_loads(ledger) if load.filename in files])
-    loaded = stage_cuts(raw, loads).withColumn("filename", file_of(loads, F.col("cut_no")))
-    rows = union_cuts(raw.sparkSession, {load.filename: files[load.filename] for load in loads})
-    resent = keep_last(identify(rows.withColumnRenamed("_source_file", "filename")), "filename")
-    return _compare(loaded, resent, ["amount"], "filename").where(F.col("outcome") != UNCHANGED)
+    loaded = number_cuts(raw, loads).withColumn("filename", file_of(loads, F.col("cut_no")))
+    landed = union_cuts(raw.sparkSession, {load.filename: files[load.filename] for load in loads})
+    resent = landed.withColumnRenamed("_source_file", "filename")
+    old, new = (keep_last(identify(rows), "filename") for rows in (loaded, resent))
+    return _compare(old, new, ["amount"], "filename").where(F.col("outcome") != UNCHANGED)
 
 
 def rollforward(raw: DataFrame) -> DataFrame:
@@ -101,7 +103,8 @@ def returns(raw: DataFrame) -> DataFrame:
         "id_cliente",
         (F.lag("row_hash").over(by_cut) != F.col("row_hash")).alias("value_changed"),
     )
-    return sightings.where(F.col("cuts_missed") > 0)
+    comebacks = sightings.where(F.col("cuts_missed") > 0)
+    return comebacks.withColumn("transaction_id", unpacked("transaction_id"))
 
 
 def identical_cuts(raw: DataFrame) -> DataFrame:
@@ -138,7 +141,7 @@ def deletion_guard(raw: DataFrame, max_missing_percent: float = 10) -> DataFrame
     cuts, cut = list_cuts(raw), F.col("cut_no")
     presence = materialize(
         identify(number_cuts(raw, cuts))
-        .groupBy("transaction_id")
+        .groupBy(packed("transaction_id"))
         .agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
         .groupBy("cuts")
         .agg(F.count("*").alias("transactions"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
-from cutbook.functions.hashing import row_hash
+from cutbook.functions.hashing import packed, row_hash
 from cutbook.functions.literals import array_literal
 from cutbook.listings import collect_listing, listing_frame
 from cutbook.operators.skew import key_sample, shows_hot_key
@@ -70,14 +70,15 @@ def number_cuts(raw: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
 
 
 def stage_cuts(raw: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
-    """The staged rows of these cuts, with `cut_no`."""
-    return keep_last(identify(number_cuts(raw, cuts)), "cut_no")
+    """The staged rows of these cuts with `cut_no`, for comparing them. Both hashes are packed."""
+    hashes = {name: packed(name) for name in ("transaction_id", "row_hash")}
+    return keep_last(identify(number_cuts(raw, cuts)).withColumns(hashes), "cut_no")
 
 
 def stage_by_transaction(
     raw: DataFrame, cuts: Sequence[Cut], earlier: DataFrame | None = None
 ) -> DataFrame:
-    """`stage_cuts` for jobs that go on to follow whole rows of each transaction through the cuts.
+    """The staged rows of these cuts with `cut_no`, for jobs that follow whole rows through them.
 
     One shuffle by transaction normally serves both steps. If one transaction has too many copies
     for that, duplicates are left to a shuffle of their own, which thins them out before sending.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from cutbook.operators.changes import version_runs
+from cutbook.operators.joins import broadcast_if_small
 from cutbook.operators.ordering import with_neighbours
 from cutbook.operators.ranges import with_bounds_reached
 from cutbook.operators.rows import dedupe, with_copy
@@ -76,7 +77,7 @@ def label_by_client(history: DataFrame) -> DataFrame:
         history = history.withColumn("is_deleted", F.lit(False))
     firsts = first_of_each_client(history).select(*version, F.lit(True).alias("is_first"))
     return (
-        history.join(firsts, version, "left")
+        history.join(broadcast_if_small(firsts), version, "left")
         .withColumn("event_type", _event_type(F.col("is_deleted"), F.col("is_first")))
         .drop("is_first")
     )

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutbook.functions.hashing import may_share_hash
+from cutbook.functions.hashing import may_share_hash, row_hash
 from cutbook.functions.instants import ever_valid, is_open, valid_at
 from cutbook.operators.changes import merge_versions, version_runs
 from cutbook.operators.ordering import with_neighbours
@@ -114,8 +114,9 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 def _runs(raw: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
     """The staged rows that open a version, with the numbers of its first and its ending cut."""
     if len(cuts) == 1:
-        numbers = {"cut_no": F.lit(1), "end_cut": F.lit(2)}
-        return stage_load(raw, cuts[0].batch_id).withColumns(numbers)
+        # Taking `row_hash` from the staged values keeps it out of their shuffle.
+        run = {"row_hash": row_hash(), "cut_no": F.lit(1), "end_cut": F.lit(2)}
+        return stage_load(raw, cuts[0].batch_id).withColumns(run)
     return version_runs(stage_by_transaction(raw, cuts), "transaction_id", "row_hash")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutbook.functions import cleaning
-from cutbook.functions.hashing import row_hash, transaction_id
+from cutbook.functions.hashing import packed, row_hash, transaction_id, unpacked
 from cutbook.operators.rows import dedupe
 from cutbook.schemas import INFLOW, OUTFLOW
 
@@ -52,9 +52,20 @@ def keep_last(identified: DataFrame, *within: str) -> DataFrame:
     return dedupe(identified, ["transaction_id", *within], [F.desc("_row_index")])
 
 
+def keep_last_per_load(identified: DataFrame) -> DataFrame:
+    """`keep_last` within each load, for whole rows.
+
+    Their hashes would be half of the shuffle. So the id is sent packed, and `row_hash` is worked
+    out from the values on arrival.
+    """
+    sent = identified.drop("row_hash").withColumn("transaction_id", packed("transaction_id"))
+    hashes = {"transaction_id": unpacked("transaction_id"), "row_hash": row_hash()}
+    return keep_last(sent, "_batch_id").withColumns(hashes)
+
+
 def stage(raw: DataFrame) -> DataFrame:
     """One cleaned, hashed row per transaction and load."""
-    return keep_last(identify(raw), "_batch_id")
+    return keep_last_per_load(identify(raw))
 
 
 def stage_load(raw: DataFrame, batch_id: str | None) -> DataFrame:

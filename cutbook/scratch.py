@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -32,11 +33,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """`materialize`, and the value of a count or sum over the rows, from the same pass."""
+def materialize_measured(
+    rows: DataFrame, measures: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, int]]:
+    """`materialize`, and the values of some counts or sums over the rows, from the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")))
-    return stored, observation.get["value"] or 0
+    named = [measure.alias(name) for name, measure in measures.items()]
+    stored = materialize(rows.observe(observation, *named))
+    return stored, {name: observation.get[name] or 0 for name in measures}
 
 
 def write_through(rows: DataFrame) -> DataFrame:

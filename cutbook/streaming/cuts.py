@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutbook.functions.hashing import unpacked
 from cutbook.jobs.progress import applied_cuts, cuts_after, progress
 from cutbook.operators.changes import diff_consecutive, old_and_new
 from cutbook.plans.cuts import Cut, batch_of, list_cuts, stage_cuts, time_of
@@ -12,7 +13,7 @@ from cutbook.schemas import AMOUNT_TYPE, TOTAL_TYPE, UNCHANGED
 from cutbook.sources.stored import StoredTable
 from cutbook.streaming.runner import StreamedTable
 
-_BASELINE_SCHEMA = f"transaction_id string, row_hash string, amount {AMOUNT_TYPE}"
+_BASELINE_SCHEMA = f"transaction_id binary, row_hash binary, amount {AMOUNT_TYPE}"
 
 
 class ChangeFeed(StreamedTable):
@@ -46,8 +47,7 @@ class ChangeFeed(StreamedTable):
         if unpublished := cuts_after(applied_cuts(self.table), cuts):
             events = _events(baseline, arrival, cuts, skip=len(cuts) - len(unpublished))
             self.table.append(events, notes)
-        newest = stage_load(arrival, cuts[-1].batch_id)
-        self.baseline.replace(newest.select(*baseline.columns), notes)
+        self.baseline.replace(stage_cuts(arrival, cuts[-1:]).select(*baseline.columns), notes)
 
 
 class NetFlowDashboard(StreamedTable):
@@ -73,7 +73,7 @@ def _events(baseline: DataFrame, arrival: DataFrame, cuts: list[Cut], skip: int)
     """The changes of each cut after the first `skip`. The baseline takes part as cut 0."""
     earlier = baseline.withColumn("cut_no", F.lit(0))
     rows = earlier.unionByName(stage_cuts(arrival, cuts).select(*earlier.columns))
-    cut = F.col("cut_no")
+    cut, hashes = F.col("cut_no"), ("transaction_id", "old_row_hash", "new_row_hash")
     return (
         diff_consecutive(rows, "transaction_id", "row_hash", len(cuts), ["amount"])
         .where((cut > skip) & (F.col("outcome") != UNCHANGED))
@@ -84,4 +84,5 @@ def _events(baseline: DataFrame, arrival: DataFrame, cuts: list[Cut], skip: int)
             time_of(cuts, cut).alias("changed_at"),
             *old_and_new("amount", "row_hash"),
         )
+        .withColumns({name: unpacked(name) for name in hashes})
     )

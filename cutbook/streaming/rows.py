@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cutbook.listings import collect_listing
 from cutbook.plans.quality import daily_faults
-from cutbook.plans.staging import identify, keep_last
+from cutbook.plans.staging import identify, keep_last_per_load
 from cutbook.schemas import STAGED_SCHEMA
 from cutbook.streaming.runner import StreamedTable, start
 
@@ -26,7 +26,7 @@ class StagedTable(StreamedTable):
         touched = [load["part"] for load in collect_listing(loads)]
         stored = self.table.read(touched)
         rows = stored.unionByName(identify(arrival).select(*stored.columns))
-        self.table.write(keep_last(rows, "_batch_id"), part, replacing=touched)
+        self.table.write(keep_last_per_load(rows), part, replacing=touched)
 
 
 class FaultMonitor(StreamedTable):
