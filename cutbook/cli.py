@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from cutbook.jobs import archiving, history, publishing
 from cutbook.jobs.checking import check_warehouse
-from cutbook.jobs.daily import run_daily
+from cutbook.jobs.daily import discard, run_daily
 from cutbook.jobs.loading import forget_loads, load_pending, night_after, wall_clock
 from cutbook.operators.checks import ChecksFailed
 from cutbook.queries.catalog import named_queries
@@ -39,7 +39,7 @@ class UsageError(Exception):
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Carry out one command. The exit status is 1 if a data check ends in an error."""
+    """Carry out one command. The exit status is 1 if a data check fails or a cut is refused."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("cutbook").setLevel(logging.INFO)
     parser = _parser()
@@ -55,13 +55,17 @@ def main(argv: Sequence[str] | None = None) -> int:
         failure.report.show(truncate=False)
         log.error("%s", failure)
         return 1
+    except history.CutTruncated as refusal:
+        log.error("%s; discard it, or run again without --max-missing", refusal)
+        return 1
     return 0
 
 
 def _run(args: argparse.Namespace) -> None:
     """Load and merge the pending cuts, publish the marts and run the checks."""
     spark = build_session()
-    report = run_daily(Landing(spark, args.landing), Warehouse(spark, args.warehouse), args.clock)
+    landing, warehouse = Landing(spark, args.landing), Warehouse(spark, args.warehouse)
+    report = run_daily(landing, warehouse, args.clock, max_missing_percent=args.max_missing)
     report.show(truncate=False)
 
 
@@ -75,7 +79,17 @@ def _watch(args: argparse.Namespace) -> None:
     """Load and merge cuts as they arrive."""
     spark = build_session()
     landing, warehouse = Landing(spark, args.landing), Warehouse(spark, args.warehouse)
-    watch_landing(landing, warehouse, args.clock, args.every).awaitTermination()
+    watch_landing(
+        landing, warehouse, args.clock, args.every, max_missing_percent=args.max_missing
+    ).awaitTermination()
+
+
+def _discard(args: argparse.Namespace) -> None:
+    """Take back a load that has not been merged, so that the next run loads its file afresh."""
+    try:
+        discard(_existing_warehouse(args), args.filename)
+    except LookupError as problem:
+        raise UsageError(str(problem)) from problem
 
 
 def _publish(args: argparse.Namespace) -> None:
@@ -243,7 +257,15 @@ def _parser() -> argparse.ArgumentParser:
             default=wall_clock,
             help="date each load by the YYYYMMDD in its file name instead of by the present",
         )
+    for merger in (run, watch):
+        merger.add_argument(
+            "--max-missing",
+            type=float,
+            metavar="PERCENT",
+            help="stop before merging a cut that lacks more than this share of the transactions",
+        )
 
+    add("discard", _discard, "warehouse", "filename")
     add("adopt", _adopt, "export", "warehouse")
     add("publish", _publish, "warehouse")
     add("rebuild", _rebuild, "warehouse")

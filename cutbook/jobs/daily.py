@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from cutbook.jobs import publishing
 from cutbook.jobs.checking import check_warehouse
-from cutbook.jobs.history import merge_loads, outstanding_loads
-from cutbook.jobs.loading import Clock, load_file, wall_clock
+from cutbook.jobs.history import merge_guarded, merge_loads, outstanding_loads
+from cutbook.jobs.loading import Clock, forget_load, load_file, wall_clock
+from cutbook.plans.cuts import Cut
 from cutbook.sources.landing import Landing
 from cutbook.sources.warehouse import Warehouse
 
@@ -20,29 +21,54 @@ def run_daily(
     warehouse: Warehouse,
     clock: Clock = wall_clock,
     namespace: str = publishing.NAMESPACE,
+    max_missing_percent: float | None = None,
 ) -> DataFrame:
     """Take in the pending cuts, publish the marts, and return the report of the checks.
 
     The first error stops the run, and the next run picks up from there. A failed check of
     severity error raises ChecksFailed, after the marts have been published.
+
+    With `max_missing_percent`, a cut that would delete more than that share of the transactions
+    raises CutTruncated. Either `discard` it, or run again without the limit.
     """
     warehouse.create()
     pending = landing.pending(warehouse.ledger.read())
     if not pending:
         log.warning("no new cut files in %s", landing.location.path)
-    ingest(landing, warehouse, pending, clock)
+    ingest(landing, warehouse, pending, clock, max_missing_percent)
     publishing.publish_staging(warehouse.loaded_rows())
     publishing.publish_marts(warehouse, namespace)
     return check_warehouse(warehouse)
 
 
-def ingest(landing: Landing, warehouse: Warehouse, filenames: Iterable[str], clock: Clock) -> None:
+def ingest(
+    landing: Landing,
+    warehouse: Warehouse,
+    filenames: Iterable[str],
+    clock: Clock,
+    max_missing_percent: float | None = None,
+) -> None:
     """Load and merge the files one at a time, after any load that an earlier run left unmerged."""
-    history = warehouse.history
-    if left_over := outstanding_loads(history, warehouse.ledger.read()):
+
+    def merge(raw: DataFrame, loads: list[Cut]) -> None:
+        if max_missing_percent is None:
+            merge_loads(warehouse.history, raw, loads)
+        else:
+            merge_guarded(warehouse.history, raw, loads, max_missing_percent)
+
+    if left_over := outstanding_loads(warehouse.history, warehouse.ledger.read()):
         log.info("catching up on %d loads that an earlier run did not merge", len(left_over))
-        merge_loads(history, warehouse.all_rows(), left_over)
+        merge(warehouse.all_rows(), left_over)
     for filename in filenames:
         load = load_file(landing, warehouse, filename, clock)
-        merge_loads(history, warehouse.raw.read_load(load.batch_id, load.at), [load])
+        merge(warehouse.raw.read_load(load.batch_id, load.at), [load])
         log.info("merged %s", filename)
+
+
+def discard(warehouse: Warehouse, filename: str) -> None:
+    """Take back the load of a file that has not been merged, so that it can be delivered again."""
+    unmerged = outstanding_loads(warehouse.history, warehouse.ledger.read())
+    load = next((load for load in unmerged if load.filename == filename), None)
+    if load is None:
+        raise LookupError(f"no load of {filename} is waiting to be merged")
+    forget_load(warehouse, load)

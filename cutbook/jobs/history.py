@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame
 
 from cutbook.jobs.progress import applied_cuts, cuts_after, has_progress, progress
 from cutbook.listings import collect_listing
-from cutbook.plans.cuts import Cut, list_cuts, list_loads, usable_loads
+from cutbook.plans.comparisons import missing_from_cut
+from cutbook.plans.cuts import Cut, list_cuts, list_loads, rows_of, usable_loads
 from cutbook.plans.events import extend_trail
 from cutbook.plans.history import build_history, merge_cuts, repaired, rolled_back
 from cutbook.sources.warehouse import VersionTable
 
 
+class CutTruncated(Exception):
+    """A cut was not merged, because it would have deleted too many transactions."""
+
+
 def outstanding_loads(history: VersionTable, ledger: DataFrame) -> list[Cut]:
     """The finished loads that the history has not taken in, in load order.
 
@@ -35,6 +40,22 @@ def merge_loads(history: VersionTable, raw: DataFrame, loads: list[Cut]) -> None
         _merge(history, raw, usable_loads(raw, loads), notes)
 
 
+def merge_guarded(
+    history: VersionTable, raw: DataFrame, loads: list[Cut], max_missing_percent: float
+) -> None:
+    """`merge_loads`, but raise CutTruncated at a cut that lacks too many open transactions.
+
+    That load and those after it stay outstanding. The check costs one more pass over each cut.
+    """
+    usable = usable_loads(raw, loads)
+    for load in loads:
+        if load in usable:
+            held, missing = missing_from_cut(history.open_versions(), rows_of(raw, [load])).first()
+            if missing * 100 > held * max_missing_percent:
+                raise CutTruncated(f"{load.filename} lacks {missing} of {held} open transactions")
+        merge_loads(history, raw, [load])
+
+
 def catch_up(history: VersionTable, raw: DataFrame, ledger: DataFrame) -> None:
     """Merge every outstanding load. Rows whose load is not in the ledger are ignored."""
     merge_loads(history, raw, outstanding_loads(history, ledger))

@@ -74,6 +74,11 @@ def forget_loads(warehouse: Warehouse, after: datetime) -> None:
     _store_ledger(warehouse, warehouse.ledger.read().where(F.col("processed_at") <= after))
 
 
+def forget_load(warehouse: Warehouse, load: Cut) -> None:
+    """`forget_loads` for a single load."""
+    _store_ledger(warehouse, warehouse.ledger.read().where(F.col("filename") != load.filename))
+
+
 def _store_ledger(warehouse: Warehouse, entries: DataFrame) -> None:
     """With one row per load, the ledger is best kept as a single file."""
     warehouse.ledger.replace(entries.coalesce(1))

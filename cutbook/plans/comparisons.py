@@ -162,6 +162,15 @@ def deletion_guard(raw: DataFrame, max_missing_percent: float = 10) -> DataFrame
     return listing_frame(raw.sparkSession, verdicts, _GUARD_SCHEMA)
 
 
+def missing_from_cut(open_versions: DataFrame, raw: DataFrame) -> DataFrame:
+    """One row: how many transactions are `held`, and how many are `missing` from these raw rows."""
+    held = open_versions.select("transaction_id").distinct()
+    delivered = identify(raw).select("transaction_id").distinct().withColumn("found", F.lit(True))
+    return held.join(delivered, "transaction_id", "left").agg(
+        F.count("*").alias("held"), F.count_if(F.isnull("found")).alias("missing")
+    )
+
+
 def _compare(old: DataFrame, new: DataFrame, shown: list[str], *within: str) -> DataFrame:
     """Each transaction's client and outcome, and the `shown` columns of both sides."""
     keys = [*within, "transaction_id"]

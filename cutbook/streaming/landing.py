@@ -20,12 +20,14 @@ def watch_landing(
     clock: Clock = wall_clock,
     every: str | None = None,
     files_per_batch: int | None = None,
+    max_missing_percent: float | None = None,
 ) -> StreamingQuery:
     """Load and merge new cuts one by one, leaving the history that the daily run would.
 
     Only paths are streamed, since each cut has its own schema. Spark reports files in order of
     modification time, so an arrival also brings in the pending cuts that sort before it. The
     ledger then skips those, as it does a replayed batch. The checkpoint is kept in the warehouse.
+    A cut that lacks more than `max_missing_percent` of the transactions stops the stream.
     """
     warehouse.create()
 
@@ -34,7 +36,7 @@ def watch_landing(
         due = landing.pending(warehouse.ledger.read())
         while due and due[-1] not in arrived:
             due.pop()
-        ingest(landing, warehouse, due, clock)
+        ingest(landing, warehouse, due, clock, max_missing_percent)
 
     below_landing = F.substr("path", F.lit(len(landing.location.uri()) + 2))
     names = (

@@ -55,6 +55,17 @@ def test_the_life_of_a_warehouse(spark, cutbook, tmp_path):
     assert unused and not unused & in_use
 
 
+def test_a_refused_cut_can_be_discarded_or_accepted(spark, cutbook, tmp_path):
+    landing, folder = tmp_path / "landing", tmp_path / "warehouse"
+    for name in (FIRST, SECOND):
+        deliver(landing, name)
+    cutbook("run", landing, folder, "--max-missing", 10, status=1)
+    cutbook("discard", folder, SECOND)
+    assert bag(tables.ledger(spark, str(folder)).select("filename")) == {(FIRST,): 1}
+    cutbook("run", landing, folder)
+    assert tables.history(spark, str(folder)).count() == 7
+
+
 def test_an_export_can_be_adopted_and_repaired(spark, cutbook, tmp_path, awkward):
     cutbook("adopt", awkward, tmp_path)
     adopted = str(tmp_path)
@@ -81,7 +92,7 @@ def test_every_query_is_listed_with_its_parameters(cutbook):
 
 
 def test_a_failed_check_sets_the_exit_status(spark, cutbook, monkeypatch, tmp_path):
-    def fail(*arguments):
+    def fail(*arguments, **options):
         raise ChecksFailed("a check failed", spark.range(1).toDF("failures"))
 
     monkeypatch.setattr(cli, "run_daily", fail)

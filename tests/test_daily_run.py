@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from cutbook.jobs import archiving, checking, history, publishing
-from cutbook.jobs.daily import run_daily
+from cutbook.jobs.daily import discard, run_daily
 from cutbook.jobs.loading import forget_loads, load_pending, night_after
 from cutbook.operators import checks
 from cutbook.plans import quality
@@ -38,8 +38,8 @@ class Site:
         """Opened anew each time, so that only what was stored carries over."""
         return Warehouse(self.landing.spark, str(self.folder.parent / "warehouse"))
 
-    def run(self):
-        return run_daily(self.landing, self.warehouse, night_after, "daily_marts")
+    def run(self, max_missing: float | None = None):
+        return run_daily(self.landing, self.warehouse, night_after, "daily_marts", max_missing)
 
     def mart(self, name: str):
         return self.warehouse.mart(name).read()
@@ -203,6 +203,31 @@ def test_a_truncated_file_can_be_undone_and_loaded_afresh(spark, tmp_path):
     assert sorted(tuples(summary)) == EVENT_COUNTS[:4]
 
 
+def test_a_guarded_run_refuses_a_truncated_file_until_it_is_replaced(spark, tmp_path, finished):
+    site = Site(spark, tmp_path, *FILES)
+    deliver(site.folder, SECOND, FILES[SECOND][:1])
+    for _ in range(2):
+        with pytest.raises(history.CutTruncated, match=f"{SECOND} lacks 3 of 4"):
+            site.run(max_missing=50)
+    assert site.loaded_files() == {FIRST: 6, SECOND: 1}
+    assert site.warehouse.history.open_versions().count() == 4
+
+    with pytest.raises(LookupError):
+        discard(site.warehouse, FIRST)
+    discard(site.warehouse, SECOND)
+    deliver(site.folder, SECOND)
+    # The whole file lacks exactly half of the transactions, which passes.
+    site.run(max_missing=50)
+    assert site.contents() == finished.contents()
+
+
+def test_a_guarded_run_lets_a_file_without_rows_pass(spark, tmp_path):
+    site = Site(spark, tmp_path, FIRST)
+    deliver(site.folder, SECOND, [])
+    site.run(max_missing=0)
+    assert site.mart(publishing.CURRENT).count() == 4
+
+
 def test_archived_loads_are_still_merged_but_no_longer_checked(spark, tmp_path):
     site = Site(spark, tmp_path, *FILES)
     load_pending(site.landing, site.warehouse, night_after)
