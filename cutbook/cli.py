@@ -30,6 +30,17 @@ STREAMED_TABLES = {
     "changes": ChangeFeed,
     "net-flow": NetFlowDashboard,
 }
+# Writer options under which nulls, quotes and padding reach other tools unchanged.
+OUTPUT_FORMATS = {
+    "parquet": {},
+    "json": {"ignoreNullFields": "false"},
+    "csv": {
+        "header": "true",
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+}
 
 log = logging.getLogger(__name__)
 
@@ -198,7 +209,7 @@ def _existing_warehouse(args: argparse.Namespace) -> Warehouse:
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
-        result.write.parquet(args.output)
+        result.write.options(**OUTPUT_FORMATS[args.format]).save(args.output, args.format)
     else:
         result.show(args.show, truncate=False)
 
@@ -209,6 +220,11 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _items(text: str) -> list[str]:
+    """A comma-separated list, which may be empty."""
+    return text.split(",") if text else []
+
+
 def _options(query: Callable) -> dict[str, type]:
     """The parameters of a query that follow the session and the folder, with their types."""
     parameters = list(inspect.signature(query).parameters.values())[2:]
@@ -221,7 +237,7 @@ def _parameter(query: Callable, setting: str) -> tuple[str, object]:
     kind = _options(query).get(name)
     if kind is None:
         raise UsageError(f"{query.__name__} has no parameter {name!r}")
-    readers = {datetime: _instant, Sequence[str]: lambda items: items.split(","), str | None: str}
+    readers = {datetime: _instant, Sequence[str]: _items, str | None: str}
     try:
         return name, readers.get(kind, kind)(text)
     except ValueError as problem:
@@ -288,6 +304,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("folder")
     query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     for reader in (query, add("sql", _sql, "warehouse", "statement")):
-        reader.add_argument("--output", help="write the whole result to this new Parquet folder")
+        reader.add_argument("--output", help="write the whole result to this new folder")
+        reader.add_argument("--format", choices=OUTPUT_FORMATS, default="parquet")
         reader.add_argument("--show", type=int, default=20, help="how many rows to print")
     return parser

@@ -14,6 +14,7 @@ from cutbook.schemas import BUSINESS_COLUMNS, CORRECTED, NEW
 from cutbook.scratch import materialize
 
 OTHER_FUND, NO_FUND = "other_fund", "no_fund"
+MAX_FUND_COLUMNS = 200
 
 
 def current_transactions(live: DataFrame, *lineage: str) -> DataFrame:
@@ -66,18 +67,19 @@ def fund_volume(live: DataFrame) -> DataFrame:
     return volume.orderBy(F.asc_nulls_last("product"), F.asc_nulls_last("fund"))
 
 
-def fund_matrix(live: DataFrame, funds: Sequence[str]) -> DataFrame:
-    """Movement counts with a row per product and a column per fund.
+def fund_matrix(live: DataFrame, funds: Sequence[str] = ()) -> DataFrame:
+    """Movement counts with a row per product and a column per fund, by default the busiest ones.
 
-    Funds that are not listed share one column, so dirty data cannot widen the table.
+    All other funds share one column, so dirty data cannot widen the table. Funds that give the
+    same column name are counted together.
     """
-    columns = {fund: _column_name(fund) for fund in funds}
+    columns = {fund: _column_name(fund) for fund in funds or _busiest_funds(live)}
     column = F.when(F.col("fund").isNull(), NO_FUND)
     for fund, name in columns.items():
         column = column.when(F.col("fund") == fund, name)
     cells = [
         F.count_if(F.col("column") == name).alias(name)
-        for name in [*columns.values(), OTHER_FUND, NO_FUND]
+        for name in dict.fromkeys([*columns.values(), OTHER_FUND, NO_FUND])
     ]
     matrix = live.withColumn("column", column.otherwise(OTHER_FUND)).groupBy("product").agg(*cells)
     return matrix.orderBy("product")
@@ -92,6 +94,11 @@ def _count_events(events: DataFrame) -> DataFrame:
     )
 
 
+def _busiest_funds(live: DataFrame) -> list[str]:
+    counts = live.groupBy("fund").count().dropna().orderBy(F.desc("count"), "fund")
+    return sorted(row.fund for row in counts.take(MAX_FUND_COLUMNS))
+
+
 def _column_name(label: str) -> str:
     """`dólar global` becomes `dolar_global`."""
     letters = unicodedata.normalize("NFKD", label)

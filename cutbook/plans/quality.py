@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutbook.functions.cleaning import is_blank, normalize_name
+from cutbook.functions.cleaning import is_blank, normalize_label, normalize_name
 from cutbook.functions.hashing import hash_of, may_share_hash, row_hash, transaction_id
 from cutbook.functions.instants import is_open, utc_date
+from cutbook.functions.money import signed_amount, total
 from cutbook.operators import checks
 from cutbook.operators.checks import WARN
 from cutbook.operators.joins import lookup
@@ -76,11 +77,7 @@ def unaccepted_types(raw: DataFrame) -> DataFrame:
         raw.withColumn("type_value", normalize_name(F.col("type")))
         .where(~F.col("type_value").isin(known))
         .groupBy("type_value")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("_batch_id").alias("batch_count"),
-            F.min("_loaded_at").alias("first_loaded_at"),
-        )
+        .agg(*_prevalence())
     )
 
 
@@ -110,6 +107,47 @@ def rejected_values(raw: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_formats(raw: DataFrame) -> DataFrame:
+    """The shapes of the dates and amounts that cleaning cannot read, and how widespread each is.
+
+    A shape has `a` for a word, and `9` for each digit of a date or run of digits in an amount.
+    """
+    cleaned = cleaned_values()
+
+    def fault(name: str, value: Column, digits: str) -> Column:
+        shape = F.regexp_replace(F.regexp_replace(name, r"\p{L}+", "a"), digits, "9")
+        found = F.struct(
+            F.lit(name).alias("column_name"), shape.alias("shape"), F.col(name).alias("text")
+        )
+        return F.when(value.isNull() & ~is_blank(F.col(name)), found)
+
+    faults = F.array(
+        fault("date", cleaned["movement_date"], r"\d"), fault("amount", cleaned["amount"], r"\d+")
+    )
+    return (
+        raw.withColumn("fault", F.explode(faults))
+        .where(F.col("fault").isNotNull())
+        .groupBy("fault.column_name", "fault.shape")
+        .agg(F.min("fault.text").alias("example"), *_prevalence())
+    )
+
+
+def product_spellings(live: DataFrame) -> DataFrame:
+    """Products that differ only in case or spacing from a more used one, and the money in them."""
+    products = live.groupBy("product").agg(
+        F.count("*").alias("transaction_count"), total(signed_amount()).alias("net_amount")
+    )
+    label = normalize_label(F.col("product"))
+    spellings = materialize(products.withColumn("label", label)).dropna(subset="label")
+    most_used = F.min_by("product", F.struct(-F.col("transaction_count"), "product"))
+    usual = spellings.groupBy("label").agg(most_used.alias("usual_spelling"))
+    return (
+        lookup(spellings, usual, ["label"], "inner")
+        .where(F.col("product") != F.col("usual_spelling"))
+        .select("product", "usual_spelling", "transaction_count", "net_amount")
+    )
+
+
 def daily_faults(raw: DataFrame) -> DataFrame:
     """Per load day, how many rows have each kind of fault. Also works on a stream."""
     unusable = {
@@ -197,5 +235,14 @@ def history_violations(history: DataFrame) -> DataFrame:
     )
 
 
+def _prevalence() -> list[Column]:
+    """Aggregates: in how many raw rows and loads a fault occurs, and since when."""
+    return [
+        F.count("*").alias("row_count"),
+        F.count_distinct("_batch_id").alias("batch_count"),
+        F.min("_loaded_at").alias("first_loaded_at"),
+    ]
+
+
 def _is_typed_zero() -> Column:
     return F.col("type").isNotNull() & (F.col("amount") == 0)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cutbook.functions.hashing import SEPARATOR
 from cutbook.functions.instants import is_open
 from cutbook.operators.ordering import nulls_last, with_row_number
+from cutbook.operators.rows import with_copy
 from cutbook.plans.events import label_by_client
 from cutbook.plans.staging import stage
 from cutbook.scratch import materialize
@@ -17,31 +18,37 @@ _DETAILS = ("product", "fund", "type", "description", "commercial_name", "_sourc
 
 def trace_client(raw: DataFrame, history: DataFrame, client: str) -> DataFrame:
     """One client's rows in raw, staging, snapshot and history, each layer numbered by date."""
-    is_client = F.col("id_cliente") == client
-    # A row can only be displaced in staging by one whose hash input starts the same way.
-    rivals = raw.where(F.col("id_cliente").contains(client.split(SEPARATOR)[0]))
-    versions = history.where(is_client)
+    delivered, staged, versions = _layers_of(client, raw, history)
     layers = [
-        _layer("raw", raw.where(is_client), "_row_index", "date"),
-        _layer("staging", stage(rivals).where(is_client), "_row_index", "movement_date"),
-        _layer("snapshot", versions, "version_id", "movement_date"),
+        _layer("raw", delivered, "_row_index", "date"),
+        _layer("staging", staged, "_row_index", "movement_date"),
         _layer("history", label_by_client(versions), "version_id", "movement_date"),
     ]
     # Numbering reads its input several times, which must not mean searching raw each time.
     rows = materialize(reduce(DataFrame.unionByName, layers))
     order = [*nulls_last("date_text"), "_loaded_at", "record_id"]
-    return with_row_number(rows, ["layer"], order, "position").select(
-        "layer", "record_id", "position", "date_text", "amount_text", *_DETAILS, "event_type"
+    numbered = with_row_number(rows, ["layer"], order, "position")
+    # The snapshot has the history's rows in the same order, only without their labels.
+    unlabelled = F.col("unlabelled")
+    return with_copy(numbered, F.col("layer") == "history", "unlabelled").select(
+        F.when(unlabelled, "snapshot").otherwise(F.col("layer")).alias("layer"),
+        "record_id",
+        "position",
+        "date_text",
+        "amount_text",
+        *_DETAILS,
+        F.when(~unlabelled, F.col("event_type")).alias("event_type"),
     )
 
 
-def layer_counts(raw: DataFrame, history: DataFrame) -> DataFrame:
+def layer_counts(raw: DataFrame, history: DataFrame, client: str | None = None) -> DataFrame:
     """Each client's number of rows in every layer. Raw spellings of a client count apart."""
+    delivered, staged, versions = _layers_of(client, raw, history)
     one = F.lit(1)
     layers = [
-        raw.select("id_cliente", one.alias("raw_rows")),
-        stage(raw).select("id_cliente", one.alias("staged_rows")),
-        history.select(
+        delivered.select("id_cliente", one.alias("raw_rows")),
+        staged.select("id_cliente", one.alias("staged_rows")),
+        versions.select(
             "id_cliente", one.alias("version_rows"), F.when(is_open(), one).alias("current_rows")
         ),
     ]
@@ -49,6 +56,18 @@ def layer_counts(raw: DataFrame, history: DataFrame) -> DataFrame:
     return rows.groupBy("id_cliente").agg(*[F.count(name).alias(name) for name in rows.columns[1:]])
 
 
+def _layers_of(
+    client: str | None, raw: DataFrame, history: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The raw rows, staged rows and versions of one client, or for None of all clients."""
+    if client is None:
+        return raw, stage(raw), history
+    is_client = F.col("id_cliente") == client
+    # A row can only be displaced in staging by one whose hash input starts the same way.
+    rivals = raw.where(F.col("id_cliente").contains(client.split(SEPARATOR)[0]))
+    return raw.where(is_client), stage(rivals).where(is_client), history.where(is_client)
+
+
 def _layer(name: str, rows: DataFrame, record_id: str, date: str) -> DataFrame:
     event_type = F.col("event_type") if "event_type" in rows.columns else F.lit(None)
     return rows.select(

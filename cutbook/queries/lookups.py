@@ -85,6 +85,6 @@ def trace_client(spark: SparkSession, folder: str, client: str = OMNIBUS_ACCOUNT
     return tracing.trace_client(tables.raw(spark, folder), tables.history(spark, folder), client)
 
 
-def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every client's row count in every layer, which shows the step that lost or doubled rows."""
-    return tracing.layer_counts(tables.raw(spark, folder), tables.history(spark, folder))
+def layer_counts(spark: SparkSession, folder: str, client: str | None = None) -> DataFrame:
+    """Each client's row count in every layer, or one client's, to find where rows get lost."""
+    return tracing.layer_counts(tables.raw(spark, folder), tables.history(spark, folder), client)

@@ -101,6 +101,7 @@ def product_fund_matrix(
 ) -> DataFrame:
     """Current movement counts as a product by fund heat map.
 
-    Unlisted and missing funds have a column each, so the cells cover every movement.
+    Unlisted and missing funds have a column each, so the cells cover every movement. With an
+    empty list, the funds are taken from the data.
     """
     return marts.fund_matrix(tables.live(spark, folder), funds)

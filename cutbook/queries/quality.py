@@ -50,6 +50,24 @@ def rejected_values(spark: SparkSession, folder: str) -> DataFrame:
     return audit.read()
 
 
+def unreadable_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """The patterns of the raw dates and amounts that staging makes null, each with an example.
+
+    A frequent one, such as 9999/99/99, is a format that cleaning should learn. A known date
+    format appears here for impossible days, and a known amount format for overflows.
+    """
+    return quality.unreadable_formats(tables.raw(spark, folder))
+
+
+def product_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stray spellings of a product in the current state, each with the usual one.
+
+    Staging keeps a product's case and inner spacing, so every report counts these movements under
+    a product of their own, and the usual product's totals lack them.
+    """
+    return quality.product_spellings(tables.live(spark, folder))
+
+
 def duplicate_business_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Business keys that a load holds more than once, and the money in the rows set aside.
 

@@ -1,16 +1,20 @@
 """The command line, from landing files to a saved report."""
 
+import csv
+import json
+from collections import Counter
+
 import pytest
 
 from cutbook import cli
 from cutbook.operators.checks import ChecksFailed
 from cutbook.queries.catalog import named_queries
-from cutbook.queries.quality import history_violations
+from cutbook.queries.quality import history_violations, rejected_values
 from cutbook.sources import tables
 from cutbook.sources.warehouse import Warehouse
 from cutbook.streaming.cuts import NetFlowDashboard
 from tests.scenario import FIRST, SECOND, deliver, raw_rows
-from tests.support import bag
+from tests.support import bag, tuples
 
 
 @pytest.fixture
@@ -85,6 +89,19 @@ def test_a_table_can_follow_raw_rows(spark, cutbook, tmp_path):
     assert NetFlowDashboard(spark, str(tmp_path / "target")).read().count() == 3
 
 
+def test_saved_json_and_csv_keep_awkward_text(spark, cutbook, tmp_path, awkward):
+    def saved(kind: str) -> list[list[str]]:
+        cutbook("query", "rejected_values", awkward, "--output", tmp_path / kind, "--format", kind)
+        files = (tmp_path / kind).glob(f"*.{kind}")
+        return [file.read_text("utf-8").splitlines(keepends=True) for file in files]
+
+    values = [value for (value,) in tuples(rejected_values(spark, awkward).select("raw_value"))]
+    from_json = [json.loads(line)["raw_value"] for lines in saved("json") for line in lines]
+    from_csv = [row["raw_value"] for lines in saved("csv") for row in csv.DictReader(lines)]
+    assert Counter(from_json) == Counter(values)
+    assert Counter(from_csv) == Counter(value or "" for value in values)
+
+
 def test_every_query_is_listed_with_its_parameters(cutbook):
     listing = cutbook("list")
     assert len(listing.splitlines()) == 2 * len(named_queries())

@@ -7,9 +7,10 @@ import pytest
 
 from cutbook.jobs.publishing import export_by_date
 from cutbook.plans.lookups import ClientNotFound, transactions_of
+from cutbook.plans.marts import fund_matrix
 from cutbook.queries import feed, lookups, marts, money
 from cutbook.sources import tables
-from tests.support import bag, tuples
+from tests.support import bag, records, table, tuples
 
 
 def test_an_unknown_client_is_reported(spark, sample):
@@ -49,6 +50,22 @@ def test_the_matrix_covers_every_movement_for_any_list_of_funds(spark, awkward):
     assert sum(sum(row[1:]) for row in tuples(matrix)) == tables.live(spark, awkward).count()
 
 
+def test_the_matrix_can_find_its_own_funds(spark, monkeypatch):
+    funds = ["dólar", "dólar", "dolar", "dolar", "mixto", "mixto", "raro", None]
+    live = table(spark, [("CDT", fund) for fund in funds], "product string, fund string")
+    monkeypatch.setattr("cutbook.plans.marts.MAX_FUND_COLUMNS", 3)
+    assert records(fund_matrix(live)) == [
+        {"product": "CDT", "dolar": 4, "mixto": 2, "other_fund": 1, "no_fund": 1}
+    ]
+
+
+@pytest.mark.parametrize("client", ["CLI0000007", " CLI0000007 ", ""])
+def test_the_layer_counts_of_one_client_are_its_row_of_the_whole(spark, awkward, client):
+    everyone = tuples(lookups.layer_counts(spark, awkward))
+    (expected,) = [row for row in everyone if row[0] == client]
+    assert tuples(lookups.layer_counts(spark, awkward, client)) == [expected]
+
+
 def test_the_deletion_guard_follows_its_threshold(spark, sample):
     def rejected(percent: float) -> int:
         return feed.cut_deletion_guard(spark, sample, percent).where("NOT accepted").count()
