@@ -1,10 +1,13 @@
 """Link texts that are one typing error apart, without comparing pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutbook.operators.joins import lookup
 
+# In characters. Most names fit in one block.
+BLOCK = 128
+
 
 def one_edit_links(texts: DataFrame, text_id: str, text: str) -> DataFrame:
     """Edges (`text_id`, `linked_id`) whose components are the chains of single edits.
@@ -14,19 +17,42 @@ def one_edit_links(texts: DataFrame, text_id: str, text: str) -> DataFrame:
     pattern just if one insertion, deletion or replacement separates them, so linking each text to
     one member of its pattern connects the same texts as all pairs would.
     """
-    whole, gap, width = F.col(text), F.col("_gap"), F.col("_width")
-    before, after = F.substring(whole, 1, gap), F.substr(whole, gap + width + 1)
-    # Hashing keeps the shuffle linear in the length of a text.
-    pattern = F.unhex(F.md5(F.concat(gap.cast("string"), F.lit(":"), before, after)))
-    patterns = (
-        texts.withColumn("_width", F.explode(F.lit([0, 1])))
-        .where(F.length(whole) >= width)
-        .withColumn("_gap", F.explode(F.sequence(F.lit(0), F.length(whole) - width)))
-        .select(text_id, pattern.alias("_pattern"))
-    )
+    patterns = _patterns(texts, text_id, text)
     shared = (
         patterns.groupBy("_pattern")
         .agg(F.min(text_id).alias("linked_id"), F.count("*").alias("_members"))
         .where(F.col("_members") > 1)
     )
     return lookup(patterns, shared, ["_pattern"], "inner").select(text_id, "linked_id")
+
+
+def _patterns(texts: DataFrame, text_id: str, text: str) -> DataFrame:
+    """A hash of each pattern of each text.
+
+    All that lies outside a gap's block is hashed once for the whole block, so a long text is not
+    read again for each of its characters.
+    """
+    whole, block, width = F.col(text), F.col("_block"), F.col("_width")
+    start, gap = F.col("_start"), F.col("_gap")
+    starts = F.sequence(F.lit(0), F.length(whole) - width, F.lit(BLOCK))
+    blocks = (
+        texts.withColumn("_width", F.explode(F.lit([0, 1])))
+        .where(F.length(whole) >= width)
+        .withColumn("_start", F.explode(starts))
+        .select(
+            text_id,
+            width,
+            F.substring(whole, start + 1, BLOCK + width).alias("_block"),
+            F.md5(_without(whole, start, BLOCK + width)).alias("_outside"),
+        )
+    )
+    last_gap = F.least(F.length(block) - width, F.lit(BLOCK - 1))
+    pattern = F.unhex(F.md5(F.concat("_outside", _without(block, gap, width))))
+    gaps = blocks.withColumn("_gap", F.explode(F.sequence(F.lit(0), last_gap)))
+    return gaps.select(text_id, pattern.alias("_pattern"))
+
+
+def _without(text: Column, start: Column, length: Column) -> Column:
+    """The text without a stretch of it, led by the place, from 0, where that began."""
+    before, after = F.substring(text, 1, start), F.substr(text, start + length + 1)
+    return F.concat(start.cast("string"), F.lit(":"), before, after)

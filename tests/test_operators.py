@@ -9,7 +9,7 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
-from cutbook.operators import checks, joins
+from cutbook.operators import checks, joins, spelling
 from cutbook.operators.components import component_roots
 from cutbook.operators.medians import lower_median
 from cutbook.operators.rows import dedupe
@@ -68,7 +68,9 @@ def test_no_edges_give_no_components(spark):
     assert component_roots(table(spark, [], "a int, b int"), "a", "b").isEmpty()
 
 
-def test_spelling_links_connect_what_all_pairs_would(spark):
+@pytest.mark.parametrize("block", [1, 3, spelling.BLOCK])
+def test_spelling_links_connect_what_all_pairs_would(spark, monkeypatch, block):
+    monkeypatch.setattr(spelling, "BLOCK", block)
     rng = random.Random(2)
     words = sorted({"".join(rng.choices("ab1:é😀 ", k=rng.randint(1, 7))) for _ in range(400)})
     words += ["x" * 500 + "ab", "x" * 500 + "ba", "y" * 500 + "a", "y" * 500 + "b"]
