@@ -120,6 +120,8 @@ def _follow(args: argparse.Namespace) -> None:
 def _adopt(args: argparse.Namespace) -> None:
     """Start a warehouse from an export. Its history is read in place, and so must stay there."""
     warehouse = Warehouse(build_session(), args.warehouse)
+    if missing := tables.missing_columns(warehouse.spark, args.export):
+        raise UsageError(f"the export lacks {', '.join(missing)}")
     rows = tables.raw(warehouse.spark, args.export)
     warehouse.create()
     # As with any load, the rows must be in place before the ledger names them.

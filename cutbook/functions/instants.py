@@ -12,6 +12,12 @@ def utc_clock_time(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
+def from_nanoseconds(since_epoch: Column) -> Column:
+    """The instant so many nanoseconds after 1970 began, rounded down to a microsecond."""
+    whole = since_epoch - F.pmod(since_epoch, 1000)
+    return F.timestamp_micros(F.call_function("div", whole, F.lit(1000)))
+
+
 def utc_date(instant: Column) -> Column:
     """The UTC calendar day of the instant."""
     return utc_clock_time(instant).cast("date")

@@ -59,6 +59,13 @@ class Location:
         finally:
             stream.close()
 
+    def parquet_types(self) -> dict[str, str]:
+        """The logical types, such as TIMESTAMP(NANOS,true), that a Parquet file declares."""
+        system, path = self._resolve()
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        fields = reader.readFooter(system.getConf(), path).getFileMetaData().getSchema().getFields()
+        return {field.getName(): str(field.getLogicalTypeAnnotation()) for field in fields}
+
     def create_text(self, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")

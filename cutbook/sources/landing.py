@@ -3,10 +3,13 @@
 from collections.abc import Callable
 from fnmatch import fnmatchcase
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cutbook.functions.instants import from_nanoseconds
 from cutbook.listings import collect_listing
+from cutbook.schemas import CUT_COLUMNS
 from cutbook.sources.files import Location
 
 
@@ -43,8 +46,19 @@ class Landing:
 
     def read(self, name: str) -> DataFrame:
         """One cut with the columns and types that it was delivered with."""
-        return self.spark.read.parquet((self.location / name).literal)
+        cut = self.spark.read.parquet((self.location / name).literal)
+        return _with_nanosecond_timestamps(cut)
 
     def read_each(self) -> dict[str, DataFrame]:
         """Every cut by name, in order."""
         return {name: self.read(name) for name in self.names()}
+
+
+def _with_nanosecond_timestamps(cut: DataFrame) -> DataFrame:
+    """Spark reads these as plain integers, which staging would take for unreadable dates."""
+    integers = [name for name, kind in cut.dtypes if name in CUT_COLUMNS and kind == "bigint"]
+    if not integers:
+        return cut
+    declared = Location(cut.sparkSession, unquote(cut.inputFiles()[0])).parquet_types()
+    instants = [name for name in integers if declared[name].startswith("TIMESTAMP(NANOS")]
+    return cut.withColumns({name: from_nanoseconds(cut[name]) for name in instants})

@@ -5,6 +5,7 @@ cut files. Schemas are declared, so no job is spent on inferring them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cutbook.functions.instants import is_open
 from cutbook.schemas import HISTORY_SCHEMA, LEDGER_SCHEMA, RAW_SCHEMA, REQUEST_SCHEMA
@@ -19,6 +20,8 @@ HISTORY = "snapshot_transactions"
 REQUESTS = "api_requests"
 CUT_FILES = "cut_*.parquet"
 
+_OPTIONAL_COLUMNS = ("row_count",)
+
 
 def export_path(folder: str, table: str) -> str:
     """Where an export keeps a table."""
@@ -87,5 +90,16 @@ def continue_export(warehouse: Warehouse, folder: str) -> None:
     warehouse.ledger.adopt(export_path(folder, LEDGER))
 
 
+def missing_columns(spark: SparkSession, folder: str) -> list[str]:
+    """The columns, as TABLE.COLUMN, that an export lacks and that would therefore read as null."""
+    needed = {RAW: RAW_SCHEMA, LEDGER: LEDGER_SCHEMA, HISTORY: HISTORY_SCHEMA}
+    missing = []
+    for table, schema in needed.items():
+        present = spark.read.parquet(Location(spark, export_path(folder, table)).literal).columns
+        names = [name for name in StructType.fromDDL(schema).names if name not in _OPTIONAL_COLUMNS]
+        missing += [f"{table}.{name}" for name in names if name not in present]
+    return missing
+
+
 def _read_export(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(Location(spark, export_path(folder, table)).literal)

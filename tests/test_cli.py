@@ -83,6 +83,17 @@ def test_an_export_can_be_adopted_and_repaired(spark, cutbook, tmp_path, awkward
     assert history_violations(spark, adopted).isEmpty()
 
 
+def test_a_history_without_end_times_is_not_adopted(spark, cutbook, tmp_path, awkward, capsys):
+    export, folder = str(tmp_path / "export"), tmp_path / "warehouse"
+    for name in (tables.RAW, tables.LEDGER, tables.HISTORY):
+        rows = spark.read.parquet(tables.export_path(awkward, name))
+        rows.drop("valid_to").write.parquet(tables.export_path(export, name))
+    with pytest.raises(SystemExit):
+        cutbook("adopt", export, folder)
+    assert capsys.readouterr().err.endswith("the export lacks snapshot_transactions.valid_to\n")
+    assert not folder.exists()
+
+
 def test_a_table_can_follow_raw_rows(spark, cutbook, tmp_path):
     raw_rows(spark).write.parquet(str(tmp_path / "source"))
     cutbook("follow", "net-flow", tmp_path / "source", tmp_path / "target")

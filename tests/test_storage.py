@@ -137,6 +137,19 @@ def test_files_with_other_columns_and_types_read_as_one_table(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("zone", [None, "UTC"])
+def test_nanosecond_timestamps_are_told_from_integers(spark, tmp_path, zone):
+    instants = pa.array([1_709_335_801_000_005_999, -1, None], pa.timestamp("ns", zone))
+    cut = pa.table({"date": instants, "amount": [1, 2, 3], "exported_at": instants})
+    pq.write_table(cut, tmp_path / "from pandas.parquet")
+    rows = conform(Landing(spark, str(tmp_path)).read("from pandas.parquet"))
+    assert tuples(rows.select("_row_index", "date", "amount")) == [
+        (0, "2024-03-01 23:30:01.000005", "1"),
+        (1, "1969-12-31 23:59:59.999999", "2"),
+        (2, None, "3"),
+    ]
+
+
 def test_rows_of_a_cut_in_several_parts_are_indexed_in_order(spark, tmp_path):
     folder = tmp_path / "large.parquet"
     folder.mkdir()
