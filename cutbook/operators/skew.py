@@ -1,8 +1,12 @@
-"""Tell from a sample whether partitioning by a key would overload a task."""
+"""Tell from a sample which keys would overload a task."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from cutbook.scratch import materialize_measured
+
 # Any task can take this many rows of one key on top of its share.
 HARMLESS_ROWS = 5_000
 # A key with that many rows shows about ten times in a sample of this fraction.
@@ -15,13 +19,14 @@ def shuffle_tasks(rows: DataFrame) -> int:
 
 
 def key_sample(rows: DataFrame) -> DataFrame:
-    """A sample for `shows_hot_key`. Take it before any costly derivation of the key."""
+    """A sample for `hot_keys`. Take it before any costly derivation of the key."""
     return rows.sample(SAMPLE_FRACTION, seed=0)
 
 
-def shows_hot_key(sample: DataFrame, key: str) -> bool:
-    """Whether the rows of one key would fill more than half a task."""
-    largest, sampled = sample.groupBy(key).count().agg(F.max("count"), F.sum("count")).first()
-    if not sampled:
-        return False
-    return largest > max(HARMLESS_ROWS * SAMPLE_FRACTION, sampled / shuffle_tasks(sample) / 2)
+def hot_keys(sample: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """The keys whose rows would fill more than half a task. There are at most two per task."""
+    rows = F.col("count")
+    measures = {"sampled": F.sum(rows), "largest": F.max(rows)}
+    counts, measured = materialize_measured(sample.groupBy(*keys).count(), measures)
+    limit = max(HARMLESS_ROWS * SAMPLE_FRACTION, measured["sampled"] / shuffle_tasks(sample) / 2)
+    return counts.where(rows > limit).collect() if measured["largest"] > limit else []

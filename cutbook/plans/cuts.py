@@ -15,8 +15,8 @@ from pyspark.sql.types import StringType, TimestampType
 from cutbook.functions.hashing import packed, row_hash
 from cutbook.functions.literals import array_literal
 from cutbook.listings import collect_listing, listing_frame
-from cutbook.operators.skew import key_sample, shows_hot_key
-from cutbook.plans.staging import has_client, identify, keep_last, stage
+from cutbook.operators.skew import hot_keys, key_sample
+from cutbook.plans.staging import cleaned_values, has_client, identify, keep_last, stage
 
 
 class Cut(NamedTuple):
@@ -80,17 +80,15 @@ def stage_by_transaction(
 ) -> DataFrame:
     """The staged rows of these cuts with `cut_no`, for jobs that follow whole rows through them.
 
-    One shuffle by transaction normally serves both steps. If one transaction has too many copies
-    for that, duplicates are left to a shuffle of their own, which thins them out before sending.
-    `earlier` adds cleaned rows from before the first cut, with a `cut_no` below 1.
+    One shuffle by transaction serves both steps. `earlier` adds cleaned rows from before the first
+    cut, with a `cut_no` below 1.
     """
-    # Hashes do not compress, so `row_hash` is worked out only after the shuffle.
-    rows = identify(number_cuts(raw, cuts)).drop("row_hash")
+    rows = _identify_thinned(raw, cuts)
     if earlier is not None:
         rows = rows.unionByName(earlier, allowMissingColumns=True)
-    if not shows_hot_key(identify(key_sample(rows_of(raw, cuts))), "transaction_id"):
-        rows = rows.repartition("transaction_id")
-    return keep_last(rows, "cut_no").withColumn("row_hash", row_hash())
+    # Hashes do not compress, so `row_hash` is worked out only after the shuffle.
+    sent = rows.drop("row_hash").repartition("transaction_id")
+    return keep_last(sent, "cut_no").withColumn("row_hash", row_hash())
 
 
 def time_of(cuts: Sequence[Cut], cut_no: Column) -> Column:
@@ -108,6 +106,21 @@ def file_of(cuts: Sequence[Cut], cut_no: Column) -> Column:
     return F.get(array_literal([cut.filename for cut in cuts], StringType()), cut_no - 1)
 
 
+def _identify_thinned(raw: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
+    """The cuts' cleaned rows, in which no transaction has more copies than a task can take.
+
+    The clients of any such transaction are set apart, since that needs no cleaning. Their
+    duplicates are dropped in a shuffle of their own, which thins them out before sending.
+    """
+    sample, rows = identify(key_sample(rows_of(raw, cuts))), number_cuts(raw, cuts)
+    clients = {key.id_cliente for key in hot_keys(sample, ["id_cliente", "transaction_id"])}
+    if not clients:
+        return identify(rows)
+    flooded = cleaned_values()["id_cliente"].isin(sorted(clients))
+    thinned = keep_last(identify(rows.where(flooded)), "cut_no")
+    return identify(rows.where(~flooded)).unionByName(thinned)
+
+
 def _describe_loads(rows: DataFrame) -> tuple[dict[str, Cut], set[str]]:
     """Each load by batch id, and the ids of those whose rows differ in time or file name."""
     files = rows.groupBy("_batch_id", "_source_file").agg(F.min("_loaded_at"), F.max("_loaded_at"))

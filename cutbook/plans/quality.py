@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutbook.functions.cleaning import is_blank, normalize_label, normalize_name
-from cutbook.functions.hashing import hash_of, may_share_hash, row_hash, transaction_id
+from cutbook.functions.hashing import (
+    hash_of,
+    may_share_hash,
+    packed,
+    row_hash,
+    transaction_id,
+    unpacked,
+)
 from cutbook.functions.instants import is_open, utc_date
 from cutbook.functions.money import signed_amount, total
 from cutbook.operators import checks
@@ -172,14 +179,15 @@ def duplicate_keys(raw: DataFrame) -> DataFrame:
     kept_amount = F.zeroifnull(F.max_by("amount", "_row_index"))
     return (
         identify(raw)
-        .groupBy("_batch_id", "transaction_id")
+        .groupBy("_batch_id", packed("transaction_id").alias("transaction_id"))
         .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct("row_hash").alias("value_count"),
+            F.count_distinct(packed("row_hash")).alias("value_count"),
             F.max("_row_index").alias("kept_row_index"),
             (F.zeroifnull(F.sum("amount")) - kept_amount).cast(TOTAL_TYPE).alias("dropped_amount"),
         )
         .where(F.col("row_count") > 1)
+        .withColumn("transaction_id", unpacked("transaction_id"))
     )
 
 

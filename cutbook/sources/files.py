@@ -15,6 +15,12 @@ class Location:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Location) and self.path == other.path
+
+    def __hash__(self) -> int:
+        return hash(self.path)
+
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 

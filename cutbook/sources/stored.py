@@ -63,14 +63,14 @@ class StoredTable:
 
     def unused_folders(self) -> list[Location]:
         """Superseded and failed writes, for a retention job to clear while nothing runs."""
-        used = {folder.path for folder in self.folders()}
+        used = set(self.folders())
         data = self.location / "data"
         written = [
             folder
             for name in data.names()
             for folder in _part_folders(data / name).values() or [data / name]
         ]
-        return [folder for folder in written if folder.path not in used]
+        return [folder for folder in written if folder not in used]
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The committed rows, of all parts by default. Later writes do not affect the result."""

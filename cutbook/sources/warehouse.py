@@ -86,6 +86,9 @@ class VersionTable:
 
     def read(self) -> DataFrame:
         """All versions."""
+        if self.stored.folders([_OPEN]) == self.stored.folders([_CLOSED]):
+            # A history that has only been adopted serves as both parts, and is scanned once.
+            return self.stored.read([_OPEN])
         return self.stored.read([_CLOSED]).where(~is_open()).unionByName(self.open_versions())
 
     def adopt(self, path: str) -> None:

@@ -10,6 +10,7 @@ from cutbook.plans.cuts import Cut, batch_of, list_cuts, stage_cuts, time_of
 from cutbook.plans.flows import net_flow
 from cutbook.plans.staging import stage_load
 from cutbook.schemas import AMOUNT_TYPE, TOTAL_TYPE, UNCHANGED
+from cutbook.scratch import materialize
 from cutbook.sources.stored import StoredTable
 from cutbook.streaming.runner import StreamedTable
 
@@ -44,10 +45,11 @@ class ChangeFeed(StreamedTable):
         if not cuts:
             return
         notes, baseline = progress(compared + cuts), self.baseline.read()
+        staged = materialize(stage_cuts(arrival, cuts).select(*baseline.columns, "cut_no"))
         if unpublished := cuts_after(applied_cuts(self.table), cuts):
-            events = _events(baseline, arrival, cuts, skip=len(cuts) - len(unpublished))
+            events = _events(baseline, staged, cuts, skip=len(cuts) - len(unpublished))
             self.table.append(events, notes)
-        self.baseline.replace(stage_cuts(arrival, cuts[-1:]).select(*baseline.columns), notes)
+        self.baseline.replace(staged.where(F.col("cut_no") == len(cuts)).drop("cut_no"), notes)
 
 
 class NetFlowDashboard(StreamedTable):
@@ -69,10 +71,9 @@ class NetFlowDashboard(StreamedTable):
             self.table.replace(net_flow(stage_load(arrival, newest.batch_id)), progress([newest]))
 
 
-def _events(baseline: DataFrame, arrival: DataFrame, cuts: list[Cut], skip: int) -> DataFrame:
+def _events(baseline: DataFrame, staged: DataFrame, cuts: list[Cut], skip: int) -> DataFrame:
     """The changes of each cut after the first `skip`. The baseline takes part as cut 0."""
-    earlier = baseline.withColumn("cut_no", F.lit(0))
-    rows = earlier.unionByName(stage_cuts(arrival, cuts).select(*earlier.columns))
+    rows = baseline.withColumn("cut_no", F.lit(0)).unionByName(staged)
     cut, hashes = F.col("cut_no"), ("transaction_id", "old_row_hash", "new_row_hash")
     return (
         diff_consecutive(rows, "transaction_id", "row_hash", len(cuts), ["amount"])

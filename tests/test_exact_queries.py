@@ -1,11 +1,13 @@
 """Every query with a fixed result equals its SQL statement, on usual and on awkward data."""
 
 import pytest
+from pyspark.sql import Row
 
 from cutbook.operators import joins, ordering
 from cutbook.plans import cuts
 from cutbook.queries import sql
 from cutbook.queries.catalog import named_queries
+from tests.awkward import CLIENTS
 from tests.support import assert_same_table, plan_of, run_sql, settings
 
 # Steps that pair every row with every other, or that hand rows to Python.
@@ -17,12 +19,14 @@ SIZE_DEPENDENT = (
     "client_running_balance",
     "correction_details",
     "current_by_date_export",
+    "history_by_client",
     "history_by_transaction",
     "history_incremental",
     "history_violations",
     "insights_by_product",
     "movement_lineage",
     "page_requests",
+    "rebuild_history",
     "repair_history",
     "resume_after_stop",
     "reverted_corrections",
@@ -50,7 +54,7 @@ def test_query_equals_its_statement(spark, request, name, export):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_the_plan_for_large_data_gives_the_same_rows(spark, monkeypatch, lopsided, name):
     monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 1)
-    monkeypatch.setattr(cuts, "shows_hot_key", lambda sample, key: True)
+    monkeypatch.setattr(cuts, "hot_keys", lambda sample, keys: [Row(id_cliente=CLIENTS[0])])
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_equals_statement(spark, name, lopsided)
