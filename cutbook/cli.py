@@ -9,14 +9,14 @@ from datetime import UTC, datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from cutbook.jobs import archiving, history, publishing
+from cutbook.jobs import archiving, maintenance, publishing
 from cutbook.jobs.checking import check_warehouse
-from cutbook.jobs.daily import discard, run_daily
-from cutbook.jobs.loading import forget_loads, load_pending, night_after, wall_clock
+from cutbook.jobs.daily import run_daily
+from cutbook.jobs.history import CutTruncated
+from cutbook.jobs.loading import load_pending, night_after, wall_clock
 from cutbook.operators.checks import ChecksFailed
 from cutbook.queries.catalog import named_queries
 from cutbook.session import build_session
-from cutbook.sources import tables
 from cutbook.sources.landing import Landing
 from cutbook.sources.warehouse import Warehouse
 from cutbook.streaming.cuts import ChangeFeed, NetFlowDashboard
@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     try:
         args.command(args)
-    except UsageError as problem:
+    except (UsageError, maintenance.NotApplicable) as problem:
         parser.error(str(problem))
     except (AnalysisException, FileNotFoundError) as problem:
         # A missing table or column, which the first line names.
@@ -66,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         failure.report.show(truncate=False)
         log.error("%s", failure)
         return 1
-    except history.CutTruncated as refusal:
+    except CutTruncated as refusal:
         log.error("%s; discard it, or run again without --max-missing", refusal)
         return 1
     return 0
@@ -97,10 +97,7 @@ def _watch(args: argparse.Namespace) -> None:
 
 def _discard(args: argparse.Namespace) -> None:
     """Take back a load that has not been merged, so that the next run loads its file afresh."""
-    try:
-        discard(_existing_warehouse(args), args.filename)
-    except LookupError as problem:
-        raise UsageError(str(problem)) from problem
+    maintenance.discard(_existing_warehouse(args), args.filename)
 
 
 def _publish(args: argparse.Namespace) -> None:
@@ -118,51 +115,33 @@ def _follow(args: argparse.Namespace) -> None:
 
 
 def _adopt(args: argparse.Namespace) -> None:
-    """Start a warehouse from an export. Its history is read in place, and so must stay there."""
-    warehouse = Warehouse(build_session(), args.warehouse)
-    if missing := tables.missing_columns(warehouse.spark, args.export):
-        raise UsageError(f"the export lacks {', '.join(missing)}")
-    rows = tables.raw(warehouse.spark, args.export)
-    warehouse.create()
-    # As with any load, the rows must be in place before the ledger names them.
-    archiving.import_raw(warehouse, rows)
-    tables.continue_export(warehouse, args.export)
+    """Start a warehouse from the tables of an earlier system, which must stay where they are."""
+    maintenance.adopt(Warehouse(build_session(), args.warehouse), args.export)
 
 
 def _rebuild(args: argparse.Namespace) -> None:
-    """Replace the history and the marts with what raw and the archive give."""
-    warehouse = _existing_warehouse(args)
-    history.rebuild(warehouse.history, warehouse.loaded_rows(with_archive=True))
-    publishing.publish_marts(warehouse)
+    """Reprocess the history from raw and the archive. Anything older drops out."""
+    maintenance.rebuild(_existing_warehouse(args))
 
 
 def _rollback(args: argparse.Namespace) -> None:
-    """Put the history and the marts back to an instant; the next run merges later loads again."""
-    warehouse = _existing_warehouse(args)
-    history.roll_back(warehouse.history, args.instant)
-    if args.forget:
-        forget_loads(warehouse, args.instant)
-    publishing.publish_marts(warehouse)
+    """Undo the merges after an instant; the next run does them again."""
+    maintenance.roll_back(_existing_warehouse(args), args.instant, args.forget)
 
 
 def _repair(args: argparse.Namespace) -> None:
-    """Rid the history of overlapping and empty versions, and publish the marts anew."""
-    warehouse = _existing_warehouse(args)
-    history.repair(warehouse.history)
-    publishing.publish_marts(warehouse)
+    """Put right what the query history_violations reports."""
+    maintenance.repair(_existing_warehouse(args))
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Gather the small files of closed versions into larger ones."""
-    warehouse = _existing_warehouse(args)
-    for table in (warehouse.history, warehouse.trail):
-        table.compact()
+    """Gather the small files that daily merges leave."""
+    maintenance.compact(_existing_warehouse(args))
 
 
 def _trail(args: argparse.Namespace) -> None:
-    """Add the events of new loads to the audit trail."""
-    warehouse = _existing_warehouse(args)
-    history.update_trail(warehouse.trail, warehouse.loaded_rows(with_archive=True))
+    """Extend the audit trail, which has a tombstone for every deletion."""
+    maintenance.update_trail(_existing_warehouse(args))
 
 
 def _archive(args: argparse.Namespace) -> None:
@@ -173,12 +152,8 @@ def _archive(args: argparse.Namespace) -> None:
 
 def _unused(args: argparse.Namespace) -> None:
     """List the folders of superseded and failed writes. Nothing is deleted."""
-    warehouse = _existing_warehouse(args)
-    marts = [warehouse.mart(name) for name in publishing.MARTS]
-    histories = [warehouse.history.stored, warehouse.trail.stored]
-    for table in (warehouse.ledger, warehouse.suspects, *histories, *marts):
-        for folder in table.unused_folders():
-            print(folder.path)
+    for folder in maintenance.unused_folders(_existing_warehouse(args)):
+        print(folder.path)
 
 
 def _sql(args: argparse.Namespace) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from cutbook.jobs import publishing
 from cutbook.jobs.checking import check_warehouse
 from cutbook.jobs.history import merge_guarded, merge_loads, outstanding_loads
-from cutbook.jobs.loading import Clock, forget_load, load_file, wall_clock
+from cutbook.jobs.loading import Clock, load_file, wall_clock
 from cutbook.plans.cuts import Cut
 from cutbook.sources.landing import Landing
 from cutbook.sources.warehouse import Warehouse
@@ -29,7 +29,7 @@ def run_daily(
     severity error raises ChecksFailed, after the marts have been published.
 
     With `max_missing_percent`, a cut that would delete more than that share of the transactions
-    raises CutTruncated. Either `discard` it, or run again without the limit.
+    raises CutTruncated. Either take it back with `maintenance.discard`, or run without the limit.
     """
     warehouse.create()
     pending = landing.pending(warehouse.ledger.read())
@@ -63,12 +63,3 @@ def ingest(
         load = load_file(landing, warehouse, filename, clock)
         merge(warehouse.raw.read_load(load.batch_id, load.at), [load])
         log.info("merged %s", filename)
-
-
-def discard(warehouse: Warehouse, filename: str) -> None:
-    """Take back the load of a file that has not been merged, so that it can be delivered again."""
-    unmerged = outstanding_loads(warehouse.history, warehouse.ledger.read())
-    load = next((load for load in unmerged if load.filename == filename), None)
-    if load is None:
-        raise LookupError(f"no load of {filename} is waiting to be merged")
-    forget_load(warehouse, load)

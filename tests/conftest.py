@@ -3,10 +3,12 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cutbook.session import local_session
 from tests.awkward import write_awkward_export
+from tests.support import TABLES
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +53,16 @@ def awkward(tmp_path_factory, sample) -> str:
     return write_awkward_export(tmp_path_factory.mktemp("awkward"), sample)
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory, sample) -> str:
+    """An export whose tables and cut files have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        schema = pq.read_schema(f"{sample}/{name}.parquet")
+        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def lopsided(tmp_path_factory, sample) -> str:
     """An awkward export whose history is dominated by one transaction."""

@@ -51,8 +51,12 @@ def test_the_life_of_a_warehouse(spark, cutbook, tmp_path):
     count_events = "SELECT sum(event_count) || ' events' FROM marts.insights_by_change_trx"
     cutbook("rollback", folder, "2024-01-31T12:00")
     assert "4 events" in cutbook("sql", folder, count_events)
+    cutbook("trail", folder)
+    assert Warehouse(spark, str(folder)).trail.read().count() == 4
     cutbook("rebuild", folder)
     assert "9 events" in cutbook("sql", folder, count_events)
+    cutbook("trail", folder)
+    assert bag(Warehouse(spark, str(folder)).trail.read()) == bag(warehouse.trail.read())
 
     in_use = {location.path for location in warehouse.history.stored.folders()}
     unused = set(cutbook("unused", folder).splitlines())

@@ -9,8 +9,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from cutbook.jobs import archiving, checking, history, publishing
-from cutbook.jobs.daily import discard, run_daily
+from cutbook.jobs.daily import run_daily
 from cutbook.jobs.loading import forget_loads, load_pending, night_after
+from cutbook.jobs.maintenance import NotApplicable, discard
 from cutbook.operators import checks
 from cutbook.plans import quality
 from cutbook.plans.flows import net_flow_report
@@ -212,7 +213,7 @@ def test_a_guarded_run_refuses_a_truncated_file_until_it_is_replaced(spark, tmp_
     assert site.loaded_files() == {FIRST: 6, SECOND: 1}
     assert site.warehouse.history.open_versions().count() == 4
 
-    with pytest.raises(LookupError):
+    with pytest.raises(NotApplicable):
         discard(site.warehouse, FIRST)
     discard(site.warehouse, SECOND)
     deliver(site.folder, SECOND)

@@ -1,4 +1,4 @@
-"""Every query with a fixed result equals its SQL statement, on usual and on awkward data."""
+"""Every query with a fixed result equals its SQL statement, on usual, awkward and empty data."""
 
 import pytest
 from pyspark.sql import Row
@@ -45,7 +45,7 @@ def assert_equals_statement(spark, name: str, folder: str) -> None:
     assert [step for step in SLOW_STEPS if step in plan] == []
 
 
-@pytest.mark.parametrize("export", ["sample", "awkward"])
+@pytest.mark.parametrize("export", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", sql.names())
 def test_query_equals_its_statement(spark, request, name, export):
     assert_equals_statement(spark, name, request.getfixturevalue(export))
