@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cutbook.operators.joins import size_in_bytes, with_join_hint
+from cutbook.operators.joins import join_updates, size_in_bytes
 from cutbook.operators.rows import with_copy
 from cutbook.schemas import CORRECTED, DELETED, NEW, UNCHANGED
 from cutbook.scratch import materialize_measured
@@ -92,8 +92,8 @@ def merge_versions(
     stays instead, and ends when the incoming one ends. Other stored versions end at cut 1.
 
     Spark cannot split a full join for skew, so the history enters it as one narrow row per key.
-    Only the small share of keys that changed is joined back to the stored rows, which are not
-    shuffled at all as long as that share can be broadcast.
+    Only the small share of keys that changed is joined back to the stored rows, most of which
+    therefore need no shuffle.
     """
     sole_digest = F.when(F.min(digest) == F.max(digest), F.min(digest))
     open_keys = open_versions.groupBy(F.col(key).alias("_key")).agg(sole_digest.alias("_digest"))
@@ -102,36 +102,31 @@ def merge_versions(
     same_key = (F.col(key) == F.col("_key")) & (F.col("cut_no") == 1)
     untouched = already_open & F.col("valid_to").isNull()
     compared = incoming.join(open_keys, same_key, "full")
-    closing = ["_key", digest, "valid_to"]
+    in_first_cut = ["_key", digest, "valid_to"]
     measures = {
+        "count": F.count_if(was_open),
+        "size": size_in_bytes(compared.select(in_first_cut)),
         "undecided": F.count_if(was_open & arrived & F.col("_digest").isNull()),
-        "closing_size": size_in_bytes(compared.select(*closing)),
     }
     changes, measured = materialize_measured(compared.where(~untouched), measures)
 
+    updates = changes.where(was_open).select(*in_first_cut, F.lit(True))
+    updates = updates.toDF(key, "_digest", "_until", "_changed")
+    ends_at = F.when(F.col(digest) == F.col("_digest"), F.col("_until")).otherwise(first_cut_at)
+    stored = (
+        join_updates(open_versions, updates, key, measured["count"], measured["size"])
+        .withColumn("valid_to", F.when(F.col("_changed"), ends_at))
+        .select(*open_versions.columns)
+    )
+
     added = changes.where(arrived & ~already_open)
     if measured["undecided"]:
         # A damaged history has keys that are open with several digests. Those need a closer look.
         open_pairs = open_versions.select(F.col(key).alias("_key"), digest).distinct()
         added = added.join(open_pairs, ["_key", digest], "left_anti")
-    changed_keys = with_join_hint(changes.where(was_open).select(closing), measured["closing_size"])
-    stored = _close_versions(open_versions, changed_keys, key, digest, first_cut_at)
     return stored.unionByName(added.select(*stored.columns))
 
 
-def _close_versions(
-    open_versions: DataFrame, changed_keys: DataFrame, key: str, digest: str, first_cut_at: Column
-) -> DataFrame:
-    """Set `valid_to` of the stored versions from each changed key's digest and end in cut 1."""
-    in_first_cut = changed_keys.toDF("_key", "_digest", "_until")
-    ends_at = F.when(F.col(digest) == F.col("_digest"), F.col("_until")).otherwise(first_cut_at)
-    return (
-        open_versions.join(in_first_cut, F.col(key) == F.col("_key"), "left")
-        .withColumn("valid_to", F.when(F.col("_key").isNotNull(), ends_at))
-        .select(*open_versions.columns)
-    )
-
-
 def _outcome(digest: str) -> Column:
     old, new = F.col("old"), F.col("new")
     return (

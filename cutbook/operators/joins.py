@@ -1,6 +1,7 @@
-"""Join rows with a summary of their group."""
+"""Joins that stay cheap for a small side, and safe for a large or skewed one."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,12 @@ from pyspark.sql import functions as F
 from cutbook.scratch import materialize_measured
 
 MAX_BROADCAST_BYTES = 32 << 20
+# The bound on a broadcast Bloom filter, and the keys at which it lets one stranger in six through.
+MAX_BLOOM_WORDS = 1 << 22
+MAX_BLOOM_KEYS = 16 * MAX_BLOOM_WORDS
+# Sifting reads a table twice, which pays while no more than this share of it is updated.
+MAX_SPARSE_SHARE = 0.25
+
 _BYTES_PER_FIELD = 16
 
 
@@ -17,19 +24,29 @@ def size_in_bytes(rows: DataFrame) -> Column:
     return F.sum(sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns))))
 
 
-def with_join_hint(rows: DataFrame, size: int) -> DataFrame:
-    """Mark a table of this measured size for a broadcast or a shuffled join.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize and measure a flat table, and mark it for a broadcast or a shuffled join.
 
     Left to itself Spark goes by an estimate, which for a filtered or checkpointed table can be far
     off either way.
     """
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows.hint("merge")
+    stored, measured = materialize_measured(rows, {"size": size_in_bytes(rows)})
+    return F.broadcast(stored) if measured["size"] <= MAX_BROADCAST_BYTES else stored.hint("merge")
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialize and measure a flat table, and give it the join hint for its size."""
-    stored, measured = materialize_measured(rows, {"size": size_in_bytes(rows)})
-    return with_join_hint(stored, measured["size"])
+def join_updates(rows: DataFrame, updates: DataFrame, key: str, count: int, size: int) -> DataFrame:
+    """Left join of a stored table with at most `count` materialized updates of `size` bytes.
+
+    Small updates are broadcast. Larger ones mostly still touch few rows, and then a Bloom filter
+    of their keys lets the other rows bypass the shuffle. Failing that, both sides are shuffled.
+    """
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(updates), key, "left")
+    if count > MAX_BLOOM_KEYS or count > rows.count() * MAX_SPARSE_SHARE:
+        return rows.join(updates.hint("merge"), key, "left")
+    candidates, others = _sift(rows, updates, key, words=min(MAX_BLOOM_WORDS, count // 4 + 1))
+    joined = candidates.join(updates.hint("merge"), key, "left")
+    return joined.unionByName(others, allowMissingColumns=True)
 
 
 def lookup(
@@ -45,3 +62,16 @@ def lookup(
     aliases = {key: f"_summary_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(summary.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def _sift(rows: DataFrame, wanted: DataFrame, key: str, words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among the wanted ones, and those whose key is certainly not.
+
+    The filter is a table of `words` 64-bit words, in one of which each key sets three bits.
+    """
+    word, one = F.pmod(F.xxhash64(key), words), F.lit(1).cast("bigint")
+    bits = [F.call_function("shiftleft", one, F.pmod(F.hash(key, F.lit(n)), 64)) for n in range(3)]
+    mask = reduce(Column.bitwiseOR, bits)
+    bloom = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")

@@ -58,3 +58,13 @@ def test_the_plan_for_large_data_gives_the_same_rows(spark, monkeypatch, lopside
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_equals_statement(spark, name, lopsided)
+
+
+@pytest.mark.parametrize("export", ["sample", "lopsided"])
+@pytest.mark.parametrize("name", ["snapshot_merge", "resume_after_stop"])
+def test_a_merge_that_sifts_the_history_gives_the_same_rows(
+    spark, monkeypatch, request, name, export
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "MAX_SPARSE_SHARE", 1)
+    assert_equals_statement(spark, name, request.getfixturevalue(export))

@@ -2,7 +2,8 @@
 
 import logging
 import random
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 from statistics import median_low
 
@@ -14,7 +15,7 @@ from cutbook.operators.components import component_roots
 from cutbook.operators.medians import lower_median
 from cutbook.operators.rows import dedupe
 from cutbook.operators.spelling import one_edit_links
-from tests.support import final_plan, settings, table, tuples
+from tests.support import bag, final_plan, settings, table, tuples
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -95,6 +96,24 @@ def test_only_a_measured_small_table_is_broadcast(spark, monkeypatch, limit, bro
         assert joined.count() == 5
 
 
+@pytest.mark.parametrize(
+    ("count", "size", "steps"),
+    [
+        (100, 1, {"BroadcastHashJoin"}),
+        (100, 1 << 40, {"BroadcastHashJoin", "SortMergeJoin"}),
+        (4_000, 1 << 40, {"SortMergeJoin"}),
+    ],
+)
+def test_updates_of_any_size_join_alike(spark, count, size, steps):
+    keys = [None, *(f"k{number}" for number in [*range(3_000), *[30] * 1_500])]
+    values = {f"k{number}": number for number in range(0, 3_000, 30)}
+    rows = table(spark, [(key,) for key in keys], "key string")
+    updates = table(spark, values.items(), "key string, value int")
+    joined = joins.join_updates(rows, updates, "key", count, size)
+    assert bag(joined) == Counter((key, values.get(key)) for key in keys)
+    assert set(re.findall(r"\w+Join", final_plan(joined))) == steps
+
+
 def test_a_lookup_of_a_hot_null_key_is_split(spark):
     key = F.when(F.col("id") % 10 == 0, F.col("id"))
     rows = spark.range(0, 50_000, 1, 8).withColumn("key", key)
