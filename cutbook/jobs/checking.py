@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from cutbook.jobs.progress import applied_cuts, progress
 from cutbook.jobs.publishing import CURRENT, LABELLED_HISTORY
-from cutbook.operators.checks import suspects
 from cutbook.plans import quality
 from cutbook.plans.cuts import Cut, list_loads, rows_of
-from cutbook.plans.staging import stage
 from cutbook.sources.warehouse import Warehouse
 
 
@@ -30,10 +28,9 @@ def check_warehouse(warehouse: Warehouse) -> DataFrame:
 
 def _note_suspects(warehouse: Warehouse, loads: list[Cut]) -> None:
     """Examine the new loads, or all of them if the list of checks has changed."""
-    table, checks = warehouse.suspects, quality.staging_checks()
-    names = [check.name for check in checks]
+    table, names = warehouse.suspects, [check.name for check in quality.staging_checks()]
     examined = applied_cuts(table) if table.notes().get("checks") == names else []
     if due := sorted(set(loads) - set(examined)):
-        found = suspects(stage(rows_of(warehouse.raw.read(), due)), checks)
+        found = quality.staged_suspects(rows_of(warehouse.raw.read(), due))
         store = table.append if examined else table.replace
         store(found.select(*table.read().columns), progress(loads) | {"checks": names})

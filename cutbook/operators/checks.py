@@ -73,9 +73,9 @@ def unique(columns: Sequence[str], severity: str = ERROR) -> Check:
     return Check(f"{'_'.join(columns)}_unique", severity, F.lit(True), surplus, repeated_keys)
 
 
-def suspects(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """The rows that matter to the checks, which give the same counts on these as on all."""
-    return rows.where(reduce(or_, [check.suspect for check in checks]))
+def is_suspect(checks: Sequence[Check]) -> Column:
+    """True for the rows that matter to the checks, which count the same on these as on all."""
+    return reduce(or_, [check.suspect for check in checks])
 
 
 def evaluate(layers: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Check]]) -> DataFrame:

@@ -34,6 +34,22 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if measured["size"] <= MAX_BROADCAST_BYTES else stored.hint("merge")
 
 
+def sift(rows: DataFrame, wanted: DataFrame, key: str, count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among about `count` wanted ones, and those whose key is not.
+
+    No row is shuffled, and rows with the same key stay together. The wanted keys are broadcast as
+    a Bloom filter: a bounded table of 64-bit words, in one of which each key sets three bits.
+    """
+    word = F.pmod(F.xxhash64(key), min(MAX_BLOOM_WORDS, count // 4 + 1))
+    one = F.lit(1).cast("bigint")
+    bits = [F.call_function("shiftleft", one, F.pmod(F.hash(key, F.lit(n)), 64)) for n in range(3)]
+    mask = reduce(Column.bitwiseOR, bits)
+    bloom = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    # Spark would push a semi join below a costly derivation of the key, and repeat that in it.
+    return rows.join(bloom, passes).drop(*bloom.columns), rows.join(bloom, passes, "left_anti")
+
+
 def join_updates(rows: DataFrame, updates: DataFrame, key: str, count: int, size: int) -> DataFrame:
     """Left join of a stored table with at most `count` materialized updates of `size` bytes.
 
@@ -44,7 +60,7 @@ def join_updates(rows: DataFrame, updates: DataFrame, key: str, count: int, size
         return rows.join(F.broadcast(updates), key, "left")
     if count > MAX_BLOOM_KEYS or count > rows.count() * MAX_SPARSE_SHARE:
         return rows.join(updates.hint("merge"), key, "left")
-    candidates, others = _sift(rows, updates, key, words=min(MAX_BLOOM_WORDS, count // 4 + 1))
+    candidates, others = sift(rows, updates, key, count)
     joined = candidates.join(updates.hint("merge"), key, "left")
     return joined.unionByName(others, allowMissingColumns=True)
 
@@ -62,16 +78,3 @@ def lookup(
     aliases = {key: f"_summary_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(summary.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
-
-
-def _sift(rows: DataFrame, wanted: DataFrame, key: str, words: int) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be among the wanted ones, and those whose key is certainly not.
-
-    The filter is a table of `words` 64-bit words, in one of which each key sets three bits.
-    """
-    word, one = F.pmod(F.xxhash64(key), words), F.lit(1).cast("bigint")
-    bits = [F.call_function("shiftleft", one, F.pmod(F.hash(key, F.lit(n)), 64)) for n in range(3)]
-    mask = reduce(Column.bitwiseOR, bits)
-    bloom = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")

@@ -21,7 +21,14 @@ from cutbook.operators import checks
 from cutbook.operators.checks import WARN
 from cutbook.operators.joins import lookup
 from cutbook.plans.events import with_succession
-from cutbook.plans.staging import TYPE_SPELLINGS, clean, cleaned_values, has_client, identify
+from cutbook.plans.staging import (
+    TYPE_SPELLINGS,
+    clean,
+    cleaned_values,
+    has_client,
+    identify,
+    stage_where,
+)
 from cutbook.schemas import (
     CORRECTED,
     DELETED,
@@ -49,6 +56,11 @@ def staging_checks() -> list[checks.Check]:
     ]
 
 
+def staged_suspects(raw: DataFrame) -> DataFrame:
+    """All that the checks need to see of staging."""
+    return stage_where(raw, checks.is_suspect(staging_checks()))
+
+
 def check_layers(staged: DataFrame, current: DataFrame, labelled: DataFrame) -> DataFrame:
     """Run the standard checks and return their report; raises ChecksFailed on an error."""
     suite = {
@@ -63,10 +75,10 @@ def check_layers(staged: DataFrame, current: DataFrame, labelled: DataFrame) ->
     return checks.enforce(checks.evaluate(layers, suite))
 
 
-def zero_amount_movements(staged: DataFrame) -> DataFrame:
+def zero_amount_movements(raw: DataFrame) -> DataFrame:
     """Movements that have a direction but move no money. Finding any is only a warning."""
     columns = ["_batch_id", "transaction_id", "id_cliente", "product", "fund", "amount", "type"]
-    movements = materialize(staged.where(_is_typed_zero()).select(*columns))
+    movements = materialize(stage_where(raw, _is_typed_zero()).select(*columns))
     if found := movements.count():
         log.warning("%d staged movements have a type and an amount of zero", found)
     return movements

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cutbook.plans import quality
 from cutbook.plans.events import label_by_client
 from cutbook.plans.marts import current_transactions
-from cutbook.plans.staging import stage
 from cutbook.scratch import scratch_path
 from cutbook.sources import tables
 from cutbook.sources.stored import StoredTable
@@ -18,7 +17,7 @@ def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     carries the report.
     """
     return quality.check_layers(
-        stage(tables.raw(spark, folder)),
+        quality.staged_suspects(tables.raw(spark, folder)),
         current_transactions(tables.live(spark, folder)),
         label_by_client(tables.history(spark, folder)),
     )
@@ -29,7 +28,7 @@ def zero_amount_movements(spark: SparkSession, folder: str) -> DataFrame:
 
     They may be genuine, so finding any only causes a warning.
     """
-    return quality.zero_amount_movements(stage(tables.raw(spark, folder)))
+    return quality.zero_amount_movements(tables.raw(spark, folder))
 
 
 def unaccepted_types(spark: SparkSession, folder: str) -> DataFrame:

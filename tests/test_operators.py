@@ -96,6 +96,17 @@ def test_only_a_measured_small_table_is_broadcast(spark, monkeypatch, limit, bro
         assert joined.count() == 5
 
 
+@pytest.mark.parametrize(("words", "strangers"), [(joins.MAX_BLOOM_WORDS, 200), (1, 9_500)])
+def test_sifting_keeps_every_wanted_key_even_if_its_filter_is_full(
+    spark, monkeypatch, words, strangers
+):
+    monkeypatch.setattr(joins, "MAX_BLOOM_WORDS", words)
+    rows, wanted = spark.range(10_000), spark.range(0, 10_000, 20)
+    candidates, others = map(bag, joins.sift(rows, wanted, "id", 500))
+    assert candidates + others == bag(rows)
+    assert candidates >= bag(wanted) and len(candidates) <= 500 + strangers
+
+
 @pytest.mark.parametrize(
     ("count", "size", "steps"),
     [
@@ -140,7 +151,7 @@ def test_checks_count_rows_or_values_alike_on_all_rows_and_on_suspects(checked):
         checks.accepted_values("kind", ["a"], checks.WARN),
         checks.forbid("size_not_negative", F.col("size") < 0),
     ]
-    for rows in (checked, checks.suspects(checked, suite)):
+    for rows in (checked, checked.where(checks.is_suspect(suite))):
         assert tuples(checks.evaluate({"t": rows}, {"t": suite})) == [
             ("t", "kind_not_null", "error", 2, "error"),
             ("t", "kind_accepted", "warn", 2, "warn"),

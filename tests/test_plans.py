@@ -7,6 +7,7 @@ from cutbook.jobs.history import merge_loads
 from cutbook.operators import changes
 from cutbook.plans.cuts import list_cuts
 from cutbook.plans.history import build_history
+from cutbook.plans.quality import staged_suspects
 from cutbook.queries import feed, lookups, marts, money
 from cutbook.sources import tables
 from tests.scenario import CUTS, raw_rows
@@ -50,6 +51,12 @@ def test_a_rebuild_shuffles_once_unless_copies_must_be_thinned_out_first(spark):
     assert bag(usual) == bag(guarded)
 
 
+def test_the_checks_sift_staging_before_its_shuffle_and_hash_each_row_once(spark, sample):
+    plan = final_plan(staged_suspects(tables.raw(spark, sample)).select("amount"))
+    assert plan.index(SHUFFLE) < plan.index("BroadcastHashJoin")
+    assert plan.count("md5(") == 1
+
+
 def test_a_diff_reads_only_its_two_cuts_and_joins_them_in_place(spark, sample):
     plan = final_plan(feed.diff_latest_cuts(spark, sample))
     assert plan.count("EqualTo(_batch_id,") == plan.count(SHUFFLE) == 2
