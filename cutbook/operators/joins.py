@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cutbook.scratch import materialize_measured
 
 MAX_BROADCAST_BYTES = 32 << 20
-# The bound on a broadcast Bloom filter, and the keys at which it lets one stranger in six through.
+# The largest Bloom filter to broadcast, and the keys at which one in six others passes it too.
 MAX_BLOOM_WORDS = 1 << 22
 MAX_BLOOM_KEYS = 16 * MAX_BLOOM_WORDS
 # Sifting reads a table twice, which pays while no more than this share of it is updated.
@@ -37,8 +37,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def sift(rows: DataFrame, wanted: DataFrame, key: str, count: int) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be among about `count` wanted ones, and those whose key is not.
 
-    No row is shuffled, and rows with the same key stay together. The wanted keys are broadcast as
-    a Bloom filter: a bounded table of 64-bit words, in one of which each key sets three bits.
+    `rows` is not shuffled, and all rows of a key end up on one side. The wanted keys are broadcast
+    as a Bloom filter: a bounded table of 64-bit words, in one of which each key sets three bits.
     """
     word = F.pmod(F.xxhash64(key), min(MAX_BLOOM_WORDS, count // 4 + 1))
     one = F.lit(1).cast("bigint")

@@ -32,7 +32,8 @@ def conform(cut: DataFrame) -> DataFrame:
         return cut.select(cut["_row_index"].cast("bigint"), *texts)
 
     parts = sorted(path.rsplit("/", 1)[-1] for path in cut.inputFiles())
-    rows = cut.select("_metadata.file_name", "_metadata.row_index", *texts)
+    origin = cut.metadataColumn("_metadata")
+    rows = cut.select(*[origin[name].alias(name) for name in ("file_name", "row_index")], *texts)
     placed = with_bounds_reached(rows, "part_no", F.col("file_name"), parts[1:], StringType())
     row_index = F.col("part_no") * _ROWS_PER_PART + F.col("row_index")
     return placed.select(row_index.alias("_row_index"), *CUT_COLUMNS)

@@ -5,6 +5,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cutbook import cli
 from cutbook.operators.checks import ChecksFailed
@@ -68,6 +69,8 @@ def test_a_refused_cut_can_be_discarded_or_accepted(spark, cutbook, tmp_path):
     for name in (FIRST, SECOND):
         deliver(landing, name)
     cutbook("run", landing, folder, "--max-missing", 10, status=1)
+    with pytest.raises(StreamingQueryException, match=f"{SECOND} lacks 2 of 4"):
+        cutbook("watch", landing, folder, "--max-missing", 10)
     cutbook("discard", folder, SECOND)
     assert bag(tables.ledger(spark, str(folder)).select("filename")) == {(FIRST,): 1}
     cutbook("run", landing, folder)

@@ -137,6 +137,12 @@ def test_files_with_other_columns_and_types_read_as_one_table(spark, tmp_path):
     ]
 
 
+def test_an_extra_column_may_have_the_name_of_sparks_file_metadata(spark, tmp_path):
+    pq.write_table(pa.table({"_metadata": ["x"], "id_cliente": ["C1"]}), tmp_path / "1.parquet")
+    rows = conform(Landing(spark, str(tmp_path)).read("1.parquet"))
+    assert tuples(rows.select("_row_index", "id_cliente")) == [(0, "C1")]
+
+
 @pytest.mark.parametrize("zone", [None, "UTC"])
 def test_nanosecond_timestamps_are_told_from_integers(spark, tmp_path, zone):
     instants = pa.array([1_709_335_801_000_005_999, -1, None], pa.timestamp("ns", zone))
