@@ -5,31 +5,32 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
+from cutbook.functions.literals import array_literal
 from cutbook.listings import listing_frame
 from cutbook.plans.conforming import union_cuts
 from cutbook.plans.cuts import list_loads
 from cutbook.schemas import CUT_COLUMNS
+from cutbook.sources.landing import CutFile
 
 ALL_FILES = "all"
 
-_KINDS = {
-    "text": T.StringType,
-    "number": T.NumericType,
-    "date": T.DateType,
-    "timestamp": (T.TimestampType, T.TimestampNTZType),
-}
+_FINDING = "column_name string, status string, kind string, drifted boolean, place int"
+_DRIFT_SCHEMA = (
+    "filename string, column_name string, status string, kind string, filled_count bigint, "
+    "drifted boolean"
+)
 
 
-def profile_files(cuts: Mapping[str, DataFrame], ledger: DataFrame) -> DataFrame:
+def profile_files(cuts: Mapping[str, CutFile], ledger: DataFrame) -> DataFrame:
     """Rows, distinct clients and column names of each landing file, and of all together."""
     spark, loaded = ledger.sparkSession, {load.filename for load in list_loads(ledger)}
     columns = {name: list(_kinds_by_column(cut)) for name, cut in cuts.items()}
     files = [(name, ",".join(names), name not in loaded) for name, names in columns.items()]
     files.append((ALL_FILES, ",".join(sorted(set().union(*columns.values()))), None))
     counts = (
-        union_cuts(spark, cuts)
+        union_cuts(spark, {name: cut.read() for name, cut in cuts.items()})
         .rollup("_source_file")
         .agg(F.count("*").alias("rows"), F.count_distinct(F.struct("id_cliente")).alias("clients"))
         .withColumn("filename", F.coalesce("_source_file", F.lit(ALL_FILES)))
@@ -47,26 +48,11 @@ def profile_files(cuts: Mapping[str, DataFrame], ledger: DataFrame) -> DataFrame
     )
 
 
-def schema_drift(spark: SparkSession, cuts: Mapping[str, DataFrame]) -> DataFrame:
+def schema_drift(spark: SparkSession, cuts: Mapping[str, CutFile]) -> DataFrame:
     """Each landing file's columns against those expected and those of the file before it."""
-    findings, earlier = [], None
-    for name, cut in cuts.items():
-        kinds = _kinds_by_column(cut)
-        for column in dict.fromkeys([*CUT_COLUMNS, *kinds]):
-            drifted = earlier is not None and kinds.get(column) != earlier.get(column)
-            findings.append((name, column, _status(column, kinds), kinds.get(column), drifted))
-        earlier = kinds
-
-    key = "filename string, column_name string"
-    report = listing_frame(spark, findings, f"{key}, status string, kind string, drifted boolean")
-    counts = reduce(
-        DataFrame.union,
-        [_filled_counts(name, cut) for name, cut in cuts.items()],
-        listing_frame(spark, [], f"{key}, filled bigint"),
-    )
-    return report.join(counts, ["filename", "column_name"], "left").select(
-        *report.columns[:-1], F.zeroifnull("filled").alias("filled_count"), "drifted"
-    )
+    files = list(cuts.values())
+    reports = map(_drift_of, cuts, files, files[:1] + files)
+    return reduce(DataFrame.unionByName, reports, listing_frame(spark, [], _DRIFT_SCHEMA))
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
@@ -116,11 +102,21 @@ def reconcile_ledger(ledger: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def _kinds_by_column(cut: DataFrame) -> dict[str, str]:
-    def kind(data_type: T.DataType) -> str:
-        return next((name for name in _KINDS if isinstance(data_type, _KINDS[name])), "other")
+def audit_row_counts(ledger: DataFrame, raw: DataFrame, archived: DataFrame) -> DataFrame:
+    """The ledger with the rows still held of each load, and how many of its count are missing."""
+    layers = [raw.select("_batch_id", F.lit(True)), archived.select("_batch_id", F.lit(False))]
+    rows = reduce(DataFrame.union, layers).toDF("batch_id", "in_raw")
+    counts = {"raw_rows": F.col("in_raw"), "archived_rows": ~F.col("in_raw")}
+    held = rows.groupBy("batch_id").agg(*[F.count_if(counts[name]).alias(name) for name in counts])
+    return (
+        ledger.join(held, "batch_id", "left")
+        .select(*ledger.columns, *[F.zeroifnull(name).alias(name) for name in counts])
+        .withColumn("missing_rows", F.col("row_count") - F.col("raw_rows") - F.col("archived_rows"))
+    )
 
-    return {field.name: kind(field.dataType) for field in cut.schema if field.name != "_row_index"}
+
+def _kinds_by_column(cut: CutFile) -> dict[str, str]:
+    return {name: column.kind for name, column in cut.columns.items() if name != "_row_index"}
 
 
 def _status(column: str, delivered: dict[str, str]) -> str:
@@ -129,8 +125,23 @@ def _status(column: str, delivered: dict[str, str]) -> str:
     return "present" if column in CUT_COLUMNS else "extra"
 
 
-def _filled_counts(name: str, cut: DataFrame) -> DataFrame:
-    # Delivered names may hold dots or backticks, so the columns are addressed by position.
-    places = [f"column_{index}" for index in range(len(cut.columns))]
-    counts = F.map_from_arrays(F.lit(cut.columns), F.array(*map(F.count, places)))
-    return cut.toDF(*places).agg(counts.alias("counts")).select(F.lit(name), F.explode("counts"))
+def _drift_of(filename: str, cut: CutFile, previous: CutFile) -> DataFrame:
+    kinds, earlier = _kinds_by_column(cut), _kinds_by_column(previous)
+    places = {name: place for place, name in enumerate(cut.columns)}
+    findings = [
+        {
+            "column_name": name,
+            "status": _status(name, kinds),
+            "kind": kinds.get(name),
+            "drifted": kinds.get(name) != earlier.get(name),
+            "place": places.get(name),
+        }
+        for name in dict.fromkeys([*CUT_COLUMNS, *kinds])
+    ]
+    return (
+        cut.filled_counts()
+        .select("counts", F.inline(array_literal(findings, StructType.fromDDL(_FINDING))))
+        .withColumn("filled_count", F.zeroifnull(F.get("counts", "place")))
+        .withColumn("filename", F.lit(filename))
+        .drop("counts", "place")
+    )

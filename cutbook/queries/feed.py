@@ -15,7 +15,7 @@ def profile_cut_files(spark: SparkSession, folder: str, landing: str | None = No
 
     Nothing is cleaned first. One more row, named `all`, covers the files together.
     """
-    files = tables.landing(spark, folder, landing).read_each()
+    files = tables.landing(spark, folder, landing).files()
     return profiling.profile_files(files, tables.ledger(spark, folder))
 
 
@@ -24,7 +24,7 @@ def schema_drift_report(spark: SparkSession, folder: str, landing: str | None =
 
     Loading tolerates all three in silence, although a missing column changes every transaction.
     """
-    return profiling.schema_drift(spark, tables.landing(spark, folder, landing).read_each())
+    return profiling.schema_drift(spark, tables.landing(spark, folder, landing).files())
 
 
 def resent_file_changes(spark: SparkSession, folder: str, landing: str | None = None) -> DataFrame:
@@ -68,9 +68,11 @@ def latest_cut(spark: SparkSession, folder: str) -> DataFrame:
 def merge_preview(spark: SparkSession, folder: str) -> DataFrame:
     """What merging the newest cut would do to each transaction of the stored history.
 
-    Each is new, corrected, deleted or unchanged. Nothing is written.
+    Each is new, corrected, deleted or unchanged, with the number of versions closed and added. One
+    that a damaged history leaves open with several values is tidied if the cut confirms one of
+    them. `stored_amount` is that of the newest open version. No table is changed.
     """
-    return comparisons.preview_merge(tables.live(spark, folder), latest_cut(spark, folder))
+    return comparisons.preview_merge(tables.live(spark, folder), tables.raw(spark, folder))
 
 
 def diff_latest_cuts(spark: SparkSession, folder: str) -> DataFrame:

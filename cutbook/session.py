@@ -11,8 +11,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Without this Spark refuses a file with nanosecond timestamps, which pandas writes by default.
-    "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # The open versions are stored sorted, and a merge need not sort them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # A write touches few partitions, so its rows need not be sorted by partition first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A run compiles more than the default 100 classes, and the same ones again for each cut.

@@ -65,12 +65,15 @@ class Location:
         finally:
             stream.close()
 
-    def parquet_types(self) -> dict[str, str]:
-        """The logical types, such as TIMESTAMP(NANOS,true), that a Parquet file declares."""
+    def last_bytes(self, count: int) -> bytes:
+        """The end of a file, or all of a shorter one."""
         system, path = self._resolve()
-        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        fields = reader.readFooter(system.getConf(), path).getFileMetaData().getSchema().getFields()
-        return {field.getName(): str(field.getLogicalTypeAnnotation()) for field in fields}
+        stream = system.open(path)
+        try:
+            stream.seek(max(0, system.getFileStatus(path).getLen() - count))
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
 
     def create_text(self, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
@@ -91,6 +94,11 @@ class Location:
         if not system.rename(path, target._resolve()[1]):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Delete a scratch folder that this run has made."""
+        system, path = self._resolve()
+        system.delete(path, True)
+
     def _resolve(self):
         """Hadoop's FileSystem and Path objects for this location."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

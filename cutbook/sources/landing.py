@@ -3,14 +3,46 @@
 from collections.abc import Callable
 from fnmatch import fnmatchcase
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cutbook.functions.instants import from_nanoseconds
 from cutbook.listings import collect_listing
 from cutbook.schemas import CUT_COLUMNS
+from cutbook.scratch import materialize
 from cutbook.sources.files import Location
+from cutbook.sources.footers import TIMESTAMP, UnreadableFile, read_columns, stored_columns
+
+
+class CutFile:
+    """A delivered cut, and the `columns` that it declares."""
+
+    def __init__(self, location: Location):
+        self.location = location
+        self.columns = stored_columns(location)
+        self._names_clash = len({name.lower() for name in self.columns}) < len(self.columns)
+
+    def read(self) -> DataFrame:
+        """The columns that raw keeps, in their delivered types. No other can fail the read."""
+        kept = {name: c for name, c in self.columns.items() if name in ("_row_index", *CUT_COLUMNS)}
+        cut = read_columns(self.location, kept, self._names_clash)
+        for name, column in kept.items():
+            if column.faithful:
+                continue
+            if column.kind != TIMESTAMP:
+                raise UnreadableFile(f"{name} in {self.location.path} has a type that Spark lacks")
+            cut = cut.withColumn(name, from_nanoseconds(cut[name]))
+        return cut
+
+    def filled_counts(self) -> DataFrame:
+        """One row with `counts`: how many values are not null in each of the columns, in order."""
+        rows = read_columns(self.location, self.columns, self._names_clash)
+        # Delivered names may hold dots or backticks, so the columns are addressed by position.
+        places = [f"column_{place}" for place in range(len(rows.columns))]
+        counts = rows.toDF(*places).agg(F.array(*map(F.count, places)).alias("counts"))
+        # Only the session that read two clashing columns can plan their scan.
+        return materialize(counts) if self._names_clash else counts
 
 
 class Landing:
@@ -44,21 +76,14 @@ class Landing:
         loaded = {load["filename"] for load in collect_listing(ledger.select("filename"))}
         return [name for name in self.names() if name not in loaded]
 
-    def read(self, name: str) -> DataFrame:
-        """One cut with the columns and types that it was delivered with."""
-        cut = self.spark.read.parquet((self.location / name).literal)
-        return _with_nanosecond_timestamps(cut)
-
-    def read_each(self) -> dict[str, DataFrame]:
+    def files(self) -> dict[str, CutFile]:
         """Every cut by name, in order."""
-        return {name: self.read(name) for name in self.names()}
+        return {name: CutFile(self.location / name) for name in self.names()}
 
+    def read(self, name: str) -> DataFrame:
+        """The rows of one cut; see `CutFile.read`."""
+        return CutFile(self.location / name).read()
 
-def _with_nanosecond_timestamps(cut: DataFrame) -> DataFrame:
-    """Spark reads these as plain integers, which staging would take for unreadable dates."""
-    integers = [name for name, kind in cut.dtypes if name in CUT_COLUMNS and kind == "bigint"]
-    if not integers:
-        return cut
-    declared = Location(cut.sparkSession, unquote(cut.inputFiles()[0])).parquet_types()
-    instants = [name for name in integers if declared[name].startswith("TIMESTAMP(NANOS")]
-    return cut.withColumns({name: from_nanoseconds(cut[name]) for name in instants})
+    def read_each(self) -> dict[str, DataFrame]:
+        """The rows of every cut by name, in order."""
+        return {name: file.read() for name, file in self.files().items()}

@@ -1,5 +1,6 @@
 """Stored tables, scratch space and the landing folder."""
 
+from decimal import Decimal
 from unittest import mock
 
 import pyarrow as pa
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from cutbook import listings
 from cutbook.plans.conforming import conform, union_cuts
+from cutbook.plans.profiling import schema_drift
 from cutbook.scratch import CHECKPOINT_SETTING, materialize, scratch_path, shared_folder
+from cutbook.sources.footers import UnreadableFile
 from cutbook.sources.landing import Landing
 from cutbook.sources.stored import ConcurrentWrite, StoredTable
 from tests.scenario import deliver
@@ -156,6 +159,47 @@ def test_nanosecond_timestamps_are_told_from_integers(spark, tmp_path, zone):
     ]
 
 
+def test_every_stored_type_is_described_and_counted(spark, tmp_path):
+    columns = {
+        "text": [
+            pa.array(["a", None]).dictionary_encode(),
+            pa.array(["a", None], pa.large_string()),
+        ],
+        "number": [
+            *(pa.array([1, None], kind) for kind in ("int8", "uint16", "uint32", "uint64")),
+            pa.array([1.5, None]).cast(pa.float16()),
+            pa.array([Decimal(1), None], pa.decimal256(50, 2)),
+        ],
+        "timestamp": [pa.array([1, None], pa.timestamp(unit)) for unit in ("s", "ns")],
+        "other": [
+            pa.array([1, None], pa.time32("ms")),
+            pa.array([b"0123456789abcdef", None], pa.uuid()),
+            pa.array([[], None], pa.list_(pa.time64("ns"))),
+            pa.array([[("k", {"t": 1})], None], pa.map_("string", pa.struct({"t": "time64[us]"}))),
+        ],
+    }
+    cut = {f"{kind}.{n}": c for kind, arrays in columns.items() for n, c in enumerate(arrays)}
+    pq.write_table(pa.table(cut), tmp_path / "1.parquet")
+    landing = Landing(spark, str(tmp_path))
+    extras = schema_drift(spark, landing.files()).where("status = 'extra'")
+    found = tuples(extras.select("column_name", "kind", "filled_count"))
+    assert found == [(name, name.split(".")[0], 1) for name in cut]
+    assert conform(landing.read("1.parquet")).count() == 2
+
+
+def test_a_business_column_of_an_unreadable_type_is_refused(spark, tmp_path):
+    pq.write_table(pa.table({"date": pa.array([1], pa.time64("us"))}), tmp_path / "1.parquet")
+    with pytest.raises(UnreadableFile, match="date in"):
+        Landing(spark, str(tmp_path)).read("1.parquet")
+
+
+def test_a_column_is_told_from_one_that_differs_only_in_case(spark, tmp_path):
+    pq.write_table(pa.table({"amount": ["1"], "fund": pa.nulls(1)}), tmp_path / "1.parquet")
+    pq.write_table(pa.table({"Amount": ["no"], "amount": ["2"]}), tmp_path / "2.parquet")
+    rows = union_cuts(spark, Landing(spark, str(tmp_path)).read_each())
+    assert tuples(rows.select("amount", "fund")) == [("1", None), ("2", None)]
+
+
 def test_rows_of_a_cut_in_several_parts_are_indexed_in_order(spark, tmp_path):
     folder = tmp_path / "large.parquet"
     folder.mkdir()
