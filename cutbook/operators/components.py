@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutbook.operators.joins import lookup
-from cutbook.scratch import write_through
+from cutbook.scratch import iterate
 
 
 def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -17,10 +17,7 @@ def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
     links = edges.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
     )
-    links = write_through(links.distinct())
-    while not _is_settled(links):
-        links = write_through(_small_star(_large_star(links)))
-    return links
+    return iterate(links.distinct(), lambda links: _small_star(_large_star(links)), _is_settled)
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

@@ -19,6 +19,10 @@ PRIOR_ROWS = 3.0
 Centres = Sequence[Sequence[float]]
 
 
+class NotConverged(Exception):
+    """A fit was still improving when its iterations ran out."""
+
+
 def nearest_centre(features: Sequence[str], centres: Centres) -> Column:
     """The number, from 1, of the centre closest to the row; the first one if several tie."""
     distances = F.array(
@@ -31,19 +35,16 @@ def nearest_centre(features: Sequence[str], centres: Centres) -> Column:
 
 
 def refine_centres(
-    points: DataFrame,
-    features: Sequence[str],
-    centres: Centres,
-    tolerance: float = 0.02,
-    max_passes: int = 100,
+    points: DataFrame, features: Sequence[str], centres: Centres, tolerance: float = 0.02
 ) -> Centres:
     """Improve the centres by Lloyd's method until at most `tolerance` of the points would move.
 
     MLlib's k-means takes no starting centres; with them, the result is repeatable and never
-    worse than the start. A pass is one aggregation that returns a row per centre.
+    worse than the start. A pass is one aggregation that returns a row per centre. Every move
+    lowers the sum of squared distances, so the passes come to an end.
     """
     earlier, earlier_cluster = centres, F.lit(0)
-    for _ in range(max_passes):
+    while True:
         cluster = nearest_centre(features, centres)
         clusters = (
             points.withColumns({"_cluster": cluster, "_earlier": earlier_cluster})
@@ -56,11 +57,10 @@ def refine_centres(
             .collect()
         )
         if sum(row.moved for row in clusters) <= tolerance * sum(row.size for row in clusters):
-            break
+            return earlier
         means = {row["_cluster"]: row.mean for row in clusters}
         earlier, earlier_cluster = centres, cluster
         centres = [means.get(number, centre) for number, centre in enumerate(centres, start=1)]
-    return earlier
 
 
 def category_terms(features: Mapping[str, Column]) -> Column:
@@ -74,11 +74,13 @@ def word_terms(text: Column) -> Column:
     return F.transform(F.array_distinct(words), lambda word: F.hash(word))
 
 
-def fit_probability(training: DataFrame, terms: Column, label: Column) -> Column:
+def fit_probability(
+    training: DataFrame, terms: Column, label: Column, max_iterations: int = 1000
+) -> Column:
     """Learn the probability of a boolean `label` from an array of terms, as an expression on it.
 
     Equal rows are counted first, so the optimizer's many passes read the combinations that occur
-    instead of the table.
+    instead of the table. Raises NotConverged if it needs `max_iterations` of them.
     """
     cases = materialize(
         training.groupBy(terms.alias("terms"), label.cast("int").alias("label")).count()
@@ -89,8 +91,14 @@ def fit_probability(training: DataFrame, terms: Column, label: Column) -> Column
 
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
     model = LogisticRegression(
-        weightCol="count", regParam=PRIOR_ROWS / rows, standardization=False, maxIter=25, tol=1e-3
+        weightCol="count",
+        regParam=PRIOR_ROWS / rows,
+        standardization=False,
+        maxIter=max_iterations,
+        tol=1e-3,
     ).fit(hasher.transform(cases))
+    if model.summary.totalIterations >= max_iterations:
+        raise NotConverged(f"the fit had not settled after {max_iterations} iterations")
 
     # HashingTF places an integer by Spark's own hash function, so scoring needs no vectors.
     weights = array_literal(model.coefficients.toArray().tolist(), DoubleType())

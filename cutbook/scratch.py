@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from cutbook.sources.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -49,7 +51,22 @@ def write_through(rows: DataFrame) -> DataFrame:
     Loops need this. A checkpoint keeps the size estimate of its plan, and as every join multiplies
     estimates, these soon have so many digits that planning never ends.
     """
+    return _written(rows, scratch_path(rows.sparkSession, "pass"))
+
+
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_final: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply `step` until the rows are final. Each pass is written in place of the last."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "pass")
+    rows = _written(rows, path := scratch_path(spark, "pass"))
+    while not is_final(rows):
+        superseded = Location(spark, path)
+        rows = _written(step(rows), path := scratch_path(spark, "pass"))
+        superseded.remove()
+    return rows
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

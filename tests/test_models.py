@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cutbook.operators.learning import NotConverged, fit_probability, refine_centres
 from cutbook.plans import anomalies, predictions, segments
 from cutbook.queries import models
 from cutbook.sources import tables
@@ -203,3 +204,16 @@ def test_every_current_movement_gets_a_finite_score_and_a_place(spark, folder):
     assert [row["position"] for row in ranked] == list(range(1, len(ranked) + 1))
     scores = [row["score"] for row in ranked]
     assert np.isfinite(scores).all() and scores == sorted(scores, reverse=True)
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark):
+    rows, number = spark.range(200), F.col("id")
+    with pytest.raises(NotConverged):
+        fit_probability(rows, F.array(F.hash(number % 7)), number % 7 < 2, max_iterations=2)
+
+
+def test_centres_are_refined_until_no_point_moves(spark):
+    points = spark.range(100).select(F.col("id").cast("double").alias("x"))
+    (low,), (high,) = refine_centres(points, ["x"], [[0.0], [1.0]], tolerance=0)
+    nearer_low = [x for x in range(100) if abs(x - low) <= abs(x - high)]
+    assert abs(fmean(nearer_low) - low) <= 0.5 and 48 <= len(nearer_low) <= 51
