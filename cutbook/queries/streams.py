@@ -8,6 +8,7 @@ from cutbook.scratch import scratch_path
 from cutbook.sources import tables
 from cutbook.streaming.cuts import ChangeFeed, NetFlowDashboard
 from cutbook.streaming.landing import watch_landing
+from cutbook.streaming.loads import Completeness, whole_loads
 from cutbook.streaming.rows import FaultMonitor, StagedTable
 from cutbook.streaming.runner import StreamedTable, raw_stream
 
@@ -37,7 +38,7 @@ def stream_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     Consumers get only what each cut changed, with the amount and hash before and after, and
     need not compare full cuts themselves.
     """
-    return _work_off(ChangeFeed, spark, folder)
+    return _work_off(ChangeFeed, spark, folder, whole_loads)
 
 
 def stream_net_flow(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +46,7 @@ def stream_net_flow(spark: SparkSession, folder: str) -> DataFrame:
 
     It shows the newest cut alone, so nothing remains of corrected or deleted movements.
     """
-    return _work_off(NetFlowDashboard, spark, folder)
+    return _work_off(NetFlowDashboard, spark, folder, whole_loads)
 
 
 def stream_load_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +57,9 @@ def stream_load_quality(spark: SparkSession, folder: str) -> DataFrame:
     return _work_off(FaultMonitor, spark, folder)
 
 
-def _work_off(kind: type[StreamedTable], spark: SparkSession, folder: str) -> DataFrame:
-    table = kind(spark, scratch_path(spark, "stream"))
+def _work_off(
+    kind: type[StreamedTable], spark: SparkSession, folder: str, *complete: Completeness
+) -> DataFrame:
+    table = kind(spark, scratch_path(spark, "stream"), *complete)
     table.follow(raw_stream(spark, tables.export_path(folder, tables.RAW))).awaitTermination()
     return table.read()

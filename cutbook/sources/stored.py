@@ -7,13 +7,14 @@ make up the table. Nothing is changed in place or deleted.
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cutbook.listings import listing_frame
+from cutbook.sources.buckets import Buckets
 from cutbook.sources.files import Location
 
 _WHOLE = "all"
@@ -48,6 +49,10 @@ class StoredTable:
         self.location = Location(spark, path)
         self._schema = schema
 
+    def reopened(self) -> "StoredTable":
+        """The table as it is now, with what other jobs have written."""
+        return StoredTable(self.spark, self.location.path, self._schema)
+
     def notes(self) -> dict:
         """What the latest write recorded."""
         return self._head.notes
@@ -95,20 +100,27 @@ class StoredTable:
         rows: DataFrame,
         part: Column | None = None,
         replacing: Collection[str] = (),
-        notes: dict | None = None,
+        notes: dict | Callable[[], dict] | None = None,
+        buckets: Buckets | None = None,
     ) -> None:
-        """Empty the parts in `replacing` and add each row to its `part`, an alphanumeric name."""
+        """Empty the parts in `replacing` and add each row to its `part`, an alphanumeric name.
+
+        Notes that depend on what was written can be given as a function.
+        """
         target = self.location / "data" / f"{self._head.number + 1:08d}-{uuid.uuid4().hex}"
         if part is None:
-            rows.write.parquet(target.path)
-            added = {_WHOLE: target}
+            writer = rows.write
+        else:
+            writer = rows.withColumn(_PART_COLUMN, part).write.partitionBy(_PART_COLUMN)
+        if buckets:
+            buckets.write(writer, target)
         else:
-            rows.withColumn(_PART_COLUMN, part).write.parquet(target.path, partitionBy=_PART_COLUMN)
-            added = _part_folders(target)
+            writer.parquet(target.path)
+        added = {_WHOLE: target} if part is None else _part_folders(target)
         parts = {name: kept for name, kept in self._head.parts.items() if name not in replacing}
         for name, folder in added.items():
             parts[name] = [*parts.get(name, []), folder.path.removeprefix(f"{self.location.path}/")]
-        self._commit(rows.schema.toDDL(), parts, notes)
+        self._commit(rows.schema.toDDL(), parts, notes() if callable(notes) else notes)
 
     def adopt(self, path: str, parts: Collection[str] = (_WHOLE,)) -> None:
         """Start from existing Parquet data, which is read in place and so must stay there.

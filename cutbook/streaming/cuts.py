@@ -1,4 +1,4 @@
-"""Jobs on a stream of raw rows in which every load arrives whole, alone or with others."""
+"""Jobs on a stream of raw rows that act on each cut once it is complete."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,12 @@ from cutbook.plans.staging import stage_load
 from cutbook.schemas import AMOUNT_TYPE, TOTAL_TYPE, UNCHANGED
 from cutbook.scratch import materialize
 from cutbook.sources.stored import StoredTable
-from cutbook.streaming.runner import StreamedTable
+from cutbook.streaming.loads import Completeness, CutFollower
 
 _BASELINE_SCHEMA = f"transaction_id binary, row_hash binary, amount {AMOUNT_TYPE}"
 
 
-class ChangeFeed(StreamedTable):
+class ChangeFeed(CutFollower):
     """An append-only table of new, corrected and deleted transactions. Cuts must come in order.
 
     The last cut is kept beside it as the baseline for the next. That is as large as a cut, so it
@@ -30,29 +30,29 @@ class ChangeFeed(StreamedTable):
         "old_row_hash string, new_row_hash string"
     )
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, complete: Completeness):
+        super().__init__(spark, path, complete)
         self.baseline = StoredTable(spark, f"{path}/baseline", _BASELINE_SCHEMA)
 
-    def take_in(self, arrival: DataFrame) -> None:
+    def apply(self, raw: DataFrame) -> None:
         """Append the events of the new cuts, and then move the baseline on.
 
         Both tables record their own progress, so a replay after a stop between the two writes
         only does the second.
         """
         compared = applied_cuts(self.baseline)
-        cuts = cuts_after(compared, list_cuts(arrival))
+        cuts = cuts_after(compared, list_cuts(raw))
         if not cuts:
             return
         notes, baseline = progress(compared + cuts), self.baseline.read()
-        staged = materialize(stage_cuts(arrival, cuts).select(*baseline.columns, "cut_no"))
+        staged = materialize(stage_cuts(raw, cuts).select(*baseline.columns, "cut_no"))
         if unpublished := cuts_after(applied_cuts(self.table), cuts):
             events = _events(baseline, staged, cuts, skip=len(cuts) - len(unpublished))
             self.table.append(events, notes)
         self.baseline.replace(staged.where(F.col("cut_no") == len(cuts)).drop("cut_no"), notes)
 
 
-class NetFlowDashboard(StreamedTable):
+class NetFlowDashboard(CutFollower):
     """The net flow per day and product in the newest cut, in whatever order cuts arrive."""
 
     schema = (
@@ -60,15 +60,15 @@ class NetFlowDashboard(StreamedTable):
         f"total_salidas {TOTAL_TYPE}, net_flow {TOTAL_TYPE}"
     )
 
-    def take_in(self, arrival: DataFrame) -> None:
-        """Replace the table if the arrival holds a newer cut than the one shown.
+    def apply(self, raw: DataFrame) -> None:
+        """Replace the table if the rows hold a newer cut than the one shown.
 
         A cut is complete, so aggregating it alone takes back all corrected and deleted movements.
         """
         shown = applied_cuts(self.table)
-        newest = max(shown + list_cuts(arrival), default=None)
+        newest = max(shown + list_cuts(raw), default=None)
         if newest and newest not in shown:
-            self.table.replace(net_flow(stage_load(arrival, newest.batch_id)), progress([newest]))
+            self.table.replace(net_flow(stage_load(raw, newest.batch_id)), progress([newest]))
 
 
 def _events(baseline: DataFrame, staged: DataFrame, cuts: list[Cut], skip: int) -> DataFrame:

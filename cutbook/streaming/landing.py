@@ -31,7 +31,7 @@ def watch_landing(
     """
     warehouse.create()
 
-    def take_in(files: DataFrame) -> None:
+    def take_in(files: DataFrame, batch_no: int) -> None:
         arrived = {row["name"] for row in collect_listing(files.distinct())}
         due = landing.pending(warehouse.ledger.read())
         while due and due[-1] not in arrived:

@@ -1,13 +1,14 @@
 """Jobs on a stream of raw rows that may come in any order, with loads split anywhere."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cutbook.listings import collect_listing
 from cutbook.plans.quality import daily_faults
 from cutbook.plans.staging import identify, keep_last_per_load
 from cutbook.schemas import STAGED_SCHEMA
+from cutbook.streaming.loads import load_sizes, part_of_load, parts_of
 from cutbook.streaming.runner import StreamedTable, start
 
 
@@ -16,17 +17,29 @@ class StagedTable(StreamedTable):
 
     schema = STAGED_SCHEMA
 
-    def take_in(self, arrival: DataFrame) -> None:
-        """Rewrite the loads that the arrival touches, and no others.
+    def read(self) -> DataFrame:
+        """The staged rows. Only loads that were added to since their last rewrite are shuffled."""
+        table = self.table.reopened()
+        added_to = table.notes().get("added", {})
+        settled = table.read(parts_of(table.notes().get("settled", {}).keys() - added_to))
+        return settled.unionByName(keep_last_per_load(table.read(parts_of(added_to))))
+
+    def take_in(self, arrival: DataFrame, batch_no: int) -> None:
+        """Append the arrival, and rewrite each load that has doubled since it was last rewritten.
 
-        The stored rows keep their place in the file, so the last duplicate wins whenever it comes.
+        So a load is written at most three times over, however many arrivals bring it. The stored
+        rows keep their place in the file, so the last duplicate wins whenever it comes.
         """
-        part = F.md5("_batch_id")
-        loads = arrival.select("_batch_id").distinct().select(part.alias("part"))
-        touched = [load["part"] for load in collect_listing(loads)]
-        stored = self.table.read(touched)
-        rows = stored.unionByName(identify(arrival).select(*stored.columns))
-        self.table.write(keep_last_per_load(rows), part, replacing=touched)
+        notes = self.table.notes()
+        if batch_no <= notes.get("batch_no", -1):
+            return
+        settled = Counter(notes.get("settled", {}))
+        added = Counter(notes.get("added", {})) + load_sizes(arrival)
+        due = Counter({load: rows for load, rows in added.items() if rows > settled[load]})
+        stored = self.table.read(parts_of(due))
+        rows = keep_last_per_load(stored.unionByName(identify(arrival).select(*stored.columns)))
+        notes = {"batch_no": batch_no, "settled": {**settled + due}, "added": {**added - due}}
+        self.table.write(rows, part_of_load(), parts_of(due), notes)
 
 
 class FaultMonitor(StreamedTable):
@@ -44,6 +57,6 @@ class FaultMonitor(StreamedTable):
         """Start counting. Spark keeps the counts as the state of the stream."""
         return start(daily_faults(raw), self.take_in, self.checkpoint, every, "complete")
 
-    def take_in(self, arrival: DataFrame) -> None:
+    def take_in(self, arrival: DataFrame, batch_no: int) -> None:
         """Publish the counts of all days so far."""
         self.table.replace(arrival.repartition(1))

@@ -31,19 +31,19 @@ def raw_stream(spark: SparkSession, path: str, files_per_batch: int | None = Non
 
 def start(
     stream: DataFrame,
-    handle: Callable[[DataFrame], None],
+    handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Pass each micro-batch to `handle`, which must do no harm when given one again.
+    """Pass each micro-batch with its number to `handle`, which may be given the last one again.
 
     With an interval such as "5 minutes" the query keeps running; without one it works off what
     has arrived and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, _: handle(rows))
+        stream.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
@@ -70,8 +70,8 @@ class StreamedTable(ABC):
 
     def read(self) -> DataFrame:
         """The table as of the last finished micro-batch, in whichever process the stream runs."""
-        return StoredTable(self.table.spark, self.table.location.path, self.schema).read()
+        return self.table.reopened().read()
 
     @abstractmethod
-    def take_in(self, arrival: DataFrame) -> None:
+    def take_in(self, arrival: DataFrame, batch_no: int) -> None:
         """Apply one micro-batch. Applying it a second time must change nothing."""

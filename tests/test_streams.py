@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,18 +10,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cutbook.jobs.loading import night_after
+from cutbook.plans.cuts import list_cuts, rows_of
 from cutbook.plans.flows import net_flow
 from cutbook.plans.history import build_history
 from cutbook.plans.quality import daily_faults
 from cutbook.plans.staging import stage
+from cutbook.schemas import LEDGER_SCHEMA
+from cutbook.sources import tables
 from cutbook.sources.landing import Landing
 from cutbook.sources.warehouse import Warehouse
 from cutbook.streaming.cuts import ChangeFeed, NetFlowDashboard
 from cutbook.streaming.landing import watch_landing
+from cutbook.streaming.loads import LoadOverrun, counted_by, whole_loads
 from cutbook.streaming.rows import FaultMonitor, StagedTable
 from cutbook.streaming.runner import raw_stream
 from tests.scenario import CUTS, EVENT_COUNTS, FILES, FIRST, SECOND, THIRD, deliver, raw_rows
-from tests.support import bag, failing_commits, tuples
+from tests.support import bag, failing_commits, table, tuples
+
+WholeLoadFeed = partial(ChangeFeed, complete=whole_loads)
+WholeLoadDashboard = partial(NetFlowDashboard, complete=whole_loads)
 
 
 class Feed:
@@ -40,8 +48,9 @@ class Feed:
         pq.write_table(rows.toArrow(), draft)
         draft.rename(self.source / f"{uuid.uuid4().hex}.parquet")
 
-    def work_off(self) -> None:
-        self.table.follow(raw_stream(self.spark, str(self.source))).awaitTermination()
+    def work_off(self, files_per_batch: int | None = None) -> None:
+        rows = raw_stream(self.spark, str(self.source), files_per_batch)
+        self.table.follow(rows).awaitTermination()
 
     def stop_before_commit(self, of: str = "/table/") -> None:
         with failing_commits(lambda path: of in path):
@@ -65,13 +74,57 @@ def test_rows_may_come_in_any_order(spark, tmp_path, kind, in_batch):
     assert bag(feed.table.read()) == bag(in_batch(raw).select(columns))
 
 
-@pytest.mark.parametrize("kind", [StagedTable, ChangeFeed, NetFlowDashboard])
+@pytest.mark.parametrize("kind", [StagedTable, WholeLoadFeed, WholeLoadDashboard])
 def test_a_replayed_batch_changes_nothing(spark, tmp_path, kind):
-    table = kind(spark, str(tmp_path))
-    table.take_in(raw_rows(spark))
-    once = bag(table.read())
-    table.take_in(raw_rows(spark))
-    assert once and bag(table.read()) == once
+    follower = kind(spark, str(tmp_path))
+    follower.take_in(raw_rows(spark), 0)
+    once = bag(follower.read())
+    follower.take_in(raw_rows(spark), 0)
+    assert once and bag(follower.read()) == once
+
+
+@pytest.mark.parametrize("kind", [ChangeFeed, NetFlowDashboard])
+def test_loads_in_pieces_are_published_as_whole_ones_would_be(spark, tmp_path, kind):
+    finished = CUTS[:2]
+
+    def ledger():
+        rows = [(cut.filename, cut.batch_id, cut.at, len(FILES[cut.filename])) for cut in finished]
+        return table(spark, rows, LEDGER_SCHEMA)
+
+    feed, raw = Feed(spark, tmp_path, partial(kind, complete=counted_by(ledger))), raw_rows(spark)
+    # The second load is complete with this, but has to wait for the first.
+    feed.send(raw.where("_row_index < 4"))
+    feed.work_off()
+    assert feed.table.read().isEmpty()
+
+    feed.send(raw.where("_row_index = 4"))
+    feed.send(raw.where("_row_index > 4"))
+    feed.stop_before_commit(of="/inbox/")
+    feed.work_off(files_per_batch=1)
+    # The last load enters the ledger only after its rows have arrived.
+    finished.append(CUTS[2])
+    feed.work_off()
+    whole = kind(spark, str(tmp_path / "whole"), whole_loads)
+    whole.take_in(raw, 0)
+    assert bag(feed.table.read()) == bag(whole.read())
+    assert feed.table.inbox.folders() == []
+
+
+def test_more_rows_of_a_released_load_are_refused_and_not_dropped(spark, tmp_path):
+    follower, raw = WholeLoadDashboard(spark, str(tmp_path)), raw_rows(spark, CUTS[:1])
+    follower.take_in(raw.where("_row_index < 3"), 0)
+    with pytest.raises(LoadOverrun, match=CUTS[0].batch_id):
+        follower.take_in(raw.where("_row_index >= 3"), 1)
+
+
+def test_a_load_in_twenty_arrivals_is_written_only_a_few_times_over(spark, sample, tmp_path):
+    raw = tables.raw(spark, sample)
+    load, staged = rows_of(raw, list_cuts(raw)[:1]), StagedTable(spark, str(tmp_path))
+    for number in range(20):
+        staged.take_in(load.where(f"pmod(hash(_row_index), 20) = {number}"), number)
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert written <= 3 * load.count()
+    assert bag(staged.read()) == bag(stage(load).select(staged.read().columns))
 
 
 def test_fault_counts_can_be_read_while_the_stream_runs(spark, tmp_path):
@@ -88,7 +141,7 @@ def test_fault_counts_can_be_read_while_the_stream_runs(spark, tmp_path):
 
 
 def test_the_change_feed_publishes_each_event_once_and_rewrites_none(spark, tmp_path):
-    feed = Feed(spark, tmp_path, ChangeFeed)
+    feed = Feed(spark, tmp_path, WholeLoadFeed)
     feed.send(raw_rows(spark, CUTS[:1]))
     feed.work_off()
     published = set(feed.table.read().inputFiles())
@@ -103,7 +156,7 @@ def test_the_change_feed_publishes_each_event_once_and_rewrites_none(spark, tmp_
 
 
 def test_the_dashboard_ignores_a_cut_older_than_the_one_shown(spark, tmp_path):
-    feed = Feed(spark, tmp_path, NetFlowDashboard)
+    feed = Feed(spark, tmp_path, WholeLoadDashboard)
     for arriving, shown in [(0, 0), (2, 2), (1, 2)]:
         feed.send(raw_rows(spark, [CUTS[arriving]]))
         feed.work_off()
@@ -130,5 +183,7 @@ def test_watched_files_are_merged_once_each_and_in_name_order(spark, tmp_path):
     warehouse = watch()
 
     expected = build_history(raw_rows(spark), CUTS)
-    assert bag(warehouse.history.read().drop("_batch_id")) == bag(expected.drop("_batch_id"))
+    versions, made_up = warehouse.history.read(), ("_batch_id", "version_id")
+    assert bag(versions.drop(*made_up)) == bag(expected.drop(*made_up))
+    assert set(bag(versions.select("version_id")).values()) == {1}
     assert warehouse.raw.read().count() == 16
