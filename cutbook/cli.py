@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -15,12 +15,15 @@ from cutbook.jobs.daily import run_daily
 from cutbook.jobs.history import CutTruncated
 from cutbook.jobs.loading import load_pending, night_after, wall_clock
 from cutbook.operators.checks import ChecksFailed
+from cutbook.plans.migration import TEXT_RULES
 from cutbook.queries.catalog import named_queries
 from cutbook.session import build_session
+from cutbook.sources import tables
 from cutbook.sources.landing import Landing
 from cutbook.sources.warehouse import Warehouse
 from cutbook.streaming.cuts import ChangeFeed, NetFlowDashboard
 from cutbook.streaming.landing import watch_landing
+from cutbook.streaming.loads import CutFollower, counted_by, whole_loads
 from cutbook.streaming.rows import FaultMonitor, StagedTable
 from cutbook.streaming.runner import raw_stream
 
@@ -109,8 +112,15 @@ def _publish(args: argparse.Namespace) -> None:
 
 def _follow(args: argparse.Namespace) -> None:
     """Keep a table in the target folder up to date from raw rows that arrive in the source."""
-    spark = build_session()
-    table = STREAMED_TABLES[args.table](spark, args.target)
+    spark, kind = build_session(), STREAMED_TABLES[args.table]
+    if not issubclass(kind, CutFollower):
+        table = kind(spark, args.target)
+    elif args.ledger:
+        table = kind(spark, args.target, counted_by(lambda: tables.ledger(spark, args.ledger)))
+    elif args.whole_loads:
+        table = kind(spark, args.target, whole_loads)
+    else:
+        raise UsageError(f"{args.table} needs --ledger or --whole-loads to tell a complete load")
     table.follow(raw_stream(spark, args.source), args.every).awaitTermination()
 
 
@@ -134,6 +144,11 @@ def _repair(args: argparse.Namespace) -> None:
     maintenance.repair(_existing_warehouse(args))
 
 
+def _migrate(args: argparse.Namespace) -> None:
+    """Rekey the history after staging has been given another rule for an identifying column."""
+    maintenance.migrate(_existing_warehouse(args), {args.column: TEXT_RULES[args.rule]})
+
+
 def _compact(args: argparse.Namespace) -> None:
     """Gather the small files that daily merges leave."""
     maintenance.compact(_existing_warehouse(args))
@@ -214,7 +229,7 @@ def _parameter(query: Callable, setting: str) -> tuple[str, object]:
     kind = _options(query).get(name)
     if kind is None:
         raise UsageError(f"{query.__name__} has no parameter {name!r}")
-    readers = {datetime: _instant, Sequence[str]: _items, str | None: str}
+    readers = {datetime: _instant, date: date.fromisoformat, Sequence[str]: _items, str | None: str}
     try:
         return name, readers.get(kind, kind)(text)
     except ValueError as problem:
@@ -239,6 +254,9 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("table", choices=STREAMED_TABLES)
     follow.add_argument("source")
     follow.add_argument("target")
+    complete = follow.add_mutually_exclusive_group()
+    complete.add_argument("--ledger", help="a warehouse or export that has each load's row count")
+    complete.add_argument("--whole-loads", action="store_true", help="no load arrives in pieces")
     for stream in (watch, follow):
         stream.add_argument("--every", help='keep running and look this often, e.g. "5 minutes"')
     for loader in (run, load, watch):
@@ -270,6 +288,9 @@ def _parser() -> argparse.ArgumentParser:
         help="also strike later loads from the ledger, so that their files are loaded afresh",
     )
     add("repair", _repair, "warehouse")
+    migrate = add("migrate", _migrate, "warehouse")
+    migrate.add_argument("column", choices=["id_cliente", "product", "fund"])
+    migrate.add_argument("rule", choices=TEXT_RULES)
     add("compact", _compact, "warehouse")
     add("trail", _trail, "warehouse")
     add("archive", _archive, "warehouse").add_argument("--keep-months", type=int, default=1)

@@ -1,39 +1,41 @@
 """Keep the raw layer short by moving whole load months to the archive."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutbook.functions.instants import load_month
-from cutbook.listings import collect_listing
-from cutbook.sources.warehouse import RawLayer, Warehouse
+from cutbook.plans.profiling import audit_row_counts
+from cutbook.sources.warehouse import Warehouse, monthly_loads
 
 
 def import_raw(warehouse: Warehouse, rows: DataFrame) -> None:
-    """Store raw rows that were kept elsewhere by month, except for loads already held.
-
-    They are written aside and then moved in, so a load that is held is always complete.
-    """
-    partition = F.concat_ws("/", load_month(F.col("_loaded_at")), "_batch_id")
-    held = collect_listing(warehouse.all_rows().select(partition.alias("name")).distinct())
-    aside = RawLayer(warehouse.spark, (warehouse.location / "imports" / uuid.uuid4().hex).path)
-    aside.append(rows.where(~partition.isin([load["name"] for load in held])))
-    aside.move_months(aside.months(), warehouse.raw)
+    """Store raw rows that were kept elsewhere by month, except for loads already held."""
+    by_month = rows.withColumn("_load_month", load_month(F.col("_loaded_at")))
+    lacking = monthly_loads(by_month) - monthly_loads(warehouse.all_rows())
+    warehouse.raw.imported.copy_from(by_month, lacking)
 
 
 def archive_old_months(warehouse: Warehouse, keep_months: int = 1) -> list[str]:
     """Archive all but the newest months, and return those archived.
 
-    A second run moves whatever a stopped one left.
+    A Spark job copies them, and one commit then switches them from raw to the archive. A stop
+    before it changes nothing. Their folders in raw are left for the retention job.
     """
     if keep_months < 1:
         raise ValueError("the newest month must stay in raw")
-    old_months = warehouse.raw.months()[:-keep_months]
-    warehouse.raw.move_months(old_months, warehouse.archive)
+    rows = warehouse.raw.read()
+    loads = monthly_loads(rows)
+    old_months = sorted({month for month, _ in loads})[:-keep_months]
+    old_rows = rows.where(F.col("_load_month").isin(old_months))
+    warehouse.archive.copy_from(old_rows, {load for load in loads if load[0] in old_months})
     return old_months
 
 
+def count_audit(warehouse: Warehouse) -> DataFrame:
+    """The row count that the ledger stored for each file, against the rows still held."""
+    return audit_row_counts(warehouse.ledger.read(), warehouse.raw.read(), warehouse.archive.read())
+
+
 def month_inventory(warehouse: Warehouse) -> DataFrame:
     """What raw and the archive hold, per load month."""
     raw = warehouse.raw.read().withColumn("stored_in", F.lit("raw"))

@@ -1,13 +1,12 @@
 """The data checks that end every run."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cutbook.jobs.progress import applied_cuts, progress
-from cutbook.jobs.publishing import CURRENT, LABELLED_HISTORY
 from cutbook.plans import quality
 from cutbook.plans.cuts import Cut, list_loads, rows_of
-from cutbook.sources.warehouse import Warehouse
+from cutbook.schemas import CURRENT, LABELLED_HISTORY
+from cutbook.sources.warehouse import Warehouse, is_among
 
 
 def check_warehouse(warehouse: Warehouse) -> DataFrame:
@@ -18,7 +17,7 @@ def check_warehouse(warehouse: Warehouse) -> DataFrame:
     """
     loads = list_loads(warehouse.ledger.read())
     _note_suspects(warehouse, loads)
-    still_in_raw = F.col("_load_month").isin(warehouse.raw.months())
+    still_in_raw = ~is_among(warehouse.archive.loads())
     return quality.check_layers(
         rows_of(warehouse.suspects.read(), loads).where(still_in_raw),
         warehouse.mart(CURRENT).read(),
@@ -27,10 +26,10 @@ def check_warehouse(warehouse: Warehouse) -> DataFrame:
 
 
 def _note_suspects(warehouse: Warehouse, loads: list[Cut]) -> None:
-    """Examine the new loads, or all of them if the list of checks has changed."""
-    table, names = warehouse.suspects, [check.name for check in quality.staging_checks()]
-    examined = applied_cuts(table) if table.notes().get("checks") == names else []
+    """Examine the new loads, or all of them if what counts as suspect has changed."""
+    table, rules = warehouse.suspects, [str(check.suspect) for check in quality.staging_checks()]
+    examined = applied_cuts(table) if table.notes().get("checks") == rules else []
     if due := sorted(set(loads) - set(examined)):
         found = quality.staged_suspects(rows_of(warehouse.raw.read(), due))
         store = table.append if examined else table.replace
-        store(found.select(*table.read().columns), progress(loads) | {"checks": names})
+        store(found.select(*table.read().columns), progress(loads) | {"checks": rules})

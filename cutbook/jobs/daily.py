@@ -9,7 +9,7 @@ from cutbook.jobs import publishing
 from cutbook.jobs.checking import check_warehouse
 from cutbook.jobs.history import merge_guarded, merge_loads, outstanding_loads
 from cutbook.jobs.loading import Clock, load_file, wall_clock
-from cutbook.plans.cuts import Cut
+from cutbook.plans.cuts import Cut, usable_loads
 from cutbook.sources.landing import Landing
 from cutbook.sources.warehouse import Warehouse
 
@@ -50,16 +50,17 @@ def ingest(
 ) -> None:
     """Load and merge the files one at a time, after any load that an earlier run left unmerged."""
 
-    def merge(raw: DataFrame, loads: list[Cut]) -> None:
+    def merge(raw: DataFrame, loads: list[Cut], usable: list[Cut]) -> None:
         if max_missing_percent is None:
-            merge_loads(warehouse.history, raw, loads)
+            merge_loads(warehouse.history, raw, loads, usable)
         else:
-            merge_guarded(warehouse.history, raw, loads, max_missing_percent)
+            merge_guarded(warehouse.history, raw, loads, usable, max_missing_percent)
 
     if left_over := outstanding_loads(warehouse.history, warehouse.ledger.read()):
         log.info("catching up on %d loads that an earlier run did not merge", len(left_over))
-        merge(warehouse.all_rows(), left_over)
+        held = warehouse.all_rows()
+        merge(held, left_over, usable_loads(held, left_over))
     for filename in filenames:
-        load = load_file(landing, warehouse, filename, clock)
-        merge(warehouse.raw.read_load(load.batch_id, load.at), [load])
+        load, is_usable = load_file(landing, warehouse, filename, clock)
+        merge(warehouse.raw.read_load(load.batch_id, load.at), [load], [load] if is_usable else [])
         log.info("merged %s", filename)

@@ -4,13 +4,26 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cutbook.jobs.progress import applied_cuts, cuts_after, has_progress, progress
 from cutbook.listings import collect_listing
+from cutbook.operators.rows import with_new_ids
 from cutbook.plans.comparisons import missing_from_cut
-from cutbook.plans.cuts import Cut, list_cuts, list_loads, rows_of, usable_loads
+from cutbook.plans.cuts import (
+    Cut,
+    held_loads,
+    latest_cuts,
+    list_cuts,
+    list_loads,
+    rows_of,
+    usable_loads,
+)
 from cutbook.plans.events import extend_trail
 from cutbook.plans.history import build_history, merge_cuts, repaired, rolled_back
+from cutbook.plans.migration import Rules, rekeyed
+from cutbook.schemas import HISTORY_COLUMNS
+from cutbook.scratch import materialize_measured
 from cutbook.sources.warehouse import VersionTable
 
 
@@ -26,51 +39,61 @@ def outstanding_loads(history: VersionTable, ledger: DataFrame) -> list[Cut]:
     """
     loads = list_loads(ledger)
     if not has_progress(history.stored):
-        (newest,) = collect_listing(history.read().selectExpr("max(valid_from) AS at"))
+        greatest = history.read().selectExpr("max(valid_from) AS at", "max(version_id) AS last_id")
+        (newest,) = collect_listing(greatest)
         held = [load for load in loads if newest["at"] and load.at <= newest["at"]]
-        history.stored.annotate(progress(held))
+        last_id = history.stored.notes().get("last_id", newest["last_id"] or 0)
+        history.annotate(progress(held) | {"last_id": last_id})
     known = {(cut.batch_id, cut.filename) for cut in applied_cuts(history.stored)}
     return [load for load in loads if (load.batch_id, load.filename) not in known]
 
 
-def merge_loads(history: VersionTable, raw: DataFrame, loads: list[Cut]) -> None:
-    """Merge the loads in the given order. One without usable rows changes no version."""
+def merge_loads(history: VersionTable, raw: DataFrame, loads: list[Cut], usable: list[Cut]) -> None:
+    """Merge the loads in the given order. Only the `usable` ones, with staged rows, change any."""
     if loads:
-        notes = progress(applied_cuts(history.stored) + loads)
-        _merge(history, raw, usable_loads(raw, loads), notes)
+        _merge(history, raw, usable, progress(applied_cuts(history.stored) + loads))
 
 
 def merge_guarded(
-    history: VersionTable, raw: DataFrame, loads: list[Cut], max_missing_percent: float
+    history: VersionTable,
+    raw: DataFrame,
+    loads: list[Cut],
+    usable: list[Cut],
+    max_missing_percent: float,
 ) -> None:
     """`merge_loads`, but raise CutTruncated at a cut that lacks too many open transactions.
 
     That load and those after it stay outstanding. The check costs one more pass over each cut.
     """
-    usable = usable_loads(raw, loads)
     for load in loads:
         if load in usable:
-            held, missing = missing_from_cut(history.open_versions(), rows_of(raw, [load])).first()
+            held, missing = missing_from_cut(history.open_buckets(), rows_of(raw, [load])).first()
             if missing * 100 > held * max_missing_percent:
                 raise CutTruncated(f"{load.filename} lacks {missing} of {held} open transactions")
-        merge_loads(history, raw, [load])
+        merge_loads(history, raw, [load], [load] if load in usable else [])
 
 
 def catch_up(history: VersionTable, raw: DataFrame, ledger: DataFrame) -> None:
     """Merge every outstanding load. Rows whose load is not in the ledger are ignored."""
-    merge_loads(history, raw, outstanding_loads(history, ledger))
+    loads = outstanding_loads(history, ledger)
+    merge_loads(history, raw, loads, usable_loads(raw, loads))
 
 
 def merge_latest(history: VersionTable, raw: DataFrame) -> None:
-    """Bring the history to the state of the newest cut, passing over any cuts before it."""
-    cuts = list_cuts(raw)
-    _merge(history, raw, cuts[-1:], _if_recorded(history, applied_cuts(history.stored) + cuts))
+    """Bring the history to the state of the newest cut, passing over any loads before it."""
+    loads = held_loads(raw)
+    notes = _if_recorded(history, applied_cuts(history.stored) + loads)
+    _merge(history, raw, latest_cuts(raw, loads, 1), notes)
 
 
 def rebuild(history: VersionTable, raw: DataFrame) -> None:
-    """Replace the history with the one that all cuts in `raw` give."""
-    cuts = list_cuts(raw)
-    history.replace_all(build_history(raw, cuts), progress(cuts))
+    """Replace the history with the one that all cuts in `raw` give. No version id is used again."""
+    cuts, last_id = list_cuts(raw), history.last_id()
+    versions, notes = build_history(raw, cuts, last_id), progress(cuts) | {"last_id": last_id}
+    if cuts:
+        history.store_merge(versions, notes, rebuilt=True)
+    else:
+        history.replace_all(versions, notes)
 
 
 def roll_back(history: VersionTable, instant: datetime) -> None:
@@ -81,7 +104,18 @@ def roll_back(history: VersionTable, instant: datetime) -> None:
 
 def repair(history: VersionTable) -> None:
     """Remove the overlaps and empty versions that an adopted history may have."""
-    history.replace_all(repaired(history.read()), history.stored.notes())
+    history.replace_all(repaired(history.read()))
+
+
+def migrate(history: VersionTable, rules: Rules) -> None:
+    """Rekey the history under new cleaning rules. Versions can be split, so all get new ids."""
+    last_id = history.last_id()
+    versions = rekeyed(history.read(), rules).withColumn("version_id", F.lit(None).cast("bigint"))
+    order = ("old_version_id", "valid_from")
+    dealt = versions.repartition(*order).sortWithinPartitions(*order)
+    numbered = with_new_ids(dealt, "version_id", last_id).select(*HISTORY_COLUMNS)
+    numbered, measured = materialize_measured(numbered, {"last_id": F.max("version_id")})
+    history.replace_all(numbered, {"last_id": max(last_id, measured["last_id"])})
 
 
 def update_trail(trail: VersionTable, raw: DataFrame) -> None:
@@ -94,11 +128,15 @@ def update_trail(trail: VersionTable, raw: DataFrame) -> None:
 
 def _merge(history: VersionTable, raw: DataFrame, cuts: Sequence[Cut], notes: dict) -> None:
     if not cuts:
-        history.stored.annotate(notes)
-    elif history.stored.folders():
-        history.replace_open(merge_cuts(history.open_versions(), raw, cuts), notes)
+        history.annotate(notes)
+        return
+    last_id = history.last_id()
+    if history.stored.folders():
+        crowded = history.crowded_transactions()
+        versions = merge_cuts(history.open_buckets(), raw, cuts, last_id, crowded)
     else:
-        history.replace_all(build_history(raw, cuts), notes)
+        crowded, versions = [], build_history(raw, cuts, last_id)
+    history.store_merge(versions, notes | {"last_id": last_id}, crowded)
 
 
 def _if_recorded(history: VersionTable, cuts: Sequence[Cut]) -> dict:

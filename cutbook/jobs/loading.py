@@ -5,14 +5,14 @@ import re
 import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cutbook.listings import listing_frame
 from cutbook.plans.conforming import conform
 from cutbook.plans.cuts import Cut
-from cutbook.schemas import LEDGER_SCHEMA
+from cutbook.plans.staging import has_client
 from cutbook.sources.landing import Landing
 from cutbook.sources.warehouse import Warehouse
 
@@ -22,6 +22,13 @@ log = logging.getLogger(__name__)
 Clock = Callable[[str], datetime]
 
 
+class Loaded(NamedTuple):
+    """A finished load, and whether any of its rows can be staged."""
+
+    cut: Cut
+    usable: bool
+
+
 def wall_clock(filename: str) -> datetime:
     """The present, for every file."""
     return datetime.now(UTC)
@@ -41,29 +48,33 @@ def stamp(rows: DataFrame, load: Cut) -> DataFrame:
     return rows.withColumns({name: F.lit(value) for name, value in lineage.items()})
 
 
-def load_file(landing: Landing, warehouse: Warehouse, filename: str, clock: Clock) -> Cut:
+def load_file(landing: Landing, warehouse: Warehouse, filename: str, clock: Clock) -> Loaded:
     """Append one file to raw as text with its lineage, then enter it in the ledger.
 
     The ledger entry is what makes the rows count. An attempt that stops before it leaves rows
     under a batch id that no job reads, and the file stays pending.
     """
     load, written = Cut(clock(filename), str(uuid.uuid4()), filename), Observation()
-    rows = stamp(conform(landing.read(filename)), load).observe(written, F.count("*").alias("rows"))
+    counts = F.count("*").alias("rows"), F.count_if(has_client()).alias("usable")
+    rows = stamp(conform(landing.read(filename)), load).observe(written, *counts)
     warehouse.raw.append_load(rows, load.batch_id, load.at)
 
-    row_count = written.get["rows"]
-    entry = (filename, load.batch_id, load.at, row_count)
-    entries = warehouse.ledger.read().union(listing_frame(warehouse.spark, [entry], LEDGER_SCHEMA))
-    _store_ledger(warehouse, entries)
-    log.info("loaded %s: %d rows", filename, row_count)
-    return load
+    entry = {
+        "filename": filename,
+        "batch_id": load.batch_id,
+        "processed_at": load.at,
+        "row_count": written.get["rows"],
+    }
+    warehouse.ledger.replace([*warehouse.ledger.entries(), entry])
+    log.info("loaded %s: %d rows", filename, entry["row_count"])
+    return Loaded(load, written.get["usable"] > 0)
 
 
 def load_pending(landing: Landing, warehouse: Warehouse, clock: Clock = wall_clock) -> list[Cut]:
     """Load the files that the ledger lacks, without merging them."""
     warehouse.create()
     pending = landing.pending(warehouse.ledger.read())
-    return [load_file(landing, warehouse, filename, clock) for filename in pending]
+    return [load_file(landing, warehouse, filename, clock).cut for filename in pending]
 
 
 def forget_loads(warehouse: Warehouse, after: datetime) -> None:
@@ -71,14 +82,10 @@ def forget_loads(warehouse: Warehouse, after: datetime) -> None:
 
     Their rows stay in raw, like those of an unfinished load, and no longer count.
     """
-    _store_ledger(warehouse, warehouse.ledger.read().where(F.col("processed_at") <= after))
+    warehouse.ledger.replace([e for e in warehouse.ledger.entries() if e["processed_at"] <= after])
 
 
 def forget_load(warehouse: Warehouse, load: Cut) -> None:
     """`forget_loads` for a single load."""
-    _store_ledger(warehouse, warehouse.ledger.read().where(F.col("filename") != load.filename))
-
-
-def _store_ledger(warehouse: Warehouse, entries: DataFrame) -> None:
-    """With one row per load, the ledger is best kept as a single file."""
-    warehouse.ledger.replace(entries.coalesce(1))
+    ledger = warehouse.ledger
+    ledger.replace([entry for entry in ledger.entries() if entry["filename"] != load.filename])

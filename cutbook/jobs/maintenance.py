@@ -6,8 +6,9 @@ from cutbook.jobs import history
 from cutbook.jobs.archiving import import_raw
 from cutbook.jobs.loading import forget_load, forget_loads
 from cutbook.jobs.progress import applied_cuts, has_progress
-from cutbook.jobs.publishing import MARTS, publish_marts
+from cutbook.jobs.publishing import publish_marts
 from cutbook.plans.cuts import rows_of
+from cutbook.plans.migration import Rules
 from cutbook.sources import tables
 from cutbook.sources.files import Location
 from cutbook.sources.warehouse import Warehouse
@@ -62,6 +63,15 @@ def repair(warehouse: Warehouse) -> None:
     publish_marts(warehouse)
 
 
+def migrate(warehouse: Warehouse, rules: Rules) -> None:
+    """Carry the history over to new cleaning rules for identifying columns, and publish anew.
+
+    Do this after the same change to staging, and before the next run.
+    """
+    history.migrate(warehouse.history, rules)
+    publish_marts(warehouse)
+
+
 def update_trail(warehouse: Warehouse) -> None:
     """Add the events of newly merged loads to the audit trail. A refused cut stays out of it."""
     merged = applied_cuts(warehouse.history.stored)
@@ -75,7 +85,8 @@ def compact(warehouse: Warehouse) -> None:
 
 
 def unused_folders(warehouse: Warehouse) -> list[Location]:
-    """The folders of superseded and failed writes, in all tables."""
-    histories = [warehouse.history.stored, warehouse.trail.stored]
-    stored = [warehouse.ledger, warehouse.suspects, *histories, *map(warehouse.mart, MARTS)]
-    return [folder for table in stored for folder in table.unused_folders()]
+    """The folders of superseded and failed writes in all tables, and those of archived loads."""
+    raw, marts = warehouse.raw, map(warehouse.mart, warehouse.marts.names())
+    layers = (raw.imported, warehouse.archive, warehouse.ledger, warehouse.history, warehouse.trail)
+    stored = [*(layer.stored for layer in layers), warehouse.suspects, *marts]
+    return [path for table in stored for path in table.unused_folders()] + raw.archived_folders()

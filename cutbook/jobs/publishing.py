@@ -1,26 +1,32 @@
 """Publish staging and the marts under names that SQL users can query."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutbook.plans import marts
-from cutbook.plans.events import label_by_transaction
+from cutbook.plans import marts, pivots
+from cutbook.plans.clients import monthly_balances
+from cutbook.plans.events import label_by_client, label_by_transaction
 from cutbook.plans.lookups import chronological
 from cutbook.plans.staging import stage
-from cutbook.schemas import STAGED_COLUMNS
+from cutbook.schemas import (
+    CHANGE_SUMMARY,
+    CURRENT,
+    LABELLED_HISTORY,
+    PRODUCT_SUMMARY,
+    STAGED_COLUMNS,
+)
 from cutbook.sources.tables import HISTORY, LEDGER, RAW
 from cutbook.sources.warehouse import Warehouse
 
 STAGING_VIEW = "stg_transactions"
 NAMESPACE = "marts"
-CURRENT = "dim_current_transactions"
-LABELLED_HISTORY = "fct_historical_transactions"
-PRODUCT_SUMMARY = "insights_by_product"
-CHANGE_SUMMARY = "insights_by_change_trx"
+# Marts that are published only on request.
+CLIENT_HISTORY, FUND_PIVOT, MONTHLY_BALANCES = "history_by_client", "fund_pivot", "monthly_balances"
 
 # Each mart, with the column that says how many movements or events a row stands for.
 MARTS = {
@@ -104,15 +110,53 @@ def export_by_date(live: DataFrame, path: str) -> DataFrame:
     return live.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _build_current_marts(warehouse: Warehouse) -> None:
-    current = warehouse.mart(CURRENT)
+def publish_current(warehouse: Warehouse) -> DataFrame:
+    """Rebuild the current mart alone, and return it as published."""
     live = marts.current_transactions(warehouse.history.open_versions(), "_source_file")
     # Sorted by client, so that Parquet statistics let a lookup skip most of each file.
-    current.replace(live.sortWithinPartitions("id_cliente"))
-    warehouse.mart(PRODUCT_SUMMARY).replace(marts.ranked_product_summary(current.read()))
+    return _publish(warehouse, CURRENT, live.sortWithinPartitions("id_cliente"))
+
+
+def publish_client_history(warehouse: Warehouse, history: DataFrame) -> DataFrame:
+    """Publish a history, with or without a deletion flag of its own, labelled by client."""
+    return _publish(warehouse, CLIENT_HISTORY, label_by_client(history))
+
+
+def publish_balances(warehouse: Warehouse, last_month: date) -> DataFrame:
+    """Publish every client's monthly balances up to the month of this date."""
+    balances = monthly_balances(warehouse.history.open_versions(), last_month)
+    return _publish(warehouse, MONTHLY_BALANCES, balances)
+
+
+def publish_fund_pivot(warehouse: Warehouse) -> None:
+    """Publish the product summary, and from it a wide table with a column for every exact fund.
+
+    Which fund each column stands for is committed with the table, as its note `legend`.
+    """
+    summary = marts.ranked_product_summary(warehouse.history.open_versions())
+    summary = _publish(warehouse, PRODUCT_SUMMARY, summary)
+    legend = pivots.legend_of(pivots.funds_in(summary))
+    wide = pivots.pivot(summary, legend).drop(pivots.OTHER_FUND)
+    warehouse.mart(FUND_PIVOT).replace(wide, {"legend": legend})
+
+
+def fund_pivot_cells(warehouse: Warehouse) -> DataFrame:
+    """The cells of the published wide table, each with its exact fund and its column's name."""
+    wide = warehouse.mart(FUND_PIVOT)
+    return pivots.cells(wide.read(), wide.notes()["legend"])
+
+
+def _publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    mart = warehouse.mart(name)
+    mart.replace(rows)
+    return mart.read()
+
+
+def _build_current_marts(warehouse: Warehouse) -> None:
+    _publish(warehouse, PRODUCT_SUMMARY, marts.ranked_product_summary(publish_current(warehouse)))
 
 
 def _build_history_marts(warehouse: Warehouse) -> None:
-    labelled = warehouse.mart(LABELLED_HISTORY)
-    labelled.replace(label_by_transaction(warehouse.history.read(), warehouse.ledger.read()))
-    warehouse.mart(CHANGE_SUMMARY).replace(marts.change_summary(labelled.read()))
+    labelled = label_by_transaction(warehouse.history.read(), warehouse.ledger.read())
+    labelled = _publish(warehouse, LABELLED_HISTORY, labelled)
+    _publish(warehouse, CHANGE_SUMMARY, marts.change_summary(labelled))

@@ -1,6 +1,8 @@
 """Move listings between Spark and Python: one row per load, file or check, never per movement."""
 
 from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +15,9 @@ MAX_LISTING_ROWS = 100_000
 
 def collect_listing(listing: DataFrame) -> list[dict]:
     """The rows as dicts, with zone-aware times. Fails rather than fetch a large table."""
-    rows = listing.limit(MAX_LISTING_ROWS + 1).toArrow()
-    _check_size(rows.num_rows)
-    return rows.to_pylist()
+    rows = listing.take(MAX_LISTING_ROWS + 1)
+    _check_size(len(rows))
+    return [{name: _zoned(value) for name, value in row.asDict().items()} for row in rows]
 
 
 def listing_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -26,6 +28,11 @@ def listing_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def _zoned(value: Any) -> Any:
+    """Spark delivers an instant as the machine's local time, without a zone."""
+    return value.astimezone(UTC) if isinstance(value, datetime) else value
+
+
 def _check_size(rows: int) -> None:
     if rows > MAX_LISTING_ROWS:
         raise ValueError(f"a listing of loads or files has over {MAX_LISTING_ROWS} rows")

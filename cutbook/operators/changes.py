@@ -9,10 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cutbook.operators.joins import join_updates, size_in_bytes
 from cutbook.operators.rows import with_copy
 from cutbook.schemas import CORRECTED, DELETED, NEW, UNCHANGED
-from cutbook.scratch import materialize_measured
+from cutbook.scratch import materialize
 
 
 def diff(
@@ -83,48 +82,42 @@ def version_runs(rows: DataFrame, key: str, digest: str) -> DataFrame:
 
 
 def merge_versions(
-    open_versions: DataFrame, incoming: DataFrame, key: str, digest: str, first_cut_at: Column
-) -> DataFrame:
+    open_versions: DataFrame,
+    incoming: DataFrame,
+    key: str,
+    digest: str,
+    first_cut_at: Column,
+    crowded: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
     """Continue a type 2 history: its open versions, closed where due, and the versions added.
 
     `incoming` is the history that the new cuts would give by themselves, with the `cut_no` that
     opens each version. One that cut 1 opens is not added if it is already open; the stored version
     stays instead, and ends when the incoming one ends. Other stored versions end at cut 1.
 
-    Spark cannot split a full join for skew, so the history enters it as one narrow row per key.
-    Only the small share of keys that changed is joined back to the stored rows, most of which
-    therefore need no shuffle.
+    This is one full join on the key, which shuffles no side that is already laid out by it. Spark
+    cannot split such a join for skew. So the stored versions of the few `crowded` keys meet their
+    incoming ones by a broadcast instead, and are returned second.
     """
-    sole_digest = F.when(F.min(digest) == F.max(digest), F.min(digest))
-    open_keys = open_versions.groupBy(F.col(key).alias("_key")).agg(sole_digest.alias("_digest"))
-    was_open, arrived = F.col("_key").isNotNull(), F.col(key).isNotNull()
-    already_open = arrived & F.col(digest).eqNullSafe(F.col("_digest"))
-    same_key = (F.col(key) == F.col("_key")) & (F.col("cut_no") == 1)
-    untouched = already_open & F.col("valid_to").isNull()
-    compared = incoming.join(open_keys, same_key, "full")
-    in_first_cut = ["_key", digest, "valid_to"]
-    measures = {
-        "count": F.count_if(was_open),
-        "size": size_in_bytes(compared.select(in_first_cut)),
-        "undecided": F.count_if(was_open & arrived & F.col("_digest").isNull()),
-    }
-    changes, measured = materialize_measured(compared.where(~untouched), measures)
-
-    updates = changes.where(was_open).select(*in_first_cut, F.lit(True))
-    updates = updates.toDF(key, "_digest", "_until", "_changed")
-    ends_at = F.when(F.col(digest) == F.col("_digest"), F.col("_until")).otherwise(first_cut_at)
-    stored = (
-        join_updates(open_versions, updates, key, measured["count"], measured["size"])
-        .withColumn("valid_to", F.when(F.col("_changed"), ends_at))
-        .select(*open_versions.columns)
-    )
-
-    added = changes.where(arrived & ~already_open)
-    if measured["undecided"]:
-        # A damaged history has keys that are open with several digests. Those need a closer look.
-        open_pairs = open_versions.select(F.col(key).alias("_key"), digest).distinct()
-        added = added.join(open_pairs, ["_key", digest], "left_anti")
-    return stored.unionByName(added.select(*stored.columns))
+    names = open_versions.columns
+    old = open_versions.select(key, F.struct(*names).alias("old"))
+    new = incoming.select(F.col(key).alias("_key"), "cut_no", F.struct(*names).alias("new"))
+    # Written as a range, the digest does not become a join key that both sides are shuffled by.
+    same_digest = F.col("old")[digest].between(F.col("new")[digest], F.col("new")[digest])
+    confirms = (F.col(key) == F.col("_key")) & same_digest & (F.col("cut_no") == 1)
+    ends_at = F.when(F.isnull("_key"), first_cut_at).otherwise(F.col("new.valid_to"))
+    version = F.coalesce(F.col("old").withField("valid_to", ends_at), "new").alias("version")
+
+    def merged(stored: DataFrame, arrived: DataFrame, how: str) -> DataFrame:
+        return stored.join(arrived, confirms, how).select(version).select("version.*")
+
+    if not crowded:
+        return merged(old, new, "full"), open_versions.limit(0)
+    crowd, others = old.where(F.col(key).isin(*crowded)), old.where(~F.col(key).isin(*crowded))
+    few = F.broadcast(materialize(new.where(F.col("_key").isin(*crowded) & (F.col("cut_no") == 1))))
+    confirmed = crowd.join(few, confirms).select("_key", "cut_no").distinct()
+    new = new.join(F.broadcast(confirmed), confirmed.columns, "left_anti")
+    return merged(others, new, "full"), merged(crowd, few, "left")
 
 
 def _outcome(digest: str) -> Column:

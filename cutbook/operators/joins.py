@@ -1,7 +1,6 @@
 """Joins that stay cheap for a small side, and safe for a large or skewed one."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +8,6 @@ from pyspark.sql import functions as F
 from cutbook.scratch import materialize_measured
 
 MAX_BROADCAST_BYTES = 32 << 20
-# The largest Bloom filter to broadcast, and the keys at which one in six others passes it too.
-MAX_BLOOM_WORDS = 1 << 22
-MAX_BLOOM_KEYS = 16 * MAX_BLOOM_WORDS
-# Sifting reads a table twice, which pays while no more than this share of it is updated.
-MAX_SPARSE_SHARE = 0.25
 
 _BYTES_PER_FIELD = 16
 
@@ -34,37 +28,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if measured["size"] <= MAX_BROADCAST_BYTES else stored.hint("merge")
 
 
-def sift(rows: DataFrame, wanted: DataFrame, key: str, count: int) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be among about `count` wanted ones, and those whose key is not.
-
-    `rows` is not shuffled, and all rows of a key end up on one side. The wanted keys are broadcast
-    as a Bloom filter: a bounded table of 64-bit words, in one of which each key sets three bits.
-    """
-    word = F.pmod(F.xxhash64(key), min(MAX_BLOOM_WORDS, count // 4 + 1))
-    one = F.lit(1).cast("bigint")
-    bits = [F.call_function("shiftleft", one, F.pmod(F.hash(key, F.lit(n)), 64)) for n in range(3)]
-    mask = reduce(Column.bitwiseOR, bits)
-    bloom = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    # Spark would push a semi join below a costly derivation of the key, and repeat that in it.
-    return rows.join(bloom, passes).drop(*bloom.columns), rows.join(bloom, passes, "left_anti")
-
-
-def join_updates(rows: DataFrame, updates: DataFrame, key: str, count: int, size: int) -> DataFrame:
-    """Left join of a stored table with at most `count` materialized updates of `size` bytes.
-
-    Small updates are broadcast. Larger ones mostly still touch few rows, and then a Bloom filter
-    of their keys lets the other rows bypass the shuffle. Failing that, both sides are shuffled.
-    """
-    if size <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(updates), key, "left")
-    if count > MAX_BLOOM_KEYS or count > rows.count() * MAX_SPARSE_SHARE:
-        return rows.join(updates.hint("merge"), key, "left")
-    candidates, others = sift(rows, updates, key, count)
-    joined = candidates.join(updates.hint("merge"), key, "left")
-    return joined.unionByName(others, allowMissingColumns=True)
-
-
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

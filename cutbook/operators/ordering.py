@@ -39,17 +39,23 @@ def nulls_last(*names: str) -> list[Column]:
     return [key for name in names for key in (F.col(name).isNull(), F.col(name))]
 
 
-def with_row_number(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+def with_row_number(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, row_count: int | None = None
+) -> DataFrame:
     """Number each group's rows from 1, as a bigint.
 
     Without keys the table is one group. The result is then sorted as by `orderBy`, within and
-    across its partitions.
+    across its partitions. A `row_count` that is already known saves counting.
     """
-    return with_running_totals(rows, keys, order, {name: F.lit(1)})
+    return with_running_totals(rows, keys, order, {name: F.lit(1)}, row_count)
 
 
 def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    totals: Mapping[str, Column],
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add each of `totals`: the sum of a non-null value over the group up to and with this row."""
 
@@ -57,7 +63,7 @@ def with_running_totals(
         so_far = partition.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return {name: F.sum(value).over(so_far) for name, value in totals.items()}
 
-    slices = _cut_into_slices(rows, keys, order)
+    slices = _cut_into_slices(rows, keys, order, row_count)
     if slices is None:
         return rows.withColumns(sums(Window.partitionBy(*keys)))
 
@@ -138,12 +144,14 @@ class _Slices:
         return lookup(rows, F.broadcast(summary), self.keys).drop(_SLICE)
 
 
-def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> _Slices | None:
+def _cut_into_slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, row_count: int | None = None
+) -> _Slices | None:
     """Split the groups that exceed a slice's share of the rows; None if there is no such group.
 
     The bounds become literals, so a retried task puts every row in the same slice again.
     """
-    tasks, row_count = shuffle_tasks(rows), rows.count()
+    tasks, row_count = shuffle_tasks(rows), row_count or rows.count()
     slice_rows = max(MIN_SLICE_ROWS, row_count / min(MAX_SLICES, SLICES_PER_TASK * tasks))
     if row_count <= slice_rows:
         return None

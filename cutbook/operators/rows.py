@@ -1,10 +1,12 @@
-"""Drop repeated rows, and derive extra rows, without a second pass over the input."""
+"""Drop, add and number rows without a second pass over the input."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cutbook.operators.skew import shuffle_tasks
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str
@@ -27,3 +29,17 @@ def with_copy(rows: DataFrame, when: Column, flag: str) -> DataFrame:
     """Every row, plus a copy of those that meet the condition; `flag` is true on the copies."""
     flags = F.when(when, F.lit([False, True])).otherwise(F.lit([False]))
     return rows.withColumn(flag, F.explode(flags))
+
+
+def with_new_ids(shuffled: DataFrame, name: str, last_id: int) -> DataFrame:
+    """Give each row that lacks an id a unique one above `last_id`, with gaps and without a shuffle.
+
+    The rows must come from a shuffle into the session's number of partitions, n. A task then has
+    every n-th id to itself, so no failure or retry can give two rows the same. If the rows are
+    sorted, a retry also gives each the id that it had.
+    """
+    tasks, task = shuffle_tasks(shuffled), F.spark_partition_id()
+    too_many = F.raise_error(f"rows to be numbered are in more than {tasks} partitions")
+    lane = F.when(task < tasks, task).otherwise(too_many)
+    row_in_task = F.monotonically_increasing_id() % (1 << 33)
+    return shuffled.withColumn(name, F.coalesce(name, last_id + 1 + row_in_task * tasks + lane))

@@ -1,5 +1,7 @@
 """Positions and statements of clients, and the movements in them that deserve a second look."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from cutbook.operators.joins import broadcast_if_small, lookup
 from cutbook.operators.medians import lower_median
 from cutbook.operators.ordering import nulls_last, with_running_totals
 from cutbook.schemas import INFLOW, OUTFLOW, TOTAL_TYPE
+from cutbook.scratch import materialize
 
 # Eighteen decimal digits of cents fit in this many bits.
 _AMOUNT_BITS = 60
@@ -39,6 +42,47 @@ def statements(live: DataFrame) -> DataFrame:
     )
 
 
+def monthly_balances(live: DataFrame, last_month: date) -> DataFrame:
+    """Each client's balances per product in every month from their first up to that of the date.
+
+    Movements are reduced to months first, each weighted by the days for which it counts. So no day
+    becomes a row, and no account has more rows in a window than there are months.
+    """
+    account, day, net = ["id_cliente", "product"], F.col("movement_date"), signed_amount()
+    final_month = last_month.year * 12 + last_month.month - 1
+    days_held = (F.datediff(F.last_day(day), day) + 1).cast("decimal(2,0)")
+    active = (
+        live.withColumn("active", F.year(day) * 12 + F.month(day) - 1)
+        .where(day <= F.last_day(F.lit(last_month)))
+        .groupBy(*account, "active")
+        .agg(F.count("*").alias("n"), F.sum(net).alias("net"), F.sum(net * days_held).alias("held"))
+    )
+    in_order, month = Window.partitionBy(*account).orderBy("active"), F.col("month")
+    until = F.lead("active", default=final_month + 1).over(in_order) - 1
+    closing = F.sum("net").over(in_order).cast(TOTAL_TYPE)
+    months = (
+        active.withColumns({"closing": closing, "until": until})
+        .withColumn("month", F.explode(F.sequence("active", "until")))
+        .withColumn("month_start", F.make_date(F.floor(month / 12), month % 12 + 1, F.lit(1)))
+    )
+
+    def unless_quiet(name: str) -> Column:
+        return F.when(month == F.col("active"), F.col(name)).otherwise(0)
+
+    opening = (F.col("closing") - unless_quiet("net")).cast(TOTAL_TYPE)
+    days = F.dayofmonth(F.last_day("month_start")).cast("decimal(2,0)")
+    # The quotient has six places. With at most 31 days, that cannot move it across half a cent.
+    average = F.round((opening * days + unless_quiet("held")) / days, 2)
+    return months.select(
+        *account,
+        "month_start",
+        unless_quiet("n").alias("transaction_count"),
+        opening.alias("opening_balance"),
+        F.col("closing").alias("closing_balance"),
+        average.cast(TOTAL_TYPE).alias("avg_daily_balance"),
+    )
+
+
 def quick_reversals(live: DataFrame, within_days: int = 7) -> DataFrame:
     """Movements that mirror a recent one in the same position, with the nearest such original.
 
@@ -87,7 +131,8 @@ def amount_outliers(live: DataFrame, factor: int = 100) -> DataFrame:
     """Amounts at least `factor` times above or below the median size of their product and type."""
     group, size, typical = ["product", "type"], F.abs("amount"), F.col("typical_amount")
     movements = live.select("version_id", "id_cliente", *group, "amount").where(size > 0)
-    medians = lower_median(movements, group, to_cents(size), _AMOUNT_BITS)
+    counts = materialize(movements.groupBy(*group, to_cents(size).alias("cents")).count())
+    medians = lower_median(counts, group, F.col("cents"), _AMOUNT_BITS, F.col("count"))
     sizes = medians.select(*group, from_cents(F.col("median")).alias("typical_amount"))
     direction = F.when(size >= typical * factor, "high").when(size * factor <= typical, "low")
     return (

@@ -1,31 +1,38 @@
 """Compare cuts and states, to explain changes and to catch a bad file before it is merged."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutbook.functions.hashing import packed, unpacked
 from cutbook.functions.money import signed_amount, total
 from cutbook.listings import collect_listing, listing_frame
 from cutbook.operators.changes import diff, diff_consecutive, old_and_new
+from cutbook.operators.joins import lookup
 from cutbook.plans.conforming import union_cuts
 from cutbook.plans.cuts import (
+    Cut,
     batch_of,
     file_of,
+    held_loads,
+    latest_cuts,
     list_cuts,
     list_loads,
     number_cuts,
     stage_cuts,
+    stage_for_following,
     usable_loads,
 )
-from cutbook.plans.history import newest_versions, state_as_of
+from cutbook.plans.history import state_as_of
 from cutbook.plans.staging import identify, keep_last, stage_load
-from cutbook.schemas import CORRECTED, DELETED, NEW, UNCHANGED
+from cutbook.schemas import CORRECTED, DELETED, NEW, UNCHANGED, VERSION_ORDER
 from cutbook.scratch import materialize
 
+# The outcome of a transaction that was open with several values, one of which the cut confirms.
+TIDIED = "tidied"
+
 _GUARD_SCHEMA = (
     "_batch_id string, staged_rows bigint, baseline_batch_id string, missing_rows bigint, "
     "accepted boolean"
@@ -34,20 +41,51 @@ _GUARD_SCHEMA = (
 
 def latest_cut(raw: DataFrame) -> DataFrame:
     """The staged rows of the newest load that has any."""
-    cuts = list_cuts(raw)
+    cuts = latest_cuts(raw, held_loads(raw), 1)
     return stage_load(raw, cuts[-1].batch_id if cuts else None)
 
 
 def diff_latest_cuts(raw: DataFrame) -> DataFrame:
     """The outcome of every transaction between the two newest cuts; only those are staged."""
-    *_, before, after = [None, None, *(cut.batch_id for cut in list_cuts(raw))]
+    cuts = latest_cuts(raw, held_loads(raw), 2)
+    *_, before, after = [None, None, *(cut.batch_id for cut in cuts)]
     return _compare(stage_load(raw, before), stage_load(raw, after), ["amount", "row_hash"])
 
 
-def preview_merge(open_versions: DataFrame, cut_rows: DataFrame) -> DataFrame:
-    """What merging a staged cut would do to each transaction, going by its newest open version."""
-    compared = _compare(newest_versions(open_versions), cut_rows, ["amount"])
-    return compared.withColumnsRenamed({"old_amount": "stored_amount", "new_amount": "cut_amount"})
+def preview_merge(open_versions: DataFrame, raw: DataFrame) -> DataFrame:
+    """How many versions of each transaction a merge of the newest cut would close and add.
+
+    It closes every open version whose hash the cut lacks, and adds the cut's unless that is open.
+    Without any cut there is no merge, and so no row.
+    """
+    cuts = latest_cuts(raw, held_loads(raw), 1)
+    delivered = stage_load(raw, cuts[0].batch_id if cuts else None).select(
+        "transaction_id", F.struct("id_cliente", "amount", "row_hash").alias("cut")
+    )
+    delivered = materialize(delivered)
+    is_confirmed = F.col("row_hash").eqNullSafe(F.col("cut.row_hash"))
+    stored = lookup(open_versions.where(F.lit(bool(cuts))), delivered, ["transaction_id"])
+    stored = stored.groupBy("transaction_id").agg(
+        F.count_if(is_confirmed).alias("confirmed"),
+        F.count_if(~is_confirmed).alias("closed"),
+        F.max_by(F.struct("id_cliente", "amount"), F.struct(*VERSION_ORDER)).alias("newest"),
+    )
+    outcome = (
+        F.when(F.isnull("newest"), NEW)
+        .when(F.isnull("cut"), DELETED)
+        .when(F.col("confirmed") == 0, CORRECTED)
+        .when(F.col("closed") > 0, TIDIED)
+        .otherwise(UNCHANGED)
+    )
+    return stored.join(delivered, "transaction_id", "full").select(
+        "transaction_id",
+        F.coalesce("cut.id_cliente", "newest.id_cliente").alias("id_cliente"),
+        outcome.alias("outcome"),
+        F.col("newest.amount").alias("stored_amount"),
+        F.col("cut.amount").alias("cut_amount"),
+        F.zeroifnull("closed").alias("versions_closed"),
+        outcome.isin(NEW, CORRECTED).cast("bigint").alias("versions_added"),
+    )
 
 
 def changes_between(history: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -72,7 +110,7 @@ def resent_changes(files: Mapping[str, DataFrame], ledger: DataFrame, raw: DataF
 def rollforward(raw: DataFrame) -> DataFrame:
     """Per cut, the bridge from the previous cut's net money to its own."""
     cuts, outcome = list_cuts(raw), F.col("outcome")
-    staged = stage_cuts(raw, cuts).withColumn("net", signed_amount())
+    staged = stage_for_following(raw, cuts).withColumn("net", signed_amount())
     old, new = F.col("old.net"), F.col("new.net")
     kinds = (NEW, CORRECTED, DELETED, UNCHANGED)
     bridge = (
@@ -95,7 +133,7 @@ def returns(raw: DataFrame) -> DataFrame:
     cuts, cut = list_cuts(raw), F.col("cut_no")
     by_cut = Window.partitionBy("transaction_id").orderBy(cut)
     last_seen = F.lag(cut).over(by_cut)
-    sightings = stage_cuts(raw, cuts).select(
+    sightings = stage_for_following(raw, cuts).select(
         "transaction_id",
         batch_of(cuts, cut).alias("return_batch_id"),
         batch_of(cuts, last_seen).alias("last_seen_batch_id"),
@@ -136,24 +174,17 @@ def deletion_guard(raw: DataFrame, max_missing_percent: float = 10) -> DataFrame
     """Reject each cut that lacks too many transactions of the last accepted one.
 
     A verdict decides the next baseline, so verdicts are reached in turn, but from counts alone.
-    Raw is reduced once to the number of transactions for each set of cuts that hold one.
+    One pass gives every cut's overlap with the one before it. Only a cut that follows a rejected
+    one is compared again, with its baseline alone.
     """
-    cuts, cut = list_cuts(raw), F.col("cut_no")
-    presence = materialize(
-        identify(number_cuts(raw, cuts))
-        .groupBy(packed("transaction_id"))
-        .agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
-        .groupBy("cuts")
-        .agg(F.count("*").alias("transactions"))
-    )
-    sizes, shared_with_previous = _shared_with(presence, cut), _shared_with(presence, cut - 1)
-    shared_with = cache(lambda baseline: _shared_with(presence, F.lit(baseline)))
-
+    cuts = list_cuts(raw)
+    sizes, shared = _sizes_and_overlaps(raw, cuts)
     verdicts = [(first.batch_id, sizes[1], None, None, True) for first in cuts[:1]]
     baseline = 1
     for number, later in enumerate(cuts[1:], start=2):
-        shared = shared_with_previous if baseline == number - 1 else shared_with(baseline)
-        missing = sizes[baseline] - shared.get(number, 0)
+        if baseline != number - 1:
+            shared[number] = _sizes_and_overlaps(raw, [cuts[baseline - 1], later])[1][2]
+        missing = sizes[baseline] - shared[number]
         accepted = missing * 100 <= sizes[baseline] * max_missing_percent
         baseline_id = cuts[baseline - 1].batch_id
         verdicts.append((later.batch_id, sizes[number], baseline_id, missing, accepted))
@@ -180,12 +211,22 @@ def _compare(old: DataFrame, new: DataFrame, shown: list[str], *within: str) ->
     return compared.select(*keys, client, "outcome", *old_and_new(*shown))
 
 
-def _shared_with(presence: DataFrame, other_cut: Column) -> dict[int, int]:
-    """By cut number, how many of its transactions are also in the other cut."""
-    counts = (
-        presence.withColumn("cut_no", F.explode("cuts"))
-        .where(F.array_contains("cuts", other_cut))
+def _sizes_and_overlaps(raw: DataFrame, cuts: Sequence[Cut]) -> tuple[dict, dict]:
+    """By cut number: its transactions, and how many of them the cut before it has too."""
+    held_by = F.col("cuts")
+    sightings = F.transform(
+        held_by,
+        lambda cut, i: F.struct(cut.alias("cut_no"), F.get(held_by, i - 1).alias("last_seen")),
+    )
+    counts = collect_listing(
+        identify(number_cuts(raw, cuts))
+        .groupBy(packed("transaction_id"))
+        .agg(F.sort_array(F.collect_set("cut_no")).alias("cuts"))
+        .select(F.inline(sightings))
         .groupBy("cut_no")
-        .agg(F.sum("transactions").alias("shared"))
+        .agg(
+            F.count("*").alias("size"),
+            F.count_if(F.col("last_seen") == F.col("cut_no") - 1).alias("shared"),
+        )
     )
-    return {row["cut_no"]: row["shared"] for row in collect_listing(counts)}
+    return tuple({row["cut_no"]: row[name] for row in counts} for name in ("size", "shared"))

@@ -1,7 +1,7 @@
 """The sequence of cuts: which there are, in what order, and their staged rows.
 
 There is about one cut a day, so the sequence is kept as a Python list. Its batch ids then reach
-the scans as literals, and a job on two cuts reads only those two.
+the scans as literals, and a job on the latest cuts reads no business value of any other.
 """
 
 from collections.abc import Sequence
@@ -39,6 +39,26 @@ def list_cuts(raw: DataFrame) -> list[Cut]:
     return sorted(cuts.values())
 
 
+def held_loads(raw: DataFrame) -> list[Cut]:
+    """The loads that have raw rows, usable or not, in order. Only the lineage is read."""
+    return sorted(_describe_loads(raw)[0].values())
+
+
+def latest_cuts(raw: DataFrame, loads: Sequence[Cut], count: int) -> list[Cut]:
+    """The last `count` of `list_cuts`, found by probing the `held_loads` from the newest back.
+
+    A cut is never later than its load, so the search ends once no load left could come after them.
+    """
+    unprobed, found = list(loads), []
+    while unprobed:
+        lacking = count - sum(cut > unprobed[-1] for cut in found)
+        if lacking <= 0:
+            break
+        found += list_cuts(rows_of(raw, unprobed[-lacking:]))
+        del unprobed[-lacking:]
+    return sorted(found)[-count:]
+
+
 def list_loads(ledger: DataFrame) -> list[Cut]:
     """The ledger's loads by time, then file name, whether or not they have rows."""
     entries = collect_listing(ledger.select("processed_at", "batch_id", "filename"))
@@ -75,6 +95,13 @@ def stage_cuts(raw: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
     return keep_last(identify(number_cuts(raw, cuts)).withColumns(hashes), "cut_no")
 
 
+def stage_for_following(raw: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
+    """`stage_cuts` by way of a shuffle that a window over each transaction can use too."""
+    hashes = {name: packed(name) for name in ("transaction_id", "row_hash")}
+    rows = _identify_thinned(raw, cuts).withColumns(hashes)
+    return keep_last(rows.repartition("transaction_id"), "cut_no")
+
+
 def stage_by_transaction(
     raw: DataFrame, cuts: Sequence[Cut], earlier: DataFrame | None = None
 ) -> DataFrame:
@@ -123,12 +150,16 @@ def _identify_thinned(raw: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
 
 def _describe_loads(rows: DataFrame) -> tuple[dict[str, Cut], set[str]]:
     """Each load by batch id, and the ids of those whose rows differ in time or file name."""
-    files = rows.groupBy("_batch_id", "_source_file").agg(F.min("_loaded_at"), F.max("_loaded_at"))
+    # Grouping by file first spares all rows the sort that a maximum of text needs.
+    files = rows.groupBy("_batch_id", "_source_file").agg(
+        F.min("_loaded_at").alias("first"), F.max("_loaded_at").alias("last")
+    )
+    varies = (F.min("first") != F.max("last")) | (F.count("*") > 1)
+    described = files.groupBy("_batch_id").agg(F.max("last"), F.max("_source_file"), varies)
     loads, varied = {}, set()
-    for file in collect_listing(files):
-        batch_id, filename, earliest, latest = file.values()
-        if earliest != latest or batch_id in loads:
+    for load in collect_listing(described):
+        batch_id, latest, filename, is_varied = load.values()
+        loads[batch_id] = Cut(latest, batch_id, filename)
+        if is_varied:
             varied.add(batch_id)
-        known = loads.get(batch_id, Cut(latest, batch_id, filename))
-        loads[batch_id] = Cut(max(known.at, latest), batch_id, max(known.filename, filename))
     return loads, varied

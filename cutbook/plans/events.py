@@ -39,9 +39,19 @@ def first_versions(history: DataFrame) -> DataFrame:
     return dedupe(history, ["transaction_id"], VERSION_ORDER)
 
 
-def first_of_each_client(history: DataFrame) -> DataFrame:
-    """The version with which each client entered the history."""
-    return dedupe(history, ["id_cliente"], ["valid_from", "transaction_id", "version_id"])
+def with_deletion_flag(history: DataFrame) -> DataFrame:
+    """The history with a boolean `is_deleted`: its own flag if it has one, and otherwise false.
+
+    The flag may be text, in any case and with spaces around it. One that is unreadable is false.
+    """
+    own = F.col("is_deleted").try_cast("boolean") if "is_deleted" in history.columns else None
+    return history.withColumn("is_deleted", F.coalesce(F.lit(own), F.lit(False)))
+
+
+def first_of_each_client(flagged: DataFrame) -> DataFrame:
+    """The version with which each client entered a history that has `is_deleted`."""
+    order = ["valid_from", "transaction_id", "version_id", "is_deleted"]
+    return dedupe(flagged, ["id_cliente"], order)
 
 
 def label_by_transaction(history: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -70,16 +80,15 @@ def label_by_transaction(history: DataFrame, ledger: DataFrame) -> DataFrame:
 def label_by_client(history: DataFrame) -> DataFrame:
     """Every version, with only a client's very first labelled new, as older reports count them.
 
-    No tombstones are added, but those of a history that has an `is_deleted` column are kept.
+    No tombstones are added. Later rows that the history itself flags are labelled deleted.
     """
-    version = ["transaction_id", "version_id"]
-    if "is_deleted" not in history.columns:
-        history = history.withColumn("is_deleted", F.lit(False))
-    firsts = first_of_each_client(history).select(*version, F.lit(True).alias("is_first"))
+    flagged, row = with_deletion_flag(history), ["transaction_id", "version_id", "is_deleted"]
+    firsts = first_of_each_client(flagged).select(*row, F.lit(NEW).alias("event_type"))
+    later = F.when(F.col("is_deleted"), DELETED).otherwise(CORRECTED)
     return (
-        history.join(broadcast_if_small(firsts), version, "left")
-        .withColumn("event_type", _event_type(F.col("is_deleted"), F.col("is_first")))
-        .drop("is_first")
+        flagged.join(broadcast_if_small(firsts), row, "left")
+        .withColumn("event_type", F.coalesce("event_type", later))
+        .select("version_id", *EVENT_COLUMNS)
     )
 
 

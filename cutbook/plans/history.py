@@ -13,21 +13,38 @@ from cutbook.functions.hashing import may_share_hash, row_hash
 from cutbook.functions.instants import ever_valid, is_open, valid_at
 from cutbook.operators.changes import merge_versions, version_runs
 from cutbook.operators.ordering import with_neighbours
-from cutbook.operators.rows import dedupe, with_copy
-from cutbook.plans.cuts import Cut, file_of, list_cuts, stage_by_transaction, stage_cuts, time_of
+from cutbook.operators.rows import dedupe, with_copy, with_new_ids
+from cutbook.plans.cuts import (
+    Cut,
+    file_of,
+    list_cuts,
+    stage_by_transaction,
+    stage_for_following,
+    time_of,
+)
 from cutbook.plans.staging import stage_load
 from cutbook.schemas import BUSINESS_COLUMNS, HISTORY_COLUMNS, KEY_COLUMNS, VERSION_ORDER
 
 
-def build_history(raw: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
-    """The history that these cuts give, starting from nothing."""
-    return _versions(raw, cuts).select(*HISTORY_COLUMNS)
+def build_history(raw: DataFrame, cuts: Sequence[Cut], last_id: int = 0) -> DataFrame:
+    """The history that these cuts give, starting from nothing. Its ids lie above `last_id`."""
+    return with_new_ids(_versions(raw, cuts).select(*HISTORY_COLUMNS), "version_id", last_id)
 
 
-def merge_cuts(open_versions: DataFrame, raw: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
-    """The open versions after one or more cuts, closed where due, and the versions added."""
-    incoming = _versions(raw, cuts).select(*HISTORY_COLUMNS, "cut_no")
-    return merge_versions(open_versions, incoming, "transaction_id", "row_hash", F.lit(cuts[0].at))
+def merge_cuts(
+    open_versions: DataFrame,
+    raw: DataFrame,
+    cuts: Sequence[Cut],
+    last_id: int,
+    crowded: Sequence[str] = (),
+) -> DataFrame:
+    """The open versions after one or more cuts, closed where due, and the versions added.
+
+    These get ids above `last_id`. Naming the `crowded` transactions only spreads the work.
+    """
+    incoming, at = _versions(raw, cuts), F.lit(cuts[0].at)
+    usual, rest = merge_versions(open_versions, incoming, "transaction_id", "row_hash", at, crowded)
+    return with_new_ids(usual, "version_id", last_id).unionByName(rest)
 
 
 def live_positions(raw: DataFrame) -> DataFrame:
@@ -39,7 +56,7 @@ def live_positions(raw: DataFrame) -> DataFrame:
     """
     cuts = list_cuts(raw)
     in_last_cut = F.col("_batch_id").isin([cut.batch_id for cut in cuts[-1:]])
-    staged = stage_cuts(raw.where(in_last_cut | may_share_hash(KEY_COLUMNS)), cuts)
+    staged = stage_for_following(raw.where(in_last_cut | may_share_hash(KEY_COLUMNS)), cuts)
     live = version_runs(staged, "transaction_id", "row_hash").where(F.col("end_cut") > len(cuts))
     return live.select("product", "fund", "type", "amount")
 
@@ -125,6 +142,4 @@ def _versions(raw: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
         "valid_from": time_of(cuts, F.col("cut_no")),
         "valid_to": time_of(cuts, F.col("end_cut")),
     }
-    # A hash is the same in a retried task or job. It need only differ within a transaction.
-    version_id = F.xxhash64("transaction_id", "_source_file", "valid_from", "row_hash")
-    return _runs(raw, cuts).withColumns(validity).withColumn("version_id", version_id)
+    return _runs(raw, cuts).withColumns({**validity, "version_id": F.lit(None).cast("bigint")})

@@ -2,9 +2,11 @@
 
 import warnings
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cutbook.functions.money import total
+from cutbook.operators.joins import lookup
 from cutbook.operators.ordering import nulls_last, with_row_number, with_running_totals
 from cutbook.operators.paging import page
 from cutbook.plans.history import entries_and_exits, stepped
@@ -15,6 +17,8 @@ CLIENT_ORDER = ("id_cliente", "transaction_id", "version_id")
 DEFAULT_PAGE_SIZE = 100
 PAGE_ENDPOINT = "/transactions"
 CLIENT_ENDPOINT = "/transactions_by_client"
+LEDGER_ENDPOINT = "/files_processed"
+OK, REJECTED, NOT_FOUND = "ok", "rejected", "not_found"
 
 
 class ClientNotFound(UserWarning):
@@ -52,16 +56,8 @@ def answer_page_requests(requests: DataFrame, live: DataFrame) -> DataFrame:
     The table is numbered once and each request looks up two positions, so neither the depth nor
     the size of a page adds any work.
     """
-    limit = F.coalesce("page_limit", F.lit(DEFAULT_PAGE_SIZE))
-    offset = F.zeroifnull("page_offset")
-    accepted = (limit >= 0) & (offset >= 0)
-    size = F.greatest(F.least(limit, live.count() - offset), F.lit(0))
-    ends = F.when(F.col("row_count") > 0, F.array(offset + 1, offset + F.col("row_count")))
-    pages = (
-        requests.where(F.col("endpoint") == PAGE_ENDPOINT)
-        .withColumns({"accepted": accepted, "row_count": F.when(accepted, size).otherwise(0)})
-        .select("request_id", "accepted", "row_count", F.explode_outer(ends).alias("position"))
-    )
+    ends = F.when(F.col("row_count") > 0, F.array(F.col("skipped") + 1, _last_position()))
+    pages = _pages(requests, live).withColumn("position", F.explode_outer(ends))
     numbered = with_row_number(live.select(*CLIENT_ORDER), [], CLIENT_ORDER, "position")
     return (
         pages.join(numbered.select("position", "version_id"), "position", "left")
@@ -73,6 +69,49 @@ def answer_page_requests(requests: DataFrame, live: DataFrame) -> DataFrame:
     )
 
 
+def answer_requests(requests: DataFrame, current: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The status, number of rows and total amount of the answer to every call.
+
+    No call is joined with the rows of its answer. A client's are summed once, and a page's total
+    is the difference of the running totals at its two ends.
+    """
+    endpoint, amount = F.col("endpoint"), F.zeroifnull("amount").cast(AMOUNT_TYPE)
+    running = with_running_totals(
+        current.select(*CLIENT_ORDER, "amount"),
+        [],
+        CLIENT_ORDER,
+        {"position": F.lit(1), "so_far": amount},
+    )
+    ends = F.when(F.col("row_count") > 0, F.array("skipped", _last_position()))
+    at_end = F.when(F.col("position") == F.col("skipped"), -F.col("so_far"))
+    pages = (
+        _pages(requests, current)
+        .withColumn("position", F.explode_outer(ends))
+        .join(running.select("position", "so_far"), "position", "left")
+        .withColumn("status", F.when(F.col("accepted"), OK).otherwise(REJECTED))
+        .groupBy("request_id", "endpoint", "status", "row_count")
+        .agg(total(at_end.otherwise(F.col("so_far"))).alias("total_amount"))
+    )
+
+    clients = current.where(F.col("id_cliente").isNotNull()).groupBy("id_cliente")
+    clients = clients.agg(F.count("*").alias("rows"), total(amount).alias("amount"))
+    lookups = lookup(requests.where(endpoint == CLIENT_ENDPOINT), clients, ["id_cliente"]).select(
+        "request_id",
+        "endpoint",
+        F.when(F.isnull("rows"), NOT_FOUND).otherwise(OK),
+        F.zeroifnull("rows"),
+        F.zeroifnull("amount").cast(TOTAL_TYPE),
+    )
+    others = requests.where(~endpoint.isin(PAGE_ENDPOINT, CLIENT_ENDPOINT)).select(
+        "request_id",
+        "endpoint",
+        F.when(endpoint == LEDGER_ENDPOINT, OK).otherwise(NOT_FOUND),
+        F.when(endpoint == LEDGER_ENDPOINT, ledger.count()).otherwise(0),
+        F.lit(0),
+    )
+    return pages.union(lookups).union(others)
+
+
 def answer_client_lookups(requests: DataFrame, history: DataFrame) -> DataFrame:
     """How many transactions, and what total, each logged client lookup found when it was made.
 
@@ -110,3 +149,21 @@ def answer_client_lookups(requests: DataFrame, history: DataFrame) -> DataFrame:
         "transaction_count",
         F.col("total_amount").cast(TOTAL_TYPE),
     )
+
+
+def _pages(requests: DataFrame, live: DataFrame) -> DataFrame:
+    """The page requests: whether each is `accepted`, the rows `skipped`, and its `row_count`."""
+    limit, skipped = F.coalesce("page_limit", F.lit(DEFAULT_PAGE_SIZE)), F.zeroifnull("page_offset")
+    accepted = (limit >= 0) & (skipped >= 0)
+    size = F.greatest(F.least(limit, live.count() - skipped), F.lit(0))
+    return requests.where(F.col("endpoint") == PAGE_ENDPOINT).select(
+        "request_id",
+        "endpoint",
+        accepted.alias("accepted"),
+        skipped.alias("skipped"),
+        F.when(accepted, size).otherwise(0).alias("row_count"),
+    )
+
+
+def _last_position() -> Column:
+    return F.col("skipped") + F.col("row_count")

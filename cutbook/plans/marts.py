@@ -1,20 +1,13 @@
 """The current state and the summaries that dashboards read."""
 
-import re
-import unicodedata
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutbook.functions.money import exact_average
 from cutbook.operators.ordering import nulls_last, with_row_number
-from cutbook.plans.events import first_of_each_client
-from cutbook.schemas import BUSINESS_COLUMNS, CORRECTED, NEW
-from cutbook.scratch import materialize
-
-OTHER_FUND, NO_FUND = "other_fund", "no_fund"
-MAX_FUND_COLUMNS = 200
+from cutbook.plans.events import first_of_each_client, with_deletion_flag
+from cutbook.schemas import BUSINESS_COLUMNS, CORRECTED, DELETED, NEW
+from cutbook.scratch import materialize_measured
 
 
 def current_transactions(live: DataFrame, *lineage: str) -> DataFrame:
@@ -41,7 +34,8 @@ def product_summary(live: DataFrame) -> DataFrame:
 def ranked_product_summary(live: DataFrame) -> DataFrame:
     """The product summary with a `position`: groups without amounts first, then the largest."""
     order = [-F.col("total_amount"), *nulls_last("product", "fund", "type")]
-    return with_row_number(materialize(product_summary(live)), [], order, "position")
+    summary, measured = materialize_measured(product_summary(live), {"rows": F.count("*")})
+    return with_row_number(summary, [], order, "position", measured["rows"])
 
 
 def change_summary(labelled: DataFrame) -> DataFrame:
@@ -52,12 +46,13 @@ def change_summary(labelled: DataFrame) -> DataFrame:
 def change_summary_by_client(history: DataFrame) -> DataFrame:
     """`change_summary` of the per-client labelling, without joining a label to every version.
 
-    All versions are counted as corrected, and each client's first is then moved over to new.
+    All versions are counted as corrected or deleted, and each client's first is then moved to new.
     """
-    load = ["_batch_id", "_source_file"]
-    versions = history.select(*load, F.lit(CORRECTED).alias("event_type"), F.lit(1).alias("events"))
-    move = F.create_map(F.lit(CORRECTED), F.lit(-1), F.lit(NEW), F.lit(1))
-    moves = first_of_each_client(history).select(*load, F.explode(move))
+    load, flagged = ["_batch_id", "_source_file"], with_deletion_flag(history)
+    usual = F.when(F.col("is_deleted"), DELETED).otherwise(CORRECTED)
+    versions = flagged.select(*load, usual.alias("event_type"), F.lit(1).alias("events"))
+    move = F.create_map(usual, F.lit(-1), F.lit(NEW), F.lit(1))
+    moves = first_of_each_client(flagged).select(*load, F.explode(move))
     return _count_events(versions.union(moves))
 
 
@@ -67,24 +62,6 @@ def fund_volume(live: DataFrame) -> DataFrame:
     return volume.orderBy(F.asc_nulls_last("product"), F.asc_nulls_last("fund"))
 
 
-def fund_matrix(live: DataFrame, funds: Sequence[str] = ()) -> DataFrame:
-    """Movement counts with a row per product and a column per fund, by default the busiest ones.
-
-    All other funds share one column, so dirty data cannot widen the table. Funds that give the
-    same column name are counted together.
-    """
-    columns = {fund: _column_name(fund) for fund in funds or _busiest_funds(live)}
-    column = F.when(F.col("fund").isNull(), NO_FUND)
-    for fund, name in columns.items():
-        column = column.when(F.col("fund") == fund, name)
-    cells = [
-        F.count_if(F.col("column") == name).alias(name)
-        for name in dict.fromkeys([*columns.values(), OTHER_FUND, NO_FUND])
-    ]
-    matrix = live.withColumn("column", column.otherwise(OTHER_FUND)).groupBy("product").agg(*cells)
-    return matrix.orderBy("product")
-
-
 def _count_events(events: DataFrame) -> DataFrame:
     return (
         events.groupBy("_batch_id", "_source_file", "event_type")
@@ -92,14 +69,3 @@ def _count_events(events: DataFrame) -> DataFrame:
         .where(F.col("event_count") > 0)
         .orderBy(F.asc_nulls_last("_source_file"), "event_type", "_batch_id")
     )
-
-
-def _busiest_funds(live: DataFrame) -> list[str]:
-    counts = live.groupBy("fund").count().dropna().orderBy(F.desc("count"), "fund")
-    return sorted(row.fund for row in counts.take(MAX_FUND_COLUMNS))
-
-
-def _column_name(label: str) -> str:
-    """`dólar global` becomes `dolar_global`."""
-    letters = unicodedata.normalize("NFKD", label)
-    return re.sub(r"\W+", "_", "".join(c for c in letters if not unicodedata.combining(c)))

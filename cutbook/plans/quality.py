@@ -21,14 +21,7 @@ from cutbook.operators import checks
 from cutbook.operators.checks import WARN
 from cutbook.operators.joins import lookup
 from cutbook.plans.events import with_succession
-from cutbook.plans.staging import (
-    TYPE_SPELLINGS,
-    clean,
-    cleaned_values,
-    has_client,
-    identify,
-    stage_where,
-)
+from cutbook.plans.staging import TYPE_SPELLINGS, clean, cleaned_values, has_client, identify, stage
 from cutbook.schemas import (
     CORRECTED,
     DELETED,
@@ -57,8 +50,8 @@ def staging_checks() -> list[checks.Check]:
 
 
 def staged_suspects(raw: DataFrame) -> DataFrame:
-    """All that the checks need to see of staging."""
-    return stage_where(raw, checks.is_suspect(staging_checks()))
+    """All that the checks need to see of staging, from one pass over the columns that they use."""
+    return stage(raw).where(checks.is_suspect(staging_checks()))
 
 
 def check_layers(staged: DataFrame, current: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -78,7 +71,7 @@ def check_layers(staged: DataFrame, current: DataFrame, labelled: DataFrame) ->
 def zero_amount_movements(raw: DataFrame) -> DataFrame:
     """Movements that have a direction but move no money. Finding any is only a warning."""
     columns = ["_batch_id", "transaction_id", "id_cliente", "product", "fund", "amount", "type"]
-    movements = materialize(stage_where(raw, _is_typed_zero()).select(*columns))
+    movements = materialize(stage(raw).where(_is_typed_zero()).select(*columns))
     if found := movements.count():
         log.warning("%d staged movements have a type and an amount of zero", found)
     return movements

@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 
 from cutbook.functions import cleaning
 from cutbook.functions.hashing import packed, row_hash, transaction_id, unpacked
-from cutbook.operators.joins import sift
 from cutbook.operators.rows import dedupe
 from cutbook.schemas import INFLOW, OUTFLOW
-from cutbook.scratch import materialize_measured
 
 # How the feed spells the two directions of a movement.
 TYPE_SPELLINGS = {INFLOW: ("entrada", "in"), OUTFLOW: ("salida", "out")}
@@ -70,18 +68,6 @@ def stage(raw: DataFrame) -> DataFrame:
     return keep_last_per_load(identify(raw))
 
 
-def stage_where(raw: DataFrame, condition: Column) -> DataFrame:
-    """The staged rows that meet a rare condition.
-
-    Little more is shuffled than the rows that meet it and the duplicates that could displace them.
-    """
-    rows = identify(raw)
-    matches = rows.where(condition).select("transaction_id")
-    wanted, measured = materialize_measured(matches, {"count": F.count("*")})
-    rivals, _ = sift(rows, wanted, "transaction_id", measured["count"])
-    return keep_last_per_load(rivals).where(condition)
-
-
 def stage_load(raw: DataFrame, batch_id: str | None) -> DataFrame:
     """The staged rows of one load; none for None.
 

@@ -1,14 +1,18 @@
-"""Pages, clients and past states, as the read service and auditors ask for them."""
+"""Pages, clients and past states, as the read service and auditors ask for them.
+
+On a warehouse, pages and client lookups are served from the published current mart.
+"""
 
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cutbook.jobs.publishing import export_by_date
+from cutbook.jobs.publishing import export_by_date, publish_current
 from cutbook.plans import comparisons, history, lookups, tracing
-from cutbook.schemas import BUSINESS_COLUMNS, VALIDITY_COLUMNS
+from cutbook.schemas import BUSINESS_COLUMNS, CURRENT, VALIDITY_COLUMNS
 from cutbook.scratch import scratch_path
 from cutbook.sources import tables
+from cutbook.sources.warehouse import Warehouse
 
 OMNIBUS_ACCOUNT = "CLI0000007"
 AUDIT_INSTANT = datetime(2025, 2, 10, 12, tzinfo=UTC)
@@ -21,7 +25,7 @@ def transactions_page(
 
     Each row has its position in the whole table, and consecutive pages fit together exactly.
     """
-    return lookups.transactions_page(tables.live(spark, folder), limit, offset)
+    return lookups.transactions_page(tables.served(spark, folder), limit, offset)
 
 
 def transactions_by_client(
@@ -31,7 +35,7 @@ def transactions_by_client(
 
     The id must match exactly, in case and in white space.
     """
-    return lookups.transactions_of(tables.live(spark, folder), client)
+    return lookups.transactions_of(tables.served(spark, folder), client)
 
 
 def current_by_date_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +72,21 @@ def page_requests(spark: SparkSession, folder: str) -> DataFrame:
 
     A request with a negative limit or offset is not accepted and gets nothing.
     """
-    return lookups.answer_page_requests(tables.requests(spark, folder), tables.live(spark, folder))
+    requests = tables.requests(spark, folder)
+    return lookups.answer_page_requests(requests, tables.served(spark, folder))
+
+
+def serve_from_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """What the read service would answer to each logged call: a status, a row count and a total.
+
+    Pages and client lookups are answered from the published current mart, and never from the
+    history. For an export, that mart is first published in a warehouse of its own.
+    """
+    warehouse = Warehouse(spark, folder)
+    if not warehouse.exists():
+        publish_current(warehouse := tables.continued_warehouse(spark, folder))
+    current, ledger = warehouse.mart(CURRENT).read(), warehouse.ledger.read()
+    return lookups.answer_requests(tables.requests(spark, folder), current, ledger)
 
 
 def client_lookups_as_of(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cutbook.jobs.publishing import publish_staging
-from cutbook.plans import events, marts
+from cutbook.plans import events, marts, pivots
 from cutbook.plans.history import live_positions
-from cutbook.schemas import EVENT_COLUMNS
 from cutbook.sources import tables
 
 # The funds on offer, as staging spells them.
@@ -43,10 +42,10 @@ def current_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def history_by_client(spark: SparkSession, folder: str) -> DataFrame:
     """All versions, labelled new only where they are a client's first, and otherwise corrected.
 
-    Older reports count events this way. Prefer `history_by_transaction` for anything else.
+    Older reports count events this way. Prefer `history_by_transaction` for anything else. If the
+    history has a column `is_deleted`, the later versions that it flags are labelled deleted.
     """
-    labelled = events.label_by_client(tables.history(spark, folder))
-    return labelled.select("version_id", *EVENT_COLUMNS)
+    return events.label_by_client(tables.history_with_flag(spark, folder))
 
 
 def history_by_transaction(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,9 +76,9 @@ def insights_by_change(spark: SparkSession, folder: str) -> DataFrame:
 def insights_by_change_as_coded(spark: SparkSession, folder: str) -> DataFrame:
     """Events per load under the labelling of `history_by_client`, to match older reports.
 
-    It counts one new event per client and no deletions.
+    It counts one new event per client, and no deletions but those that the history itself flags.
     """
-    return marts.change_summary_by_client(tables.history(spark, folder))
+    return marts.change_summary_by_client(tables.history_with_flag(spark, folder))
 
 
 def business_today(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,6 +101,6 @@ def product_fund_matrix(
     """Current movement counts as a product by fund heat map.
 
     Unlisted and missing funds have a column each, so the cells cover every movement. With an
-    empty list, the funds are taken from the data.
+    empty list, every exact fund in the data gets a column of its own.
     """
-    return marts.fund_matrix(tables.live(spark, folder), funds)
+    return pivots.fund_matrix(tables.live(spark, folder), funds)

@@ -5,7 +5,7 @@ date each load by its file name, so that their results can be repeated. Each pub
 namespace of its own, so that it never takes over the names of the real marts.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,13 +13,16 @@ from cutbook.jobs import archiving, history, publishing
 from cutbook.jobs.daily import run_daily
 from cutbook.jobs.loading import load_pending, night_after
 from cutbook.plans.history import history_by_file_name
+from cutbook.plans.migration import TEXT_RULES, rekeyed
 from cutbook.schemas import CUT_COLUMNS, HISTORY_SCHEMA
 from cutbook.scratch import scratch_path
 from cutbook.sources import tables
 from cutbook.sources.stored import StoredTable
-from cutbook.sources.warehouse import VersionTable
+from cutbook.sources.warehouse import VersionTable, Warehouse
 
 ROLLBACK_INSTANT = datetime(2025, 2, 15, tzinfo=UTC)
+FIRST_AUDITED_LOAD = datetime(2025, 3, 30, 2, tzinfo=UTC)
+LAST_CLOSED_MONTH = date(2025, 1, 1)
 
 
 def daily_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,6 +138,39 @@ def repair_history(spark: SparkSession, folder: str) -> DataFrame:
     return stored.read()
 
 
+def migrate_history_keys(
+    spark: SparkSession, folder: str, column: str = "product", rule: str = "label"
+) -> DataFrame:
+    """The stored history after an identifying column has been cleaned by another rule.
+
+    The rule is `trimmed`, `name` (also lower case) or `label` (also single spaces). Without this
+    step, the first merge under a new rule would delete and insert every transaction that it rekeys.
+    """
+    migrated = StoredTable(spark, scratch_path(spark, "migration"))
+    migrated.replace(rekeyed(tables.history(spark, folder), {column: TEXT_RULES[rule]}))
+    return migrated.read()
+
+
+def publish_fund_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells of the published heat map table, which has a column for every exact fund.
+
+    Funds that differ only in case, accents or spacing keep apart, so stray spellings show.
+    """
+    warehouse = tables.continued_warehouse(spark, folder)
+    publishing.publish_fund_pivot(warehouse)
+    return publishing.fund_pivot_cells(warehouse)
+
+
+def monthly_balances(
+    spark: SparkSession, folder: str, last_month: date = LAST_CLOSED_MONTH
+) -> DataFrame:
+    """The published opening, closing and average daily balances by client, product and month.
+
+    Months without movements have a row too, since fees and interest are due for them as well.
+    """
+    return publishing.publish_balances(tables.continued_warehouse(spark, folder), last_month)
+
+
 def publish_marts(spark: SparkSession, folder: str, namespace: str = "export_marts") -> DataFrame:
     """The row counts and control totals of the four marts, read back by name after publishing.
 
@@ -153,3 +189,20 @@ def archive_raw_months(spark: SparkSession, folder: str, keep_months: int = 1) -
     archiving.import_raw(warehouse, tables.raw(spark, folder))
     archiving.archive_old_months(warehouse, keep_months)
     return archiving.month_inventory(warehouse)
+
+
+def ledger_count_audit(
+    spark: SparkSession, folder: str, first_load: datetime = FIRST_AUDITED_LOAD
+) -> DataFrame:
+    """Each file's row count as the ledger stored it, against the rows in raw and in the archive.
+
+    `missing_rows` is 0 unless rows were lost or doubled. A warehouse is audited as it stands. The
+    files of an export are first loaded a day apart, and all but the newest month archived.
+    """
+    warehouse = Warehouse(spark, folder)
+    if not warehouse.exists():
+        warehouse, landing = tables.empty_warehouse(spark), tables.landing(spark, folder)
+        times = {name: first_load + timedelta(days=n) for n, name in enumerate(landing.names())}
+        load_pending(landing, warehouse, times.__getitem__)
+        archiving.archive_old_months(warehouse)
+    return archiving.count_audit(warehouse)

@@ -9,8 +9,13 @@ parameters. They read each table of an export as a view of the same name. A firs
 import re
 from pathlib import Path
 
-# These queries make up random batch ids, a column that their statements have to leave out.
-WITHOUT_BATCH_ID = ("initial_run", "load_pending_cuts")
+# The column that a statement has to leave out, because the query makes its values up.
+OPEN_COLUMNS = {
+    "initial_run": "_batch_id",
+    "load_pending_cuts": "_batch_id",
+    "ledger_count_audit": "batch_id",
+    "publish_fund_pivot": "column_name",
+}
 
 _FOLDER = Path(__file__).parent
 _USES = re.compile(r"-- uses: (.+)\n")

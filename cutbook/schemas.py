@@ -46,6 +46,12 @@ EVENT_COLUMNS = (
 INFLOW, OUTFLOW = "entrada", "salida"
 NEW, CORRECTED, DELETED, UNCHANGED = "new", "corrected", "deleted", "unchanged"
 
+# The names of the marts that every run publishes.
+CURRENT = "dim_current_transactions"
+LABELLED_HISTORY = "fct_historical_transactions"
+PRODUCT_SUMMARY = "insights_by_product"
+CHANGE_SUMMARY = "insights_by_change_trx"
+
 AMOUNT_TYPE = "decimal(18,2)"
 TOTAL_TYPE = "decimal(28,2)"
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cutbook.functions.instants import is_open
-from cutbook.schemas import HISTORY_SCHEMA, LEDGER_SCHEMA, RAW_SCHEMA, REQUEST_SCHEMA
+from cutbook.schemas import CURRENT, HISTORY_SCHEMA, LEDGER_SCHEMA, RAW_SCHEMA, REQUEST_SCHEMA
 from cutbook.scratch import scratch_path
 from cutbook.sources.files import Location
+from cutbook.sources.footers import stored_columns
 from cutbook.sources.landing import Landing
 from cutbook.sources.warehouse import Warehouse
 
@@ -57,6 +58,15 @@ def history(spark: SparkSession, folder: str) -> DataFrame:
     return _read_export(spark, folder, HISTORY, HISTORY_SCHEMA)
 
 
+def history_with_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """`history`, with the column `is_deleted` as it is stored if an export has one."""
+    if Warehouse(spark, folder).exists():
+        return history(spark, folder)
+    flag = stored_columns(Location(spark, export_path(folder, HISTORY))).get("is_deleted")
+    more = f", is_deleted {flag.read_as.simpleString()}" if flag else ""
+    return _read_export(spark, folder, HISTORY, HISTORY_SCHEMA + more)
+
+
 def live(spark: SparkSession, folder: str) -> DataFrame:
     """The open versions."""
     warehouse = Warehouse(spark, folder)
@@ -65,6 +75,12 @@ def live(spark: SparkSession, folder: str) -> DataFrame:
     return _read_export(spark, folder, HISTORY, HISTORY_SCHEMA).where(is_open())
 
 
+def served(spark: SparkSession, folder: str) -> DataFrame:
+    """What lookups read: the published current mart, or the open versions if there is none."""
+    mart = Warehouse(spark, folder).mart(CURRENT)
+    return mart.read() if mart.folders() else live(spark, folder)
+
+
 def requests(spark: SparkSession, folder: str) -> DataFrame:
     """The log of calls to the lookup service."""
     return _read_export(spark, folder, REQUESTS, REQUEST_SCHEMA)

@@ -1,89 +1,165 @@
 """The layers of a warehouse, all under one folder."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cutbook.functions.instants import is_open, load_month
-from cutbook.listings import collect_listing
+from cutbook.functions.instants import is_open
+from cutbook.listings import collect_listing, listing_frame
+from cutbook.operators.skew import hot_keys, key_sample, shuffle_tasks
 from cutbook.schemas import HISTORY_SCHEMA, LEDGER_SCHEMA, RAW_SCHEMA, SUSPECT_SCHEMA, TRAIL_SCHEMA
+from cutbook.sources.buckets import Buckets
 from cutbook.sources.files import Location
 from cutbook.sources.stored import StoredTable
 
 _OPEN, _CLOSED = "open", "closed"
-_MONTH_PREFIX = "_load_month="
+_KEY = "transaction_id"
+_MONTHLY_SCHEMA = f"{RAW_SCHEMA}, _load_month string"
 
+# The rows of one load that fall into one month: the month and the batch id.
+MonthlyLoad = tuple[str, str]
 
-class RawLayer:
-    """Rows as they were delivered: a plain Parquet table partitioned by load month and load."""
+
+def monthly_loads(rows: DataFrame) -> set[MonthlyLoad]:
+    """The loads that have any of these raw rows."""
+    loads = collect_listing(rows.select("_load_month", "_batch_id").distinct())
+    return {(load["_load_month"], load["_batch_id"]) for load in loads}
+
+
+def is_among(loads: Collection[MonthlyLoad]) -> Column:
+    """True for the rows of these loads."""
+    return F.concat_ws("/", "_load_month", "_batch_id").isin(["/".join(load) for load in loads])
+
+
+class CopiedLoads:
+    """Raw rows that were copied here, by load month. A copy counts once it is committed whole."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.location = Location(spark, path)
+        self.stored = StoredTable(spark, path, _MONTHLY_SCHEMA)
+
+    def loads(self) -> set[MonthlyLoad]:
+        """The loads that are held."""
+        return set(map(tuple, self.stored.notes().get("loads", [])))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add loads. Each gets a folder of its own, so earlier ones are never touched."""
-        by_month = rows.withColumn("_load_month", load_month(F.col("_loaded_at")))
-        by_month.write.parquet(
-            self.location.path, mode="append", partitionBy=["_load_month", "_batch_id"]
-        )
+    def months(self) -> list[str]:
+        """The load months that are held, oldest first."""
+        return sorted({month for month, _ in self.loads()})
+
+    def read(self) -> DataFrame:
+        """Every row held."""
+        return self.stored.read()
+
+    def copy_from(self, rows: DataFrame, loads: set[MonthlyLoad]) -> None:
+        """Add the rows of these loads, all in one Spark job."""
+        if loads:
+            notes = {"loads": sorted(self.loads() | loads)}
+            self.stored.write(rows.where(is_among(loads)), F.col("_load_month"), notes=notes)
+
+
+class RawLayer:
+    """Rows as they were delivered: a plain Parquet table partitioned by load month and load.
+
+    Loads taken over from an earlier system lie beside it, in `imported`. A load leaves the layer
+    by the commit that enters it in the archive, so it is in exactly one of the two at any time.
+    """
+
+    def __init__(self, location: Location, imported: CopiedLoads, archive: CopiedLoads):
+        self.location = location
+        self.imported = imported
+        self._archive = archive
 
     def append_load(self, rows: DataFrame, batch_id: str, loaded_at: datetime) -> None:
         """Add the rows of one load, which are written straight into its folder."""
-        rows.drop("_batch_id").write.parquet(self._load_folder(batch_id, loaded_at).path)
+        rows.drop("_batch_id").write.parquet(self._folder(_month_of(loaded_at), batch_id).path)
 
     def read(self) -> DataFrame:
         """Every row held, those of unfinished loads included."""
-        return self._read(self.location)
+        rows, archived = self._read(self.location), self._archive.loads()
+        if months := {month for month, _ in self.imported.loads() - archived}:
+            rows = rows.unionByName(self.imported.stored.read(months))
+        return rows.where(~is_among(archived))
 
     def read_load(self, batch_id: str, loaded_at: datetime) -> DataFrame:
-        """The rows of one load, found without listing the files of the others."""
-        return self._read(self._load_folder(batch_id, loaded_at))
+        """The rows of a load just appended, found without listing the files of the others."""
+        return self._read(self._folder(_month_of(loaded_at), batch_id))
 
     def months(self) -> list[str]:
-        """The load months that hold any load, oldest first."""
-        names = [name for name in self.location.names() if name.startswith(_MONTH_PREFIX)]
-        months = [name.removeprefix(_MONTH_PREFIX) for name in names]
-        return [month for month in months if self._month_folder(month).names()]
-
-    def move_months(self, months: Iterable[str], target: "RawLayer") -> None:
-        """Hand whole months over to another layer by renaming the folder of each load.
+        """The load months that hold any row, oldest first."""
+        return sorted({month for month, _ in monthly_loads(self.read())})
 
-        No row is read or rewritten, and a load is in exactly one of the layers at any time.
-        """
-        for month in months:
-            source, destination = self._month_folder(month), target._month_folder(month)
-            destination.make_folder()
-            for load in source.names():
-                (source / load).rename(destination / load)
+    def archived_folders(self) -> list[Location]:
+        """The folders that are no longer read, because the archive has their rows."""
+        archived = self._archive.loads()
+        still_held = {month for month, _ in self.imported.loads() - archived}
+        folders = [self._folder(*load) for load in sorted(archived)]
+        folders += self.imported.stored.folders(set(self.imported.months()) - still_held)
+        return [folder for folder in folders if folder.exists()]
 
-    def _month_folder(self, month: str) -> Location:
-        return self.location / f"{_MONTH_PREFIX}{month}"
-
-    def _load_folder(self, batch_id: str, loaded_at: datetime) -> Location:
-        return self._month_folder(f"{loaded_at.astimezone(UTC):%Y_%m}") / f"_batch_id={batch_id}"
+    def _folder(self, month: str, batch_id: str) -> Location:
+        return self.location / f"_load_month={month}" / f"_batch_id={batch_id}"
 
     def _read(self, folder: Location) -> DataFrame:
-        reader = self.spark.read.schema(f"{RAW_SCHEMA}, _load_month string")
+        reader = self.location.spark.read.schema(_MONTHLY_SCHEMA)
         return reader.option("basePath", self.location.path).parquet(folder.literal)
 
 
+class Ledger:
+    """One row per finished load. It is small, so it is read once and kept as a single file."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.stored = StoredTable(spark, path, LEDGER_SCHEMA)
+        self._entries: list[dict] | None = None
+
+    def entries(self) -> list[dict]:
+        """The rows as dicts."""
+        if self._entries is None:
+            self._entries = collect_listing(self.stored.read())
+        return self._entries
+
+    def read(self) -> DataFrame:
+        """The rows as a table."""
+        return self._table_of(self.entries())
+
+    def replace(self, entries: list[dict]) -> None:
+        """Store these entries in place of the present ones."""
+        self.stored.replace(self._table_of(entries).coalesce(1))
+        self._entries = entries
+
+    def adopt(self, path: str) -> None:
+        """Start from an existing ledger without copying it."""
+        self.stored.adopt(path)
+        self._entries = None
+
+    def _table_of(self, entries: list[dict]) -> DataFrame:
+        return listing_frame(self.stored.spark, [[*e.values()] for e in entries], LEDGER_SCHEMA)
+
+
 class VersionTable:
     """A type 2 table that stores its open and closed versions apart.
 
     Closed versions never change, so an update reads and rewrites only the open ones. Its cost
-    does not grow with the length of the history.
+    does not grow with the length of the history. A merge leaves them in as many buckets as the
+    session has shuffle partitions, so the next merge with that setting shuffles only its cut.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str = HISTORY_SCHEMA):
         self.stored = StoredTable(spark, path, schema)
+        self._schema = schema
 
     def open_versions(self) -> DataFrame:
         """The versions in force."""
         return self.stored.read([_OPEN]).where(is_open())
 
+    def open_buckets(self) -> DataFrame:
+        """`open_versions` for a join on the transaction, in buckets if they fit the session."""
+        versions = self.open_versions()
+        if self.stored.notes().get("buckets") != shuffle_tasks(versions):
+            return versions
+        (folder,) = self.stored.folders([_OPEN])
+        return Buckets(_KEY, shuffle_tasks(versions)).read(folder, self._schema)
+
     def read(self) -> DataFrame:
         """All versions."""
         if self.stored.folders([_OPEN]) == self.stored.folders([_CLOSED]):
@@ -91,25 +167,61 @@ class VersionTable:
             return self.stored.read([_OPEN])
         return self.stored.read([_CLOSED]).where(~is_open()).unionByName(self.open_versions())
 
+    def last_id(self) -> int:
+        """The greatest version id ever given out. Only an adopted history has to be searched."""
+        if "last_id" in self.stored.notes() or not self.stored.folders():
+            return self.stored.notes().get("last_id", 0)
+        greatest = self.read().select("version_id").orderBy(F.desc("version_id")).first()
+        return greatest.version_id if greatest else 0
+
+    def crowded_transactions(self) -> list[str]:
+        """Those that a damaged history leaves open too often for one task. No merge adds any."""
+        if "crowded" in self.stored.notes():
+            return self.stored.notes()["crowded"]
+        return sorted(key[_KEY] for key in hot_keys(key_sample(self.open_versions()), [_KEY]))
+
     def adopt(self, path: str) -> None:
         """Start from an existing history without copying it."""
         self.stored.adopt(path, [_OPEN, _CLOSED])
 
+    def annotate(self, notes: dict) -> None:
+        """Record progress that changed no version."""
+        self.stored.annotate(self.stored.notes() | notes)
+
+    def store_merge(
+        self, versions: DataFrame, notes: dict, crowded: Sequence[str] = (), rebuilt: bool = False
+    ) -> None:
+        """Put `versions` in the place of the open ones, or of all if they were `rebuilt`.
+
+        They must come shuffled by transaction. `notes` holds the `last_id` from which the new ones
+        were numbered, and the commit raises it to the greatest that was written.
+        """
+        written, buckets = Observation(), Buckets(_KEY, shuffle_tasks(versions))
+
+        def with_layout() -> dict:
+            last_id = max(notes["last_id"], written.get["last_id"])
+            return notes | {"last_id": last_id, "buckets": buckets.count, "crowded": list(crowded)}
+
+        observed = versions.observe(written, F.max("version_id").alias("last_id"))
+        replacing = [_OPEN, _CLOSED] if rebuilt else [_OPEN]
+        self.stored.write(observed, _part_of_version(), replacing, with_layout, buckets)
+
     def replace_open(self, versions: DataFrame, notes: dict) -> None:
         """Put `versions`, some of them closed by now, in the place of the open versions."""
-        self._write(versions, [_OPEN], notes)
+        self._write_unbucketed(versions, [_OPEN], notes)
 
-    def replace_all(self, versions: DataFrame, notes: dict) -> None:
+    def replace_all(self, versions: DataFrame, notes: dict | None = None) -> None:
         """Put `versions` in the place of the whole history."""
-        self._write(versions, [_OPEN, _CLOSED], notes)
+        self._write_unbucketed(versions, [_OPEN, _CLOSED], notes or {})
 
     def compact(self) -> None:
         """Rewrite the closed versions, of which every update adds small files, into larger ones."""
         closed = self.stored.read([_CLOSED]).where(~is_open())
-        self._write(closed.hint("rebalance"), [_CLOSED], self.stored.notes())
+        self.stored.write(closed.hint("rebalance"), _part_of_version(), [_CLOSED])
 
-    def _write(self, versions: DataFrame, replacing: list[str], notes: dict) -> None:
-        self.stored.write(versions, F.when(is_open(), _OPEN).otherwise(_CLOSED), replacing, notes)
+    def _write_unbucketed(self, versions: DataFrame, replacing: list[str], notes: dict) -> None:
+        kept = {k: v for k, v in self.stored.notes().items() if k not in ("buckets", "crowded")}
+        self.stored.write(versions, _part_of_version(), replacing, kept | notes)
 
 
 class Warehouse:
@@ -128,9 +240,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.location = Location(spark, path)
-        self.raw = RawLayer(spark, f"{self.location.path}/raw")
-        self.archive = RawLayer(spark, f"{self.location.path}/archive")
-        self.ledger = StoredTable(spark, f"{self.location.path}/ledger", LEDGER_SCHEMA)
+        self.archive = CopiedLoads(spark, f"{self.location.path}/archive")
+        imported = CopiedLoads(spark, f"{self.location.path}/imported")
+        self.raw = RawLayer(self.location / "raw", imported, self.archive)
+        self.ledger = Ledger(spark, f"{self.location.path}/ledger")
         self.history = VersionTable(spark, f"{self.location.path}/history")
         self.trail = VersionTable(spark, f"{self.location.path}/trail", TRAIL_SCHEMA)
         self.suspects = StoredTable(spark, f"{self.location.path}/suspects", SUSPECT_SCHEMA)
@@ -138,11 +251,11 @@ class Warehouse:
 
     def exists(self) -> bool:
         """Whether a warehouse has been created in this folder."""
-        return self.ledger.location.exists() and self.raw.location.exists()
+        return self.ledger.stored.location.exists() and self.raw.location.exists()
 
     def create(self) -> None:
         """Create the layers that are missing and leave the others as they are."""
-        for layer in (self.raw, self.archive, self.ledger, self.history.stored):
+        for layer in (self.raw, self.archive.stored, self.ledger.stored, self.history.stored):
             layer.location.make_folder()
         self.marts.make_folder()
 
@@ -157,5 +270,12 @@ class Warehouse:
     def loaded_rows(self, with_archive: bool = False) -> DataFrame:
         """The raw rows that count: those of loads that reached the ledger."""
         rows = self.all_rows() if with_archive else self.raw.read()
-        finished = collect_listing(self.ledger.read().select("batch_id"))
-        return rows.where(F.col("_batch_id").isin([load["batch_id"] for load in finished]))
+        return rows.where(F.col("_batch_id").isin([e["batch_id"] for e in self.ledger.entries()]))
+
+
+def _month_of(instant: datetime) -> str:
+    return f"{instant.astimezone(UTC):%Y_%m}"
+
+
+def _part_of_version() -> Column:
+    return F.when(is_open(), _OPEN).otherwise(_CLOSED)

@@ -47,6 +47,14 @@ def large_sample(data_root) -> str:
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    """The sample with more nulls, repeated rows and repeated keys, where the data folder has it."""
+    if not (data_root / "odd").is_dir():
+        pytest.skip("the data folder has no export named odd")
+    return str(data_root / "odd")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory, sample) -> str:
     """An export in which ties, nulls and ambiguous hashes are the rule."""

@@ -85,6 +85,29 @@ def final_plan(rows: DataFrame) -> str:
     return plan_of(rows)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession):
+    """Gives a list that, after the block, holds the final physical plan of all that ran in it."""
+    plans: list[str] = []
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = store.executionsList(max(0, store.executionsCount() - 100), 100)
+        return [latest.apply(index) for index in range(latest.size())]
+
+    earlier = {execution.executionId() for execution in executions()}
+    with settings(spark, {"spark.sql.ui.explainMode": "simple"}):
+        yield plans
+    ran = [execution for execution in executions() if execution.executionId() not in earlier]
+    plans += [run.physicalPlanDescription().split("== Initial Plan ==")[0] for run in ran]
+
+
+def jobs_started(spark: SparkSession) -> int:
+    """How many jobs the session has started so far."""
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     """The fraction of the rows that the busiest of the last tasks delivers."""
     sizes = Counter(tuples(rows.select(F.spark_partition_id(), F.hash(*rows.columns) * 0)))

@@ -14,6 +14,7 @@ from cutbook.queries.quality import history_violations, rejected_values
 from cutbook.sources import tables
 from cutbook.sources.warehouse import Warehouse
 from cutbook.streaming.cuts import NetFlowDashboard
+from cutbook.streaming.loads import whole_loads
 from tests.scenario import FIRST, SECOND, deliver, raw_rows
 from tests.support import bag, tuples
 
@@ -59,7 +60,10 @@ def test_the_life_of_a_warehouse(spark, cutbook, tmp_path):
     cutbook("trail", folder)
     assert bag(Warehouse(spark, str(folder)).trail.read()) == bag(warehouse.trail.read())
 
-    in_use = {location.path for location in warehouse.history.stored.folders()}
+    cutbook("migrate", folder, "product", "label")
+    assert "|cdt" in cutbook("query", "transactions_page", folder)
+
+    in_use = {location.path for location in warehouse.history.stored.reopened().folders()}
     unused = set(cutbook("unused", folder).splitlines())
     assert unused and not unused & in_use
 
@@ -103,8 +107,8 @@ def test_a_history_without_end_times_is_not_adopted(spark, cutbook, tmp_path, aw
 
 def test_a_table_can_follow_raw_rows(spark, cutbook, tmp_path):
     raw_rows(spark).write.parquet(str(tmp_path / "source"))
-    cutbook("follow", "net-flow", tmp_path / "source", tmp_path / "target")
-    assert NetFlowDashboard(spark, str(tmp_path / "target")).read().count() == 3
+    cutbook("follow", "net-flow", tmp_path / "source", tmp_path / "target", "--whole-loads")
+    assert NetFlowDashboard(spark, str(tmp_path / "target"), whole_loads).read().count() == 3
 
 
 def test_saved_json_and_csv_keep_awkward_text(spark, cutbook, tmp_path, awkward):
@@ -141,6 +145,7 @@ def test_a_failed_check_sets_the_exit_status(spark, cutbook, monkeypatch, tmp_pa
         ["query", "transactions_page", ".", "--set", "limit=many"],
         ["query", "net_flow", "no-such-folder"],
         ["rebuild", "no-such-warehouse"],
+        ["follow", "changes", "source", "target"],
     ],
 )
 def test_mistakes_are_usage_errors(cutbook, words):

@@ -4,19 +4,20 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from cutbook.jobs import archiving, checking, history, publishing
 from cutbook.jobs.daily import run_daily
 from cutbook.jobs.loading import forget_loads, load_pending, night_after
-from cutbook.jobs.maintenance import NotApplicable, discard
+from cutbook.jobs.maintenance import NotApplicable, discard, unused_folders
 from cutbook.operators import checks
 from cutbook.plans import quality
 from cutbook.plans.flows import net_flow_report
-from cutbook.queries.feed import ledger_reconciliation
-from cutbook.sources.files import Location
+from cutbook.queries import feed, lookups, runs
+from cutbook.sources.footers import UnreadableFile
 from cutbook.sources.landing import Landing
 from cutbook.sources.stored import ConcurrentWrite
 from cutbook.sources.warehouse import Warehouse
@@ -141,7 +142,7 @@ def test_a_run_that_stops_before_each_commit_ends_with_the_same_tables(spark, tm
 
     assert len(stops) == 12
     assert (site.contents(), bag(report)) == (finished.contents(), bag(finished.report))
-    loads = ledger_reconciliation(spark, site.warehouse.location.path)
+    loads = feed.ledger_reconciliation(spark, site.warehouse.location.path)
     assert bag(loads.select("status")) == {("matched",): 3, ("not_in_ledger",): 3}
 
 
@@ -176,7 +177,7 @@ def test_files_without_usable_rows_are_recorded_and_delete_nothing(spark, tmp_pa
 def test_an_unreadable_file_stops_the_run_before_later_files(spark, tmp_path):
     site = Site(spark, tmp_path, FIRST, THIRD)
     (site.folder / SECOND).write_text("made up for the test, and not Parquet")
-    with pytest.raises(Py4JJavaError, match=SECOND):
+    with pytest.raises(UnreadableFile, match=SECOND):
         site.run()
     assert site.loaded_files() == {FIRST: 6}
     assert site.warehouse.history.read().count() == 4
@@ -192,6 +193,65 @@ def test_a_failed_check_fails_the_run_after_publishing(spark, tmp_path, monkeypa
     assert failures(checking.check_warehouse(site.warehouse)) == {"amount_not_zero_when_typed": 1}
 
 
+def test_a_check_that_changes_under_its_name_examines_old_loads_anew(spark, tmp_path, monkeypatch):
+    site = Site(spark, tmp_path, FIRST)
+    site.run()
+    for limit, expected in [(50, 1), (5, 3)]:
+        large = checks.forbid("large", F.col("amount") > limit, checks.WARN)
+        monkeypatch.setattr(quality, "staging_checks", [large].copy)
+        assert failures(checking.check_warehouse(site.warehouse)) == {"large": expected}
+
+
+def test_unused_columns_that_spark_cannot_infer_are_reported_and_stop_nothing(spark, tmp_path):
+    site = Site(spark, tmp_path, FIRST, SECOND)
+    extras = {
+        "Amount": pa.array([1, None, 3, 4]),
+        "cutoff": pa.array([1, 2, None, None], pa.time64("us")),
+        "exported_at": pa.array([1, 2, 3, 4], pa.timestamp("ns")),
+    }
+    cut = pq.read_table(site.folder / SECOND)
+    pq.write_table(pa.table(extras | cut.to_pydict()), site.folder / SECOND)
+
+    folder, landing = site.warehouse.location.path, str(site.folder)
+    drift = feed.schema_drift_report(spark, folder, landing).where("drifted")
+    assert sorted(tuples(drift)) == [
+        (SECOND, "Amount", "extra", "number", 3, True),
+        (SECOND, "cutoff", "extra", "other", 2, True),
+        (SECOND, "exported_at", "extra", "timestamp", 4, True),
+    ]
+    site.run()
+    summary = site.mart(publishing.CHANGE_SUMMARY).drop("_batch_id")
+    assert sorted(tuples(summary)) == EVENT_COUNTS[:4]
+    profile = feed.profile_cut_files(spark, folder, landing).select("filename", "row_count")
+    assert dict(tuples(profile)) == {FIRST: 6, SECOND: 4, "all": 10}
+
+
+def test_pages_and_clients_are_served_from_the_published_mart(spark, finished):
+    folder = finished.warehouse.location.path
+    page = lookups.transactions_page(spark, folder, limit=4)
+    client = lookups.transactions_by_client(spark, folder, "C1")
+    assert (page.count(), client.count()) == (4, 3)
+    files = page.inputFiles() + client.inputFiles()
+    assert files and all(f"/marts/{publishing.CURRENT}/" in file for file in files)
+
+
+def test_the_count_audit_follows_archiving_and_shows_lost_rows(spark, tmp_path):
+    site = Site(spark, tmp_path, *FILES)
+    load_pending(site.landing, site.warehouse, night_after)
+    archiving.archive_old_months(site.warehouse)
+    ledger = site.warehouse.ledger
+    *sound, last = ledger.entries()
+    ledger.replace([*sound, last | {"row_count": 9}])
+    audit = runs.ledger_count_audit(spark, site.warehouse.location.path)
+    assert sorted(tuples(audit.drop("batch_id", "processed_at"))) == [
+        (FIRST, 6, 0, 6, 0),
+        (SECOND, 4, 4, 0, 0),
+        (THIRD, 9, 6, 0, 3),
+    ]
+    archived = [path for path in unused_folders(site.warehouse) if "/raw/" in path.path]
+    assert [path.path.split("/")[-2] for path in archived] == ["_load_month=2024_01"]
+
+
 def test_a_truncated_file_can_be_undone_and_loaded_afresh(spark, tmp_path):
     site = Site(spark, tmp_path, FIRST)
     deliver(site.folder, SECOND, FILES[SECOND][:3])
@@ -237,22 +297,23 @@ def test_archived_loads_are_still_merged_but_no_longer_checked(spark, tmp_path):
     assert sorted(tuples(site.mart(publishing.CHANGE_SUMMARY).drop("_batch_id"))) == EVENT_COUNTS
 
 
-def test_importing_and_archiving_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
+def test_importing_and_archiving_can_be_stopped_and_repeated(spark, tmp_path):
     warehouse, raw = Warehouse(spark, str(tmp_path)), raw_rows(spark)
     warehouse.create()
-    rename = Location.rename
-
-    def rename_and_stop(source, target):
-        rename(source, target)
-        raise Stopped
-
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Location, "rename", rename_and_stop)
+    with failing_commits(lambda path: True), pytest.raises(Stopped):
         archiving.import_raw(warehouse, raw)
+    archiving.import_raw(warehouse, raw)
+    with failing_commits(lambda path: True), pytest.raises(Stopped):
+        archiving.archive_old_months(warehouse)
+    # The stopped copy is cut short on purpose, as a lost connection would leave it.
+    half_copied = next((tmp_path / "archive").rglob("*.parquet"))
+    half_copied.write_bytes(half_copied.read_bytes()[:100])
+    assert bag(warehouse.all_rows().select(raw.columns)) == bag(raw)
+
+    kept_files = {file for file in warehouse.raw.read().inputFiles() if "2024_02" in file}
     for _ in range(2):
         archiving.import_raw(warehouse, raw)
-        kept_files = sorted((tmp_path / "raw" / "_load_month=2024_02").rglob("*"))
         archiving.archive_old_months(warehouse)
-        assert sorted((tmp_path / "raw" / "_load_month=2024_02").rglob("*")) == kept_files
+        assert set(warehouse.raw.read().inputFiles()) == kept_files
     assert bag(warehouse.all_rows().select(raw.columns)) == bag(raw)
     assert (warehouse.archive.months(), warehouse.raw.months()) == (["2024_01"], ["2024_02"])

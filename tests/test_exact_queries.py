@@ -7,6 +7,8 @@ from cutbook.operators import joins, ordering
 from cutbook.plans import cuts
 from cutbook.queries import sql
 from cutbook.queries.catalog import named_queries
+from cutbook.sources import tables
+from cutbook.sources.warehouse import VersionTable
 from tests.awkward import CLIENTS
 from tests.support import assert_same_table, plan_of, run_sql, settings
 
@@ -19,17 +21,20 @@ SIZE_DEPENDENT = (
     "client_running_balance",
     "correction_details",
     "current_by_date_export",
+    "cut_rollforward",
     "history_by_client",
     "history_by_transaction",
     "history_incremental",
     "history_violations",
     "insights_by_product",
+    "migrate_history_keys",
     "movement_lineage",
     "page_requests",
     "rebuild_history",
     "repair_history",
     "resume_after_stop",
     "reverted_corrections",
+    "serve_from_marts",
     "trace_client",
     "version_lifetimes",
 )
@@ -38,14 +43,14 @@ SIZE_DEPENDENT = (
 def assert_equals_statement(spark, name: str, folder: str) -> None:
     expected = run_sql(folder, sql.statement(name))
     actual = named_queries()[name](spark, folder)
-    if name in sql.WITHOUT_BATCH_ID:
-        actual = actual.drop("_batch_id")
+    if name in sql.OPEN_COLUMNS:
+        actual = actual.drop(sql.OPEN_COLUMNS[name])
     assert_same_table(actual.toArrow(), expected)
     plan = plan_of(actual)
     assert [step for step in SLOW_STEPS if step in plan] == []
 
 
-@pytest.mark.parametrize("export", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("export", ["sample", "odd", "awkward", "empty"])
 @pytest.mark.parametrize("name", sql.names())
 def test_query_equals_its_statement(spark, request, name, export):
     assert_equals_statement(spark, name, request.getfixturevalue(export))
@@ -62,9 +67,11 @@ def test_the_plan_for_large_data_gives_the_same_rows(spark, monkeypatch, lopside
 
 @pytest.mark.parametrize("export", ["sample", "lopsided"])
 @pytest.mark.parametrize("name", ["snapshot_merge", "resume_after_stop"])
-def test_a_merge_that_sifts_the_history_gives_the_same_rows(
+def test_a_merge_that_sets_crowded_transactions_apart_gives_the_same_rows(
     spark, monkeypatch, request, name, export
 ):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "MAX_SPARSE_SHARE", 1)
-    assert_equals_statement(spark, name, request.getfixturevalue(export))
+    folder = request.getfixturevalue(export)
+    counts = tables.live(spark, folder).groupBy("transaction_id").count()
+    crowded = [row.transaction_id for row in counts.orderBy("count", ascending=False).take(20)]
+    monkeypatch.setattr(VersionTable, "crowded_transactions", lambda history: crowded)
+    assert_equals_statement(spark, name, folder)

@@ -6,15 +6,17 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from cutbook.functions.cleaning import normalize_label
 from cutbook.jobs import history
 from cutbook.jobs.progress import CutOutOfOrder
+from cutbook.plans.comparisons import preview_merge
 from cutbook.plans.cuts import Cut, rows_of
 from cutbook.plans.events import label_by_transaction
 from cutbook.plans.history import build_history, merge_cuts
 from cutbook.plans.staging import stage
 from cutbook.schemas import EVENT_COLUMNS, HISTORY_SCHEMA, LEDGER_SCHEMA, RAW_SCHEMA, TRAIL_SCHEMA
 from cutbook.sources.warehouse import VersionTable
-from tests.support import Stopped, bag, failing_commits, records, table, tuples
+from tests.support import Stopped, bag, failing_commits, records, settings, table, tuples
 
 START = datetime(2025, 1, 1, tzinfo=UTC)
 CUTS = [Cut(START + timedelta(days=day), f"batch-{day}", f"file-{day}") for day in range(1, 7)]
@@ -78,7 +80,7 @@ def test_merging_into_a_history_with_many_open_versions(spark, raw, staged, late
     never_closed = [(*version[:-1], None) for version in tuples(build_history(raw, CUTS[:4]))]
     damaged = table(spark, never_closed + never_closed[:20], HISTORY_SCHEMA)
     expected = merged_one_by_one(staged, later, outline(damaged).elements())
-    assert outline(merge_cuts(damaged, raw, later)) == expected
+    assert outline(merge_cuts(damaged, raw, later, 10_000)) == expected
 
 
 def test_catching_up_in_portions_and_after_a_failure(spark, raw, staged, stored):
@@ -104,11 +106,53 @@ def test_merging_the_latest_cut_again_changes_nothing(raw, staged, stored):
 
 def test_a_rollback_makes_later_loads_outstanding_again(spark, raw, staged, stored):
     history.rebuild(stored, raw)
-    complete = bag(stored.read())
+    complete, last_id = stored.read(), stored.last_id()
     history.roll_back(stored, CUTS[2].at)
     assert outline(stored.read()) == merged_one_by_one(staged, CUTS[:3])
     history.catch_up(stored, raw, ledger_of(spark, CUTS))
-    assert bag(stored.read()) == complete
+    assert bag(stored.read().drop("version_id")) == bag(complete.drop("version_id"))
+    # What was not undone keeps its id, and no id of an undone version is given out again.
+    kept = complete.where(complete.valid_from <= CUTS[2].at)
+    assert bag(stored.read().where(f"version_id <= {last_id}")) == bag(kept)
+
+
+def test_version_ids_stay_unique_when_the_number_of_buckets_changes(spark, raw, staged, stored):
+    for count, partitions in enumerate(["4", "7", "7", "2"], start=1):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            history.catch_up(stored, raw, ledger_of(spark, CUTS[:count]))
+    ids = [version_id for (version_id,) in tuples(stored.read().select("version_id"))]
+    assert len(set(ids)) == len(ids) and max(ids) == stored.last_id()
+    assert outline(stored.read()) == merged_one_by_one(staged, CUTS[:4])
+
+
+def test_the_preview_tells_what_a_merge_into_a_damaged_history_does(spark, raw, stored):
+    never_closed = [(*version[:-1], None) for version in tuples(build_history(raw, CUTS[:2]))]
+    stored.replace_all(table(spark, never_closed, HISTORY_SCHEMA))
+    preview = records(preview_merge(stored.open_versions(), raw))
+    history.merge_latest(stored, raw)
+    after = records(stored.read())
+    for count, time in [("versions_closed", "valid_to"), ("versions_added", "valid_from")]:
+        happened = Counter(row["transaction_id"] for row in after if row[time] == CUTS[-1].at)
+        assert Counter({row["transaction_id"]: row[count] for row in preview}) == happened
+    effects = {(p["outcome"], p["versions_closed"] > 0, p["versions_added"] > 0) for p in preview}
+    assert effects == {
+        ("new", False, True),
+        ("corrected", True, True),
+        ("deleted", True, False),
+        ("tidied", True, False),
+        ("unchanged", False, False),
+    }
+
+
+def test_a_failed_migration_leaves_the_history_and_a_finished_one_is_sound(spark, awkward, stored):
+    stored.adopt(f"{awkward}/snapshot_transactions.parquet")
+    before, rules = bag(stored.read()), {"product": normalize_label}
+    with failing_commits(lambda path: True), pytest.raises(Stopped):
+        history.migrate(stored, rules)
+    assert bag(stored.read()) == before
+    history.migrate(stored, rules)
+    assert set(bag(stored.read().select("version_id")).values()) == {1}
+    assert set(bag(stored.open_versions().select("transaction_id")).values()) == {1}
 
 
 def test_compacting_keeps_rows_and_progress(spark, raw, stored):

@@ -7,10 +7,10 @@ import pytest
 
 from cutbook.jobs.publishing import export_by_date
 from cutbook.plans.lookups import ClientNotFound, transactions_of
-from cutbook.plans.marts import fund_matrix
-from cutbook.queries import feed, lookups, marts, money
+from cutbook.plans.pivots import fund_matrix
+from cutbook.queries import feed, lookups, marts, money, quality, runs
 from cutbook.sources import tables
-from tests.support import bag, records, table, tuples
+from tests.support import bag, table, tuples
 
 
 def test_an_unknown_client_is_reported(spark, sample):
@@ -50,13 +50,42 @@ def test_the_matrix_covers_every_movement_for_any_list_of_funds(spark, awkward):
     assert sum(sum(row[1:]) for row in tuples(matrix)) == tables.live(spark, awkward).count()
 
 
-def test_the_matrix_can_find_its_own_funds(spark, monkeypatch):
-    funds = ["dólar", "dólar", "dolar", "dolar", "mixto", "mixto", "raro", None]
-    live = table(spark, [("CDT", fund) for fund in funds], "product string, fund string")
-    monkeypatch.setattr("cutbook.plans.marts.MAX_FUND_COLUMNS", 3)
-    assert records(fund_matrix(live)) == [
-        {"product": "CDT", "dolar": 4, "mixto": 2, "other_fund": 1, "no_fund": 1}
-    ]
+def test_the_matrix_finds_a_column_for_each_exact_fund(spark):
+    clashing = ["dólar", "dolar", "Dolar", "dolar 2", "no fund", "other_fund", "product", "", "%"]
+    funds = [*sorted(clashing + [f"fund {number}" for number in range(241)]), None]
+    rows = [("CDT", fund) for count, fund in enumerate(funds, start=1) for _ in range(count)]
+    matrix = fund_matrix(table(spark, rows, "product string, fund string"))
+    assert len({name.lower() for name in matrix.columns}) == 253
+    assert tuples(matrix) == [("CDT", *range(1, 251), 0, 251)]
+
+
+def test_each_fund_of_the_published_pivot_has_a_name_of_its_own(spark, awkward):
+    legend = set(tuples(runs.publish_fund_pivot(spark, awkward).select("fund", "column_name")))
+    names = {name.lower() for _, name in legend} - {"product"}
+    funds = tables.live(spark, awkward).select("fund").distinct()
+    assert len(names) == len(legend) == funds.count()
+
+
+@pytest.mark.parametrize(
+    ("query", "order"),
+    [
+        (marts.insights_by_change, ["_source_file", "event_type"]),
+        (marts.insights_by_change_as_coded, ["_source_file", "event_type"]),
+        (marts.product_fund_volume, ["product", "fund"]),
+        (money.net_flow, ["movement_date", "product"]),
+    ],
+)
+def test_reports_are_delivered_in_order_with_nulls_last(spark, awkward, query, order):
+    delivered = query(spark, awkward).toArrow().select(order)
+    keys = [[(value is None, value) for value in row] for row in tuples(delivered)]
+    assert len(keys) > 2 and keys == sorted(keys)
+
+
+def test_zero_amounts_cause_a_warning_and_clean_data_none(spark, sample, empty, caplog):
+    quality.zero_amount_movements(spark, empty)
+    assert "amount of zero" not in caplog.text
+    found = quality.zero_amount_movements(spark, sample).count()
+    assert found and f"{found} staged movements have a type and an amount of zero" in caplog.text
 
 
 @pytest.mark.parametrize("client", ["CLI0000007", " CLI0000007 ", ""])

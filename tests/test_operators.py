@@ -2,9 +2,9 @@
 
 import logging
 import random
-import re
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
+from pathlib import Path
 from statistics import median_low
 
 import pytest
@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from cutbook.operators import checks, joins, spelling
 from cutbook.operators.components import component_roots
 from cutbook.operators.medians import lower_median
+from cutbook.operators.periods import in_force
 from cutbook.operators.rows import dedupe
 from cutbook.operators.spelling import one_edit_links
+from cutbook.scratch import iterate, shared_folder
 from tests.support import bag, final_plan, settings, table, tuples
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -96,33 +98,30 @@ def test_only_a_measured_small_table_is_broadcast(spark, monkeypatch, limit, bro
         assert joined.count() == 5
 
 
-@pytest.mark.parametrize(("words", "strangers"), [(joins.MAX_BLOOM_WORDS, 200), (1, 9_500)])
-def test_sifting_keeps_every_wanted_key_even_if_its_filter_is_full(
-    spark, monkeypatch, words, strangers
-):
-    monkeypatch.setattr(joins, "MAX_BLOOM_WORDS", words)
-    rows, wanted = spark.range(10_000), spark.range(0, 10_000, 20)
-    candidates, others = map(bag, joins.sift(rows, wanted, "id", 500))
-    assert candidates + others == bag(rows)
-    assert candidates >= bag(wanted) and len(candidates) <= 500 + strangers
-
-
-@pytest.mark.parametrize(
-    ("count", "size", "steps"),
-    [
-        (100, 1, {"BroadcastHashJoin"}),
-        (100, 1 << 40, {"BroadcastHashJoin", "SortMergeJoin"}),
-        (4_000, 1 << 40, {"SortMergeJoin"}),
-    ],
-)
-def test_updates_of_any_size_join_alike(spark, count, size, steps):
-    keys = [None, *(f"k{number}" for number in [*range(3_000), *[30] * 1_500])]
-    values = {f"k{number}": number for number in range(0, 3_000, 30)}
-    rows = table(spark, [(key,) for key in keys], "key string")
-    updates = table(spark, values.items(), "key string, value int")
-    joined = joins.join_updates(rows, updates, "key", count, size)
-    assert bag(joined) == Counter((key, values.get(key)) for key in keys)
-    assert set(re.findall(r"\w+Join", final_plan(joined))) == steps
+def test_the_period_in_force_is_the_highest_ranked_at_every_instant(spark):
+    rng = random.Random(3)
+    starts = [rng.randrange(80) for _ in range(150)]
+    periods = [
+        (rng.choice("aaabc"), rank, start, None if rank < 3 else start + rng.choice([1, 2, 5, 40]))
+        for rank, start in enumerate(starts)
+    ]
+    expected = []
+    for group in "abc":
+        own = [(rank, start, end or 200) for name, rank, start, end in periods if name == group]
+        holder = [max((r for r, a, b in own if a <= at < b), default=None) for at in range(200)]
+        for rank, stretch in groupby(range(200), holder.__getitem__):
+            start, *rest = stretch
+            end = start + len(rest) + 1
+            expected += [(group, rank, start, end if end < 200 else None)] * (rank is not None)
+    found = in_force(table(spark, periods, "group string, rank int, start int, end int"))
+    assert bag(found) == Counter(expected)
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    folder = Path(shared_folder(spark))
+    before = set(folder.glob("pass-*"))
+    doubled = iterate(spark.range(1), lambda rows: rows.union(rows), lambda rows: rows.count() > 5)
+    assert (doubled.count(), len(set(folder.glob("pass-*")) - before)) == (8, 1)
 
 
 def test_a_lookup_of_a_hot_null_key_is_split(spark):

@@ -1,19 +1,23 @@
 """The shape of the plans on which the cost of a large run depends."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from cutbook.jobs.history import merge_loads
-from cutbook.operators import changes
-from cutbook.plans.cuts import list_cuts
+from cutbook.plans.comparisons import deletion_guard
+from cutbook.plans.cuts import held_loads, list_cuts
 from cutbook.plans.history import build_history
-from cutbook.plans.quality import staged_suspects
-from cutbook.queries import feed, lookups, marts, money
+from cutbook.queries import feed, lookups, marts, money, quality, runs
+from cutbook.schemas import RAW_SCHEMA
 from cutbook.sources import tables
+from cutbook.sources.warehouse import VersionTable
 from tests.scenario import CUTS, raw_rows
-from tests.support import Stopped, bag, final_plan, settings
+from tests.support import bag, executed_plans, final_plan, jobs_started, settings, table, tuples
 
 SHUFFLE = "Exchange hashpartitioning"
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(autouse=True)
@@ -27,17 +31,29 @@ def test_staging_drops_duplicates_before_its_only_shuffle(spark, sample):
     assert "row_number(), 1, Partial" in before and "row_number(), 1, Final" in after
 
 
-def test_a_merge_shuffles_the_cut_once_and_only_stored_hashes(spark, sample, monkeypatch):
-    def stop_with_plan(changed_rows, measure):
-        raise Stopped(final_plan(changed_rows))
+def test_a_merge_shuffles_the_cut_once_and_the_stored_versions_never(spark, sample):
+    raw, history = tables.raw(spark, sample), tables.continued_warehouse(spark, sample).history
+    first, second = list_cuts(raw)[:2]
+    merge_loads(history, raw, [first], [first])
+    with settings(spark, NO_BROADCAST), executed_plans(spark) as plans:
+        merge_loads(history, raw, [second], [second])
+    (plan,) = [plan for plan in plans if "FileScan" in plan]
+    stored_side, cut_side = plan.split("Bucketed: true")
+    assert "SortMergeJoin" in stored_side and "Exchange" not in stored_side
+    assert cut_side.count("Exchange") == 1
 
-    monkeypatch.setattr(changes, "materialize_measured", stop_with_plan)
-    raw = tables.raw(spark, sample)
-    with pytest.raises(Stopped) as stop:
-        merge_loads(tables.continued_warehouse(spark, sample).history, raw, list_cuts(raw)[:1])
-    plan = str(stop.value)
-    assert plan.count(SHUFFLE) == 2
-    assert "ReadSchema: struct<transaction_id:string,row_hash:string,valid_to:timestamp>" in plan
+
+def test_a_crowded_transaction_is_found_once_and_kept_out_of_the_join(spark, tmp_path):
+    raw, history = raw_rows(spark), VersionTable(spark, str(tmp_path / "history"))
+    versions = build_history(raw, CUTS[:1]).cache()
+    steady = versions.where("amount = 100")
+    copies = steady.withColumn("version_id", F.explode(F.sequence(F.lit(1000), F.lit(30_999))))
+    versions.union(copies).write.parquet(str(tmp_path / "damaged"))
+    history.adopt(str(tmp_path / "damaged"))
+    for cut in CUTS[1:]:
+        merge_loads(history, raw, [cut], [cut])
+        assert history.stored.notes()["crowded"] == [steady.first().transaction_id]
+    assert history.open_versions().count() == 30_006
 
 
 def test_a_rebuild_shuffles_once_unless_copies_must_be_thinned_out_first(spark):
@@ -51,10 +67,62 @@ def test_a_rebuild_shuffles_once_unless_copies_must_be_thinned_out_first(spark):
     assert bag(usual) == bag(guarded)
 
 
-def test_the_checks_sift_staging_before_its_shuffle_and_hash_each_row_once(spark, sample):
-    plan = final_plan(staged_suspects(tables.raw(spark, sample)).select("amount"))
-    assert plan.index(SHUFFLE) < plan.index("BroadcastHashJoin")
-    assert plan.count("md5(") == 1
+def scans_of_raw(plans: list[str]) -> list[str]:
+    lines = [line for plan in plans for line in plan.splitlines()]
+    return [line for line in lines if "FileScan" in line and tables.RAW in line]
+
+
+@pytest.mark.parametrize("query", [quality.run_quality_checks, quality.zero_amount_movements])
+def test_the_checks_scan_raw_once_and_not_its_descriptions(spark, sample, query):
+    with executed_plans(spark) as plans:
+        query(spark, sample).toArrow()
+    (scan,) = scans_of_raw(plans)
+    assert "description" not in scan
+
+
+@pytest.mark.parametrize(
+    ("query", "count"),
+    [
+        (feed.latest_cut, 1),
+        (feed.merge_preview, 1),
+        (runs.snapshot_merge, 1),
+        (feed.diff_latest_cuts, 2),
+    ],
+)
+def test_no_job_for_the_latest_cuts_reads_values_of_an_older_load(spark, sample, query, count):
+    raw = tables.raw(spark, sample)
+    oldest_needed = list_cuts(raw)[-count]
+    older = [load.batch_id for load in held_loads(raw) if load < oldest_needed]
+    with executed_plans(spark) as plans:
+        query(spark, sample).toArrow()
+    of_values = [scan for scan in scans_of_raw(plans) if "id_cliente" in scan]
+    pushed = [scan.split("PushedFilters")[1].split("ReadSchema")[0] for scan in of_values]
+    assert older and pushed and all("_batch_id," in filters for filters in pushed)
+    assert not any(batch_id in filters for filters in pushed for batch_id in older)
+
+
+def test_the_guard_takes_one_pass_over_many_cuts_and_two_cuts_after_a_rejection(spark, tmp_path):
+    rows = [
+        (client, f"C{client}", *[None] * 7, "file", f"load-{day:03}", CUTS[0].at + timedelta(day))
+        for day in range(200)
+        for client in range(day, day + (5 if day == 120 else 40))
+    ]
+    table(spark, rows, RAW_SCHEMA).write.parquet(tables.export_path(str(tmp_path), tables.RAW))
+    with executed_plans(spark) as plans:
+        verdicts = tuples(deletion_guard(tables.raw(spark, str(tmp_path))))
+    assert verdicts[119:122] == [
+        ("load-119", 40, "load-118", 1, True),
+        ("load-120", 5, "load-119", 35, False),
+        ("load-121", 40, "load-119", 2, True),
+    ]
+    _, _, after_rejection = scans_of_raw(plans)
+    assert "In(_batch_id, [load-119,load-121])" in after_rejection
+
+
+def test_a_daily_run_over_three_files_starts_few_jobs(spark, sample):
+    before = jobs_started(spark)
+    runs.daily_run(spark, sample)
+    assert jobs_started(spark) - before <= 40
 
 
 def test_a_diff_reads_only_its_two_cuts_and_joins_them_in_place(spark, sample):
