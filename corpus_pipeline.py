@@ -39,7 +39,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the rows with ten consecutive words of a benchmark item, or all of a shorter one."""
     return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads the stored result of the one before."""
+    """Apply the stages to the folder's documents. Each reads what the one before stored."""
     *filters, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in filters:
