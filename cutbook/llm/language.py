@@ -103,7 +103,8 @@ class LanguageModel:
         best, lengths = costs.argmin(axis=0), numbered.sizes
         unknown = (lengths == 0) | (not self.models)
         bits = costs.min(axis=0) / np.maximum(lengths, 1)
-        usual = np.array([self.usual_bits.get(name, np.inf) for name in names])
+        dearest = max(self.usual_bits.values(), default=np.inf)
+        usual = np.array([self.usual_bits.get(name, dearest) for name in names])
         rejected = unknown | (_excess(bits, usual[best], lengths) > self.max_excess)
         columns = [
             pa.array(np.where(rejected, UNDETERMINED, names[best]), pa.string()),
@@ -127,8 +128,8 @@ def fit_languages(
 
     `max_grams` bounds what is fetched and sent to the executors. If the corpus has more n-grams,
     the rarest give their probability to the next lower order. The rejection is set to turn down
-    about the share `false_rejections` of texts that are in a learned language. It stays off if
-    there are too few texts to calibrate it.
+    about the share `false_rejections` of texts that are in a learned language. A language with too
+    few texts to calibrate it is held to the limit of the costliest other, if there is any.
     """
     is_spare = F.pmod(F.xxhash64(whole_text()), _CALIBRATION_FOLDS) == 0
     texts = docs.where(F.col(label).isNotNull()).select(
