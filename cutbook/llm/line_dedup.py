@@ -2,8 +2,8 @@
 
 A run is long if it has `min_lines` lines or `min_chars` characters. A line is deleted exactly if it
 lies in a long run that also starts at an earlier place, in an earlier document or in its own. Lines
-are compared without their surrounding blanks. Blank lines are passed over, and go with a deleted
-run that they lie in. The defaults catch every run of whole lines that has over 50 words.
+are compared without their surrounding blanks. Blank lines are passed over, and share the fate of
+the line before them. The defaults catch every run of whole lines that has over 50 words.
 
 1. Every long run of up to `min_lines` lines is a window, and selects its least line hash. Equal
    windows select the same line, so every repeat is sure to share such a fingerprint.
@@ -56,7 +56,7 @@ def repeated_runs(docs: DataFrame, rule: Winnowing = Winnowing()) -> DataFrame:
     return matches.unionByName(_extended_matches(rest, rule)).select(
         "key",
         F.get("numbers", rule.reach - F.col("left")).alias("start"),
-        (F.get("numbers", rule.reach + F.col("right")) + 1).alias("end"),
+        F.get("numbers", rule.reach + F.col("right") + 1).alias("end"),
         "source_id",
     )
 
@@ -105,29 +105,31 @@ def _with_remainder(docs: DataFrame, rule: Winnowing) -> DataFrame:
 
 
 def _fingerprints(docs: DataFrame, rule: Winnowing) -> DataFrame:
-    """The selected lines, with the hashes and numbers of the lines in reach, and their windows."""
-    steps = range(-rule.reach, rule.reach + 1)
+    """The selected lines with their windows, the hashes of the lines in reach, and their numbers.
+
+    The numbers go one line further, to tell where a match ends. A null line closes each text.
+    """
+    steps = range(-rule.reach, rule.reach + 2)
 
     def described(line: Column, number: Column) -> Column:
-        return F.struct(
-            number.alias("number"), F.xxhash64(line).alias("hash"), F.length(line).alias("size")
-        )
+        digest = F.when(line.isNotNull(), F.xxhash64(line))
+        return F.struct(number.alias("number"), digest.alias("hash"), F.length(line).alias("size"))
 
     def surroundings(lines: Column) -> Column:
         return F.transform(lines, lambda _, i: F.array(*(F.get(lines, i + k) for k in steps)))
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
-    lines = F.filter(F.transform(trimmed, described), lambda line: line["size"] > 0)
+    lines = F.transform(F.array_append(trimmed, F.lit(None).cast("string")), described)
+    lines = F.filter(lines, lambda line: ~line["size"].eqNullSafe(0))
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
     rows = texts.select("key", F.explode(let(lines, surroundings)).alias("around")).select(
         "key",
-        F.col("around.hash").alias("hashes"),
+        F.slice("around.hash", 1, len(steps) - 1).alias("hashes"),
         F.col("around.number").alias("numbers"),
         F.col("around.size").alias("sizes"),
     )
-    windows = F.array_compact(
-        F.array(*(_window(-a, b, rule) for a in steps for b in steps if a <= 0 <= b <= rule.reach + a))
-    )
+    shapes = [(a, b) for a in range(rule.min_lines) for b in range(rule.min_lines - a)]
+    windows = F.array_compact(F.array(*(_window(before, after, rule) for before, after in shapes)))
     anchor = F.get("hashes", rule.reach).alias("anchor")
     selected = rows.select(anchor, "key", "hashes", "numbers", windows.alias("windows"))
     return selected.where(F.size("windows") > 0)
@@ -146,7 +148,7 @@ def _window(before: int, after: int, rule: Winnowing) -> Column:
 
 
 def _extended_matches(positions: DataFrame, rule: Winnowing) -> DataFrame:
-    """The later positions of each `anchor`, with the lines `left` and `right` that match its first."""
+    """Each `anchor`'s later positions, and how far `left` and `right` they match its first."""
     place = F.struct("key", F.get("numbers", rule.reach).alias("line"))
     firsts = positions.groupBy("anchor").agg(
         F.min(F.struct(place.alias("place"), "hashes")).alias("source"), F.count("*").alias("n")

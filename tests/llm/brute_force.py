@@ -65,12 +65,12 @@ def without_repeated_runs(docs, min_lines=3, min_chars=100) -> dict[int, str | N
     for doc_id, text in sorted(docs):
         lines = (text or "").split("\n")
         filled = [(n, bare) for n, line in enumerate(lines) if (bare := line.strip(" \t\r\f\v"))]
-        removed = set()
+        starts, removed = [*(n for n, _ in filled), len(lines)], set()
         for first in range(len(filled)):
             for last in range(first, min(first + 2 * min_lines, len(filled))):
                 run = tuple(line for _, line in filled[first : last + 1])
                 if run in seen:
-                    removed.update(range(filled[first][0], filled[last][0] + 1))
+                    removed.update(range(starts[first], starts[last + 1]))
                 elif len(run) >= min_lines or sum(map(len, run)) >= min_chars:
                     seen.add(run)
         result[doc_id] = text and "\n".join(x for n, x in enumerate(lines) if n not in removed)
