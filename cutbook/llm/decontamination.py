@@ -35,7 +35,7 @@ class PositionalIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None) -> PositionalIndex:
-        """Index every row without a shuffle, into a new folder or else the shared scratch folder."""
+        """Index every row without a shuffle, into a new folder; by default one in scratch space."""
         spark = docs.sparkSession
         path = path or scratch_path(spark, "index")
         texts = docs.select("doc_id", whole_text().alias("text"))

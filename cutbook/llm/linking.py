@@ -3,8 +3,8 @@
 Members are compared inside tiles of bounded size, and a tile returns only enough links to connect
 what matched. A small group is one tile. A large one takes two passes:
 
-1. It is dealt into blocks, and a few pivot members join every block. A group of near copies, however
-   large, is connected by this pass at linear cost.
+1. It is dealt into blocks, and a few pivot members join every block. A group of near copies,
+   however large, is connected by this pass at linear cost.
 2. Whatever stays outside the group's main component is compared with all others, block by block.
    This leaves out no pair that could still join two components.
 """
@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutbook.llm.arrays import ranges, stretches, utf8
@@ -91,7 +91,7 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     met = F.sequence(F.lit(0), F.when(is_main, loose).otherwise(loose + main) - 1)
     dealt = members.withColumn("own", own).withColumn("met", F.explode(met))
     tile = F.xxhash64("group", F.least("own", "met"), F.greatest("own", "met"))
-    probes: Column = F.col("own") <= F.col("met")
+    probes = F.col("own") <= F.col("met")
     return dealt.select(tile.alias("tile"), probes.alias("probes"), "node", "payload")
 
 

@@ -59,7 +59,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
-    """Where each document holds secrets. Name a `ledger` folder to reuse the scans of earlier runs."""
+    """Where each document holds secrets. Name a `ledger` folder to reuse earlier scans."""
     scans = BlobLedger(spark, ledger or scratch_path(spark, "ledger"))
     found = scan_secrets(read_documents(spark, folder).select("doc_id", "text"), scans)
     return _span_report(found, [rule.kind for rule in CORE_RULES])
