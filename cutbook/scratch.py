@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -29,6 +30,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_path(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A `scratch_path` whose content is removed when the block ends."""
+    folder = Location(spark, scratch_path(spark, purpose))
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, and cut their lineage."""
     shared_folder(rows.sparkSession)
