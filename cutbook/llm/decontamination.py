@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cutbook.llm.corpus import key_of, whole_text, with_key
 from cutbook.llm.expressions import covered_positions
 from cutbook.operators.joins import broadcast_if_small, lookup
-from cutbook.scratch import scratch_path, write_through
+from cutbook.scratch import scratch_path, temporary_path, write_through
 from cutbook.sources.files import Location
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -122,8 +122,9 @@ def contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The unchanged rows, repeated or not, in which no window of the benchmark occurs exactly."""
-    matches = find_phrases(PositionalIndex.build(docs), benchmark, window, slop=0)
-    leaks = broadcast_if_small(matches.select("key.doc_id", "key.text_hash").distinct())
+    with temporary_path(docs.sparkSession, "index") as path:
+        matches = find_phrases(PositionalIndex.build(docs, path), benchmark, window, slop=0)
+        leaks = broadcast_if_small(matches.select("key.doc_id", "key.text_hash").distinct())
     leaks = leaks.select(key_of(F.col("doc_id"), F.col("text_hash")).alias("key"))
     return with_key(docs).join(leaks, "key", "left_anti").select("row.*")
 
