@@ -48,6 +48,8 @@ _CALIBRATION_FOLDS = 10
 _MIN_CALIBRATION_TEXTS = 20
 # Beyond about this many characters, subject matter moves a text's cost more than chance does.
 _SETTLED_LENGTH = 500
+# Confidence is that of so many average characters. All would make even a mixed text certain.
+_EVIDENCE_LENGTH = 8
 
 
 class HashTable(NamedTuple):
@@ -106,10 +108,11 @@ class LanguageModel:
         dearest = max(self.usual_bits.values(), default=np.inf)
         usual = np.array([self.usual_bits.get(name, dearest) for name in names])
         rejected = unknown | (_excess(bits, usual[best], lengths) > self.max_excess)
+        gaps = (costs.min(axis=0) - costs) / np.maximum(lengths / _EVIDENCE_LENGTH, 1)
         columns = [
             pa.array(np.where(rejected, UNDETERMINED, names[best]), pa.string()),
             pa.array(np.where(unknown, UNDETERMINED, names[best]), pa.string()),
-            pa.array(np.where(unknown, 0, 1 / np.exp2(costs.min(axis=0) - costs).sum(axis=0))),
+            pa.array(np.where(unknown, 0, 1 / np.exp2(gaps).sum(axis=0))),
             pa.array(bits, mask=unknown),
             pa.array(lengths),
             pa.array(rejected),
@@ -153,7 +156,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add these columns to every row, repeated or not, from its text alone.
 
     `closest` is the cheapest language, the first by name on a tie, and `confidence` its posterior
-    chance among the learned ones. `bits_per_char` is its cost over `n_scored` characters.
+    chance given an average word of the text. `bits_per_char` is its cost over `n_scored` chars.
     `language` is the closest one unless that is `rejected`, and then `und`. A text without letters,
     or any text if nothing was learned, is rejected with `und` as its closest and confidence 0.
     """
