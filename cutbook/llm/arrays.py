@@ -28,6 +28,11 @@ class Ragged(NamedTuple):
     def of_lists(cls, lists: pa.ListArray) -> Ragged:
         return cls.of_sizes(lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy()))
 
+    @classmethod
+    def of_parts(cls, parts: list[Ragged]) -> Ragged:
+        values = np.concatenate([part.values for part in parts])
+        return cls.of_sizes(values, np.concatenate([part.sizes for part in parts]))
+
     @property
     def rows(self) -> int:
         return len(self.offsets) - 1

@@ -29,7 +29,7 @@ from cutbook.llm.arrays import (
     word_starts,
 )
 from cutbook.llm.batches import map_texts
-from cutbook.llm.training import Adam, labelled_sample, with_verdict
+from cutbook.llm.training import Adam, labelled_sample, with_prediction
 
 # Characters are counted by kind. Each ASCII punctuation mark is a kind of its own.
 _LINE_BREAK, _SPACE, _LOWER, _UPPER, _CASELESS, _DIGIT, _OTHER, _FIRST_MARK = range(8)
@@ -145,7 +145,7 @@ def fit_quality(
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score` and `predicted` to every row, repeated or not, from its text alone."""
-    return with_verdict(docs, model.score(F.col("text")))
+    return with_prediction(docs, model.score(F.col("text")))
 
 
 def train(bags: Ragged, labels: np.ndarray, passage_words: int, steps: int) -> QualityModel:

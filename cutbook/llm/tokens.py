@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from cutbook.llm.arrays import Ragged, offsets_of, slices, stretches, utf8
+from cutbook.llm.arrays import Ragged, offsets_of, slices, utf8
 
 # The words that an encoder remembers before it starts afresh.
 MAX_KNOWN_WORDS = 1 << 19
@@ -46,15 +46,15 @@ class Encoder:
         """The ids of each text; a null text has none."""
         if not self._by_word:
             return self._tokenize(texts)
+        return Ragged.of_parts([self._look_up(utf8(part)) for part in slices(texts, 1 << 21)])
+
+    def _look_up(self, texts: Ragged) -> Ragged:
         if len(self._known) > MAX_KNOWN_WORDS:
             self._forget()
-        data = utf8(texts.fill_null(""))
-        words = Ragged(data.values, _safe_cuts(data))
+        words = Ragged(texts.values, _safe_cuts(texts))
         numbers = self._numbers(words.to_binary())
-        bounds = stretches(words.offsets, 1 << 18)
-        ids = np.concatenate([self._ids.take(numbers[first:end]).values for first, end in bounds])
-        ids_before = offsets_of(self._ids.sizes[numbers])
-        return Ragged(ids, ids_before[np.searchsorted(words.offsets, data.offsets)])
+        ids = self._ids.take(numbers)
+        return Ragged(ids.values, ids.offsets[np.searchsorted(words.offsets, texts.offsets)])
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.binary())
@@ -66,9 +66,7 @@ class Encoder:
         encoded = pa.concat_arrays([self._known, words]).dictionary_encode()
         ids = self._tokenize_words(utf8(encoded.dictionary[known:]))
         self._known = encoded.dictionary
-        self._ids = Ragged.of_sizes(
-            np.append(self._ids.values, ids.values), np.append(self._ids.sizes, ids.sizes)
-        )
+        self._ids = Ragged.of_parts([self._ids, ids])
         return encoded.indices.to_numpy()[known:]
 
     def _tokenize_words(self, words: Ragged) -> Ragged:

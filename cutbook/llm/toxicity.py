@@ -29,7 +29,7 @@ from cutbook.llm.arrays import (
     translate,
 )
 from cutbook.llm.batches import map_texts
-from cutbook.llm.training import THRESHOLD, Adam, labelled_sample, with_verdict
+from cutbook.llm.training import THRESHOLD, Adam, labelled_sample, with_prediction
 
 SHORTEST_GRAM, LONGEST_GRAM = 3, 6
 
@@ -114,7 +114,7 @@ def fit_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score` and `predicted` to every row, repeated or not, from its text alone."""
-    return with_verdict(docs, model.score(F.col("text")))
+    return with_prediction(docs, model.score(F.col("text")))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -37,7 +37,7 @@ def labelled_sample(
     return texts.join(F.broadcast(chosen), "doc_id").select("draw", "label", "text")
 
 
-def with_verdict(docs: DataFrame, score: Column) -> DataFrame:
+def with_prediction(docs: DataFrame, score: Column) -> DataFrame:
     """Add `score` and `predicted`, which is 1 from a score of one half."""
     scored = docs.drop("score", "predicted").withColumn("score", score)
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
