@@ -16,6 +16,7 @@ from cutbook.plans.staging import stage
 from cutbook.schemas import (
     CHANGE_SUMMARY,
     CURRENT,
+    EVENT_COLUMNS,
     LABELLED_HISTORY,
     PRODUCT_SUMMARY,
     STAGED_COLUMNS,
@@ -119,7 +120,8 @@ def publish_current(warehouse: Warehouse) -> DataFrame:
 
 def publish_client_history(warehouse: Warehouse, history: DataFrame) -> DataFrame:
     """Publish a history, with or without a deletion flag of its own, labelled by client."""
-    return _publish(warehouse, CLIENT_HISTORY, label_by_client(history))
+    labelled = label_by_client(history).select("version_id", *EVENT_COLUMNS)
+    return _publish(warehouse, CLIENT_HISTORY, labelled)
 
 
 def publish_balances(warehouse: Warehouse, last_month: date) -> DataFrame:

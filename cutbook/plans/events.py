@@ -85,11 +85,8 @@ def label_by_client(history: DataFrame) -> DataFrame:
     flagged, row = with_deletion_flag(history), ["transaction_id", "version_id", "is_deleted"]
     firsts = first_of_each_client(flagged).select(*row, F.lit(NEW).alias("event_type"))
     later = F.when(F.col("is_deleted"), DELETED).otherwise(CORRECTED)
-    return (
-        flagged.join(broadcast_if_small(firsts), row, "left")
-        .withColumn("event_type", F.coalesce("event_type", later))
-        .select("version_id", *EVENT_COLUMNS)
-    )
+    labelled = flagged.join(broadcast_if_small(firsts), row, "left")
+    return labelled.withColumn("event_type", F.coalesce("event_type", later))
 
 
 def extend_trail(open_rows: DataFrame, raw: DataFrame, cuts: Sequence[Cut]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cutbook.jobs.publishing import publish_staging
 from cutbook.plans import events, marts, pivots
 from cutbook.plans.history import live_positions
+from cutbook.schemas import EVENT_COLUMNS
 from cutbook.sources import tables
 
 # The funds on offer, as staging spells them.
@@ -45,7 +46,8 @@ def history_by_client(spark: SparkSession, folder: str) -> DataFrame:
     Older reports count events this way. Prefer `history_by_transaction` for anything else. If the
     history has a column `is_deleted`, the later versions that it flags are labelled deleted.
     """
-    return events.label_by_client(tables.history_with_flag(spark, folder))
+    labelled = events.label_by_client(tables.history_with_flag(spark, folder))
+    return labelled.select("version_id", *EVENT_COLUMNS)
 
 
 def history_by_transaction(spark: SparkSession, folder: str) -> DataFrame:
