@@ -41,7 +41,9 @@ def connect_within_groups(members: DataFrame, matcher: Matcher, block: int) -> D
     """
     roots = components(_links(_blocks_with_pivots(members, block), matcher))
     crowded = lookup(members.where(F.col("load") > block), roots, ["node"])
-    crowded = write_through(crowded.withColumn("node", F.coalesce("root", "node")).drop("root"))
+    # From here on a member stands for its component, but is still dealt out by its own number.
+    renamed = {"draw": F.xxhash64("node"), "node": F.coalesce("root", "node")}
+    crowded = write_through(crowded.withColumns(renamed).drop("root"))
     divided = write_through(_divided_groups(crowded, block))
     if divided.isEmpty():
         return roots
@@ -85,7 +87,7 @@ def _divided_groups(members: DataFrame, block: int) -> DataFrame:
 
 def _remaining_tiles(members: DataFrame) -> DataFrame:
     """A tile for each loose block with itself and with each later block. Main blocks come last."""
-    loose, main, draw = F.col("loose_blocks"), F.col("main_blocks"), F.xxhash64("payload")
+    loose, main, draw = F.col("loose_blocks"), F.col("main_blocks"), F.col("draw")
     is_main = F.col("node") == F.col("main")
     own = F.when(is_main, loose + F.pmod(draw, main)).otherwise(F.pmod(draw, loose))
     met = F.sequence(F.lit(0), F.when(is_main, loose).otherwise(loose + main) - 1)
