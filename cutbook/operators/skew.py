@@ -15,7 +15,9 @@ SAMPLE_FRACTION = 10 / HARMLESS_ROWS
 
 def shuffle_tasks(rows: DataFrame) -> int:
     """Among how many tasks a shuffle of these rows is divided."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
 def key_sample(rows: DataFrame) -> DataFrame:
