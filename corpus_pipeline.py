@@ -1,10 +1,12 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: spark-submit corpus_pipeline.py FOLDER OUTPUT
 
 Every stage takes the session, the documents that the stage before kept, and the corpus folder, in
 which it finds labels and benchmark. All but the last return the columns that they were given, extra
 ones included. An empty table passes through empty, and a null text counts as an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cutbook.llm.corpus import read_table, spread
@@ -15,6 +17,7 @@ from cutbook.llm.packing import list_pieces, pack_sequences
 from cutbook.llm.queries import packer, toxicity_model
 from cutbook.llm.toxicity import drop_toxic
 from cutbook.scratch import write_through
+from cutbook.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = write_through(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline on the folder that the command line names, and save its result."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a text corpus.")
+    parser.add_argument("folder", help="holds documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.folder).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
