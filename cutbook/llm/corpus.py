@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutbook.operators.joins import broadcast_if_small
 from cutbook.sources.files import Location
 
 # A Parquet row group is read by one task, and a table up to this size may be a single one.
@@ -50,6 +51,13 @@ def with_key(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
+def broadcast_keys_if_few(keyed: DataFrame) -> DataFrame:
+    """`broadcast_if_small` for a table of `key` and flat columns, which spares texts a shuffle."""
+    others = keyed.drop("key").columns
+    flat = broadcast_if_small(keyed.select("key.doc_id", "key.text_hash", *others))
+    return flat.select(key_of(F.col("doc_id"), F.col("text_hash")).alias("key"), *others)
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id's digits leaves this remainder; false for a null id."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), folds).eqNullSafe(fold)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cutbook.llm.arrays import Ragged, factorize, mix, ranges, slices, split_words, utf8
 from cutbook.llm.batches import map_texts
-from cutbook.llm.corpus import document_key, whole_text, with_key
+from cutbook.llm.corpus import broadcast_keys_if_few, document_key, whole_text, with_key
 from cutbook.llm.linking import connect_within_groups
 from cutbook.operators.joins import lookup
 from cutbook.scratch import write_through
@@ -169,7 +169,8 @@ def _with_first(docs: DataFrame, minhash: MinHash) -> DataFrame:
     # The numbers are stored before anything uses them, so a repeated task cannot change them.
     sets = write_through(sets.withColumn("node", F.monotonically_increasing_id()))
     nearby = connect_within_groups(_prefix_postings(sets, minhash), minhash.collide, minhash.block)
-    linked = connect_within_groups(_neighbours(nearby, sets, texts), minhash.resemble, minhash.block)
+    neighbours = _neighbours(nearby, sets, texts)
+    linked = connect_within_groups(neighbours, minhash.resemble, minhash.block)
 
     placed = sets.join(linked, "node", "left")
     placed = placed.select("digest", "key", F.coalesce("root", "node").alias("root"))
@@ -206,8 +207,8 @@ def _prefix_postings(sets: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _neighbours(nearby: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The members of each neighbourhood with their texts."""
-    wanted = write_through(nearby.join(sets.select("node", "key"), "node"))
-    members = lookup(texts, wanted, ["key"], "inner").dropDuplicates(["node"])
+    wanted = broadcast_keys_if_few(nearby.join(sets.select("node", "key"), "node"))
+    members = texts.join(wanted, "key").dropDuplicates(["node"])
     members = write_through(
         members.select(
             F.col("root").alias("group"),
