@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cutbook.llm.corpus import key_of, whole_text, with_key
+from cutbook.llm.corpus import broadcast_keys_if_few, key_of, whole_text, with_key
 from cutbook.llm.expressions import covered_positions
 from cutbook.operators.joins import broadcast_if_small, lookup
 from cutbook.scratch import scratch_path, temporary_path, write_through
@@ -124,8 +124,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     """The unchanged rows, repeated or not, in which no window of the benchmark occurs exactly."""
     with temporary_path(docs.sparkSession, "index") as path:
         matches = find_phrases(PositionalIndex.build(docs, path), benchmark, window, slop=0)
-        leaks = broadcast_if_small(matches.select("key.doc_id", "key.text_hash").distinct())
-    leaks = leaks.select(key_of(F.col("doc_id"), F.col("text_hash")).alias("key"))
+        leaks = broadcast_keys_if_few(matches.select("key").distinct())
     return with_key(docs).join(leaks, "key", "left_anti").select("row.*")
 
 

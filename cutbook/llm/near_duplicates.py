@@ -31,7 +31,7 @@ from cutbook.scratch import write_through
 
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-# A text takes a further place in a block for every so many bytes.
+# A text takes a further place in a block for every so many bytes, up to the whole block.
 _PLACE_BYTES = 1 << 14
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -169,7 +169,7 @@ def _with_first(docs: DataFrame, minhash: MinHash) -> DataFrame:
     # The numbers are stored before anything uses them, so a repeated task cannot change them.
     sets = write_through(sets.withColumn("node", F.monotonically_increasing_id()))
     nearby = connect_within_groups(_prefix_postings(sets, minhash), minhash.collide, minhash.block)
-    neighbours = _neighbours(nearby, sets, texts)
+    neighbours = _neighbours(nearby, sets, texts, minhash.block)
     linked = connect_within_groups(neighbours, minhash.resemble, minhash.block)
 
     placed = sets.join(linked, "node", "left")
@@ -205,7 +205,7 @@ def _prefix_postings(sets: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
-def _neighbours(nearby: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+def _neighbours(nearby: DataFrame, sets: DataFrame, texts: DataFrame, block: int) -> DataFrame:
     """The members of each neighbourhood with their texts."""
     wanted = broadcast_keys_if_few(nearby.join(sets.select("node", "key"), "node"))
     members = texts.join(wanted, "key").dropDuplicates(["node"])
@@ -213,7 +213,7 @@ def _neighbours(nearby: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFra
         members.select(
             F.col("root").alias("group"),
             "node",
-            F.ceil(F.octet_length("text") / _PLACE_BYTES).alias("weight"),
+            F.least(F.ceil(F.octet_length("text") / _PLACE_BYTES), F.lit(block)).alias("weight"),
             F.col("text").alias("payload"),
         )
     )
