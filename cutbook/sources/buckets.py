@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cutbook.sources.files import Location
 
+# Unless this option is off, Spark takes some characters of a table's location for wildcards.
+_WILDCARDS = "__globPaths__"
+
 
 class Buckets(NamedTuple):
     """Rows dealt into `count` buckets by the hash of `key`, and sorted by it."""
@@ -24,16 +27,16 @@ class Buckets(NamedTuple):
         """Write a new folder. Rows already shuffled by the key give one file per bucket."""
         with _table_name(folder.spark) as name:
             sorted_writer = writer.bucketBy(self.count, self.key).sortBy(self.key)
-            sorted_writer.saveAsTable(name, "parquet", path=folder.uri())
+            sorted_writer.option(_WILDCARDS, False).saveAsTable(name, "parquet", path=folder.uri())
 
     def read(self, folder: Location, schema: str) -> DataFrame:
         """Read a folder that was written in these buckets."""
         with _table_name(folder.spark) as name:
             folder.spark.sql(
-                f"CREATE TABLE {name} ({schema}) USING parquet "
+                f"CREATE TABLE {name} ({schema}) USING parquet OPTIONS ({_WILDCARDS} false) "
                 f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.count} BUCKETS "
                 "LOCATION :path",
-                {"path": Location(folder.spark, folder.uri()).literal},
+                {"path": folder.uri()},
             )
             return folder.spark.table(name)
 

@@ -228,6 +228,7 @@ class Warehouse:
     """The tables that the jobs keep.
 
     raw, archive  rows as they were delivered, of recent and of old load months
+    imported      the part of raw that was taken over from an earlier system
     ledger        one row per finished load; only the loads in it count
     history       every version of every transaction
     trail         the same as labelled events with tombstones, if that job is run

@@ -43,7 +43,7 @@ def staged(raw):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return VersionTable(spark, str(tmp_path / "history"))
+    return VersionTable(spark, str(tmp_path / "a [history] of 100%"))
 
 
 def ledger_of(spark, cuts):
