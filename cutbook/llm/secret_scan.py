@@ -26,6 +26,9 @@ from cutbook.sources.files import Location
 LEDGER_SCHEMA = (
     "blob binary, rules array<string>, findings array<struct<rule: string, start: int, end: int>>"
 )
+# The digests of so many blobs take about 25 MB.
+MAX_BROADCAST_BLOBS = 500_000
+
 _FINISHED = ".finished"
 
 
@@ -128,8 +131,8 @@ def scan_secrets(
 def update_ledger(versions: DataFrame, ledger: BlobLedger, rules: Sequence[Rule] = RULES) -> int:
     """Scan the pairs of blob and rule version that the ledger lacks; returns how many blobs.
 
-    What is pending is worked out from digests alone. It is stored, so Spark knows its size and
-    broadcasts it on a day with few changes. Texts that were seen before are then not shuffled.
+    What is pending is worked out from digests alone. On a day with few changes it is broadcast, so
+    that texts which were seen before are not even shuffled.
     """
     texts = versions.select(_blob(), whole_text().alias("text"))
     seen = ledger.read().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
@@ -138,9 +141,11 @@ def update_ledger(versions: DataFrame, ledger: BlobLedger, rules: Sequence[Rule]
     unseen = F.array_except(wanted, F.coalesce("seen", F.array())).alias("rules")
     pending = write_through(pending.select("blob", unseen).where(F.size("rules") > 0))
     count = pending.count()
+    if count <= MAX_BROADCAST_BLOBS:
+        texts = texts.join(F.broadcast(pending.select("blob")), "blob")
     if count:
         # Each task drops its copies of a blob before they meet, so a hot blob floods no task.
-        blobs = lookup(texts, pending, ["blob"], "inner").dropDuplicates(["blob"])
+        blobs = texts.dropDuplicates(["blob"]).join(pending, "blob")
         ledger.append(blobs.select("blob", "rules", _findings(rules).alias("findings")))
     return count
 

@@ -10,7 +10,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from cutbook.llm import queries
+from cutbook.llm import queries, secret_scan
 from cutbook.llm.personal_data import CORE_RECOGNIZERS, find_personal_data, mask_personal_data
 from cutbook.llm.secret_scan import CORE_RULES, BlobLedger, scan_secrets, update_ledger
 from tests.llm import brute_force
@@ -44,7 +44,8 @@ def test_personal_data_in_jumbled_text(jumbled):
     assert len({span["kind"] for row in rows for span in row["spans"]}) == len(CORE_RECOGNIZERS)
 
 
-def test_secrets_in_jumbled_text(jumbled, ledger):
+def test_secrets_in_jumbled_text_of_too_many_blobs_to_broadcast(jumbled, ledger, monkeypatch):
+    monkeypatch.setattr(secret_scan, "MAX_BROADCAST_BLOBS", 0)
     rows = records(scan_secrets(jumbled, ledger, CORE_RULES))
     assert [spans_of(row) for row in rows] == [brute_force.secrets(row["text"]) for row in rows]
     assert len({span["kind"] for row in rows for span in row["spans"]}) == len(CORE_RULES)
