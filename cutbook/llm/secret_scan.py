@@ -26,8 +26,8 @@ from cutbook.sources.files import Location
 LEDGER_SCHEMA = (
     "blob binary, rules array<string>, findings array<struct<rule: string, start: int, end: int>>"
 )
-# The digests of so many blobs take about 25 MB.
-MAX_BROADCAST_BLOBS = 500_000
+# A broadcast of so many blobs takes about 30 MB.
+MAX_BROADCAST_BLOBS = 200_000
 
 _FINISHED = ".finished"
 
