@@ -150,9 +150,11 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One unchanged row for each component; a repeated row stays once."""
     kept = _with_first(docs, minhash).where(F.col("key") == F.col("first")).select("key")
+    # With the very type of the stored keys, one shuffle serves both the window and the join.
+    rows = with_key(docs).withColumn("key", F.col("key").cast(kept.schema["key"].dataType))
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
-    once = with_key(docs).withColumn("copy", copy).where(F.col("copy") == 1)
-    return once.join(kept, "key", "left_semi").select("row.*")
+    once = rows.withColumn("copy", copy).where(F.col("copy") == 1)
+    return once.join(kept.distinct(), "key").select("row.*")
 
 
 def _with_first(docs: DataFrame, minhash: MinHash) -> DataFrame:

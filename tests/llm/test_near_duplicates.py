@@ -7,10 +7,10 @@ import pyarrow as pa
 import pytest
 
 from cutbook.llm import linking, queries
-from cutbook.llm.near_duplicates import MinHash, near_duplicates
+from cutbook.llm.near_duplicates import MinHash, drop_near_duplicates, near_duplicates
 from tests.llm import brute_force
 from tests.llm.texts import documents, words
-from tests.support import bag, tuples
+from tests.support import bag, final_plan, settings, tuples
 
 
 def edited_copies(count: int) -> list[tuple[int, str]]:
@@ -55,6 +55,13 @@ def test_the_threshold_chains_short_texts_and_odd_rows(spark, odd_docs):
     )
 
 
+def test_dropping_duplicates_shuffles_the_rows_once(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(drop_near_duplicates(documents(spark, edited_copies(20))))
+    from_rows_to_result = plan[: plan.index("LocalTableScan")]
+    assert from_rows_to_result.count("Exchange") == 1
+
+
 def test_an_empty_table(no_docs):
     assert near_duplicates(no_docs).isEmpty()
 
