@@ -27,14 +27,24 @@ def whole_groups(
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut batches that are sorted by an integer column, so that none ends inside a group.
 
-    Each comes with the offsets of its groups.
+    Each comes with the offsets of its groups. Only a group that spans batches is copied.
     """
-    rest = None
+    unfinished: list[pa.RecordBatch] = []
+
+    def finished() -> tuple[pa.RecordBatch, np.ndarray]:
+        group = pa.concat_batches(unfinished)
+        unfinished.clear()
+        return group, np.array([0, len(group)])
+
     for batch in filter(len, batches):
-        rows = batch if rest is None else pa.concat_batches([rest, batch])
-        starts = np.append(0, np.flatnonzero(np.diff(rows[column].to_numpy())) + 1)
+        values = batch[column].to_numpy()
+        before = unfinished[0][column][0].as_py() if unfinished else values[0]
+        starts = np.flatnonzero(values != np.append(before, values[:-1]))
+        unfinished.append(batch[: starts[0]] if len(starts) else batch)
+        if len(starts):
+            yield finished()
+            unfinished.append(batch[starts[-1] :])
         if len(starts) > 1:
-            yield rows[: starts[-1]], starts
-        rest = rows[starts[-1] :]
-    if rest is not None:
-        yield rest, np.array([0, len(rest)])
+            yield batch[starts[0] : starts[-1]], starts - starts[0]
+    if unfinished:
+        yield finished()
