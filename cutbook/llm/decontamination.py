@@ -11,6 +11,8 @@ stored as a 64-bit hash, its term. Positions count words from 0.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +22,8 @@ from cutbook.operators.joins import broadcast_if_small, lookup
 from cutbook.scratch import scratch_path, temporary_path, write_through
 from cutbook.sources.files import Location
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _CANDIDATE = ["key", "phrase", "start", "length"]
 
 
@@ -41,9 +42,9 @@ class PositionalIndex:
         texts = docs.select("doc_id", whole_text().alias("text"))
         texts = texts.withColumn("text_hash", F.xxhash64("text"))
         # An entry without a term marks each document's end, and so records its length.
-        words = F.posexplode(F.array_append(words_of(F.col("text")), F.lit("")))
+        words = F.posexplode(F.regexp_extract_all("text", F.lit(rf"{WORD}|\z"), 0))
         entries = texts.select("doc_id", "text_hash", words.alias("position", "word"))
-        term = F.when(F.col("word") != "", F.xxhash64("word")).alias("term")
+        term = F.when(F.col("word") != "", term_of(F.col("word"))).alias("term")
         entries = entries.select(term, "doc_id", "text_hash", "position")
         entries.sortWithinPartitions("term").write.parquet(path)
         return cls(spark, path)
@@ -59,9 +60,14 @@ class PositionalIndex:
         return ends.select("key", F.col("position").cast("bigint").alias("n_words"))
 
 
-def words_of(text: Column) -> Column:
-    """The words of a text."""
-    return F.regexp_extract_all(F.translate(text, _UPPER_CASE, _UPPER_CASE.lower()), F.lit(WORD), 0)
+def term_of(word: Column) -> Column:
+    """The term of a word. Only one with both A to Z and non-ASCII needs the slow `translate`."""
+    lowered = (
+        F.when(F.octet_length(word) == F.length(word), F.lower(word))
+        .when(word.rlike("[A-Z]"), F.translate(word, ascii_uppercase, ascii_lowercase))
+        .otherwise(word)
+    )
+    return F.xxhash64(lowered)
 
 
 def find_phrases(
@@ -129,19 +135,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each item's windows as `words`. Equal windows have the same `phrase`, and are sought once."""
-    items = benchmark.select("item_id", words_of(whole_text()).alias("words"))
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    windows = items.where(F.size("words") > 0).withColumn("first", F.explode(firsts))
-    windows = windows.select("item_id", F.slice("words", "first", window).alias("words"))
-    return windows.withColumn("phrase", F.xxhash64("words"))
+    """Each item's windows as `terms`. Equal windows have the same `phrase`, and are sought once."""
+    terms = F.transform(F.regexp_extract_all(whole_text(), F.lit(WORD), 0), term_of)
+    items = benchmark.select("item_id", terms.alias("terms"))
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("terms") - window + 1, F.lit(1)))
+    windows = items.where(F.size("terms") > 0).withColumn("first", F.explode(firsts))
+    windows = windows.select("item_id", F.slice("terms", "first", window).alias("terms"))
+    return windows.withColumn("phrase", F.xxhash64("terms"))
 
 
 def _by_rarity(windows: DataFrame, index: PositionalIndex) -> DataFrame:
     """The terms of each phrase with their `offset` in it and their `rank`, 1 being the rarest."""
-    phrases = windows.dropDuplicates(["phrase"]).withColumn("length", F.size("words"))
-    terms = phrases.select("phrase", "length", F.posexplode("words").alias("offset", "word"))
-    terms = terms.select("phrase", "length", "offset", F.xxhash64("word").alias("term"))
+    phrases = windows.dropDuplicates(["phrase"]).withColumn("length", F.size("terms"))
+    terms = phrases.select("phrase", "length", F.posexplode("terms").alias("offset", "term"))
     counted = lookup(terms, index.postings(terms).groupBy("term").count(), ["term"])
     rarity = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
     return counted.withColumn("rank", F.row_number().over(rarity)).drop("count")

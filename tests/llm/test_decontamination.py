@@ -46,6 +46,15 @@ def test_texts_of_few_words_without_any_broadcast(spark, monkeypatch):
     assert {row[0]: row[1:4] for row in found} == brute_force.benchmark_hits(docs, items, 4)
 
 
+def test_only_a_to_z_are_lower_cased_and_a_final_line_break_adds_no_word(spark):
+    texts = ["GRÖßE", "Größe", "gRößE\n", "TITLE\n", "TİTLE", "\u212aelvin", "Kelvin😀", "\r\n"]
+    items = list(enumerate(["größe", "grÖße", "title", "kelvin", "KELVIN😀"]))
+    index = PositionalIndex.build(documents(spark, enumerate(texts)))
+    found = tuples(contamination(index, benchmark(spark, items)).drop("near_items"))
+    hits = brute_force.benchmark_hits(enumerate(texts), items)
+    assert sorted(found) == [(doc_id, *hit) for doc_id, hit in hits.items()]
+
+
 def test_a_stored_index_finds_words_that_are_near_their_place(spark, tmp_path):
     texts = ["x rare b c d", "rare b x c d", "rare c b d", "rare b c x x d", "rare b c x x x d"]
     docs = documents(spark, enumerate([*texts, "rare b c", "b c d " * 9]))
