@@ -3,11 +3,13 @@
 Spark counts the n-grams of all training documents and estimates a model for each language (Chen
 and Goodman, 1998). A text gets the language under whose model it costs the fewest bits for each
 character. It is rejected if even that cost is higher than unseen texts of the language reach.
+
+Every n-gram is kept. Models that are counted and found small are sent to the executors whole.
+Larger ones stay in a table, and each block of texts is joined with just the entries that it needs.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -19,7 +21,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutbook.listings import collect_listing
 from cutbook.llm.arrays import Ragged, code_points, factorize, is_letter, ranges, slices, translate
 from cutbook.llm.batches import map_texts
 from cutbook.llm.corpus import whole_text
@@ -36,9 +37,12 @@ _RESULT = {
     "n_scored": "bigint",
     "rejected": "boolean",
 }
+_RESULT_TYPE = f"struct<{', '.join(map(': '.join, _RESULT.items()))}>"
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 1 << 20
+# About so much text shares one lookup in a stored model, which bounds the entries in a task.
+_BLOCK_BYTES = 2 << 20
 # A task adds up its counts whenever it holds this many, and hands them on if half as many remain.
 _MAX_HELD_COUNTS = 1 << 20
 # What the lowest order is interpolated with: an even chance for about all of Unicode's letters.
@@ -81,10 +85,17 @@ class LanguageModel:
     usual_bits: dict[str, float]
     max_excess: float = np.inf
 
+    @property
+    def languages(self) -> list[str]:
+        return list(self.models)
+
     def identify(self, text: Column) -> Column:
         """A struct of the columns that `identify_language` adds."""
-        fields = ", ".join(f"{name}: {kind}" for name, kind in _RESULT.items())
-        return map_texts(text, self._identify, f"struct<{fields}>", _SLICE_BYTES)
+        return map_texts(text, self._identify, _RESULT_TYPE, _SLICE_BYTES)
+
+    def identify_rows(self, docs: DataFrame) -> DataFrame:
+        """Each `row` as a struct, and what is `found` for its text."""
+        return docs.select(F.struct("*").alias("row"), self.identify(F.col("text")).alias("found"))
 
     def chances(self, grams: np.ndarray) -> np.ndarray:
         """By language, the chance that the last character of each row follows those before it."""
@@ -120,19 +131,73 @@ class LanguageModel:
         return pa.StructArray.from_arrays(columns, list(_RESULT))
 
 
+@dataclass(frozen=True)
+class StoredLanguageModel:
+    """A `LanguageModel` of any size, whose entries stay in a table.
+
+    An entry has a `lang`, a `hash` and a `value`: a backoff weight if `is_context`, or else a mass.
+    """
+
+    order: int
+    languages: list[str]
+    entries: DataFrame
+    usual_bits: dict[str, float]
+    max_excess: float = np.inf
+
+    def fetch(self) -> LanguageModel:
+        """The whole model in memory."""
+        models = _character_models(self.entries.toArrow(), self.languages)
+        return LanguageModel(self.order, models, self.usual_bits, self.max_excess)
+
+    def identify_rows(self, docs: DataFrame) -> DataFrame:
+        """Each `row` as a struct, and what is `found` for its text. `docs` is read three times.
+
+        Copies of a text are scored once, so that they do not swell its block.
+        """
+        order, languages = self.order, self.languages
+        blank = LanguageModel(order, {}, self.usual_bits, self.max_excess)
+
+        def ask(block: pa.Table) -> pa.Table:
+            hashes = _needed_hashes(block["text"].combine_chunks(), order).view(np.int64)
+            return pa.table({"block": pa.repeat(block["block"][0], len(hashes)), "hash": hashes})
+
+        def score(block: pa.Table, entries: pa.Table) -> pa.Table:
+            model = replace(blank, models=_character_models(entries, languages))
+            parts = slices(block["text"].combine_chunks(), _SLICE_BYTES)
+            found = pa.concat_arrays([model._identify(part) for part in parts])
+            return pa.table({"digest": block["digest"], "found": found})
+
+        text = whole_text()
+        digest = F.unhex(F.sha2(text, 256)).alias("digest")
+        (size,) = docs.agg(F.zeroifnull(F.sum(F.octet_length(text)))).first()
+        home = F.pmod(F.xxhash64(text), size // _BLOCK_BYTES + 1)
+
+        def blocks() -> DataFrame:
+            dealt = docs.groupBy(home.alias("block")).agg(F.collect_set(text).alias("texts"))
+            return dealt.select("block", F.explode("texts").alias("text"))
+
+        asked = blocks().groupBy("block").applyInArrow(ask, "block bigint, hash bigint")
+        needed = asked.join(self.entries, "hash").groupBy("block")
+        paired = blocks().select("*", digest).groupBy("block").cogroup(needed)
+        scored = paired.applyInArrow(score, f"digest binary, found {_RESULT_TYPE}")
+        rows = docs.select(digest, F.struct("*").alias("row"))
+        return lookup(rows, scored, ["digest"]).drop("digest")
+
+
 def fit_languages(
     docs: DataFrame,
     label: str = "lang",
     order: int = 4,
     false_rejections: float = 0.005,
     max_grams: int = 2_000_000,
-) -> LanguageModel:
+) -> LanguageModel | StoredLanguageModel:
     """Learn from every row with a label and a letter; repeated rows all count.
 
     `max_grams` bounds what is fetched and sent to the executors. If the corpus has more n-grams,
-    the rarest give their probability to the next lower order. The rejection is set to turn down
-    about the share `false_rejections` of texts that are in a learned language. A language with too
-    few texts to calibrate it is held to the limit of the costliest other, if there is any.
+    the model stays in the shared folder and gives the same results by joins. The rejection is set
+    to turn down about the share `false_rejections` of texts that are in a learned language. A
+    language with too few texts to calibrate it is held to the limit of the costliest other, if
+    there is any.
     """
     is_spare = F.pmod(F.xxhash64(whole_text()), _CALIBRATION_FOLDS) == 0
     texts = docs.where(F.col(label).isNotNull()).select(
@@ -144,15 +209,23 @@ def fit_languages(
         lambda batches: _count_grams(batches, order),
         "lang string, spare boolean, gram string, n bigint",
     )
-    entries = _estimate(counts, order, max_grams)
+    entries = _estimate(counts, order)
+    sizes = entries.where(~F.col("is_context")).groupBy("final", "lang").count().collect()
     trial, final = (
-        LanguageModel(order, _character_models(entries.filter(pc.field("final") == flag)), {})
+        StoredLanguageModel(
+            order,
+            sorted(size["lang"] for size in sizes if size["final"] == flag),
+            entries.where(F.col("final") == flag).drop("final"),
+            {},
+        )
         for flag in (False, True)
     )
+    if sum(size["count"] for size in sizes if size["final"]) <= max_grams:
+        trial, final = trial.fetch(), final.fetch()
     return replace(final, **_calibrate(trial, texts.where("spare"), false_rejections))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel | StoredLanguageModel) -> DataFrame:
     """Add these columns to every row, repeated or not, from its text alone.
 
     `closest` is the cheapest language, the first by name on a tie, and `confidence` its posterior
@@ -160,9 +233,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `language` is the closest one unless that is `rejected`, and then `und`. A text without letters,
     or any text if nothing was learned, is rejected with `und` as its closest and confidence 0.
     """
-    kept = docs.drop(*_RESULT)
-    both = kept.select(F.struct("*").alias("row"), model.identify(F.col("text")).alias("found"))
-    return both.select("row.*", "found.*")
+    return model.identify_rows(docs.drop(*_RESULT)).select("row.*", "found.*")
 
 
 def _grams(texts: list[str], order: int) -> tuple[Ragged, np.ndarray]:
@@ -192,6 +263,16 @@ def _hashes(grams: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _needed_hashes(texts: pa.Array, order: int) -> np.ndarray:
+    """The distinct n-grams and contexts, of all orders, that scoring these texts looks up."""
+    needed = []
+    for part in slices(texts, _SLICE_BYTES):
+        _, grams = _grams(part.to_pylist(), order)
+        for size in range(1, order + 1):
+            needed += [_hashes(grams[:, -size:]), _hashes(grams[:, -size:-1])]
+    return pc.unique(pa.chunked_array(needed)).to_numpy()
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     """A task's counts of the n-grams of the highest order."""
 
@@ -225,8 +306,8 @@ def _count_batch(batch: pa.RecordBatch, order: int) -> Iterator[pa.Table]:
             )
 
 
-def _estimate(counts: DataFrame, order: int, max_grams: int) -> pa.Table:
-    """Each kept n-gram's discounted probability, with (`final`) and without the spare texts."""
+def _estimate(counts: DataFrame, order: int) -> DataFrame:
+    """The entries of a `StoredLanguageModel`, with (`final`) and without the spare texts."""
     model = ["final", "lang"]
     serves = F.when(F.col("spare"), F.lit([True])).otherwise(F.lit([True, False]))
     highest = counts.withColumn("final", F.explode(serves)).groupBy(*model, "gram")
@@ -241,43 +322,44 @@ def _estimate(counts: DataFrame, order: int, max_grams: int) -> pa.Table:
 
     once, twice = (F.count_if(F.col("n") == times) + 1 for times in (1, 2))
     discounts = grams.groupBy(*model, "size").agg((once / (once + 2 * twice)).alias("discount"))
-    totals = grams.groupBy(*model, "context").agg(F.sum("n").alias("total"))
-    kept = grams.where(F.col("n") >= _lowest_kept_count(grams, max_grams))
-    kept = lookup(lookup(kept, totals, [*model, "context"]), discounts, [*model, "size"])
+    contexts = grams.groupBy(*model, "size", "context").agg(
+        F.sum("n").alias("total"), F.count("*").alias("followers")
+    )
+    contexts = lookup(contexts, discounts, [*model, "size"]).drop("size")
     mass = (F.col("n") - F.col("discount")) / F.col("total")
-    return kept.select(*model, "gram", mass.alias("mass")).toArrow()
-
-
-def _lowest_kept_count(grams: DataFrame, max_grams: int) -> int:
-    """The least power of two that at most `max_grams` counts of the final models reach."""
-    levels = grams.where("final").groupBy(F.length(F.bin("n")).alias("digits")).count()
-    sizes = Counter({level["digits"]: level["count"] for level in collect_listing(levels)})
-    digits = 1
-    while sizes.total() > max_grams:
-        del sizes[digits]
-        digits += 1
-    return 1 << digits - 1
+    masses = lookup(grams, contexts, [*model, "context"]).select(
+        *model, F.lit(False).alias("is_context"), mass.cast("float").alias("value"), "gram"
+    )
+    # A context's backoff weight is what its n-grams' masses leave of 1.
+    backoff = F.col("discount") * F.col("followers") / F.col("total")
+    backoffs = contexts.select(*model, F.lit(True), backoff.cast("float"), "context")
+    schema = "final boolean, lang string, is_context boolean, value float, hash bigint"
+    return write_through(masses.union(backoffs).mapInArrow(_hash_grams, schema))
 
 
-def _character_models(entries: pa.Table) -> dict[str, CharacterModel]:
-    """The models by language. A context's backoff weight is what its n-grams' masses leave of 1."""
-    models = {}
-    for lang in sorted(entries["lang"].unique().to_pylist()):
-        own = entries.filter(pc.field("lang") == lang)
-        grams = code_points(own["gram"].to_pylist())
-        hashes, contexts = np.empty((2, grams.rows), np.uint64)
+def _hash_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        grams = code_points(batch["gram"].to_pylist())
+        hashes = np.empty(grams.rows, np.uint64)
         for size in np.unique(grams.sizes):
             rows = np.flatnonzero(grams.sizes == size)
-            matrix = grams.take(rows).values.reshape(-1, size)
-            hashes[rows], contexts[rows] = _hashes(matrix), _hashes(matrix[:, :-1])
+            hashes[rows] = _hashes(grams.take(rows).values.reshape(len(rows), size))
+        yield batch.drop_columns("gram").append_column("hash", pa.array(hashes.view(np.int64)))
+
+
+def _character_models(entries: pa.Table, languages: list[str]) -> dict[str, CharacterModel]:
+    """A model for each of the languages, even one that has none of these entries."""
+
+    def hash_table(rows: pa.Table) -> HashTable:
+        hashes = rows["hash"].to_numpy().view(np.uint64)
         by_hash = np.argsort(hashes)
-        mass = own["mass"].to_numpy()[by_hash]
-        contexts, numbers = np.unique(contexts[by_hash], return_inverse=True)
-        backoff = np.maximum(1 - np.bincount(numbers, mass), np.finfo(float).eps)
-        models[lang] = CharacterModel(
-            HashTable(hashes[by_hash], mass.astype(np.float32)),
-            HashTable(contexts, backoff.astype(np.float32)),
-        )
+        return HashTable(hashes[by_hash], rows["value"].to_numpy()[by_hash])
+
+    models = {}
+    for lang in languages:
+        own = entries.filter(pc.equal(entries["lang"], lang))
+        masses, backoffs = own.filter(pc.invert(own["is_context"])), own.filter(own["is_context"])
+        models[lang] = CharacterModel(hash_table(masses), hash_table(backoffs))
     return models
 
 
@@ -286,12 +368,14 @@ def _excess(bits: np.ndarray, usual: np.ndarray, lengths: np.ndarray) -> np.ndar
     return (bits - usual) / np.sqrt(1 / np.maximum(lengths, 1) + 1 / _SETTLED_LENGTH)
 
 
-def _calibrate(trial: LanguageModel, spare: DataFrame, false_rejections: float) -> dict:
+def _calibrate(
+    trial: LanguageModel | StoredLanguageModel, spare: DataFrame, false_rejections: float
+) -> dict:
     """Each language's mean cost and the excess to allow, from texts that `trial` has not seen.
 
     The texts are fetched as a histogram of rounded costs and lengths, whose size is bounded.
     """
-    found = spare.select("lang", trial.identify(F.col("text")).alias("found"))
+    found = trial.identify_rows(spare).select("row.lang", "found")
     cells = found.groupBy(
         F.when(F.col("found.closest") == F.col("lang"), F.col("lang")).alias("lang"),
         (F.round(F.col("found.bits_per_char") * 64) / 64).alias("bits"),
@@ -302,7 +386,7 @@ def _calibrate(trial: LanguageModel, spare: DataFrame, false_rejections: float)
     langs, bits, lengths, counts = (column.to_numpy() for column in cells.columns)
     usual = {
         lang: float(np.average(bits[own], weights=counts[own]))
-        for lang in trial.models
+        for lang in trial.languages
         if counts[own := langs == lang].sum() >= _MIN_CALIBRATION_TEXTS
     }
     if not usual:

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cutbook.llm import language
 from cutbook.llm.corpus import in_fold, read_table
 from cutbook.llm.language import fit_languages, identify_language
 from tests.llm.texts import ODD_ROWS, documents, prose
-from tests.support import records, table, tuples
+from tests.support import bag, records, table, tuples
 
 
 def kneser_ney(text: str, order: int):
@@ -53,11 +54,34 @@ def test_chances_are_those_of_interpolated_kneser_ney(spark):
     assert found == pytest.approx([*map(kneser_ney(text, 3), grams)], rel=1e-5)
 
 
-def test_a_model_cut_down_to_its_bound_still_gives_out_all_probability(spark):
-    small = fitted_on(spark, prose(1, 400, "abcd"), order=3, max_grams=120)
-    assert 0 < len(small.models["xx"].mass.hashes) <= 120
+def test_a_model_beyond_its_bound_is_whole_and_gives_out_all_probability(spark):
+    text = prose(1, 400, "abcd")
+    grams = [a + b + c for a in "abcd " for b in "abcd " for c in "abcd z"]
+    whole = fitted_on(spark, text, order=3, max_grams=120).fetch()
+    assert len(whole.models["xx"].mass.hashes) > 120
+    (found,) = whole.chances(as_points(grams))
+    assert found == pytest.approx([*map(kneser_ney(text, 3), grams)], rel=1e-5)
     every_letter = as_points([f"ab{chr(point)}" for point in range(1, 2**17 + 1)])
-    assert small.chances(every_letter).sum() == pytest.approx(1, abs=1e-5)
+    assert whole.chances(every_letter).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_a_large_and_a_small_language_fare_alike_stored_and_fetched(
+    spark, monkeypatch, odd_docs, no_docs
+):
+    monkeypatch.setattr(language, "_BLOCK_BYTES", 1 << 14, raising=False)
+    # Both languages are made up for the test.
+    rows = [*(("large", prose(n, 80)) for n in range(400)), ("small", prose(0, 6, "абвгдежик"))]
+    known = table(spark, rows, "lang string, text string")
+    fetched, stored = fit_languages(known), fit_languages(known, max_grams=500)
+    unseen = documents(spark, [(10, prose(900, 40)), (11, prose(901, 40, "абвгдежик"))])
+    found = identify_language(unseen, stored).select("doc_id", "closest")
+    assert dict(tuples(found)) == {10: "large", 11: "small"}
+
+    assert isinstance(stored, language.StoredLanguageModel) and stored.usual_bits
+    assert (stored.usual_bits, stored.max_excess) == (fetched.usual_bits, fetched.max_excess)
+    docs = odd_docs.unionByName(unseen, allowMissingColumns=True)
+    assert bag(identify_language(docs, stored)) == bag(identify_language(docs, fetched))
+    assert identify_language(no_docs, stored).isEmpty()
 
 
 def test_held_out_documents_are_identified_and_seldom_rejected(spark, sample, model):
