@@ -23,6 +23,7 @@ from cutbook.llm.arrays import (
     is_letter,
     offsets_of,
     ranges,
+    sigmoid,
     slices,
     split_words,
     stretches,
@@ -41,6 +42,8 @@ _BLANK_WORDS = 24
 # The penalty on a vector's length, which leaves most vectors at zero.
 _SPARSITY = 5e-6
 _LEARNING_RATE = 0.3
+# So many vectors are updated at a time, which suits the CPU's cache.
+_STEP_ROWS = 1 << 12
 
 
 class _Sparse(NamedTuple):
@@ -57,16 +60,35 @@ class _Sparse(NamedTuple):
     def transposed(self) -> _Sparse:
         return _Sparse(self.columns, self.rows, self.values)
 
-    def where(self, keep: np.ndarray) -> _Sparse:
-        return _Sparse(self.rows[keep], self.columns[keep], self.values[keep])
-
     def times(self, vector: np.ndarray, height: int) -> np.ndarray:
         return np.bincount(self.rows, self.values * vector[self.columns], height)
 
 
+class _Margins(NamedTuple):
+    """What each bucket and the bias add to the difference of the two logits.
+
+    The softmax depends only on that difference. It is linear in the vectors, so they are projected
+    first and averaged afterwards, which takes one number for each.
+    """
+
+    buckets: np.ndarray
+    values: np.ndarray
+    bias: float
+
+    def predict(self, texts: pa.Array) -> np.ndarray:
+        by_bucket = np.zeros(1 << _BUCKET_BITS, np.float32)
+        by_bucket[self.buckets] = self.values
+        shares, words = _word_shares(texts)
+        return self.chances(shares, _subwords(words).times(by_bucket, words.rows), len(texts))
+
+    def chances(self, shares: _Sparse, by_word: np.ndarray, n_texts: int) -> np.ndarray:
+        """The softmax's second output, given the words of each text and the margin of each word."""
+        return np.exp(-np.logaddexp(0, -shares.times(by_word, n_texts) - self.bias))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The vectors of some subword buckets and the softmax layer. Other buckets have zeros."""
+    """The vectors of all subword buckets seen in training, and the softmax layer."""
 
     buckets: np.ndarray
     vectors: np.ndarray
@@ -75,22 +97,17 @@ class ToxicityModel:
 
     def score(self, text: Column) -> Column:
         """The chance that the text has label 1. One without words gets the chance of the bias."""
-        return map_texts(text, lambda texts: pa.array(self.predict(texts)), "double", 1 << 20)
+        margins = self._margins()
+        return map_texts(text, lambda texts: pa.array(margins.predict(texts)), "double", 1 << 20)
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The scores of a batch of texts."""
-        shares, words = _word_shares(texts)
-        return self.chances(shares, _subword_shares(words, self.buckets), len(texts), words.rows)
-
-    def chances(self, texts: _Sparse, words: _Sparse, n_texts: int, n_words: int) -> np.ndarray:
-        """The softmax's second output, given the words of each text and the subwords of each word.
+        return self._margins().predict(texts)
 
-        It depends only on the difference of the two logits. That is linear in the vectors, so they
-        are projected first and averaged afterwards, which takes one number for each.
-        """
-        margins = self.vectors @ (self.layer[1] - self.layer[0])
-        margins = texts.times(words.times(margins, n_words), n_texts) + self.bias[1] - self.bias[0]
-        return np.exp(-np.logaddexp(0, -margins))
+    def _margins(self) -> _Margins:
+        direction = (self.layer[1] - self.layer[0]).astype(np.float32)
+        values = np.einsum("ij,j->i", self.vectors, direction)
+        return _Margins(self.buckets, values, self.bias[1] - self.bias[0])
 
 
 def fit_toxicity(
@@ -99,17 +116,16 @@ def fit_toxicity(
     label: str = "toxic",
     max_documents: int = 20_000,
     max_bytes: int = 32 << 20,
-    max_vectors: int = 4096,
     steps: int = 120,
 ) -> ToxicityModel:
     """Learn from a sample of at most `max_documents` and `max_bytes`; see `labelled_sample`.
 
-    The `max_vectors` subwords that lean most clearly towards label 1 get a vector. Without any
-    document labelled 1, the model finds nothing toxic.
+    Every subword of the sample gets a vector. Without any document labelled 1, the model finds
+    nothing toxic.
     """
     sample = labelled_sample(docs, labels, label, max_documents, max_bytes).toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("text", "ascending")])
-    return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), max_vectors, steps)
+    return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -122,35 +138,43 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.score(F.col("text")) < THRESHOLD)
 
 
-def train(texts: pa.Array, labels: np.ndarray, max_vectors: int, steps: int) -> ToxicityModel:
-    """Fit vectors and layer together by gradient descent on the log loss, from a fixed seed."""
+def train(texts: pa.Array, labels: np.ndarray, steps: int) -> ToxicityModel:
+    """Fit vectors and layer together by gradient descent on the log loss, from a fixed seed.
+
+    Each vector is learned in units of its bucket's `_trust`. Otherwise the many rare subwords would
+    learn the sample by heart before the telling ones have grown. The penalty is on the true length,
+    so a rare subword grows more slowly but costs no more than any other.
+    """
     shares, words = _vocabulary(texts)
-    buckets = _telling_buckets(shares, words, labels, max_vectors)
-    subwords = _Sparse.joined(
-        [_subword_shares(part, buckets, first) for first, part in _in_parts(words)]
-    )
-    shares = shares.where(np.bincount(subwords.rows, minlength=words.rows)[shares.columns] > 0)
+    buckets, parts = _word_buckets(words)
+    trust = _trust(shares, parts, labels, words.rows, len(buckets))
 
     random = np.random.default_rng(0)
     prior = (labels.sum() + 0.1) / (len(labels) + 1)
-    weights = {
-        "vectors": random.normal(0, 0.01, (len(buckets), _DIMENSIONS)),
-        "layer": random.normal(0, 0.2, (2, _DIMENSIONS)),
-        "bias": np.log([1 - prior, prior]),
-    }
-    model, optimiser = ToxicityModel(buckets, **weights), Adam(weights)
+    vectors = 0.01 * random.standard_normal((len(buckets), _DIMENSIONS), np.float32)
+    weights = {"layer": random.normal(0, 0.2, (2, _DIMENSIONS)), "bias": np.log([1 - prior, prior])}
+    model, optimiser = ToxicityModel(buckets, vectors, **weights), Adam(weights)
+    runs = [slice(first, first + _STEP_ROWS) for first in range(0, len(buckets), _STEP_ROWS)]
+    optimisers = [Adam({"vectors": vectors[run]}) for run in runs]
     for step in range(steps):
-        errors = (model.chances(shares, subwords, len(labels), words.rows) - labels) / len(labels)
-        by_word = shares.transposed().times(errors, words.rows)
-        by_bucket = subwords.transposed().times(by_word, len(buckets))
-        lengths = np.sqrt((model.vectors**2).sum(axis=1, keepdims=True) + 0.01)
-        shrinkage = _SPARSITY * model.vectors / lengths
+        margins = model._margins()
+        by_word = _word_means(parts, margins.values * trust)
+        errors = (margins.chances(shares, by_word, len(labels)) - labels) / len(labels)
+        by_word = shares.transposed().times(errors, words.rows).astype(np.float32)
+        for rows, part in parts:
+            by_word[rows] /= part.sizes
+        by_bucket = _bucket_sums(parts, by_word, len(buckets)) * trust
+        direction = (model.layer[1] - model.layer[0]).astype(np.float32)
         gradients = {
-            "vectors": np.outer(by_bucket, model.layer[1] - model.layer[0]) + shrinkage,
-            "layer": np.outer([-1, 1], by_bucket @ model.vectors),
+            "layer": np.outer([-1, 1], np.einsum("i,ij->j", by_bucket, vectors)),
             "bias": np.array([-1, 1]) * errors.sum(),
         }
-        optimiser.step(gradients, _LEARNING_RATE * min(1, 3 * (1 - step / steps)))
+        optimiser.step(gradients, rate := _LEARNING_RATE * min(1, 3 * (1 - step / steps)))
+        for run, own in zip(runs, optimisers, strict=True):
+            lengths = np.sqrt(np.einsum("ij,ij->i", vectors[run], vectors[run]) + 0.01)
+            shrinkage = vectors[run] * (_SPARSITY * trust[run] / lengths)[:, None]
+            own.step({"vectors": np.outer(by_bucket[run], direction) + shrinkage}, rate)
+    vectors *= trust[:, None]
     return model
 
 
@@ -188,18 +212,32 @@ def _subwords(words: Ragged) -> _Sparse:
     return _Sparse(rows, buckets.view(np.int64), 1 / np.bincount(rows)[rows])
 
 
-def _subword_shares(words: Ragged, buckets: np.ndarray, first_row: int = 0) -> _Sparse:
-    """`_subwords` for only the given sorted buckets, which are numbered by their position."""
-    has_vector = np.zeros(1 << _BUCKET_BITS, bool)
-    has_vector[buckets] = True
-    every = _subwords(words)
-    some = every.where(has_vector[every.columns])
-    return _Sparse(some.rows + first_row, np.searchsorted(buckets, some.columns), some.values)
+def _word_buckets(words: Ragged) -> tuple[np.ndarray, list[tuple[slice, Ragged]]]:
+    """All buckets of the words, sorted, and for runs of words each word's positions among them."""
+    seen, parts = np.zeros(1 << _BUCKET_BITS, bool), []
+    for first, end in stretches(words.offsets, 1 << 16):
+        subwords = _subwords(words.take(np.arange(first, end)))
+        seen[subwords.columns] = True
+        columns = subwords.columns[np.argsort(subwords.rows, kind="stable")].astype(np.int32)
+        parts.append((slice(first, end), Ragged.of_sizes(columns, np.bincount(subwords.rows))))
+    positions = np.cumsum(seen, dtype=np.int32)
+    for _, part in parts:
+        part.values[:] = positions[part.values] - 1
+    return np.flatnonzero(seen).astype(np.int32), parts
+
+
+def _word_means(parts: list[tuple[slice, Ragged]], by_bucket: np.ndarray) -> np.ndarray:
+    """For each word, the mean over its subwords."""
+    means = [part.sums(by_bucket.take(part.values)) / part.sizes for _, part in parts]
+    return np.concatenate(means)
 
 
-def _in_parts(words: Ragged) -> list[tuple[int, Ragged]]:
-    bounds = stretches(words.offsets, 1 << 16)
-    return [(first, words.take(np.arange(first, end))) for first, end in bounds]
+def _bucket_sums(parts: list[tuple[slice, Ragged]], by_word: np.ndarray, count: int) -> np.ndarray:
+    """For each of the `count` buckets, the sum over the words that it occurs in."""
+    sums = np.zeros(count, by_word.dtype)
+    for rows, part in parts:
+        np.add.at(sums, part.values, np.repeat(by_word[rows], part.sizes))
+    return sums
 
 
 def _vocabulary(texts: pa.Array) -> tuple[_Sparse, Ragged]:
@@ -216,19 +254,15 @@ def _vocabulary(texts: pa.Array) -> tuple[_Sparse, Ragged]:
     return _Sparse.joined(parts), Ragged(np.frombuffer(b"".join(numbers), "<u4"), offsets_of(sizes))
 
 
-def _telling_buckets(shares: _Sparse, words: Ragged, labels: np.ndarray, count: int) -> np.ndarray:
-    """The sorted buckets whose surplus in texts with label 1 is least likely to be chance."""
-    uses = np.bincount(shares.columns, minlength=words.rows)
-    toxic_uses = np.bincount(shares.columns[(labels == 1)[shares.rows]], minlength=words.rows)
-    totals, toxic = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
-    for first, part in _in_parts(words):
-        subwords = _subwords(part)
-        np.add.at(totals, subwords.columns, uses[first + subwords.rows].astype(np.int32))
-        np.add.at(toxic, subwords.columns, toxic_uses[first + subwords.rows].astype(np.int32))
-    usual = toxic_uses.sum() / max(uses.sum(), 1)
-    buckets = np.flatnonzero(toxic)
-    buckets = buckets[toxic[buckets] > usual * totals[buckets]]
-    total, hits = totals[buckets], toxic[buckets]
-    misses = np.maximum(total - hits, 1e-9)
-    evidence = hits * np.log(hits / total / usual) + misses * np.log(misses / total / (1 - usual))
-    return np.sort(buckets[np.argsort(-evidence, kind="stable")[:count]])
+def _trust(
+    shares: _Sparse, parts: list[tuple[slice, Ragged]], labels: np.ndarray, n_words: int, count: int
+) -> np.ndarray:
+    """Each bucket's chance of truly leaning towards either label, by Schwarz's criterion (1978)."""
+    uses = np.bincount(shares.columns, minlength=n_words)
+    toxic_uses = np.bincount(shares.columns[(labels == 1)[shares.rows]], minlength=n_words)
+    totals, evidence = _bucket_sums(parts, uses, count), np.zeros(count)
+    for own in (toxic_uses, uses - toxic_uses):
+        hits = _bucket_sums(parts, own, count)
+        some, usual = hits > 0, own.sum() / max(uses.sum(), 1)
+        evidence[some] += hits[some] * np.log(hits[some] / totals[some] / usual)
+    return sigmoid(evidence - np.log(max(uses.sum(), 1)) / 2).astype(np.float32)

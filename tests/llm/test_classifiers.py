@@ -69,11 +69,26 @@ def test_an_unseen_misspelling_is_toxic_by_its_subwords():
 
     labels = np.arange(400) % 4 == 0
     texts = [text(n, *["grumblewit"] * int(toxic)) for n, toxic in enumerate(labels)]
-    model = toxicity.train(pa.array(texts), labels.astype(int), max_vectors=256, steps=120)
+    model = toxicity.train(pa.array(texts), labels.astype(int), steps=120)
     unseen = [text(900, "GRUMBLEWITT!"), text(901, "grummblewit"), text(902)]
     assert (model.predict(pa.array(unseen)) >= 0.5).tolist() == [True, True, False]
 
 
+def test_the_rarer_insults_of_a_large_vocabulary_are_learned_too():
+    # The insults are random letters, made up for the test.
+    rng, plain = random.Random(1), words(1, 300)
+    insults = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=10)) for _ in range(300)]
+    common, rare = insults[:200], insults[200:]
+
+    def texts(endings: list[str]) -> pa.Array:
+        return pa.array([" ".join([*rng.sample(plain, 12), ending]) for ending in endings])
+
+    endings = common * 6 + rare * 3 + [""] * 3000
+    model = toxicity.train(texts(endings), np.array([*map(bool, endings)], int), steps=120)
+    assert (model.predict(texts(rare)) >= 0.5).sum() == len(rare)
+    assert (model.predict(texts([""] * 200)) < 0.5).all()
+
+
 @pytest.mark.parametrize(("fit", "score"), MODELS)
 def test_every_odd_row_is_scored_by_its_text_alone(spark, odd_docs, fit, score):
     labels = labelled(spark, [(1, 0), (2, 0), (4, 0), (5, 1), (5, 0), (6, None), (None, 1), (9, 1)])
