@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cutbook.llm.arrays import ranges, stretches, utf8
 from cutbook.llm.batches import whole_groups
 from cutbook.operators.components import component_roots
-from cutbook.operators.joins import lookup
+from cutbook.operators.joins import broadcast_if_small, lookup, shuffled_lookup
 from cutbook.scratch import write_through
 
 # Given the payloads of some members, tells for pairs of their positions whether they match.
@@ -40,11 +40,11 @@ def connect_within_groups(members: DataFrame, matcher: Matcher, block: int) -> D
     group's total weight, or more. The table is read twice.
     """
     roots = components(_links(_blocks_with_pivots(members, block), matcher))
-    crowded = lookup(members.where(F.col("load") > block), roots, ["node"])
+    crowded = shuffled_lookup(members.where(F.col("load") > block), roots, ["node"])
     # From here on a member stands for its component, but is still dealt out by its own number.
     renamed = {"draw": F.xxhash64("node"), "node": F.coalesce("root", "node")}
     crowded = write_through(crowded.withColumns(renamed).drop("root"))
-    divided = write_through(_divided_groups(crowded, block))
+    divided = broadcast_if_small(_divided_groups(crowded, block))
     if divided.isEmpty():
         return roots
     tiles = _remaining_tiles(lookup(crowded, divided, ["group"], "inner"))

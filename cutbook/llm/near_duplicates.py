@@ -9,7 +9,8 @@
 4. Pairs that reach t collisions form neighbourhoods. Only their texts are fetched, and within each
    the pairs are confirmed on their full sets of shingles.
 
-Steps 3 and 4 never list the pairs of a list or neighbourhood; see `linking`.
+Steps 3 and 4 never list the pairs of a list or neighbourhood; see `linking`. Every join is
+shuffled, unless one side has been measured and found small.
 """
 
 import math
@@ -26,7 +27,7 @@ from cutbook.llm.arrays import Ragged, factorize, mix, ranges, slices, split_wor
 from cutbook.llm.batches import map_texts
 from cutbook.llm.corpus import broadcast_keys_if_few, document_key, whole_text, with_key
 from cutbook.llm.linking import connect_within_groups
-from cutbook.operators.joins import lookup
+from cutbook.operators.joins import broadcast_if_small, lookup, shuffled_lookup
 from cutbook.scratch import write_through
 
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -154,7 +155,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     rows = with_key(docs).withColumn("key", F.col("key").cast(kept.schema["key"].dataType))
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
     once = rows.withColumn("copy", copy).where(F.col("copy") == 1)
-    return once.join(kept.distinct(), "key").select("row.*")
+    return once.join(kept.distinct().hint("merge"), "key").select("row.*")
 
 
 def _with_first(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -174,10 +175,11 @@ def _with_first(docs: DataFrame, minhash: MinHash) -> DataFrame:
     neighbours = _neighbours(nearby, sets, texts, minhash.block)
     linked = connect_within_groups(neighbours, minhash.resemble, minhash.block)
 
-    placed = sets.join(linked, "node", "left")
+    placed = sets.join(linked.hint("merge"), "node", "left")
     placed = placed.select("digest", "key", F.coalesce("root", "node").alias("root"))
-    firsts = lookup(placed, placed.groupBy("root").agg(F.min("key").alias("first")), ["root"])
-    found = lookup(rows, firsts.select("digest", "first"), ["digest"])
+    firsts = placed.groupBy("root").agg(F.min("key").alias("first"))
+    firsts = shuffled_lookup(placed, firsts, ["root"])
+    found = shuffled_lookup(rows, firsts.select("digest", "first"), ["digest"])
     return found.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
 
 
@@ -190,12 +192,14 @@ def _prefix_postings(sets: DataFrame, minhash: MinHash) -> DataFrame:
     lists = postings.groupBy("group").count().where(F.col("count") > 1)
     # Lists are ranked by their length and then by coordinate, alike for all documents.
     rank = (F.col("count") * k + F.pmod("group", k)).alias("rank")
-    shared = lookup(postings, lists, ["group"], "inner").select("node", rank).repartition("node")
+    shared = shuffled_lookup(postings, lists, ["group"], "inner")
+    shared = shared.select("node", rank).repartition("node")
     ranked = shared.groupBy("node").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
     prefixes = ranked.where(F.size("ranks") >= needed).select(
         "node", F.slice("ranks", 1, F.size("ranks") - needed + 1).alias("ranks")
     )
-    posted = write_through(prefixes.join(sets.select("node", "signature", "sketch"), "node"))
+    signed = sets.select("node", "signature", "sketch")
+    posted = write_through(prefixes.join(signed.hint("merge"), "node"))
     posted = posted.withColumn("rank", F.explode("ranks"))
     posted = posted.withColumn("coordinate", (F.col("rank") % k).cast("int"))
     return posted.withColumn("value", F.get("signature", "coordinate")).select(
@@ -209,7 +213,7 @@ def _prefix_postings(sets: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _neighbours(nearby: DataFrame, sets: DataFrame, texts: DataFrame, block: int) -> DataFrame:
     """The members of each neighbourhood with their texts."""
-    wanted = broadcast_keys_if_few(nearby.join(sets.select("node", "key"), "node"))
+    wanted = broadcast_keys_if_few(nearby.join(sets.select("node", "key").hint("merge"), "node"))
     members = texts.join(wanted, "key").dropDuplicates(["node"])
     members = write_through(
         members.select(
@@ -219,7 +223,10 @@ def _neighbours(nearby: DataFrame, sets: DataFrame, texts: DataFrame, block: int
             F.col("text").alias("payload"),
         )
     )
-    return lookup(members, members.groupBy("group").agg(F.sum("weight").alias("load")), ["group"])
+    # The exact load matters only for the few neighbourhoods that take more than one block.
+    loads = members.groupBy("group").agg(F.sum("weight").alias("load"))
+    crowded = broadcast_if_small(loads.where(F.col("load") > block))
+    return lookup(members, crowded, ["group"]).fillna({"load": block})
 
 
 def _rows_of(matrix: np.ndarray) -> Ragged:

@@ -41,3 +41,14 @@ def lookup(
     aliases = {key: f"_summary_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(summary.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def shuffled_lookup(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """`lookup` for a summary that grows with the rows. Neither side passes through the driver.
+
+    Before it has measured anything, Spark broadcasts a side whose files are small. That estimate
+    knows nothing of compression, nor of the rows that exploding an array adds.
+    """
+    return lookup(rows, summary.hint("merge"), keys, how)

@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from cutbook.scratch import write_through
 from tests.llm.texts import ODD_ROWS, REPEATED, UNNAMED, prose
-from tests.support import bag, records
+from tests.support import bag, executed_plans, records, unmeasured_broadcasts
 
 # The insult and the benchmark item are made up for the tests.
 INSULT, ITEM, PASSAGE = "grumblewit", prose(8000, 30), prose(8001, 55)
@@ -55,6 +55,15 @@ def test_planted_cases_go_in_their_stage(spark, folder, monkeypatch):
     assert {piece["doc_id"] for piece in pieces} == kept[-1].keys()
 
 
+def test_removing_near_duplicates_broadcasts_only_what_it_has_measured(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    with executed_plans(spark) as plans:
+        kept = records(corpus_pipeline.remove_near_duplicates(spark, docs, folder))
+    assert sorted(row["doc_id"] for row in kept) == [*CLEAN, *TOXIC, 302, 303, 304]
+    assert any("posexplode" in plan for plan in plans)
+    assert unmeasured_broadcasts(plans) == []
+
+
 @pytest.mark.parametrize(
     ("name", "dropped"),
     [

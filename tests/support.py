@@ -1,5 +1,6 @@
 """Helpers to build small tables and to compare results."""
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import contextmanager
@@ -103,6 +104,12 @@ def executed_plans(spark: SparkSession):
     plans += [run.physicalPlanDescription().split("== Initial Plan ==")[0] for run in ran]
 
 
+def unmeasured_broadcasts(plans: Iterable[str]) -> list[str]:
+    """The first source of each broadcast, unless it is a checkpoint, as measured tables are."""
+    source = re.compile(r"BroadcastExchange.*?(\w*Scan \w*)", re.DOTALL)
+    return [scan for plan in plans for scan in source.findall(plan) if scan != "Scan ExistingRDD"]
+
+
 def jobs_started(spark: SparkSession) -> int:
     """How many jobs the session has started so far."""
     return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
