@@ -8,7 +8,7 @@ reduced to their minimum by an aggregate, so a hub is never gathered in one task
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutbook.operators.joins import lookup
+from cutbook.operators.joins import shuffled_lookup
 from cutbook.scratch import iterate
 
 
@@ -27,14 +27,14 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link down to that end's own lowest neighbour."""
     below = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    moved = lookup(links, below, ["root"])
+    moved = shuffled_lookup(links, below, ["root"])
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and all its lower neighbours to the lowest of them."""
     attached = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = lookup(links, _lowest_neighbours(links), ["node"], "inner")
+    joined = shuffled_lookup(links, _lowest_neighbours(links), ["node"], "inner")
     return joined.select(attached.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

@@ -10,7 +10,7 @@ from cutbook.llm import linking, queries
 from cutbook.llm.near_duplicates import MinHash, drop_near_duplicates, near_duplicates
 from tests.llm import brute_force
 from tests.llm.texts import documents, words
-from tests.support import bag, final_plan, settings, tuples
+from tests.support import bag, executed_plans, final_plan, settings, tuples, unmeasured_broadcasts
 
 
 def edited_copies(count: int) -> list[tuple[int, str]]:
@@ -62,6 +62,16 @@ def test_dropping_duplicates_shuffles_the_rows_once(spark):
     assert from_rows_to_result.count("Exchange") == 1
 
 
+def test_neither_postings_nor_links_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(linking, "MAX_TASK_LINKS", 0)
+    docs = edited_copies(60)
+    with executed_plans(spark) as plans:
+        found = tuples(near_duplicates(documents(spark, docs), MinHash(shingle_words=2)))
+    assert sorted(found) == sorted(brute_force.near_duplicates(docs, 2))
+    assert all(any(step in plan for plan in plans) for step in ("posexplode", "lowest"))
+    assert unmeasured_broadcasts(plans) == []
+
+
 def test_an_empty_table(no_docs):
     assert near_duplicates(no_docs).isEmpty()
 
