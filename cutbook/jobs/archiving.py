@@ -18,7 +18,7 @@ def import_raw(warehouse: Warehouse, rows: DataFrame) -> None:
 def archive_old_months(warehouse: Warehouse, keep_months: int = 1) -> list[str]:
     """Archive all but the newest months, and return those archived.
 
-    A Spark job copies them, and one commit then switches them from raw to the archive. A stop
+    Spark copies them, and one commit then switches them from raw to the archive. A stop
     before it changes nothing. Their folders in raw are left for the retention job.
     """
     if keep_months < 1:

@@ -7,7 +7,7 @@ make up the table. Nothing is changed in place or deleted.
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
@@ -107,7 +107,7 @@ class StoredTable:
 
         Notes that depend on what was written can be given as a function.
         """
-        target = self.location / "data" / f"{self._head.number + 1:08d}-{uuid.uuid4().hex}"
+        target = self._new_folder()
         if part is None:
             writer = rows.write
         else:
@@ -117,11 +117,22 @@ class StoredTable:
         else:
             writer.parquet(target.path)
         added = {_WHOLE: target} if part is None else _part_folders(target)
-        parts = {name: kept for name, kept in self._head.parts.items() if name not in replacing}
-        for name, folder in added.items():
-            parts[name] = [*parts.get(name, []), folder.path.removeprefix(f"{self.location.path}/")]
+        parts = self._parts_with(added, replacing)
         self._commit(rows.schema.toDDL(), parts, notes() if callable(notes) else notes)
 
+    def append_by_part(
+        self, rows: DataFrame, part: Column, names: Collection[str], notes: dict | None = None
+    ) -> None:
+        """Add the rows of the named parts, with a job for each part and one commit for all.
+
+        The rows stream into their files, whereas `write` has each task sort all of its rows first.
+        """
+        target = self._new_folder()
+        added = {name: target / f"{_PART_COLUMN}={name}" for name in names}
+        for name, folder in added.items():
+            rows.where(part == name).write.parquet(folder.path)
+        self._commit(rows.schema.toDDL(), self._parts_with(added), notes)
+
     def adopt(self, path: str, parts: Collection[str] = (_WHOLE,)) -> None:
         """Start from existing Parquet data, which is read in place and so must stay there.
 
@@ -148,6 +159,15 @@ class StoredTable:
                 stride //= 2
         return _Commit(**json.loads(self._commit_file(number).read_text())) if number else _Commit()
 
+    def _new_folder(self) -> Location:
+        return self.location / "data" / f"{self._head.number + 1:08d}-{uuid.uuid4().hex}"
+
+    def _parts_with(self, added: Mapping[str, Location], replacing: Collection[str] = ()) -> dict:
+        parts = {name: kept for name, kept in self._head.parts.items() if name not in replacing}
+        for name, folder in added.items():
+            parts[name] = [*parts.get(name, []), folder.path.removeprefix(f"{self.location.path}/")]
+        return parts
+
     def _commit(self, schema: str | None, parts: dict, notes: dict | None) -> None:
         notes = self._head.notes if notes is None else notes
         commit = _Commit(self._head.number + 1, schema, parts, notes)

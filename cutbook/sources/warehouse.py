@@ -17,6 +17,10 @@ from cutbook.sources.stored import StoredTable
 _OPEN, _CLOSED = "open", "closed"
 _KEY = "transaction_id"
 _MONTHLY_SCHEMA = f"{RAW_SCHEMA}, _load_month string"
+# A copy reads its source at most this often.
+_MAX_MONTH_PASSES = 4
+# So many consecutive rows of a load stay together in a shuffle.
+_STRETCH_ROWS = 1 << 16
 
 # The rows of one load that fall into one month: the month and the batch id.
 MonthlyLoad = tuple[str, str]
@@ -52,10 +56,19 @@ class CopiedLoads:
         return self.stored.read()
 
     def copy_from(self, rows: DataFrame, loads: set[MonthlyLoad]) -> None:
-        """Add the rows of these loads, all in one Spark job."""
-        if loads:
-            notes = {"loads": sorted(self.loads() | loads)}
-            self.stored.write(rows.where(is_among(loads)), F.col("_load_month"), notes=notes)
+        """Add the rows of these loads, all in one commit.
+
+        A few months are copied one after the other, which needs no sort. More are written in one
+        pass, after a shuffle that limits what each task has to sort.
+        """
+        if not loads:
+            return
+        notes = {"loads": sorted(self.loads() | loads)}
+        rows, months = rows.where(is_among(loads)), sorted({month for month, _ in loads})
+        if len(months) <= _MAX_MONTH_PASSES:
+            self.stored.append_by_part(rows, F.col("_load_month"), months, notes)
+        else:
+            self.stored.write(_rebalanced(rows), F.col("_load_month"), notes=notes)
 
 
 class RawLayer:
@@ -278,5 +291,11 @@ def _month_of(instant: datetime) -> str:
     return f"{instant.astimezone(UTC):%Y_%m}"
 
 
+def _rebalanced(rows: DataFrame) -> DataFrame:
+    """Raw rows in partitions of the session's advisory size, however large a load is."""
+    stretches = rows.withColumn("_stretch", F.floor(F.col("_row_index") / _STRETCH_ROWS))
+    return stretches.hint("rebalance", "_batch_id", "_stretch").drop("_stretch")
+
+
 def _part_of_version() -> Column:
     return F.when(is_open(), _OPEN).otherwise(_CLOSED)

@@ -22,7 +22,7 @@ from cutbook.sources.landing import Landing
 from cutbook.sources.stored import ConcurrentWrite
 from cutbook.sources.warehouse import Warehouse
 from tests.scenario import CUTS, EVENT_COUNTS, FILES, FIRST, SECOND, THIRD, deliver, raw_rows
-from tests.support import Stopped, bag, failing_commits, tuples
+from tests.support import Stopped, bag, executed_plans, failing_commits, settings, tuples
 
 
 class Site:
@@ -317,3 +317,24 @@ def test_importing_and_archiving_can_be_stopped_and_repeated(spark, tmp_path):
         assert set(warehouse.raw.read().inputFiles()) == kept_files
     assert bag(warehouse.all_rows().select(raw.columns)) == bag(raw)
     assert (warehouse.archive.months(), warehouse.raw.months()) == (["2024_01"], ["2024_02"])
+
+
+@pytest.mark.parametrize(("months", "writes", "sorts"), [(3, 5, 0), (9, 2, 2)])
+def test_copying_months_never_sorts_a_whole_input_split(spark, tmp_path, months, writes, sorts):
+    instants = [f"2023-{month:02d}-15T00:00:00Z" for month in range(1, months + 1)]
+    raw = raw_rows(spark).withColumn("_loaded_at", F.explode(F.lit(instants)))
+    raw = raw.withColumn("_loaded_at", F.col("_loaded_at").cast("timestamp"))
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.create()
+    one_writer_at_a_time = {"spark.sql.maxConcurrentOutputFileWriters": "0"}
+    with settings(spark, one_writer_at_a_time), executed_plans(spark) as plans:
+        archiving.import_raw(warehouse, raw)
+        archived = archiving.archive_old_months(warehouse)
+    copies = [plan for plan in plans if "WriteFiles" in plan]
+    sorting = [plan for plan in copies if "Sort " in plan]
+    assert (len(copies), len(sorting)) == (writes, sorts)
+    assert all("REBALANCE" in plan for plan in sorting)
+    assert archived == [f"2023_{month:02d}" for month in range(1, months)]
+    assert warehouse.raw.months() == [f"2023_{months:02d}"]
+    assert warehouse.archive.stored.unused_folders() == []
+    assert bag(warehouse.all_rows().select(raw.columns)) == bag(raw)
