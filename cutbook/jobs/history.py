@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutbook.jobs.progress import applied_cuts, cuts_after, has_progress, progress
-from cutbook.listings import collect_listing
 from cutbook.operators.rows import with_new_ids
 from cutbook.plans.comparisons import missing_from_cut
 from cutbook.plans.cuts import (
@@ -35,15 +34,16 @@ def outstanding_loads(history: VersionTable, ledger: DataFrame) -> list[Cut]:
     """The finished loads that the history has not taken in, in load order.
 
     An adopted history has no record of its loads yet. It is taken to hold all those up to its
-    newest version, and that is recorded.
+    newest version, and that is recorded with its survey. A rewritten history is surveyed anew.
     """
     loads = list_loads(ledger)
     if not has_progress(history.stored):
-        greatest = history.read().selectExpr("max(valid_from) AS at", "max(version_id) AS last_id")
-        (newest,) = collect_listing(greatest)
-        held = [load for load in loads if newest["at"] and load.at <= newest["at"]]
-        last_id = history.stored.notes().get("last_id", newest["last_id"] or 0)
-        history.annotate(progress(held) | {"last_id": last_id})
+        newest, notes = history.survey()
+        held = [load for load in loads if newest and load.at <= newest]
+        history.annotate(progress(held) | notes)
+    elif history.most_versions() is None:
+        _, notes = history.survey()
+        history.annotate(notes)
     known = {(cut.batch_id, cut.filename) for cut in applied_cuts(history.stored)}
     return [load for load in loads if (load.batch_id, load.filename) not in known]
 
@@ -91,7 +91,7 @@ def rebuild(history: VersionTable, raw: DataFrame) -> None:
     cuts, last_id = list_cuts(raw), history.last_id()
     versions, notes = build_history(raw, cuts, last_id), progress(cuts) | {"last_id": last_id}
     if cuts:
-        history.store_merge(versions, notes, rebuilt=True)
+        history.store_merge(versions, notes | {"most_versions": len(cuts)}, rebuilt=True)
     else:
         history.replace_all(versions, notes)
 
@@ -136,6 +136,9 @@ def _merge(history: VersionTable, raw: DataFrame, cuts: Sequence[Cut], notes: di
         versions = merge_cuts(history.open_buckets(), raw, cuts, last_id, crowded)
     else:
         crowded, versions = [], build_history(raw, cuts, last_id)
+    if history.most_versions() is not None:
+        # A cut adds at most one version to a transaction.
+        notes = notes | {"most_versions": history.most_versions() + len(cuts)}
     history.store_merge(versions, notes | {"last_id": last_id}, crowded)
 
 

@@ -159,6 +159,7 @@ def _build_current_marts(warehouse: Warehouse) -> None:
 
 
 def _build_history_marts(warehouse: Warehouse) -> None:
-    labelled = label_by_transaction(warehouse.history.read(), warehouse.ledger.read())
+    history, ledger = warehouse.history, warehouse.ledger
+    labelled = label_by_transaction(history.read(), ledger.read(), history.most_versions())
     labelled = _publish(warehouse, LABELLED_HISTORY, labelled)
     _publish(warehouse, CHANGE_SUMMARY, marts.change_summary(labelled))

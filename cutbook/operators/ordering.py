@@ -82,16 +82,23 @@ def with_running_totals(
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    columns: Sequence[str],
+    largest_group: int | None = None,
 ) -> DataFrame:
-    """Add the structs `previous` and `next`: `columns` of the adjacent rows, null at the ends."""
+    """Add the structs `previous` and `next`: `columns` of the adjacent rows, null at the ends.
+
+    If the `largest_group` is known to have few rows, the input is scanned only once.
+    """
     values, place = F.struct(*columns), F.struct(*order)
 
     def neighbours(partition: WindowSpec) -> dict[str, Column]:
         window = partition.orderBy(*order)
         return {"previous": F.lag(values).over(window), "next": F.lead(values).over(window)}
 
-    slices = _cut_into_slices(rows, keys, order)
+    slices = _cut_into_slices(rows, keys, order, largest_group=largest_group)
     if slices is None:
         return rows.withColumns(neighbours(Window.partitionBy(*keys)))
 
@@ -145,12 +152,18 @@ class _Slices:
 
 
 def _cut_into_slices(
-    rows: DataFrame, keys: Sequence[str], order: Order, row_count: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    row_count: int | None = None,
+    largest_group: int | None = None,
 ) -> _Slices | None:
     """Split the groups that exceed a slice's share of the rows; None if there is no such group.
 
     The bounds become literals, so a retried task puts every row in the same slice again.
     """
+    if largest_group is not None and largest_group <= MIN_SLICE_ROWS:
+        return None
     tasks, row_count = shuffle_tasks(rows), row_count or rows.count()
     slice_rows = max(MIN_SLICE_ROWS, row_count / min(MAX_SLICES, SLICES_PER_TASK * tasks))
     if row_count <= slice_rows:

@@ -32,3 +32,9 @@ def hot_keys(sample: DataFrame, keys: Sequence[str]) -> list[Row]:
     counts, measured = materialize_measured(sample.groupBy(*keys).count(), measures)
     limit = max(HARMLESS_ROWS * SAMPLE_FRACTION, measured["sampled"] / shuffle_tasks(sample) / 2)
     return counts.where(rows > limit).collect() if measured["largest"] > limit else []
+
+
+def largest_group(sample: DataFrame, keys: Sequence[str]) -> int:
+    """About how many rows the commonest key has in the table that a `key_sample` is from."""
+    commonest = sample.groupBy(*keys).count().orderBy(F.desc("count")).first()
+    return round(commonest["count"] / SAMPLE_FRACTION) if commonest else 0

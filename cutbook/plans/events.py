@@ -15,15 +15,19 @@ from cutbook.plans.cuts import Cut, batch_of, file_of, list_loads, stage_by_tran
 from cutbook.schemas import CORRECTED, DELETED, EVENT_COLUMNS, NEW, VALIDITY_COLUMNS, VERSION_ORDER
 
 
-def with_succession(history: DataFrame, *carried: str) -> DataFrame:
+def with_succession(
+    history: DataFrame, *carried: str, most_versions: int | None = None
+) -> DataFrame:
     """Relate each version to the adjacent versions of its transaction.
 
     `previous` and `next` hold their validity and the `carried` columns. `ends_deleted` marks a
     version that was closed with nothing to take its place at once. `starts_new` marks a first
     version, or one that follows such a deletion.
+
+    Knowing the `most_versions` of any transaction can save the search for an oversized one.
     """
     columns = [*VALIDITY_COLUMNS, *carried]
-    versions = with_neighbours(history, ["transaction_id"], VERSION_ORDER, columns)
+    versions = with_neighbours(history, ["transaction_id"], VERSION_ORDER, columns, most_versions)
     gap_before = F.coalesce(F.col("previous.valid_to") < F.col("valid_from"), F.lit(False))
     gap_after = F.col("next").isNull() | (F.col("next.valid_from") > F.col("valid_to"))
     return versions.withColumns(
@@ -54,15 +58,19 @@ def first_of_each_client(flagged: DataFrame) -> DataFrame:
     return dedupe(flagged, ["id_cliente"], order)
 
 
-def label_by_transaction(history: DataFrame, ledger: DataFrame) -> DataFrame:
+def label_by_transaction(
+    history: DataFrame, ledger: DataFrame, most_versions: int | None = None
+) -> DataFrame:
     """Every version with its event type, plus a tombstone for each deletion.
 
     A tombstone repeats the last values, lasts until the transaction returns, and is put down to
-    the latest load before the deletion. A return counts as new.
+    the latest load before the deletion. A return counts as new. `most_versions` is as for
+    `with_succession`.
     """
     loads, deleted = list_loads(ledger), F.col("is_deleted")
     load_times = [load.at for load in loads]
-    rows = with_copy(with_succession(history), F.col("ends_deleted"), "is_deleted")
+    versions = with_succession(history, most_versions=most_versions)
+    rows = with_copy(versions, F.col("ends_deleted"), "is_deleted")
     on_tombstones = {
         "_source_file": file_of(loads, F.col("load_no")),
         "_batch_id": batch_of(loads, F.col("load_no")),

@@ -8,14 +8,24 @@ from pyspark.sql import functions as F
 
 from cutbook.functions.instants import is_open
 from cutbook.listings import collect_listing, listing_frame
-from cutbook.operators.skew import hot_keys, key_sample, shuffle_tasks
-from cutbook.schemas import HISTORY_SCHEMA, LEDGER_SCHEMA, RAW_SCHEMA, SUSPECT_SCHEMA, TRAIL_SCHEMA
+from cutbook.operators.skew import hot_keys, key_sample, largest_group, shuffle_tasks
+from cutbook.schemas import (
+    HISTORY_SCHEMA,
+    LEDGER_SCHEMA,
+    RAW_SCHEMA,
+    SUSPECT_SCHEMA,
+    TRAIL_SCHEMA,
+    VALIDITY_COLUMNS,
+)
+from cutbook.scratch import materialize
 from cutbook.sources.buckets import Buckets
 from cutbook.sources.files import Location
 from cutbook.sources.stored import StoredTable
 
 _OPEN, _CLOSED = "open", "closed"
 _KEY = "transaction_id"
+# Notes on how the versions are spread, which only a merge keeps true.
+_SPREAD_NOTES = ("buckets", "crowded", "most_versions")
 _MONTHLY_SCHEMA = f"{RAW_SCHEMA}, _load_month string"
 # A copy reads its source at most this often.
 _MAX_MONTH_PASSES = 4
@@ -191,7 +201,26 @@ class VersionTable:
         """Those that a damaged history leaves open too often for one task. No merge adds any."""
         if "crowded" in self.stored.notes():
             return self.stored.notes()["crowded"]
-        return sorted(key[_KEY] for key in hot_keys(key_sample(self.open_versions()), [_KEY]))
+        return _crowded(key_sample(self.open_versions()))
+
+    def most_versions(self) -> int | None:
+        """About how many versions one transaction can have at most; None before a `survey`."""
+        return self.stored.notes().get("most_versions")
+
+    def survey(self) -> tuple[datetime | None, dict]:
+        """From one scan: when the newest version starts, and the notes that merges keep up."""
+        if not self.stored.folders():
+            return None, {"last_id": self.last_id(), "crowded": [], "most_versions": 0}
+        seen, versions = Observation(), self.read().select(_KEY, "version_id", *VALIDITY_COLUMNS)
+        greatest = F.max("valid_from").alias("at"), F.max("version_id").alias("last_id")
+        sample = materialize(key_sample(versions.observe(seen, *greatest)))
+        newest = seen.get["at"]
+        notes = {
+            "last_id": self.stored.notes().get("last_id", seen.get["last_id"] or 0),
+            "crowded": _crowded(sample.where(is_open())),
+            "most_versions": largest_group(sample, [_KEY]),
+        }
+        return newest.astimezone(UTC) if newest else None, notes
 
     def adopt(self, path: str) -> None:
         """Start from an existing history without copying it."""
@@ -233,7 +262,7 @@ class VersionTable:
         self.stored.write(closed.hint("rebalance"), _part_of_version(), [_CLOSED])
 
     def _write_unbucketed(self, versions: DataFrame, replacing: list[str], notes: dict) -> None:
-        kept = {k: v for k, v in self.stored.notes().items() if k not in ("buckets", "crowded")}
+        kept = {k: v for k, v in self.stored.notes().items() if k not in _SPREAD_NOTES}
         self.stored.write(versions, _part_of_version(), replacing, kept | notes)
 
 
@@ -287,6 +316,10 @@ class Warehouse:
         return rows.where(F.col("_batch_id").isin([e["batch_id"] for e in self.ledger.entries()]))
 
 
+def _crowded(open_sample: DataFrame) -> list[str]:
+    return sorted(key[_KEY] for key in hot_keys(open_sample, [_KEY]))
+
+
 def _month_of(instant: datetime) -> str:
     return f"{instant.astimezone(UTC):%Y_%m}"
 

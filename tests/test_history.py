@@ -97,6 +97,18 @@ def test_catching_up_in_portions_and_after_a_failure(spark, raw, staged, stored)
         assert outline(stored.read()) == merged_one_by_one(staged, CUTS[:2] + CUTS[3:])
 
 
+@pytest.mark.parametrize("copies", [0, 2, 30_000])
+def test_an_adopted_history_may_be_empty_or_hold_nulls_and_repeats(spark, tmp_path, stored, copies):
+    # A damaged history, made up for the test: one version without values, open again and again.
+    at, batch_id, filename = CUTS[1]
+    version = (7, "t", "C1", *[None] * 7, "h", filename, batch_id, at, at, None)
+    table(spark, [version] * copies, HISTORY_SCHEMA).write.parquet(str(tmp_path / "export"))
+    stored.adopt(str(tmp_path / "export"))
+    outstanding = history.outstanding_loads(stored, ledger_of(spark, CUTS))
+    assert (outstanding, stored.last_id()) == ((CUTS[2:], 7) if copies else (CUTS, 0))
+    assert stored.crowded_transactions() == (["t"] if copies > 2 else [])
+
+
 def test_merging_the_latest_cut_again_changes_nothing(raw, staged, stored):
     history.rebuild(stored, rows_of(raw, CUTS[:2]))
     for _ in range(2):

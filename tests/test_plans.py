@@ -5,12 +5,14 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from cutbook.jobs.history import merge_loads
+from cutbook.jobs.history import catch_up, merge_loads
+from cutbook.jobs.publishing import publish_marts
 from cutbook.plans.comparisons import deletion_guard
 from cutbook.plans.cuts import held_loads, list_cuts
+from cutbook.plans.events import label_by_transaction
 from cutbook.plans.history import build_history
 from cutbook.queries import feed, lookups, marts, money, quality, runs
-from cutbook.schemas import RAW_SCHEMA
+from cutbook.schemas import LABELLED_HISTORY, RAW_SCHEMA
 from cutbook.sources import tables
 from cutbook.sources.warehouse import VersionTable
 from tests.scenario import CUTS, raw_rows
@@ -125,6 +127,33 @@ def test_a_daily_run_over_three_files_starts_few_jobs(spark, sample):
     assert jobs_started(spark) - before <= 40
 
 
+def test_a_daily_run_reads_an_adopted_history_once_to_survey_merge_and_label_it(spark, sample):
+    with executed_plans(spark) as plans:
+        runs.daily_run(spark, sample)
+    lines = [line for plan in plans for line in plan.splitlines()]
+    assert sum("FileScan" in line and tables.HISTORY in line for line in lines) == 3
+
+
+def test_a_transaction_with_very_many_closed_versions_is_still_labelled_in_slices(spark):
+    raw, warehouse = raw_rows(spark), tables.empty_warehouse(spark)
+    history, ledger = warehouse.history, warehouse.ledger.read()
+    catch_up(history, raw, ledger)
+    merge_loads(history, raw, CUTS[:2], CUTS[:2])
+    assert history.most_versions() == 2
+
+    ids = F.explode(F.sequence(F.lit(1000), F.lit(30_999)))
+    copies = history.read().where("amount = 40").withColumn("version_id", ids)
+    history.replace_all(history.read().union(copies))
+    catch_up(history, raw, ledger)
+    merge_loads(history, raw, CUTS[2:], CUTS[2:])
+    assert history.most_versions() > 20_000 and history.crowded_transactions() == []
+    with executed_plans(spark) as plans:
+        publish_marts(warehouse, "sliced_marts")
+    assert any("_slice" in plan for plan in plans)
+    expected = label_by_transaction(history.read(), ledger)
+    assert bag(warehouse.mart(LABELLED_HISTORY).read()) == bag(expected)
+
+
 def test_a_diff_reads_only_its_two_cuts_and_joins_them_in_place(spark, sample):
     plan = final_plan(feed.diff_latest_cuts(spark, sample))
     assert plan.count("EqualTo(_batch_id,") == plan.count(SHUFFLE) == 2
