@@ -1,27 +1,55 @@
 """The data checks that end every run."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from cutbook.jobs.progress import applied_cuts, progress
+from cutbook.operators.checks import is_suspect
 from cutbook.plans import quality
 from cutbook.plans.cuts import Cut, list_loads, rows_of
 from cutbook.schemas import CURRENT, LABELLED_HISTORY
 from cutbook.sources.warehouse import Warehouse, is_among
 
 
-def check_warehouse(warehouse: Warehouse) -> DataFrame:
+class MartInspection:
+    """Tries the checks' conditions on the rows of the marts while one run writes them."""
+
+    def __init__(self):
+        self._written: dict[str, Observation] = {}
+
+    def observe(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows of the current or the history mart, whose write will count the suspect ones."""
+        rules = {CURRENT: quality.current_checks(), LABELLED_HISTORY: quality.history_checks()}
+        suspects = F.count_if(is_suspect(rules[name])).alias("suspects")
+        self._written[name] = Observation()
+        return rows.observe(self._written[name], suspects)
+
+    def sound_marts(self) -> set[str]:
+        """The marts without any suspect row. Their writes must have ended."""
+        return {name for name, written in self._written.items() if written.get["suspects"] == 0}
+
+
+def check_warehouse(warehouse: Warehouse, sound_marts: Collection[str] = ()) -> DataFrame:
     """Check staging and the published marts; raises ChecksFailed on an error.
 
     Staging spans all loads in raw, but a load never changes. Each is therefore staged only once,
-    its suspect rows are kept, and the checks count those.
+    its suspect rows are kept, and the checks count those. The `sound_marts` are known to have no
+    suspect row, and are not read again.
     """
+
+    def rows_to_check(name: str) -> DataFrame:
+        rows = warehouse.mart(name).read()
+        return rows.limit(0) if name in sound_marts else rows
+
     loads = list_loads(warehouse.ledger.read())
     _note_suspects(warehouse, loads)
     still_in_raw = ~is_among(warehouse.archive.loads())
     return quality.check_layers(
         rows_of(warehouse.suspects.read(), loads).where(still_in_raw),
-        warehouse.mart(CURRENT).read(),
-        warehouse.mart(LABELLED_HISTORY).read(),
+        rows_to_check(CURRENT),
+        rows_to_check(LABELLED_HISTORY),
     )
 
 

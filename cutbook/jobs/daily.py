@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from cutbook.jobs import publishing
-from cutbook.jobs.checking import check_warehouse
+from cutbook.jobs.checking import MartInspection, check_warehouse
 from cutbook.jobs.history import merge_guarded, merge_loads, outstanding_loads
 from cutbook.jobs.loading import Clock, load_file, wall_clock
 from cutbook.plans.cuts import Cut, usable_loads
@@ -37,8 +37,9 @@ def run_daily(
         log.warning("no new cut files in %s", landing.location.path)
     ingest(landing, warehouse, pending, clock, max_missing_percent)
     publishing.publish_staging(warehouse.loaded_rows())
-    publishing.publish_marts(warehouse, namespace)
-    return check_warehouse(warehouse)
+    inspection = MartInspection()
+    publishing.publish_marts(warehouse, namespace, inspection.observe)
+    return check_warehouse(warehouse, inspection.sound_marts())
 
 
 def ingest(

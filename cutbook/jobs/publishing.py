@@ -1,5 +1,6 @@
 """Publish staging and the marts under names that SQL users can query."""
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
@@ -37,6 +38,9 @@ MARTS = {
     CHANGE_SUMMARY: "event_count",
 }
 
+# Given a mart's name and the rows about to be written, returns them with an observation attached.
+Observer = Callable[[str, DataFrame], DataFrame]
+
 
 def publish_staging(raw: DataFrame) -> DataFrame:
     """Define the session's staging view over these raw rows, and return it."""
@@ -45,16 +49,19 @@ def publish_staging(raw: DataFrame) -> DataFrame:
     return staged
 
 
-def publish_marts(warehouse: Warehouse, namespace: str = NAMESPACE) -> None:
+def publish_marts(
+    warehouse: Warehouse, namespace: str = NAMESPACE, observer: Observer | None = None
+) -> None:
     """Rebuild the four marts from the stored history. Readers see each old or new, never half.
 
     The marts on the present and those on the past do not depend on each other, so their jobs are
-    submitted together.
+    submitted together. An `observer` sees the rows of the current and of the history mart.
     """
     steps = (_build_current_marts, _build_history_marts)
-    in_session = inheritable_thread_target(warehouse.spark)
+    # Threads that share a wrapper share their properties, and Spark then mixes up their queries.
+    targets = [inheritable_thread_target(warehouse.spark)(step) for step in steps]
     with ThreadPoolExecutor() as pool:
-        builds = [pool.submit(in_session(step), warehouse) for step in steps]
+        builds = [pool.submit(target, warehouse, observer) for target in targets]
     for build in builds:
         build.result()
     register_marts(warehouse, namespace)
@@ -111,11 +118,11 @@ def export_by_date(live: DataFrame, path: str) -> DataFrame:
     return live.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def publish_current(warehouse: Warehouse) -> DataFrame:
+def publish_current(warehouse: Warehouse, observer: Observer | None = None) -> DataFrame:
     """Rebuild the current mart alone, and return it as published."""
     live = marts.current_transactions(warehouse.history.open_versions(), "_source_file")
     # Sorted by client, so that Parquet statistics let a lookup skip most of each file.
-    return _publish(warehouse, CURRENT, live.sortWithinPartitions("id_cliente"))
+    return _publish(warehouse, CURRENT, live.sortWithinPartitions("id_cliente"), observer)
 
 
 def publish_client_history(warehouse: Warehouse, history: DataFrame) -> DataFrame:
@@ -148,18 +155,21 @@ def fund_pivot_cells(warehouse: Warehouse) -> DataFrame:
     return pivots.cells(wide.read(), wide.notes()["legend"])
 
 
-def _publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+def _publish(
+    warehouse: Warehouse, name: str, rows: DataFrame, observer: Observer | None = None
+) -> DataFrame:
     mart = warehouse.mart(name)
-    mart.replace(rows)
+    mart.replace(observer(name, rows) if observer else rows)
     return mart.read()
 
 
-def _build_current_marts(warehouse: Warehouse) -> None:
-    _publish(warehouse, PRODUCT_SUMMARY, marts.ranked_product_summary(publish_current(warehouse)))
+def _build_current_marts(warehouse: Warehouse, observer: Observer | None) -> None:
+    current = publish_current(warehouse, observer)
+    _publish(warehouse, PRODUCT_SUMMARY, marts.ranked_product_summary(current))
 
 
-def _build_history_marts(warehouse: Warehouse) -> None:
+def _build_history_marts(warehouse: Warehouse, observer: Observer | None) -> None:
     history, ledger = warehouse.history, warehouse.ledger
     labelled = label_by_transaction(history.read(), ledger.read(), history.most_versions())
-    labelled = _publish(warehouse, LABELLED_HISTORY, labelled)
+    labelled = _publish(warehouse, LABELLED_HISTORY, labelled, observer)
     _publish(warehouse, CHANGE_SUMMARY, marts.change_summary(labelled))

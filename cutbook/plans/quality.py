@@ -49,6 +49,19 @@ def staging_checks() -> list[checks.Check]:
     ]
 
 
+def current_checks() -> list[checks.Check]:
+    """What is expected of the current state."""
+    return [checks.not_null("id_cliente")]
+
+
+def history_checks() -> list[checks.Check]:
+    """What is expected of the labelled history."""
+    return [
+        checks.not_null("id_cliente"),
+        checks.accepted_values("event_type", [NEW, CORRECTED, DELETED]),
+    ]
+
+
 def staged_suspects(raw: DataFrame) -> DataFrame:
     """All that the checks need to see of staging, from one pass over the columns that they use."""
     return stage(raw).where(checks.is_suspect(staging_checks()))
@@ -56,14 +69,7 @@ def staged_suspects(raw: DataFrame) -> DataFrame:
 
 def check_layers(staged: DataFrame, current: DataFrame, labelled: DataFrame) -> DataFrame:
     """Run the standard checks and return their report; raises ChecksFailed on an error."""
-    suite = {
-        "staging": staging_checks(),
-        "current": [checks.not_null("id_cliente")],
-        "history": [
-            checks.not_null("id_cliente"),
-            checks.accepted_values("event_type", [NEW, CORRECTED, DELETED]),
-        ],
-    }
+    suite = {"staging": staging_checks(), "current": current_checks(), "history": history_checks()}
     layers = {"staging": staged, "current": current, "history": labelled}
     return checks.enforce(checks.evaluate(layers, suite))
 

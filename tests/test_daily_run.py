@@ -16,6 +16,7 @@ from cutbook.jobs.maintenance import NotApplicable, discard, unused_folders
 from cutbook.operators import checks
 from cutbook.plans import quality
 from cutbook.plans.flows import net_flow_report
+from cutbook.plans.history import build_history
 from cutbook.queries import feed, lookups, runs
 from cutbook.sources.footers import UnreadableFile
 from cutbook.sources.landing import Landing
@@ -202,6 +203,31 @@ def test_a_check_that_changes_under_its_name_examines_old_loads_anew(spark, tmp_
         assert failures(checking.check_warehouse(site.warehouse)) == {"large": expected}
 
 
+@pytest.mark.parametrize(
+    ("amount", "errors"),
+    [(100, {"current": 2, "history": 2}), (40, {"history": 2})],
+    ids=["stays open", "is closed"],
+)
+def test_repeated_versions_without_a_client_fail_the_run(spark, tmp_path, amount, errors):
+    # A damaged history, made up for the test: one version twice, and without its client.
+    version = build_history(raw_rows(spark), CUTS[:1]).where(F.col("amount") == amount)
+    damaged = version.union(version).withColumn("id_cliente", F.lit(None).cast("string"))
+    damaged.write.parquet(str(tmp_path / "export"))
+    site = Site(spark, tmp_path, SECOND)
+    site.warehouse.history.adopt(str(tmp_path / "export"))
+    with pytest.raises(checks.ChecksFailed) as in_run:
+        site.run()
+    with pytest.raises(checks.ChecksFailed) as from_stored:
+        checking.check_warehouse(site.warehouse)
+    report = in_run.value.report
+    assert dict(tuples(report.where("status = 'error'").select("layer", "failures"))) == errors
+    assert bag(report) == bag(from_stored.value.report)
+
+
+def test_empty_marts_pass_every_check(spark, tmp_path):
+    assert bag(Site(spark, tmp_path).run().select("failures", "status")) == {(0, checks.PASS): 8}
+
+
 def test_unused_columns_that_spark_cannot_infer_are_reported_and_stop_nothing(spark, tmp_path):
     site = Site(spark, tmp_path, FIRST, SECOND)
     extras = {

@@ -12,7 +12,7 @@ from cutbook.plans.cuts import held_loads, list_cuts
 from cutbook.plans.events import label_by_transaction
 from cutbook.plans.history import build_history
 from cutbook.queries import feed, lookups, marts, money, quality, runs
-from cutbook.schemas import LABELLED_HISTORY, RAW_SCHEMA
+from cutbook.schemas import CURRENT, LABELLED_HISTORY, RAW_SCHEMA
 from cutbook.sources import tables
 from cutbook.sources.warehouse import VersionTable
 from tests.scenario import CUTS, raw_rows
@@ -134,6 +134,14 @@ def test_a_daily_run_reads_an_adopted_history_once_to_survey_merge_and_label_it(
     assert sum("FileScan" in line and tables.HISTORY in line for line in lines) == 3
 
 
+def test_a_daily_run_reads_a_sound_mart_for_its_summary_and_not_for_the_checks(spark, sample):
+    with executed_plans(spark) as plans:
+        runs.daily_run(spark, sample)
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    for mart in (CURRENT, LABELLED_HISTORY):
+        assert sum(f"/marts/{mart}/" in scan for scan in scans) == 1
+
+
 def test_a_transaction_with_very_many_closed_versions_is_still_labelled_in_slices(spark):
     raw, warehouse = raw_rows(spark), tables.empty_warehouse(spark)
     history, ledger = warehouse.history, warehouse.ledger.read()
