@@ -10,11 +10,11 @@ from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from itertools import dropwhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cutbook.listings import collect_listing
+from cutbook.listings import MAX_LISTING_ROWS, collect_listing
 from cutbook.schemas import RAW_SCHEMA
 from cutbook.sources.stored import StoredTable
 from cutbook.streaming.runner import StreamedTable
@@ -59,8 +59,21 @@ def counted_by(ledger: Callable[[], DataFrame]) -> Completeness:
     return complete
 
 
-def load_sizes(rows: DataFrame) -> Counter:
-    """The number of rows of each load."""
+def counting_loads(rows: DataFrame, counted: Observation) -> DataFrame:
+    """The same rows, which the next job over them also counts for `load_sizes`."""
+    # Despite its name, the aggregate counts exactly while it has room for every load.
+    room = F.lit(MAX_LISTING_ROWS)
+    sizes = F.call_function("approx_top_k", F.col("_batch_id"), room, room)
+    return rows.observe(counted, sizes.alias("sizes"), F.count("*").alias("total"))
+
+
+def load_sizes(rows: DataFrame | Observation) -> Counter:
+    """The number of rows of each load. An observation of `counting_loads` spares the scan."""
+    if isinstance(rows, Observation):
+        sizes = Counter(dict(rows.get["sizes"]))
+        if sizes.total() != rows.get["total"]:
+            raise ValueError(f"the rows belong to over {MAX_LISTING_ROWS} loads")
+        return sizes
     counts = collect_listing(rows.groupBy("_batch_id").count())
     return Counter({load["_batch_id"]: load["count"] for load in counts})
 

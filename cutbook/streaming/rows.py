@@ -2,13 +2,13 @@
 
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql.streaming import StreamingQuery
 
 from cutbook.plans.quality import daily_faults
 from cutbook.plans.staging import identify, keep_last_per_load
 from cutbook.schemas import STAGED_SCHEMA
-from cutbook.streaming.loads import load_sizes, part_of_load, parts_of
+from cutbook.streaming.loads import counting_loads, load_sizes, part_of_load, parts_of
 from cutbook.streaming.runner import StreamedTable, start
 
 
@@ -25,7 +25,10 @@ class StagedTable(StreamedTable):
         return settled.unionByName(keep_last_per_load(table.read(parts_of(added_to))))
 
     def take_in(self, arrival: DataFrame, batch_no: int) -> None:
-        """Append the arrival, and rewrite each load that has doubled since it was last rewritten.
+        """Append the arrival, and rewrite each load that earlier arrivals have doubled.
+
+        The arrival is read once, as the write itself counts it. A load's largest write is noted as
+        `settled` and the others as `added`, and it is rewritten once these outweigh that one.
 
         So a load is written at most three times over, however many arrivals bring it. The stored
         rows keep their place in the file, so the last duplicate wins whenever it comes.
@@ -33,13 +36,21 @@ class StagedTable(StreamedTable):
         notes = self.table.notes()
         if batch_no <= notes.get("batch_no", -1):
             return
-        settled = Counter(notes.get("settled", {}))
-        added = Counter(notes.get("added", {})) + load_sizes(arrival)
-        due = Counter({load: rows for load, rows in added.items() if rows > settled[load]})
-        stored = self.table.read(parts_of(due))
+        settled, added = Counter(notes.get("settled", {})), Counter(notes.get("added", {}))
+        due = [load for load in added if added[load] > settled[load]]
+        for load in due:
+            del settled[load], added[load]
+        stored, written = self.table.read(parts_of(due)), Observation()
         rows = keep_last_per_load(stored.unionByName(identify(arrival).select(*stored.columns)))
-        notes = {"batch_no": batch_no, "settled": {**settled + due}, "added": {**added - due}}
-        self.table.write(rows, part_of_load(), parts_of(due), notes)
+
+        def with_sizes() -> dict:
+            sizes = load_sizes(written)
+            if None in sizes:
+                raise ValueError("rows without a _batch_id belong to no load")
+            largest, others = settled | sizes, added + (settled & sizes)
+            return {"batch_no": batch_no, "settled": {**largest}, "added": {**others}}
+
+        self.table.write(counting_loads(rows, written), part_of_load(), parts_of(due), with_sizes)
 
 
 class FaultMonitor(StreamedTable):

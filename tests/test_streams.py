@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cutbook.jobs.loading import night_after
 from cutbook.plans.cuts import list_cuts, rows_of
@@ -15,7 +16,7 @@ from cutbook.plans.flows import net_flow
 from cutbook.plans.history import build_history
 from cutbook.plans.quality import daily_faults
 from cutbook.plans.staging import stage
-from cutbook.schemas import LEDGER_SCHEMA
+from cutbook.schemas import CUT_COLUMNS, LEDGER_SCHEMA
 from cutbook.sources import tables
 from cutbook.sources.landing import Landing
 from cutbook.sources.warehouse import Warehouse
@@ -25,7 +26,7 @@ from cutbook.streaming.loads import LoadOverrun, counted_by, whole_loads
 from cutbook.streaming.rows import FaultMonitor, StagedTable
 from cutbook.streaming.runner import raw_stream
 from tests.scenario import CUTS, EVENT_COUNTS, FILES, FIRST, SECOND, THIRD, deliver, raw_rows
-from tests.support import bag, failing_commits, table, tuples
+from tests.support import bag, failing_commits, final_plan, table, tuples
 
 WholeLoadFeed = partial(ChangeFeed, complete=whole_loads)
 WholeLoadDashboard = partial(NetFlowDashboard, complete=whole_loads)
@@ -127,6 +128,39 @@ def test_a_load_in_twenty_arrivals_is_written_only_a_few_times_over(spark, sampl
     assert bag(staged.read()) == bag(stage(load).select(staged.read().columns))
 
 
+def test_staging_reads_each_arrival_once(spark, tmp_path):
+    feed, raw = Feed(spark, tmp_path, StagedTable), raw_rows(spark)
+    for arrival in (raw.where("_row_index < 2"), raw.where("_row_index >= 2")):
+        feed.send(arrival)
+        query = feed.table.follow(raw_stream(spark, str(feed.source)))
+        query.awaitTermination()
+        assert sum(batch.numInputRows for batch in query.recentProgress) == arrival.count()
+
+
+def test_staging_takes_empty_unusable_and_repeated_arrivals(spark, tmp_path):
+    staged, raw = StagedTable(spark, str(tmp_path)), raw_rows(spark)
+    no_text = F.lit(None).cast("string")
+    bare = raw.withColumns(dict.fromkeys(CUT_COLUMNS[1:], no_text))
+    arrivals = [raw.limit(0), raw.withColumn("id_cliente", no_text), raw, bare, raw, raw.limit(0)]
+    so_far = raw.limit(0)
+    for number, arrival in enumerate(arrivals):
+        staged.take_in(arrival, number)
+        so_far = so_far.union(arrival)
+        assert bag(staged.read()) == bag(stage(so_far).select(staged.read().columns))
+    # The repeat doubled every load, so the last arrival has rewritten them all.
+    assert "Exchange" not in final_plan(staged.read())
+
+
+def test_staging_refuses_rows_that_it_cannot_put_down_to_a_load(spark, tmp_path, monkeypatch):
+    staged, raw = StagedTable(spark, str(tmp_path)), raw_rows(spark)
+    with pytest.raises(ValueError, match="_batch_id"):
+        staged.take_in(raw.replace(CUTS[0].batch_id, None, "_batch_id"), 0)
+    monkeypatch.setattr("cutbook.streaming.loads.MAX_LISTING_ROWS", len(CUTS) - 1)
+    with pytest.raises(ValueError, match="over 2 loads"):
+        staged.take_in(raw, 0)
+    assert staged.table.reopened().notes() == {}
+
+
 def test_fault_counts_can_be_read_while_the_stream_runs(spark, tmp_path):
     feed = Feed(spark, tmp_path, FaultMonitor)
     reader = feed.table
