history_incremental: shuffle only what cannot be derived

Symptom: Extending the audit trail shuffled about seven times the size of its input.
Evidence: At ten times sf0.1 one exchange carried 316 of the 317 MB. Each of its 2,506,716 rows held a hex id, which does not compress, and a file name and batch id that were overwritten afterwards.
Fix: Cut rows are dealt by their id but travel without it and are hashed on arrival, and only stored rows carry their lineage along. History rebuilds and merges of several cuts use the same staging and send no id either.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 791 -> 816 s, shuffle 3.18 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 256 -> 306 MB; at 6 GB of input CPU 2829 -> 2639 s, shuffle 19.06 -> 11.55 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 5.41 GB, longest task 50 -> 28 s, peak JVM execution memory of a task 373 -> 306 MB; with hot keys, at 1 GB of input CPU 829 -> 921 s, shuffle 3.12 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.06 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 327 -> 419 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
-from cutbook.functions.hashing import packed, row_hash
+from cutbook.functions.hashing import packed, row_hash, transaction_id
 from cutbook.functions.literals import array_literal
 from cutbook.listings import collect_listing, listing_frame
 from cutbook.operators.skew import hot_keys, key_sample
@@ -108,14 +108,15 @@ def stage_by_transaction(
     """The staged rows of these cuts with `cut_no`, for jobs that follow whole rows through them.
 
     One shuffle by transaction serves both steps. `earlier` adds cleaned rows from before the first
-    cut, with a `cut_no` below 1.
+    cut, with a `cut_no` below 1. They keep the ids that they have.
     """
-    rows = _identify_thinned(raw, cuts)
+    # Hashes do not compress, so the rows travel without them and are hashed on arrival.
+    rows, key = _identify_thinned(raw, cuts).drop("transaction_id"), transaction_id()
     if earlier is not None:
         rows = rows.unionByName(earlier, allowMissingColumns=True)
-    # Hashes do not compress, so `row_hash` is worked out only after the shuffle.
-    sent = rows.drop("row_hash").repartition("transaction_id")
-    return keep_last(sent, "cut_no").withColumn("row_hash", row_hash())
+        key = F.coalesce("transaction_id", key)
+    arrived = rows.drop("row_hash").repartition(key).withColumn("transaction_id", key)
+    return keep_last(arrived, "cut_no").withColumn("row_hash", row_hash())
 
 
 def time_of(cuts: Sequence[Cut], cut_no: Column) -> Column:

@@ -105,7 +105,10 @@ def extend_trail(open_rows: DataFrame, raw: DataFrame, cuts: Sequence[Cut]) -> D
     """
     cut, end, deleted = F.col("cut_no"), F.col("end_cut"), F.col("is_tombstone")
     stored = open_rows.withColumn("cut_no", F.when(F.col("is_deleted"), -1).otherwise(0))
-    rows = stage_by_transaction(raw, cuts, earlier=stored)
+    # An added row gets its lineage from the list of cuts, so only stored rows shuffle theirs.
+    lineage = {"_source_file": "stored_file", "_batch_id": "stored_batch_id"}
+    rows = stage_by_transaction(raw, cuts, earlier=stored.withColumnsRenamed(lineage))
+    rows = rows.withColumns({name: F.col(alias) for name, alias in lineage.items()})
     by_cut = Window.partitionBy("transaction_id").orderBy(cut)
     runs = version_runs(rows, "transaction_id", "row_hash").withColumns(
         {

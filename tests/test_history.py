@@ -11,7 +11,7 @@ from cutbook.jobs import history
 from cutbook.jobs.progress import CutOutOfOrder
 from cutbook.plans.comparisons import preview_merge
 from cutbook.plans.cuts import Cut, rows_of
-from cutbook.plans.events import label_by_transaction
+from cutbook.plans.events import extend_trail, label_by_transaction
 from cutbook.plans.history import build_history, merge_cuts
 from cutbook.plans.staging import stage
 from cutbook.schemas import EVENT_COLUMNS, HISTORY_SCHEMA, LEDGER_SCHEMA, RAW_SCHEMA, TRAIL_SCHEMA
@@ -184,6 +184,38 @@ def test_the_trail_kept_in_steps_equals_the_labelled_history(spark, raw, tmp_pat
     assert bag(trail.read().select(*EVENT_COLUMNS)) == bag(labelled.select(*EVENT_COLUMNS))
 
 
+def test_the_trail_follows_ids_through_nulls_repeats_and_values_that_hash_alike(spark, tmp_path):
+    # Made up for the test: a product "~" gives the same id as none at all.
+    deliveries = [
+        [("C1", None, "1"), ("C1", "~", "2"), (None, None, "3")],
+        [("C1", None, "2"), ("C2", None, None), ("C2", None, None)],
+        [(" ", None, None)],
+        [("C2", "~", None)],
+    ]
+    rows = [
+        (index, client, None, product, amount, *[None] * 4, cut.filename, cut.batch_id, cut.at)
+        for cut, movements in zip(CUTS[:4], deliveries, strict=True)
+        for index, (client, product, amount) in enumerate(movements)
+    ]
+    raw, trail = table(spark, rows, RAW_SCHEMA), VersionTable(spark, str(tmp_path), TRAIL_SCHEMA)
+    for count in (0, 1, 4):
+        history.update_trail(trail, rows_of(raw, CUTS[:count]))
+    shown = ("id_cliente", "product", "amount", "event_type", "_source_file", "_batch_id")
+    assert bag(trail.read().select(*shown, "valid_to")) == {
+        ("C1", "~", 2, "new", "file-1", "batch-1", CUTS[3].at): 1,
+        ("C1", "~", 2, "deleted", "file-4", "batch-4", None): 1,
+        ("C2", None, None, "new", "file-2", "batch-2", None): 1,
+    }
+
+
+def test_a_stored_row_of_the_trail_keeps_an_id_that_its_values_do_not_give(spark, raw):
+    # A damaged trail, made up for the test.
+    row = ("t", "C1", *[None] * 7, "file-0", "batch-0", START, None, False, "new")
+    extended = extend_trail(table(spark, [row], TRAIL_SCHEMA), raw, CUTS[:1])
+    events = extended.where("transaction_id = 't'").select("_batch_id", "event_type")
+    assert sorted(tuples(events)) == [("batch-0", "new"), ("batch-1", "deleted")]
+
+
 def test_the_trail_refuses_a_cut_from_the_past(spark, raw, tmp_path):
     trail = VersionTable(spark, str(tmp_path), TRAIL_SCHEMA)
     history.update_trail(trail, rows_of(raw, CUTS[1:2]))

@@ -1,14 +1,15 @@
 """The shape of the plans on which the cost of a large run depends."""
 
+import re
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from cutbook.jobs.history import catch_up, merge_loads
+from cutbook.jobs.history import catch_up, merge_loads, update_trail
 from cutbook.jobs.publishing import publish_marts
 from cutbook.plans.comparisons import deletion_guard
-from cutbook.plans.cuts import held_loads, list_cuts
+from cutbook.plans.cuts import held_loads, list_cuts, rows_of
 from cutbook.plans.events import label_by_transaction
 from cutbook.plans.history import build_history
 from cutbook.queries import feed, lookups, marts, money, quality, runs
@@ -69,6 +70,29 @@ def test_a_rebuild_shuffles_once_unless_copies_must_be_thinned_out_first(spark):
     assert bag(usual) == bag(guarded)
 
 
+def test_the_trail_shuffles_its_cuts_once_and_without_their_ids_or_lineage(spark, sample):
+    raw, trail = tables.raw(spark, sample), tables.empty_warehouse(spark).trail
+    cuts = list_cuts(raw)
+    for held in (cuts[:2], cuts[:3]):
+        with executed_plans(spark) as plans:
+            update_trail(trail, rows_of(raw, held))
+        after, before = plans[-1].split(SHUFFLE)
+        assert "AS transaction_id" in after
+        assert not re.search(r"md5.* AS transaction_id", before)
+        (scan,) = scans_of_raw([before])
+        assert "_source_file" not in scan
+
+
+def test_a_merge_of_several_cuts_shuffles_them_once(spark, sample):
+    raw, history = tables.raw(spark, sample), tables.empty_warehouse(spark).history
+    cuts = list_cuts(raw)
+    for due in (cuts[:2], cuts[2:4]):
+        with settings(spark, NO_BROADCAST), executed_plans(spark) as plans:
+            merge_loads(history, raw, due, due)
+        (plan,) = [plan for plan in plans if "FileScan" in plan and "WriteFiles" in plan]
+        assert plan.count(SHUFFLE) == 1
+
+
 def scans_of_raw(plans: list[str]) -> list[str]:
     lines = [line for plan in plans for line in plan.splitlines()]
     return [line for line in lines if "FileScan" in line and tables.RAW in line]
