@@ -25,10 +25,11 @@ class StagedTable(StreamedTable):
         return settled.unionByName(keep_last_per_load(table.read(parts_of(added_to))))
 
     def take_in(self, arrival: DataFrame, batch_no: int) -> None:
-        """Append the arrival, and rewrite each load that earlier arrivals have doubled.
+        """Append the arrival, and rewrite each load that has doubled.
 
-        The arrival is read once, as the write itself counts it. A load's largest write is noted as
-        `settled` and the others as `added`, and it is rewritten once these outweigh that one.
+        While loads come whole, an arrival is read once, as the write itself counts it. A load's
+        largest write is noted as `settled` and the others as `added`, and it is rewritten once
+        these outweigh that one.
 
         So a load is written at most three times over, however many arrivals bring it. The stored
         rows keep their place in the file, so the last duplicate wins whenever it comes.
@@ -37,7 +38,9 @@ class StagedTable(StreamedTable):
         if batch_no <= notes.get("batch_no", -1):
             return
         settled, added = Counter(notes.get("settled", {})), Counter(notes.get("added", {}))
-        due = [load for load in added if added[load] > settled[load]]
+        # Every read shuffles a load left in pieces, which costs more than a count of batch ids.
+        coming = load_sizes(arrival) if added else Counter()
+        due = [load for load in settled if added[load] + coming[load] > settled[load]]
         for load in due:
             del settled[load], added[load]
         stored, written = self.table.read(parts_of(due)), Observation()

@@ -22,7 +22,7 @@ from cutbook.sources.landing import Landing
 from cutbook.sources.warehouse import Warehouse
 from cutbook.streaming.cuts import ChangeFeed, NetFlowDashboard
 from cutbook.streaming.landing import watch_landing
-from cutbook.streaming.loads import LoadOverrun, counted_by, whole_loads
+from cutbook.streaming.loads import LoadOverrun, counted_by, parts_of, whole_loads
 from cutbook.streaming.rows import FaultMonitor, StagedTable
 from cutbook.streaming.runner import raw_stream
 from tests.scenario import CUTS, EVENT_COUNTS, FILES, FIRST, SECOND, THIRD, deliver, raw_rows
@@ -137,6 +137,16 @@ def test_staging_reads_each_arrival_once(spark, tmp_path):
         assert sum(batch.numInputRows for batch in query.recentProgress) == arrival.count()
 
 
+def test_once_loads_come_in_pieces_a_small_piece_is_rewritten_with_the_rest(spark, tmp_path):
+    staged, raw = StagedTable(spark, str(tmp_path)), raw_rows(spark, CUTS[:2])
+    pieces = ("_row_index = 0", "_row_index > 0")
+    arrivals = [rows_of(raw, [cut]).where(piece) for cut in CUTS[:2] for piece in pieces]
+    for number, arrival in enumerate(arrivals):
+        staged.take_in(arrival, number)
+    assert len(staged.table.folders(parts_of([CUTS[1].batch_id]))) == 1
+    assert bag(staged.read()) == bag(stage(raw).select(staged.read().columns))
+
+
 def test_staging_takes_empty_unusable_and_repeated_arrivals(spark, tmp_path):
     staged, raw = StagedTable(spark, str(tmp_path)), raw_rows(spark)
     no_text = F.lit(None).cast("string")
